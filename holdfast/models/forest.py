@@ -19,7 +19,7 @@ from holdfast.models.grid import Grid
 from holdfast.models.model import Trees
 from holdfast.models.specs import MAX_NODES, Forest
 from holdfast.models.training_sets import Fit, TrainingSets
-from holdfast.models.tree_growth import Candidates, Growth, Tally, candidates_per_split, grow_fully
+from holdfast.models.tree_growth import Candidates, Growth, Tally, attempts, candidates_per_split, grow_fully
 from holdfast.runtime import concurrently
 
 BINS = 255
@@ -140,9 +140,13 @@ def _fit_one(sets: TrainingSets, fit: Fit, balance: str | None, subtree_rows: in
     try:
         blocks.persist()
         while len(large := level[sizes > subtree_rows]):
-            batch = crown.root[large] * len(large) + np.arange(len(large)) // _NODES_PER_TALLY
-            job = _Job(grid, settings, sets.seed, crown, _split_where_changing(large, batch))
-            children = crown.split(large, *job.best_splits(blocks))
+            first_child = len(crown.cell)
+            for attempt in attempts(settings):
+                if len(large := large[crown.cell[large] == grid.no_split]):
+                    batch = crown.root[large] * len(large) + np.arange(len(large)) // _NODES_PER_TALLY
+                    job = _Job(grid, attempt, sets.seed, crown, _split_where_changing(large, batch))
+                    crown.split(large, *job.best_splits(blocks))
+            children = np.arange(first_child, len(crown.cell))
             level = children[crown.may_split(children, settings)]
             sizes = crown.sums[0, level]
             small = np.append(small, level[sizes <= subtree_rows])

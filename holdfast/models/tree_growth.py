@@ -5,7 +5,7 @@ the weighted squared error, which for class indicators is the Gini criterion.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +34,11 @@ def candidates_per_split(grid: Grid, settings: Forest) -> int:
     return max(int({"sqrt": math.sqrt, "log2": math.log2}[settings.inputs_per_split](inputs)), 1)
 
 
+def attempts(settings: Forest) -> list[Forest]:
+    """The draws that a node goes through: one whose inputs all prove useless is followed by all inputs."""
+    return list(dict.fromkeys([settings, replace(settings, inputs_per_split="all")]))
+
+
 class Candidates:
     """The model inputs that each of several nodes may split on, drawn at random."""
 
@@ -157,12 +162,15 @@ def grow_fully(
         some_label[place] = labels[rows]
         mixed = np.bincount(place, labels[rows] != some_label[place], len(level)) > 0
         is_open = mixed & growth.may_split(level, settings)
-        if not is_open.any():
-            break
-        rows, node = rows[is_open[place]], (np.cumsum(is_open) - 1)[place[is_open[place]]]
-        candidates = Candidates(grid, settings, int(is_open.sum()), random)
-        tally = candidates.tally(bins, rows, node, amounts.take(rows, axis=1))
-        level = growth.split(level[is_open], *candidates.best(tally))
+        first_child = len(growth.cell)
+        for attempt in attempts(settings):
+            is_open &= growth.cell[level] == grid.no_split
+            if is_open.any():
+                own, node = rows[is_open[place]], (np.cumsum(is_open) - 1)[place[is_open[place]]]
+                candidates = Candidates(grid, attempt, int(is_open.sum()), random)
+                tally = candidates.tally(bins, own, node, amounts.take(own, axis=1))
+                growth.split(level[is_open], *candidates.best(tally))
+        level = np.arange(first_child, len(growth.cell))
         rows = rows[growth.cell[leaf[rows]] != grid.no_split]
         leaf[rows] = growth.left[leaf[rows]] + grid.goes_right(bins, rows, growth.cell[leaf[rows]])
     # Leaves are summed afresh, free of the rounding that the running sums carry.

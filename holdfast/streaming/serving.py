@@ -40,7 +40,7 @@ def serve_requests(
             "if(status = 'invalid', violations, concat('unknown model: ', requested_model)) as reason",
             "body",
         )
-        replies = replies.select("request_id", "status", *REPLY_TYPES, "input_record")
+        replies = replies.selectExpr("request_id", "'scored' as status", *REPLY_TYPES, "input_record")
         batches.append_once(replies, f"{output_dir}/replies", batch_id)
         batches.append_once(rejected, f"{output_dir}/rejected", batch_id)
 
