@@ -1,13 +1,23 @@
 """Shapley values of a table, and the summaries built on them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import literal
 from holdfast.operators.ordering import top_ranked
+from holdfast.runtime import spread
+
+
+def with_explanation(records: DataFrame, explain: Callable[..., Column], inputs: Sequence[str | Column]) -> DataFrame:
+    """Add the fields that the costly UDF ``explain`` returns.
+
+    The UDF is declared nondeterministic only so that the optimiser never copies it into an inferred filter.
+    """
+    explained = spread(records).withColumn("_explained", explain.asNondeterministic()(*inputs))
+    return explained.select(*records.columns, "_explained.*")
 
 
 @dataclass(frozen=True)

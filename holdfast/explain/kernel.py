@@ -15,13 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.explain.attributions import Attributions
+from holdfast.explain.attributions import Attributions, with_explanation
 from holdfast.models.model import Model, Predictor
 from holdfast.models.scoring import as_lists, share
-from holdfast.runtime import TooLargeError, small_frame, spread
+from holdfast.runtime import TooLargeError, small_frame
 from holdfast.schema import SEED
 
-COALITIONS = 512
+# With thirty features this leaves an error of about a tenth of the values' total size.
+COALITIONS = 256
 MAX_BACKGROUND_ROWS = 10_000
 _EVALUATIONS_PER_CALL = 4_096
 
@@ -120,8 +121,7 @@ def kernel_attributions(
         values, outputs = shared.value.explain(dict(zip(players, columns)), base)
         return pa.record_batch({"shap": as_lists(values), "output": outputs}).to_struct_array()
 
-    explained = spread(records).withColumn("_explained", explain(*typed)).select(*records.columns, "_explained.*")
-    return Attributions(explained, key, players, base)
+    return Attributions(with_explanation(records, explain, typed), key, players, base)
 
 
 def typical_record(records: DataFrame, model: Model) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.explain.attributions import Attributions
+from holdfast.explain.attributions import Attributions, with_explanation
 from holdfast.models.model import Model, Trees
 from holdfast.models.scoring import as_lists, share
 from holdfast.operators.ordering import top_ranked
@@ -97,10 +97,10 @@ class _Tree:
         """One row per entry of ``players``. Records that a small tree cannot tell apart are computed once."""
         if self.splits is None:
             return self._direct(inputs)
-        pattern = np.zeros(inputs.shape[1], np.uint16)
+        pattern = np.zeros(inputs.shape[1], np.uint8 if len(self.splits) <= 8 else np.uint16)
         for slot, cut in self.splits:
-            pattern = 2 * pattern + (inputs[slot] > cut)
-        example = np.full(1 << len(self.splits), -1)
+            pattern += pattern + (inputs[slot] > cut).view(np.uint8)
+        pattern, example = pattern.astype(np.intp), np.full(1 << len(self.splits), -1)
         example[pattern] = np.arange(len(pattern))
         return self._direct(inputs[:, example[example >= 0]]).take((np.cumsum(example >= 0) - 1)[pattern], axis=1)
 
@@ -152,7 +152,7 @@ def tree_attributions(
             result["slot_values"] = as_lists(inputs[[slot for (slot,) in trees.players]])
         return pa.record_batch(result).to_struct_array()
 
-    explained = spread(records).withColumn("_explained", explain(*model.inputs)).select(*records.columns, "_explained.*")
+    explained = with_explanation(records, explain, model.inputs)
     return Attributions(explained, key, [explainer.names(p)[0] for p in explainer.players], explainer.base_value)
 
 

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.models.preparation import Preparation, Records
+from holdfast.operators.partials import FAN_IN, packed, unpacked
 
 Statistics = Iterable[tuple[Hashable, np.ndarray]]
 
-_FAN_IN = 32
 _UPDATES_PER_CHECKPOINT = 8
 
 
@@ -66,16 +66,6 @@ class SparseInputs:
         return matrix
 
 
-def packed(value: Any, **keys: int) -> pa.RecordBatch:
-    """A one-row batch with integer ``keys`` and the pickled ``value`` as ``payload``."""
-    payload = pa.array([pickle.dumps(value, pickle.HIGHEST_PROTOCOL)], pa.binary())
-    return pa.record_batch({name: pa.array([key], pa.int64()) for name, key in keys.items()} | {"payload": payload})
-
-
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator:
-    return (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch["payload"])
-
-
 def _added(totals: dict, statistics: Statistics) -> dict:
     for key, values in statistics:
         totals[key] = totals[key] + values if key in totals else values
@@ -106,7 +96,7 @@ class Passes:
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._replaced = []
         self._updates = 0
-        self._levels = max(math.ceil(math.log(max(self._blocks.getNumPartitions(), 1), _FAN_IN)), 1)
+        self._levels = max(math.ceil(math.log(max(self._blocks.getNumPartitions(), 1), FAN_IN)), 1)
 
     def __enter__(self) -> "Passes":
         return self
@@ -146,12 +136,12 @@ def regroup(
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = list(_unpacked(batches))
+        blocks = list(unpacked(batches))
         for number, (group, piece) in enumerate(emit(iter(blocks)) if blocks else ()):
             yield packed(piece, group=group, source=blocks[0].seed, number=number)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (pair for batch in batches for pair in zip(batch["group"].to_pylist(), _unpacked([batch])))
+        pieces = (pair for batch in batches for pair in zip(batch["group"].to_pylist(), unpacked([batch])))
         for group, members in itertools.groupby(pieces, key=lambda pair: pair[0]):
             yield packed(finish(group, (piece for _, piece in members)), group=group)
 
@@ -162,4 +152,4 @@ def regroup(
         .mapInArrow(gather, "group long, payload binary")
         .toArrow()
     )
-    return dict(sorted(zip(results["group"].to_pylist(), _unpacked(results.to_batches()))))
+    return dict(sorted(zip(results["group"].to_pylist(), unpacked(results.to_batches()))))

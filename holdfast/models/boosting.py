@@ -114,16 +114,24 @@ def _stage_statistics(link: str, models: Mapping[int, _Stages], pass_no: int, bl
 
 def _best_cells(grid: Grid, histogram: np.ndarray, min_leaf: int) -> np.ndarray:
     """Per node, the split that most reduces the squared error."""
-    sums = histogram.reshape(2, -1, grid.no_split).astype(float)
-    running = np.cumsum(sums, axis=2)
-    total = running[:, :, grid.widths[0] - 1, None]
-    earlier_columns = np.repeat((running - sums)[:, :, grid.starts], grid.widths, axis=2)
-    weight, error = np.where(np.repeat(grid.is_text, grid.widths), sums, running - earlier_columns)
-    rest = total[0] - weight
+    by_node = histogram.reshape(2, -1, grid.no_split)
+    totals = by_node[:, :, : grid.widths[0]].sum(axis=2, dtype=float)
+    cells, nodes = np.full(totals.shape[1], grid.no_split), np.flatnonzero(totals[0] >= 2 * min_leaf)
+    side, totals = by_node[:, nodes].astype(float), totals[:, nodes, None]
+
+    # A number's side of a split is its running sum. Taking the total off where a column starts restarts the sum.
+    numbers = side[:, :, : grid.widths[~grid.is_text].sum()]
+    numbers[:, :, grid.starts[~grid.is_text][1:]] -= totals
+    np.cumsum(numbers, axis=2, out=numbers)
+    (weight, error), (total_weight, total_error) = side, totals
+    balance = weight * (total_weight - weight)
     # The margin keeps rounding in single-precision counts from passing for a row.
-    allowed = np.minimum(weight, rest) >= min_leaf - 0.5 + 1e-6 * total[0]
-    gain = np.divide((error * total[0] - total[1] * weight) ** 2, weight * rest, np.zeros_like(rest), where=allowed)
-    return np.where(gain.max(axis=1) > 0, gain.argmax(axis=1), grid.no_split)
+    smallest = min_leaf - 0.5 + 1e-6 * total_weight
+    balance[balance < smallest * (total_weight - smallest)] = np.inf
+    gain = np.square(error - weight * (total_error / total_weight)) / balance
+    best = gain.argmax(axis=1)
+    cells[nodes] = np.where(gain[np.arange(len(nodes)), best] > 0, best, grid.no_split)
+    return cells
 
 
 def _advance(model: _Stages, cover: np.ndarray, stage: int, output: int, level: int, sums: np.ndarray) -> None:

@@ -77,7 +77,7 @@ def fit_calibrated(
         raise ValueError(f"Unknown calibration method {method!r}; choose from {list(_METHODS)}.")
     dealt = materialize(assign_folds(rows, key, {"fold": folds}, task.target))
     holdouts = fold_holdouts("fold", folds)
-    (fitted,) = fit_family(Experiment.prepare(dealt, task, [spec], holdouts, key).sets, [spec])
+    (fitted,) = fit_family(Experiment.prepare(dealt, task, holdouts, key).sets, [spec])
     margins = [(replace(fitted[name], link="identity"), holdout.score) for name, holdout in holdouts.items()]
     maps = _METHODS[method](binary_outcomes(held_out_predictions(dealt, task, margins)), folds)
     models = list(fitted.values())

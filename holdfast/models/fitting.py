@@ -1,7 +1,6 @@
 """Fit models of any family on training sets, and score the rows that each of them has not seen."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +16,12 @@ from holdfast.models.network import fit_network
 from holdfast.models.scoring import as_lists, share
 from holdfast.models.specs import Boosting, Forest, Linear, ModelSpec, Network, Task
 from holdfast.models.training_sets import Fit, TrainingSets, matching, target_value
-from holdfast.runtime import concurrently, materialize
+from holdfast.runtime import materialize
 from holdfast.schema import ID, SEED
 
 _TRAINERS = {Linear: fit_linear, Forest: fit_forest, Boosting: fit_boosting, Network: fit_network}
 
 
-def training_sets(
-    rows: DataFrame, task: Task, specs: Sequence[ModelSpec], subsets: Mapping[str, str], key: str = ID, seed: int = SEED
-) -> TrainingSets:
-    """The ``TrainingSets`` that ``specs`` need: oversampled only if one of them asks for it."""
-    return TrainingSets(rows, task, key, subsets, any(spec.balance == "oversample" for spec in specs), seed)
-
-
 def fit_family(sets: TrainingSets, specs: Sequence[ModelSpec]) -> list[dict[str, Model]]:
     """Fit variants of one model on every set, in shared passes. Returns each variant's models by set name."""
     first = specs[0]
@@ -44,14 +36,9 @@ def fit_family(sets: TrainingSets, specs: Sequence[ModelSpec]) -> list[dict[str,
     ]
 
 
-def fit_each(sets: TrainingSets, specs: Sequence[ModelSpec]) -> list[dict[str, Model]]:
-    """Fit models of different families on every set, side by side."""
-    return [fitted[0] for fitted in concurrently(sets.spark, *[partial(fit_family, sets, [s]) for s in specs])]
-
-
 def fit_model(rows: DataFrame, task: Task, spec: ModelSpec, key: str = ID, seed: int = SEED) -> Model:
     """Fit one model, preparation included, on all rows that have a target."""
-    return fit_family(training_sets(rows, task, [spec], {"all": "true"}, key, seed), [spec])[0]["all"]
+    return fit_family(TrainingSets(rows, task, key, {"all": "true"}, seed), [spec])[0]["all"]
 
 
 def held_out_predictions(

@@ -1,6 +1,6 @@
 """Fitted models. They hold plain arrays, are broadcast to tasks, and score one Arrow batch at a time."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -8,6 +8,7 @@ import numpy as np
 
 from holdfast.models.preparation import Preparation, Records
 
+_SHALLOW_DEPTH = 6
 _WALK_CELLS = 32_768
 _STEPS_BETWEEN_SWEEPS = 4
 
@@ -75,14 +76,40 @@ class Trees:
             nodes, record, walking = nodes[inner], record[inner], walking[inner]
         return reached.reshape(len(trees), records)
 
+    def _is_shallow(self) -> bool:
+        nodes = np.arange(self.count)
+        for _ in range(_SHALLOW_DEPTH + 1):
+            children = self.left[nodes][self.left[nodes] != nodes]
+            nodes = np.concatenate([children, children + 1])
+        return not len(nodes)
+
+    def _select(self, inputs: np.ndarray, node: int, leaves: list[int]) -> np.ndarray:
+        """List the leaves below ``node`` from left to right, and return each record's place in that list."""
+        left = self.left.item(node)
+        if left == node:
+            leaves.append(node)
+            return np.full(inputs.shape[1], len(leaves) - 1, np.uint8)
+        on_left, on_right = self._select(inputs, left, leaves), self._select(inputs, left + 1, leaves)
+        on_right *= (inputs[self.slot.item(node)] > np.float64(self.cut.item(node))).view(np.uint8)
+        return np.maximum(on_left, on_right, out=on_left)
+
+    def _leaf_values(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
+        """Tree by tree. Testing every split of a shallow tree on all records is faster than walking it."""
+        if self._is_shallow():
+            for root in range(self.count):
+                places = self._select(inputs, root, leaves := [])
+                yield self.value[:, leaves].take(places, axis=1)
+        else:
+            step = max(_WALK_CELLS // max(inputs.shape[1], 1), 1)
+            for first in range(0, self.count, step):
+                for leaves in self.leaves(inputs, np.arange(first, min(first + step, self.count))):
+                    yield self.value.take(leaves, axis=1)
+
     def margin(self, inputs: np.ndarray) -> np.ndarray:
         """The margins of slot values, with one row per output."""
         total = np.zeros((len(self.value), inputs.shape[1]))
-        step = max(_WALK_CELLS // max(inputs.shape[1], 1), 1)
-        for first in range(0, self.count, step):
-            # Adding tree by tree makes a record's score independent of the size of its batch.
-            for leaves in self.leaves(inputs, np.arange(first, min(first + step, self.count))):
-                total += self.value.take(leaves, axis=1)
+        for values in self._leaf_values(inputs):
+            total += values
         return self.base[:, None] + (total / self.count if self.averaged else total)
 
 

@@ -3,9 +3,10 @@
 Test rows are only ever scored: they enter no preparation, fit, search or threshold choice.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -21,13 +22,14 @@ from holdfast.operators import metrics
 from holdfast.operators.ordering import top_ranked
 from holdfast.operators.splits import EVALUATION_FOLDS, TUNING_FOLDS, VALIDATION_SHARE, assign_splits
 from holdfast.operators.thresholds import best_f1_threshold
-from holdfast.runtime import collect_bounded, materialize, small_frame
+from holdfast.runtime import collect_bounded, concurrently, materialize, small_frame
 from holdfast.schema import ID
 
 TEST = {"test": Holdout("split != 'test'", "split = 'test'")}
 THRESHOLD_AND_TEST = {"validation": Holdout("split = 'fit'", "split = 'validation'")} | TEST
 RANKED_BY = ("test_pr_auc", "test_f1", "test_recall", "cv_pr_auc_mean")
 TEST_METRICS = (*metrics.HEADLINE_RATES, "roc_auc", "pr_auc", *metrics.COUNTS)
+_SEARCH_GROUPS = 3
 
 
 def split_for_selection(rows: DataFrame, task: Task, key: str = ID) -> DataFrame:
@@ -102,9 +104,9 @@ def _bundle(spec: ModelSpec, model: Model, threshold: float, measured: Mapping,
     return Bundle(spec.name, spec.label, model, threshold, spec.family, figures, settings)
 
 
-def churn_experiment(split_rows: DataFrame, specs: Sequence[ModelSpec], task: Task = CHURN) -> Experiment:
+def churn_experiment(split_rows: DataFrame, task: Task = CHURN) -> Experiment:
     """The evaluation folds, the threshold holdout and the test holdout of ``split_for_selection``."""
-    return Experiment.prepare(split_rows, task, specs, fold_holdouts("eval_fold", EVALUATION_FOLDS) | THRESHOLD_AND_TEST)
+    return Experiment.prepare(split_rows, task, fold_holdouts("eval_fold", EVALUATION_FOLDS) | THRESHOLD_AND_TEST)
 
 
 def compare_classifiers(
@@ -140,15 +142,19 @@ def random_search(
 ) -> Search:
     """Score points of the family's grid, or the given ``trials``, on the same tuning folds."""
     trials = draw_trials(SEARCH_GRIDS[type(spec.settings)]) if trials is None else trials
-    experiment = Experiment.prepare(split_rows, task, [spec], fold_holdouts("tune_fold", TUNING_FOLDS))
-    # Forests are large and gain nothing from shared passes, so only one trial's are held at a time.
-    together = 1 if isinstance(spec.settings, Forest) else len(trials)
-    predictions = [
-        experiment.run([spec.tuned(**point) for point in some]).predictions.withColumn(
-            "trial", F.col("variant") + number * together
-        )
-        for number, some in enumerate(batched(trials, together))
-    ]
+    experiment = Experiment.prepare(split_rows, task, fold_holdouts("tune_fold", TUNING_FOLDS))
+
+    def try_points(numbers: Sequence[int]) -> DataFrame:
+        outcome = experiment.run([spec.tuned(**trials[number]) for number in numbers])
+        return outcome.predictions.withColumn("trial", F.col("variant") + numbers[0])
+
+    if isinstance(spec.settings, Forest):
+        # Forests are large and gain nothing from shared passes, so only one trial's are held at a time.
+        predictions = [try_points([number]) for number in range(len(trials))]
+    else:
+        # While one group's statistics are being evaluated, the others keep the executors busy.
+        groups = batched(range(len(trials)), math.ceil(len(trials) / _SEARCH_GROUPS))
+        predictions = concurrently(split_rows.sparkSession, *[partial(try_points, group) for group in groups])
     per_fold = metrics.ranking_metrics(binary_outcomes(reduce(DataFrame.union, predictions)), ["trial", "holdout"])
     means = dict(collect_bounded(per_fold.groupBy("trial").avg("pr_auc"), len(trials), "trials"))
     return Search(trials, [means.get(trial) for trial in range(len(trials))])
@@ -163,7 +169,7 @@ def final_bundle(experiment: Experiment, spec: ModelSpec, params: Mapping | None
 
 def bundles_without_refit(split_rows: DataFrame, specs: Sequence[ModelSpec], task: Task = CHURN) -> list[Bundle]:
     """Fit each model once, on the fit rows; choose its threshold on the validation rows and test it as it is."""
-    experiment = Experiment.prepare(split_rows, task, specs, {"fit": Holdout("split = 'fit'", "split != 'fit'")})
+    experiment = Experiment.prepare(split_rows, task, {"fit": Holdout("split = 'fit'", "split != 'fit'")})
     outcomes = experiment.run_each(specs, keep=["split"])
     predictions = _all_predictions(outcomes).withColumn("holdout", F.col("split"))
     tested = collect_bounded(_thresholded_metrics(predictions, len(specs)), len(specs), "tested models")
@@ -176,7 +182,7 @@ def bundles_without_refit(split_rows: DataFrame, specs: Sequence[ModelSpec], tas
 
 def _run_with_folds(split_rows: DataFrame, task: Task, specs: Sequence[ModelSpec]) -> dict[str, Outcome]:
     holdouts = fold_holdouts("eval_fold", EVALUATION_FOLDS) | TEST
-    return Experiment.prepare(split_rows, task, specs, holdouts).run_each(specs)
+    return Experiment.prepare(split_rows, task, holdouts).run_each(specs)
 
 
 def _with_winner(board: DataFrame, outcomes: Mapping[str, Outcome]) -> tuple[DataFrame, Model]:

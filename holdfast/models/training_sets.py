@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import finite, literal, quoted
-from holdfast.models.blocks import Block, packed
+from holdfast.models.blocks import Block
 from holdfast.models.preparation import MAX_SLOTS, Preparation, Records
 from holdfast.models.specs import Task
 from holdfast.operators.features import learn_slots
-from holdfast.operators.splits import class_sizes, oversampling_copies
+from holdfast.operators.partials import packed
+from holdfast.operators.splits import class_sizes
 from holdfast.runtime import collect_bounded, materialize, ship_package
 from holdfast.schema import SEED
 
 MIN_SHARD_ROWS = 1_500
 MAX_SHARD_ROWS = 500_000
+MAX_SHARD_CLASSES = 5_000_000
 
 
 class Fit(NamedTuple):
@@ -44,6 +46,20 @@ def matching(conditions: Sequence[str]) -> str:
     return f"array_compact(array({places}))"
 
 
+def _draw_copies(classes: np.ndarray, remaining: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Give a block its part of a shard's ``remaining`` rows and draws per class, and take that part off.
+
+    Together with the shards' quotas this is exactly uniform drawing with replacement, and moves no rows.
+    """
+    copies = np.ones(len(classes), np.int64)
+    for label in np.unique(classes):
+        own, (rows, draws) = np.flatnonzero(classes == label), remaining[label]
+        drawn = random.binomial(draws, len(own) / rows)
+        copies[own] += random.multinomial(drawn, np.full(len(own), 1 / len(own)))
+        remaining[label] -= len(own), drawn
+    return copies
+
+
 class TrainingSets:
     """The rows that meet each of the named SQL conditions in ``subsets``, with a preparation learned per set.
 
@@ -51,15 +67,7 @@ class TrainingSets:
     therefore does not depend on the order of the input, and no class or category can make a shard large.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        task: Task,
-        key: str,
-        subsets: Mapping[str, str],
-        oversample: bool = False,
-        seed: int = SEED,
-    ):
+    def __init__(self, rows: DataFrame, task: Task, key: str, subsets: Mapping[str, str], seed: int = SEED):
         self.spark, self.task, self.names, self.seed = rows.sparkSession, task, list(subsets), seed
         members = rows.selectExpr(
             f"{quoted(key)} as _key",
@@ -67,17 +75,15 @@ class TrainingSets:
             f"{target_value(task)} as _target",
             f"explode({matching(list(subsets.values()))}) as _subset",
         ).where("_target is not null")
+        members = members.selectExpr("*", f"int({'_target' if task.classes else 0}) as _class")
 
         self.class_counts = np.zeros((len(subsets), len(task.classes) or 1), np.int64)
-        classes = members.selectExpr("_subset", f"int({'_target' if task.classes else 0}) as _class")
-        for place, count in class_sizes(classes, classes.columns).items():
+        for place, count in class_sizes(members, ["_subset", "_class"]).items():
             self.class_counts[place] = count
         self.sizes = self.class_counts.sum(axis=1)
         if not self.sizes.all():
             raise ValueError(f"Training set {self.names[self.sizes.argmin()]!r} has no row with a {task.target}.")
 
-        if oversample:
-            members = oversampling_copies(members, "_key", "_target", ["_subset"], seed)
         hashed = members.selectExpr("*", f"shiftrightunsigned(xxhash64(_key, {seed}), 1) as _hash")
         self._members = self._sharded(hashed.drop("_key"))
 
@@ -106,27 +112,40 @@ class TrainingSets:
         chosen._members = chosen._sharded(self._members.withColumn("_subset", renumbered).where("_subset >= 0"))
         return chosen
 
+    def _oversampling_quotas(self) -> np.ndarray:
+        """Per shard and class: its rows, and its multinomial part of the draws that bring the class up to size."""
+        counted = self._members.groupBy("_subset", "_class", F.spark_partition_id().alias("shard")).count()
+        subset, label, shard, rows = np.array(sorted(collect_bounded(counted, MAX_SHARD_CLASSES, "shards"))).T
+        quotas = np.zeros((shard.max() + 1, self.class_counts.shape[1], 2), np.int64)
+        for place in zip(*np.nonzero(self.class_counts)):
+            own = (subset == place[0]) & (label == place[1])
+            deficit = self.class_counts[place[0]].max() - self.class_counts[place]
+            draws = np.random.default_rng(self.seed).multinomial(deficit, rows[own] / rows[own].sum())
+            quotas[shard[own], place[1]] = np.column_stack([rows[own], draws])
+        return quotas
+
     def block_table(self, encoders: Mapping[int, Callable[[Records], Any]], balance: str | None) -> DataFrame:
         """The sets that have an encoder as blocks, with inputs made by it and classes evened out."""
         ship_package(self.spark)
-        features, outputs, weighted = self.task.features, self.task.outputs, balance == "weights"
-        present = (self.class_counts > 0).sum(axis=1, keepdims=True)
-        class_weights = self.sizes[:, None] / (present * np.maximum(self.class_counts, 1))
+        features, outputs = self.task.features, self.task.outputs
+        quotas = self._oversampling_quotas() if balance == "oversample" else None
+        class_weights = np.ones(self.class_counts.shape, np.float32)
+        if balance == "weights":
+            present = (self.class_counts > 0).sum(axis=1, keepdims=True)
+            class_weights = self.sizes[:, None] / (present * np.maximum(self.class_counts, 1))
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            remaining = None
             for batch in batches:
-                subset, target = batch["_subset"][0].as_py(), batch["_target"].to_numpy()
-                weights = class_weights[subset, target.astype(int)] if weighted else np.ones(len(batch), np.float32)
-                block = Block(
-                    subset=subset,
-                    seed=batch["_hash"][0].as_py(),
-                    inputs=encoders[subset]({name: batch[name] for name in features}),
-                    targets=target[None, :] if outputs == 1 else np.eye(outputs)[:, target.astype(int)],
-                    weights=weights,
-                    copies=batch["copies"].to_numpy(),
-                )
-                yield packed(block)
-
-        members = self._members if balance == "oversample" else self._members.withColumn("copies", F.expr("1Y"))
-        wanted = members.where(F.col("_subset").isin(*encoders))
-        return wanted.select("_subset", "_hash", "_target", "copies", *features).mapInArrow(to_blocks, "payload binary")
+                subset, shard, seed = (batch[name][0].as_py() for name in ("_subset", "_shard", "_hash"))
+                target, classes = batch["_target"].to_numpy(), batch["_class"].to_numpy()
+                copies = np.ones(len(batch), np.int8)
+                if quotas is not None:
+                    remaining = quotas[shard].copy() if remaining is None else remaining
+                    copies = _draw_copies(classes, remaining, np.random.default_rng([seed, *remaining.ravel()]))
+                inputs = encoders[subset]({name: batch[name] for name in features})
+                targets = target[None, :] if outputs == 1 else np.eye(outputs)[:, classes]
+                yield packed(Block(subset, seed, inputs, targets, class_weights[subset, classes], copies))
+
+        wanted = self._members.withColumn("_shard", F.spark_partition_id()).where(F.col("_subset").isin(*encoders))
+        return wanted.mapInArrow(to_blocks, "payload binary")

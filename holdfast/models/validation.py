@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import literal
-from holdfast.models.fitting import fit_family, held_out_predictions, training_sets
+from holdfast.models.fitting import fit_family, held_out_predictions
 from holdfast.models.model import Model
 from holdfast.models.specs import CHURN, ModelSpec, Task
 from holdfast.models.training_sets import TrainingSets
@@ -60,12 +60,10 @@ class Experiment:
     sets: TrainingSets
 
     @classmethod
-    def prepare(
-        cls, rows: DataFrame, task: Task, specs: Sequence[ModelSpec], holdouts: Mapping[str, Holdout], key: str = ID
-    ) -> "Experiment":
+    def prepare(cls, rows: DataFrame, task: Task, holdouts: Mapping[str, Holdout], key: str = ID) -> "Experiment":
         """Learn each holdout's preparation, class weights and oversampling from its fitting rows alone."""
         subsets = {name: holdout.fit for name, holdout in holdouts.items()}
-        return cls(rows, holdouts, training_sets(rows, task, specs, subsets, key))
+        return cls(rows, holdouts, TrainingSets(rows, task, key, subsets))
 
     def only(self, names: Sequence[str]) -> "Experiment":
         """The same experiment with fewer holdouts."""
@@ -103,7 +101,7 @@ def cross_validate(
 ) -> tuple[DataFrame, DataFrame]:
     """Every row's ``fold``, ``label`` and out-of-fold ``score``, and a one-row summary over the folds."""
     rows = materialize(assign_folds(customers, key, {"fold": folds}, task.target))
-    outcome = Experiment.prepare(rows, task, [spec], fold_holdouts("fold", folds), key).run([spec], [key, "fold"])
+    outcome = Experiment.prepare(rows, task, fold_holdouts("fold", folds), key).run([spec], [key, "fold"])
     scored = binary_outcomes(outcome.predictions).select(key, "fold", "label", "score")
     summary = fold_summary(classifier_metrics(scored, ["fold"]), [], CV_METRICS)
     return scored, summary.selectExpr("*", f"{literal(outcome.seconds_per_fit)} as cv_fit_time_mean")
@@ -123,7 +121,7 @@ def backtest(records: DataFrame, layout: WalkForward, spec: ModelSpec, key: str,
     scored = [small_frame(records.sparkSession, [], "fold int, label bigint, score double")]
     for some in batched(folds, _BACKTEST_FOLDS_PER_FIT):
         holdouts = {str(row.fold): Holdout(layout.trains(row.fold), layout.tests(row.fold)) for row in some}
-        predictions = Experiment.prepare(labelled, task, [spec], holdouts, key).run([spec]).predictions
+        predictions = Experiment.prepare(labelled, task, holdouts, key).run([spec]).predictions
         scored.append(binary_outcomes(predictions).selectExpr("int(holdout) as fold", "label", "score"))
     metrics = classifier_metrics(reduce(DataFrame.union, scored), ["fold"])
     counted = small_frame(records.sparkSession, (row.asDict() for row in folds), sizes.schema)

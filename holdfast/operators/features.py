@@ -5,7 +5,9 @@ a text has one per training category. A slot's value is ``(raw - center) / sprea
 value where the feature is missing.
 """
 
+import itertools
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -16,18 +18,13 @@ from holdfast.functions import business
 from holdfast.functions.business import ENGAGEMENT_WEIGHTS, Bounds
 from holdfast.functions.sql import finite, literal, quoted
 from holdfast.operators.ordering import sorted_positions
-from holdfast.operators.profile import (
-    MAX_SUMMARIES,
-    NumberSummary,
-    category_counts,
-    number_summaries,
-    split_by_type,
-    text_summaries,
-)
+from holdfast.operators.profile import category_counts, split_by_type, text_summaries
+from holdfast.operators.summaries import MAX_SUMMARIES, NumberSummary, number_summaries
 from holdfast.runtime import collect_bounded, concurrently, materialize, small_frame
 from holdfast.schema import DERIVED_FEATURES, FEATURE_GROUPS, TABLE_SCHEMAS, USAGE_FEATURES
 
 _ZERO_RANGE = 1e-9
+_FEW_CATEGORIES = 10_000
 
 
 def _bounds_by(frame: DataFrame, by: Sequence[str]) -> dict[tuple, Bounds]:
@@ -108,20 +105,36 @@ def _number_slots(training: DataFrame, numeric: list[str], derived: bool, by: Se
     source = _with_derived_features(training, by) if derived else training
     rows = [
         dict(zip(by, key)) | {"slot_no": numeric.index(feature)} | _number_slot(feature, summary)
-        for (*key, feature), summary in number_summaries(source, numeric, by).items()
+        for (*key, feature), summary in number_summaries(source, numeric, *by).items()
     ]
     fields = StructType.fromDDL(TABLE_SCHEMAS["model_slots"] + ", quantiles array<double>").fields
     return small_frame(training.sparkSession, rows, StructType([training.schema[c] for c in by] + fields))
 
 
+def _numbered_categories(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each category's ``position`` in its training set, and a ``fill`` of 1 if it is its feature's mode.
+
+    Numbering across the cluster takes several jobs, so the usual few dozen categories are numbered here.
+    """
+    few = counts.limit(_FEW_CATEGORIES + 1).collect()
+    if len(few) > _FEW_CATEGORIES:
+        counts = materialize(counts)
+        modes = text_summaries(counts, by).selectExpr(*by, "feature", "mode as category", "1D as fill")
+        return sorted_positions(counts, by, ["place", "category"]).join(modes, [*by, "feature", "category"], "left")
+    rows, positions, modes = [], defaultdict(itertools.count), {}
+    for row in sorted(few, key=lambda row: (-row["count"], row.category)):
+        modes.setdefault((*row[: len(by)], row.feature), row)
+    for row in sorted(few, key=lambda row: (row.place, row.category)):
+        is_mode = modes[*row[: len(by)], row.feature] is row
+        rows.append(row.asDict() | {"position": next(positions[row[: len(by)]]), "fill": float(is_mode)})
+    return small_frame(counts.sparkSession, rows, counts.selectExpr("*", "0 as position", "0D as fill").schema)
+
+
 def _category_slots(training: DataFrame, text: list[str], first_slot: int, by: Sequence[str]) -> DataFrame:
     names = f"array({', '.join(map(literal, text))})"
     groups = f"array({', '.join(literal(FEATURE_GROUPS.get(name, '')) for name in text)})"
-    counts = category_counts(training, text, by).selectExpr("*", f"int(array_position({names}, feature)) as place")
-    counts = materialize(counts)
-    modes = text_summaries(counts, by).selectExpr(*by, "feature", "mode as category", "1D as fill")
-    numbered = sorted_positions(counts, by, ["place", "category"])
-    return numbered.join(modes, [*by, "feature", "category"], "left").selectExpr(
+    place = F.expr(f"int(array_position({names}, feature))")
+    return _numbered_categories(category_counts(training, text, by).withColumn("place", place), by).selectExpr(
         *by,
         "concat(feature, '_', category) as slot",
         f"int({first_slot} + position) as slot_no",

@@ -2,35 +2,15 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import finite, literal, quoted
 from holdfast.operators.ordering import sorted_positions
+from holdfast.operators.summaries import number_summaries
 from holdfast.runtime import collect_bounded, concurrently, small_frame
 
-QUANTILE_STEPS = 1000
-# Most distinct values that the final, exact median aggregate may have to hold for one feature.
-MEDIAN_BUFFER = 200_000
-MAX_SUMMARIES = 20_000
-_QUANTILES = f"array({', '.join(f'{step / QUANTILE_STEPS}D' for step in range(QUANTILE_STEPS + 1))})"
-
-
-@dataclass(frozen=True)
-class NumberSummary:
-    """Statistics of a numeric column's present values. Only the evenly spaced quantiles are approximate."""
-
-    rows: int = 0
-    present: int = 0
-    low: float | None = None
-    high: float | None = None
-    mean: float = 0.0
-    variance: float = 0.0
-    median: float = 0.0
-    quantiles: Sequence[float] = ()
-
 
 def split_by_type(frame: DataFrame, columns: Sequence[str]) -> tuple[list[str], list[str]]:
     """The numeric and the text columns among ``columns``, each in the given order."""
@@ -71,73 +51,6 @@ def text_summaries(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _Bracket:
-    """An interval that holds a column's middle values, and at most ``inside`` values strictly within."""
-
-    low: float = -math.inf
-    high: float = math.inf
-    inside: float = 0
-
-    def narrowed(self, present: int, below: int, inside: int, quantiles: Sequence[float]) -> "_Bracket":
-        """Tighten with quantiles of the values inside, leaving a step of slack for their error."""
-        if not inside:
-            return _Bracket(self.low, self.high)
-        first = math.floor((present // 2 - below - 1) / inside * QUANTILE_STEPS) - 1
-        last = math.ceil((present // 2 - below + 2) / inside * QUANTILE_STEPS) + 1
-        low = quantiles[min(first, QUANTILE_STEPS)] if first >= 0 else self.low
-        high = quantiles[max(last, 0)] if last <= QUANTILE_STEPS else self.high
-        return _Bracket(low, high, inside * (last - first + 1) / QUANTILE_STEPS)
-
-
-def _exact_medians(cells: DataFrame, keys: list[str], sketches: dict, buffer: int) -> dict[tuple, float]:
-    """Exact medians without sorting or shuffling the values.
-
-    Clamping a column to an interval around its median leaves the median unchanged and few distinct values.
-    Each further scan shrinks the interval about two hundredfold, until those values fit the buffer.
-    """
-    schema = cells.selectExpr(*keys, "value as low", "value as high").schema
-
-    def aggregate(brackets: dict[tuple, _Bracket], *expressions: str) -> dict[tuple, tuple]:
-        bounds = (dict(zip(keys, key)) | vars(bracket) for key, bracket in brackets.items())
-        joined = cells.join(F.broadcast(small_frame(cells.sparkSession, bounds, schema)), keys)
-        rows = joined.where("value is not null").groupBy(*keys).agg(*map(F.expr, expressions)).collect()
-        return {row[: len(keys)]: row[len(keys) :] for row in rows}
-
-    brackets = {
-        key: _Bracket().narrowed(row.present, 0, row.present, row.quantiles) for key, row in sketches.items()
-    }
-    inside = "if(value > low and value < high, value, null)"
-    while wide := {key: bracket for key, bracket in brackets.items() if bracket.inside > buffer}:
-        found = aggregate(
-            wide, "count_if(value <= low)", f"count({inside})", f"percentile_approx({inside}, {_QUANTILES})"
-        )
-        brackets |= {key: wide[key].narrowed(sketches[key].present, *found[key]) for key in wide}
-    medians = aggregate(brackets, "median(least(high, greatest(low, value)))")
-    return {key: median for key, (median,) in medians.items()}
-
-
-def number_summaries(
-    frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), buffer: int = MEDIAN_BUFFER
-) -> dict[tuple, NumberSummary]:
-    """Summaries of the numeric ``columns``, keyed by the (non-null) values of ``by`` and then the name."""
-    cells, keys = number_cells(frame, columns, by), [*by, "feature_no"]
-    statistics = cells.groupBy(*keys).agg(
-        F.expr("count(*) as rows"),
-        F.expr("count(value) as present"),
-        F.expr("array(min(value), max(value), avg(value), var_pop(value)) as moments"),
-        F.expr(f"percentile_approx(value, {_QUANTILES}) as quantiles"),
-    )
-    rows = collect_bounded(statistics, MAX_SUMMARIES, "column summaries")
-    sketches = {row[: len(keys)]: row for row in rows}
-    medians = _exact_medians(cells, keys, sketches, buffer)
-    summaries = {} if by else {(name,): NumberSummary() for name in columns}
-    for key, row in sketches.items():
-        details = (*row.moments, medians[key], row.quantiles) if row.present else ()
-        summaries[(*key[:-1], columns[key[-1]])] = NumberSummary(row.rows, row.present, *details)
-    return summaries
-
-
 def column_profiles(frame: DataFrame, columns: Sequence[str]) -> list[dict]:
     """Per column: missing cells, then range and median for a number, or category count and mode for a text."""
     numeric, text = split_by_type(frame, columns)

@@ -6,10 +6,11 @@ import pyarrow as pa
 import pytest
 
 from holdfast.explain import kernel, permutation, trees
-from holdfast.models.fitting import fit_each, training_sets
+from holdfast.models.fitting import fit_family
 from holdfast.models.model import Layers, Model
 from holdfast.models.preparation import Preparation, Slot
 from holdfast.models.specs import Boosting, Forest, ModelSpec, Network, Task
+from holdfast.models.training_sets import TrainingSets
 from holdfast.plans import explanations
 from holdfast.sources.model_store import load_bundle
 from holdfast.sources.tables import read_subscribers
@@ -33,9 +34,8 @@ def models(table):
         "forest": Forest(trees=2, min_leaf=4, inputs_per_split="all"),
         "network": Network(layers=(8,), max_passes=3),
     }
-    specs = [ModelSpec(name, name, "test", chosen) for name, chosen in settings.items()]
-    fitted = fit_each(training_sets(table, TASK, specs, {"all": "true"}, "id"), specs)
-    return {name: by_set["all"] for name, by_set in zip(settings, fitted)}
+    sets = TrainingSets(table, TASK, "id", {"all": "true"})
+    return {name: fit_family(sets, [ModelSpec(name, name, "test", own)])[0]["all"] for name, own in settings.items()}
 
 
 def as_batch(frame) -> pa.RecordBatch:

@@ -5,17 +5,20 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from holdfast.operators import profile
 from holdfast.operators.correlation import correlation_matrix
+from holdfast.operators.summaries import SKETCH_SIZE, Sketch, number_summaries
 from holdfast.plans import profiling
 from holdfast.schema import FEATURES, NUMERIC_FEATURES
 from tests.helpers import stored_rows
 
 
-@pytest.mark.parametrize("buffer", [profile.MEDIAN_BUFFER, 20])
+@pytest.mark.parametrize(("sketch_size", "partitions"), [(SKETCH_SIZE, 1), (32, 40)])
 @pytest.mark.parametrize("rows", [30_000, 30_001])
-def test_medians_are_exact_however_often_the_interval_is_narrowed(spark, rows, buffer):
+def test_medians_are_exact_however_often_the_interval_is_narrowed(spark, rows, sketch_size, partitions):
     random = np.random.default_rng(rows)
     table = pd.DataFrame(
         {
@@ -26,8 +29,18 @@ def test_medians_are_exact_however_often_the_interval_is_narrowed(spark, rows, b
             "constant": np.full(rows, 0.1),
         }
     )
-    summaries = profile.number_summaries(spark.createDataFrame(table), list(table), buffer=buffer)
+    summaries = number_summaries(spark.createDataFrame(table).repartition(partitions), list(table), None, sketch_size)
     assert {name: summaries[name,].median for name in table} == dict(table.median())
+    assert {name: summaries[name,].variance for name in table} == pytest.approx(dict(table.var(ddof=0)))
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(-30, 30), min_size=1, max_size=60), min_size=1, max_size=6), st.integers(2, 12))
+def test_a_thinned_sketch_still_encloses_the_middle(batches, size):
+    parts = [Sketch.merged([Sketch.of(np.array(batch, float))], size) for batch in batches]
+    low, high = Sketch.merged(parts, size).middle()
+    ordered = np.sort(np.concatenate(batches))
+    assert low <= ordered[(len(ordered) - 1) // 2] <= ordered[len(ordered) // 2] <= high
 
 
 def test_defaults_of_small_and_empty_columns(spark):

@@ -11,6 +11,7 @@ from holdfast.models.model import Layers, link_loss
 from holdfast.models.network import BATCH_ROWS, backpropagate
 from holdfast.models.specs import Boosting, Forest, Linear, ModelSpec, Network, Task
 from holdfast.models.training_sets import Fit, TrainingSets
+from holdfast.operators.partials import unpacked
 from tests.helpers import r_squared, roc_auc
 
 INPUTS = ("x", "steps", "colour", "constant")
@@ -50,7 +51,7 @@ def table(spark):
 
 @pytest.fixture(scope="module")
 def sets(table):
-    return {kind: TrainingSets(table, task, "id", {"all": "true"}, oversample=bool(task.classes)) for kind, task in TASKS.items()}
+    return {kind: TrainingSets(table, task, "id", {"all": "true"}) for kind, task in TASKS.items()}
 
 
 def fitted(sets, settings, balance=None):
@@ -188,7 +189,7 @@ def test_backpropagation_matches_finite_differences(link, outputs):
 
 def test_a_fit_depends_neither_on_row_order_nor_on_held_out_rows(table):
     def predictions(rows):
-        own = TrainingSets(rows, TASKS["binary"], "id", {"all": "id < 2000"}, oversample=True)
+        own = TrainingSets(rows, TASKS["binary"], "id", {"all": "id < 2000"})
         families = Boosting(stages=5), Forest(trees=4), Network(layers=(8,), max_passes=2)
         return np.vstack([fitted(own, settings, "oversample").predict(NEW) for settings in families])
 
@@ -196,8 +197,19 @@ def test_a_fit_depends_neither_on_row_order_nor_on_held_out_rows(table):
     np.testing.assert_array_equal(predictions(changed.orderBy(F.rand(1)).repartition(3)), predictions(table))
 
 
+def test_oversampling_keeps_every_row_and_evens_the_classes_out_exactly(spark, sets):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+    try:
+        stored = sets["multiclass"].block_table({0: len}, "oversample").toArrow()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    drawn = list(unpacked(stored.to_batches()))
+    assert len(drawn) > 4 and min(block.copies.min() for block in drawn) == 1
+    assert list(sum(block.targets @ block.copies for block in drawn)) == [sets["multiclass"].class_counts.max()] * 3
+
+
 def test_three_rows_of_one_class_are_enough_to_fit(table):
-    tiny = TrainingSets(table.where("flag = 0").limit(3), TASKS["binary"], "id", {"all": "true"}, oversample=True)
+    tiny = TrainingSets(table.where("flag = 0").limit(3), TASKS["binary"], "id", {"all": "true"})
     for settings in (Linear(), Forest(trees=40), Boosting(stages=3), Network(layers=(4,), max_passes=3)):
         assert np.isfinite(fitted(tiny, settings, "oversample").predict(NEW)).all()
 
