@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import literal
+from holdfast.functions.sql import literal, text_array
 from holdfast.operators.ordering import top_ranked
 from holdfast.runtime import spread
 
@@ -34,7 +34,7 @@ class Attributions:
     base_value: float
 
     def _player(self, place: str) -> str:
-        return f"cast(array({', '.join(map(literal, self.players))}) as array<string>)[{place}] as player"
+        return f"{text_array(self.players)}[{place}] as player"
 
     def long(self, *columns: str) -> DataFrame:
         """One row per record and ``player``. ``columns`` may use ``place``, the player's position."""

@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SMALLEST_P_VALUE = 1e-12
+# Beyond this squared, scaled Kolmogorov-Smirnov statistic the tail is below double precision.
+_NEGLIGIBLE_TAIL = 20
 
 
 def reported(p_value: Column) -> Column:
@@ -36,19 +38,20 @@ def chi_square_tail(statistic: float, dof: int) -> float:
 def exact_ks_tail(statistic: float, n: int, m: int) -> float:
     """Chance that two samples of sizes n and m from one continuous law differ by ``statistic`` or more.
 
-    Merging the samples in order is a random lattice walk. This follows the walk step by step and adds up
-    the probability that leaves the band in which the gap is still smaller.
+    Each way to interleave the samples is a lattice path. This counts, line by line, the paths that stay in the
+    band where the gap is smaller. The counts are held as a share of all paths and a separate power of two.
     """
     n, m = sorted((n, m))
     gap = round(statistic * n * m)
-    taken = np.arange(n + 1)
-    inside = (taken == 0).astype(float)
-    escaped = 0.0
-    for step in range(n + m):
-        moving = inside * (n - taken) / (n + m - step)
-        inside -= moving
-        inside[1:] += moving[:-1]
-        outside = np.abs(taken * m - (step + 1 - taken) * n) >= gap
-        escaped += inside[outside].sum()
-        inside[outside] = 0.0
-    return float(escaped)
+    if statistic**2 * n * m / (n + m) > _NEGLIGIBLE_TAIL:
+        return 0.0
+    paths, exponent = (np.arange(m + 1) == 0).astype(float), 0
+    for line in range(n + 1):
+        band = paths[max((line * m - gap) // n + 1, 0) : (line * m + gap - 1) // n + 1]
+        if not band.any():
+            return 1.0
+        np.cumsum(band, out=band)
+        scale = math.frexp(band[-1])[1]
+        band *= math.ldexp(line / (m + line) if line else 1.0, -scale)
+        exponent += scale
+    return 1 - math.ldexp(paths[m], exponent)

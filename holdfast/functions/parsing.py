@@ -10,7 +10,7 @@ _EXACT = "decimal(38, 19)"
 
 # Spark hands over JSON members as text, which would make "4" look like 4. So every string in a document,
 # member names included, is given this first character before parsing.
-STRING_MARK = "~"
+_STRING_MARK = "~"
 
 
 def real_number(text: str) -> str:
@@ -38,31 +38,37 @@ def rounded_number(text: str) -> str:
     return _big_integer(text, f"bround(try_cast({text} as {_EXACT}))")
 
 
+def marked(text: str) -> str:
+    """A JSON string or member name as it appears after parsing."""
+    return _STRING_MARK + text
+
+
 def json_object(document: str) -> str:
     """The members of a document that is one JSON object and nothing else, as a map of marked text.
 
     Spark ignores whatever follows a JSON value, so the document is parsed inside an array whose closing
     element cannot occur in marked text and is reached only if nothing is in between.
     """
-    marked = f"regexp_replace({document}, {_JSON_STRING}, {literal(f'\"{STRING_MARK}$1\"')})"
-    parsed = f"""from_json(concat('[', {marked}, ',{{"end":0}}]'), 'array<map<string,string>>', {_STRICT_JSON})"""
+    replacement = literal('"' + marked("$1") + '"')
+    wrapped = f"""concat('[', regexp_replace({document}, {_JSON_STRING}, {replacement}), ',{{"end":0}}]')"""
+    parsed = f"from_json({wrapped}, 'array<map<string,string>>', {_STRICT_JSON})"
     return f"transform(array({parsed}), found -> if(get(found, 1)['end'] is not null, get(found, 0), null))[0]"
 
 
-def nested_object(value: str) -> str:
-    """The members of a member value that is an object."""
-    return f"if(startswith({value}, '{{'), from_json({value}, 'map<string,string>'), null)"
-
-
 def member(members: str, name: str) -> str:
-    """The marked text of a member, where ``name`` is an expression. Of repeated members the last counts."""
-    place = f"array_position(reverse(map_keys({members})), concat('{STRING_MARK}', {name}))"
+    """The marked text of one of the ``members`` of a ``json_object``. Of repeated members the last counts."""
+    place = f"array_position(reverse(map_keys({members})), {literal(marked(name))})"
     return f"get(map_values({members}), int(size({members}) - {place}))"
 
 
+def is_object(value: str) -> str:
+    """Whether a member value is a JSON object."""
+    return f"startswith({value}, '{{')"
+
+
 def is_string(value: str) -> str:
     """Whether a member value is a JSON string."""
-    return f"startswith({value}, '{STRING_MARK}')"
+    return f"startswith({value}, '{_STRING_MARK}')"
 
 
 def unmarked(value: str) -> str:

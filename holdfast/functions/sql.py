@@ -4,7 +4,7 @@ Wide projections are written as SQL text: each expression then costs one call in
 Column API makes several for every operator in it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 
 def quoted(name: str) -> str:
@@ -24,6 +24,16 @@ def literal(value: str | int | float | None) -> str:
     return str(value)
 
 
+def array_of(expressions: Iterable[str], element_type: str) -> str:
+    """An array that has the given element type even when it is empty."""
+    return f"cast(array({', '.join(expressions)}) as array<{element_type}>)"
+
+
+def text_array(values: Iterable[str]) -> str:
+    """An array of string literals."""
+    return array_of(map(literal, values), "string")
+
+
 def finite(column: str) -> str:
     """The column as a double, with NaN and the infinities read as null."""
     value = f"double({quoted(column)})"

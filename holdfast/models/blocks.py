@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from holdfast.models.preparation import Preparation, Records
 from holdfast.operators.partials import FAN_IN, packed, unpacked
+from holdfast.runtime import shuffle_tasks
 
 Statistics = Iterable[tuple[Hashable, np.ndarray]]
 
@@ -132,8 +133,6 @@ def regroup(
 
     Groups are numbered from 0 and dealt to tasks in turn. A group's pieces arrive one by one in a fixed order.
     """
-    spark = block_table.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = list(unpacked(batches))
@@ -147,7 +146,7 @@ def regroup(
 
     results = (
         block_table.mapInArrow(scatter, "group long, source long, number long, payload binary")
-        .repartitionById(min(tasks, groups), F.col("group").cast("int"))
+        .repartitionById(min(shuffle_tasks(block_table.sparkSession), groups), F.col("group").cast("int"))
         .sortWithinPartitions("group", "source", "number")
         .mapInArrow(gather, "group long, payload binary")
         .toArrow()

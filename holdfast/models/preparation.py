@@ -4,7 +4,7 @@ This is the dense counterpart of ``operators.features.design_matrix``. Models ca
 changed record, as in a shuffle or a Shapley coalition, gets its derived features recomputed.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -112,14 +112,20 @@ class Preparation:
         default = next((place for place, slot in enumerate(slots) if slot.fill), len(slots))
         return np.append(places, default)[coded.indices.fill_null(len(places)).to_numpy()]
 
-    def encode(self, records: Records, dtype: type = np.float64) -> np.ndarray:
-        """The slot values of a batch of records."""
-        matrix = np.empty((len(self.slots), len(records[self.inputs[0]])), dtype)
+    def rewrite(self, matrix: np.ndarray, records: Records, features: Collection[str]) -> None:
+        """Write into ``matrix`` the values of those slots that depend on any of the raw ``features``."""
         for feature, slot in self.numbers.items():
-            matrix[slot.slot_no] = self.number_values(records, feature)
-        for feature, slots in self.categories.items():
+            if any(source in features for source in self.sources(slot)):
+                matrix[slot.slot_no] = self.number_values(records, feature)
+        for feature in self.categories.keys() & features:
             places = self.category_places(records, feature)
-            for place, slot in enumerate(slots):
-                plain = (slot.center, slot.spread) == (0, 1)
-                matrix[slot.slot_no] = places == place if plain else ((places == place) - slot.center) / slot.spread
+            for place, slot in enumerate(self.categories[feature]):
+                matrix[slot.slot_no] = places == place
+                if (slot.center, slot.spread) != (0, 1):
+                    matrix[slot.slot_no] = (matrix[slot.slot_no] - slot.center) / slot.spread
+
+    def encode(self, records: Records) -> np.ndarray:
+        """The slot values of a batch of records."""
+        matrix = np.empty((len(self.slots), len(records[self.inputs[0]])))
+        self.rewrite(matrix, records, self.inputs)
         return matrix

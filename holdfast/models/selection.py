@@ -12,7 +12,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import literal
+from holdfast.functions.sql import literal, text_array
 from holdfast.models.model import Bundle, Model
 from holdfast.models.scoring import likeliest
 from holdfast.models.specs import CHURN, SEARCH_GRIDS, Forest, ModelSpec, Task, draw_trials
@@ -204,7 +204,7 @@ def compare_multiclass(split_rows: DataFrame, task: Task, specs: Sequence[ModelS
     outcomes = _run_with_folds(split_rows, task, specs)
     estimates = _all_predictions(outcomes).selectExpr(
         "*",
-        f"array({', '.join(map(literal, task.classes))})[int(target)] as actual",
+        f"{text_array(task.classes)}[int(target)] as actual",
         f"{likeliest('prediction', task.classes)} as predicted",
     )
     measured = metrics.multiclass_metrics(estimates, ["name", "holdout"])

@@ -55,17 +55,21 @@ class Candidates:
 
     def tally(self, bins: np.ndarray, rows: np.ndarray, node: np.ndarray, amounts: np.ndarray) -> Tally:
         """Count ``rows`` and sum their ``amounts``, weight and weighted targets, by node, candidate and bin."""
-        values = bins.ravel().take((self.column * bins.shape[1])[node] + rows[:, None])
-        keys = self.bounds[:-1].reshape(self.column.shape)[node] + values
+        cells = (self.column.T * bins.shape[1]).take(node, axis=1)
+        cells += rows
+        keys = self.bounds[:-1].reshape(self.column.shape).T.take(node, axis=1)
+        keys += bins.take(cells)
         if self.bounds[-1] <= 2 * keys.size:
             counts = np.bincount(keys.ravel())
-            occupied = np.flatnonzero(counts)
-            lines = (np.bincount(keys.ravel(), np.repeat(line, keys.shape[1])) for line in amounts)
-            return Tally(occupied, np.array([line[occupied] for line in (counts, *lines)]))
+            occupied = np.flatnonzero(counts > 0)
+            lines = (np.bincount(keys.ravel(), np.tile(line, len(keys))) for line in amounts)
+            return Tally(occupied, np.array([line.take(occupied) for line in (counts, *lines)]))
 
         # Small nodes leave most bins empty, so their keys are sorted, each carrying its row in the low bits.
         shift = len(rows).bit_length()
-        ordered = np.sort((keys << shift) | np.arange(len(rows))[:, None], axis=None)
+        keys <<= shift
+        keys |= np.arange(len(rows))
+        ordered = np.sort(keys, axis=None)
         keys, entries = ordered >> shift, ordered & ((1 << shift) - 1)
         lasts = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
         running = [lasts + 1, *(np.cumsum(line.take(entries)).take(lasts) for line in amounts)]
@@ -121,8 +125,8 @@ class Growth:
         """Whether nodes are shallow enough to split, and large enough for two leaves."""
         return (self.depth[nodes] < settings.max_depth) & (self.sums[0, nodes] >= 2 * settings.min_leaf)
 
-    def split(self, nodes: np.ndarray, cells: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Apply the result of ``Candidates.best`` to ``nodes`` and return their new children."""
+    def split(self, nodes: np.ndarray, cells: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+        """Apply the result of ``Candidates.best`` to ``nodes``, appending their children."""
         self.cell[nodes], self.sums[:, nodes] = cells, left + right
         done = cells != self.no_split
         children = len(self.cell) + np.arange(2 * done.sum())
@@ -133,7 +137,6 @@ class Growth:
         self.root = np.append(self.root, self.root[parents])
         self.depth = np.append(self.depth, self.depth[parents] + 1)
         self.sums = np.hstack([self.sums, np.stack([left[:, done], right[:, done]], 2).reshape(len(left), -1)])
-        return children
 
     def values(self) -> np.ndarray:
         """Each node's weighted mean target, with one row per output."""
@@ -156,23 +159,26 @@ def grow_fully(
         return np.array([np.bincount(leaf, line, nodes) for line in (None, *amounts)])
 
     growth = Growth.of_roots(grid, depths, sums_by_leaf(len(depths)))
-    rows, level = np.arange(len(leaf)), np.arange(len(depths))
+    rows, place, level = np.arange(len(leaf)), leaf.astype(np.intp), np.arange(len(depths))
     while len(level):
-        place, some_label = leaf[rows] - level[0], np.zeros(len(level), labels.dtype)
-        some_label[place] = labels[rows]
-        mixed = np.bincount(place, labels[rows] != some_label[place], len(level)) > 0
-        is_open = mixed & growth.may_split(level, settings)
+        own_labels, some_label = labels.take(rows), np.zeros(len(level), labels.dtype)
+        some_label[place] = own_labels
+        is_open = np.zeros(len(level), bool)
+        is_open[place[own_labels != some_label.take(place)]] = True
+        is_open &= growth.may_split(level, settings)
         first_child = len(growth.cell)
         for attempt in attempts(settings):
             is_open &= growth.cell[level] == grid.no_split
             if is_open.any():
-                own, node = rows[is_open[place]], (np.cumsum(is_open) - 1)[place[is_open[place]]]
+                tried = np.flatnonzero(is_open.take(place))
+                own, node = rows.take(tried), (np.cumsum(is_open) - 1).take(place.take(tried))
                 candidates = Candidates(grid, attempt, int(is_open.sum()), random)
                 tally = candidates.tally(bins, own, node, amounts.take(own, axis=1))
                 growth.split(level[is_open], *candidates.best(tally))
-        level = np.arange(first_child, len(growth.cell))
-        rows = rows[growth.cell[leaf[rows]] != grid.no_split]
-        leaf[rows] = growth.left[leaf[rows]] + grid.goes_right(bins, rows, growth.cell[leaf[rows]])
+        moving = np.flatnonzero((growth.cell[level] != grid.no_split).take(place))
+        rows, parents = rows.take(moving), place.take(moving) + level[0]
+        leaf[rows] = children = growth.left.take(parents) + grid.goes_right(bins, rows, growth.cell.take(parents))
+        place, level = children - first_child, np.arange(first_child, len(growth.cell))
     # Leaves are summed afresh, free of the rounding that the running sums carry.
     np.copyto(growth.sums, sums_by_leaf(len(growth.cell)), where=growth.cell == grid.no_split)
     return growth

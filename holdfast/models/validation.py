@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import literal
+from holdfast.functions.sql import literal, text_array
 from holdfast.models.fitting import fit_family, held_out_predictions
 from holdfast.models.model import Model
 from holdfast.models.specs import CHURN, ModelSpec, Task
@@ -79,7 +79,7 @@ class Experiment:
             *keep,
             f"{literal(variants[0].name)} as name",
             f"int(model_no div {len(self.holdouts)}) as variant",
-            f"array({', '.join(map(literal, self.holdouts))})[model_no % {len(self.holdouts)}] as holdout",
+            f"{text_array(self.holdouts)}[model_no % {len(self.holdouts)}] as holdout",
             "target",
             "prediction",
         )

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import finite, literal, quoted
+from holdfast.functions.sql import finite, literal, quoted, text_array
 from holdfast.operators.ordering import top_ranked
 from holdfast.operators.profile import feature_name, number_cells
 from holdfast.runtime import ship_package
@@ -80,7 +80,7 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.expr("min(low_a) < max(high_a) and min(low_b) < max(high_b) as varies"),
         F.expr(f"{r} as r"),
     )
-    names = f"array({', '.join(map(literal, columns))})"
+    names = text_array(columns)
     return pairs.selectExpr(
         f"{names}[a] as feature_a",
         f"{names}[b] as feature_b",

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.distributions import chi_square_tail, exact_ks_tail, kolmogorov_tail, reported
-from holdfast.functions.sql import finite, literal, quoted
+from holdfast.functions.sql import array_of, finite, literal, quoted
 from holdfast.operators.ordering import running_sums
-from holdfast.operators.profile import category_counts, feature_name, number_cells, split_by_type
+from holdfast.operators.profile import category_counts, cell_counts, feature_name, number_cells, split_by_type
 from holdfast.runtime import collect_bounded, ship_package
 
 SIGNIFICANCE = 0.05
@@ -217,12 +217,13 @@ def kl_divergence(
     outer ones open-ended. ``epsilon`` is added to every count.
     """
     numeric, text = split_by_type(baseline, columns)
-    extremes = [f"array(min({finite(name)}), max({finite(name)}))" for name in numeric]
-    binned = list(map(quoted, text))
-    for name, (low, high) in zip(numeric, baseline.selectExpr(*extremes).first() if numeric else ()):
-        place = "0" if low == high else f"{bins} * ({finite(name)} - {literal(low)}) / {literal(high - low)}"
-        cell = f"int(least({bins - 1}, greatest(0, {place})))"
-        binned.append(f"if({finite(name)} is null, null, {cell}) as {quoted(name)}")
+    extremes = [array_of((f"{end}({finite(name)})" for name in numeric), "double") for end in ("min", "max")]
+    low, high = (f"{array_of(map(literal, ends), 'double')}[place]" for ends in baseline.selectExpr(*extremes).first())
+    cell = f"int(least({bins - 1}, greatest(0, try_divide({bins} * (x - {low}), {high} - {low}))))"
+    binned = f"transform({array_of(map(finite, numeric), 'double')}, (x, place) -> if(x is null, null, {cell}))"
+
+    def histograms(frame: DataFrame, by: Sequence[str]) -> DataFrame:
+        return cell_counts(frame, binned, numeric, by).union(category_counts(frame, text, by))
 
     smoothing = literal(epsilon)
 
@@ -230,8 +231,8 @@ def kl_divergence(
         return f"(b + {smoothing}) * (ln(b + {smoothing}) - ln({count} + {smoothing}))"
 
     sums = _compare_cells(
-        category_counts(baseline.selectExpr(*binned), columns),
-        category_counts(current.selectExpr(quoted(batch), *binned), columns, [batch]),
+        histograms(baseline, []),
+        histograms(current, [batch]),
         batch,
         of_batch=[f"sum({term('c')} - {term('0')}) as observed"],
         of_baseline=[f"sum({term('0')}) as if_empty"],

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.functions import business
 from holdfast.functions.business import ENGAGEMENT_WEIGHTS, Bounds
-from holdfast.functions.sql import finite, literal, quoted
+from holdfast.functions.sql import finite, literal, quoted, text_array
 from holdfast.operators.ordering import sorted_positions
 from holdfast.operators.profile import category_counts, split_by_type, text_summaries
 from holdfast.operators.summaries import MAX_SUMMARIES, NumberSummary, number_summaries
@@ -131,7 +131,7 @@ def _numbered_categories(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _category_slots(training: DataFrame, text: list[str], first_slot: int, by: Sequence[str]) -> DataFrame:
-    names = f"array({', '.join(map(literal, text))})"
+    names = text_array(text)
     groups = f"array({', '.join(literal(FEATURE_GROUPS.get(name, '')) for name in text)})"
     place = F.expr(f"int(array_position({names}, feature))")
     return _numbered_categories(category_counts(training, text, by).withColumn("place", place), by).selectExpr(
@@ -193,7 +193,7 @@ def design_matrix(records: DataFrame, slots: DataFrame, key: str, features: Sequ
     ).selectExpr(key, "numbers", "posexplode(categories) as (place, category)")
     cells = cells.selectExpr(
         key,
-        f"array({', '.join(map(literal, numeric + text))})[place] as feature",
+        f"{text_array(numeric + text)}[place] as feature",
         "category",
         f"if(place < {len(numeric)}, get(numbers, place), 1D) as raw",
     )

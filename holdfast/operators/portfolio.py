@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import business
-from holdfast.functions.sql import literal, quoted
+from holdfast.functions.sql import literal, quoted, text_array
 from holdfast.operators.ordering import top_ranked
 from holdfast.schema import ID, LABEL
 
@@ -133,7 +133,7 @@ def apply_scenarios(customers: DataFrame, scenarios: Scenarios) -> DataFrame:
                 raise ValueError(f"Scenario {scenario!r} sets the unknown feature {feature!r}.")
             case = f"when {literal(scenario)} then cast({literal(value)} as {types[feature]})"
             overrides.setdefault(feature, []).append(case)
-    expanded = customers.selectExpr(f"explode(array({', '.join(map(literal, scenarios))})) as scenario", "*")
+    expanded = customers.selectExpr(f"explode({text_array(scenarios)}) as scenario", "*")
     return expanded.withColumns(
         {name: F.expr(f"case scenario {' '.join(cases)} else {quoted(name)} end") for name, cases in overrides.items()}
     )

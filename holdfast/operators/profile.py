@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import finite, literal, quoted
+from holdfast.functions.sql import array_of, finite, literal, quoted, text_array
 from holdfast.operators.ordering import sorted_positions
 from holdfast.operators.summaries import number_summaries
 from holdfast.runtime import collect_bounded, concurrently, small_frame
@@ -20,26 +20,24 @@ def split_by_type(frame: DataFrame, columns: Sequence[str]) -> tuple[list[str],
 
 def feature_name(columns: Sequence[str]) -> str:
     """The expression that turns ``feature_no`` back into the name of one of ``columns``."""
-    return f"array({', '.join(map(literal, columns))})[feature_no]"
+    return f"{text_array(columns)}[feature_no]"
 
 
 def number_cells(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per cell of the numeric ``columns``: ``feature_no`` and ``value``, null where missing."""
-    values = f"cast(array({', '.join(map(finite, columns))}) as array<double>)"
-    return frame.selectExpr(*by, f"posexplode({values}) as (feature_no, value)")
+    return frame.selectExpr(*by, f"posexplode({array_of(map(finite, columns), 'double')}) as (feature_no, value)")
 
 
-def text_cells(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per cell of the text ``columns``: ``feature`` and ``category``, null where missing."""
-    cells = ", ".join(f"({literal(c)} as feature, string({quoted(c)}) as category)" for c in columns)
-    typed = f"cast(array({cells}) as array<struct<feature: string, category: string>>)"
-    return frame.selectExpr(*by, f"inline({typed})")
+def cell_counts(frame: DataFrame, cells: str, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``category_counts`` of an array expression ``cells`` that has one entry for each of ``columns``."""
+    rows = frame.selectExpr(*by, f"posexplode({cells}) as (feature_no, category)").where("category is not null")
+    counts = rows.groupBy(*by, "feature_no", "category").count()
+    return counts.selectExpr(*by, f"{feature_name(columns)} as feature", "string(category) as category", "count")
 
 
 def category_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``count`` of every non-null ``category`` of each ``feature``."""
-    cells = text_cells(frame, columns, by).where("category is not null")
-    return cells.groupBy(*by, "feature", "category").count()
+    return cell_counts(frame, array_of(map(quoted, columns), "string"), columns, by)
 
 
 def text_summaries(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -131,10 +129,9 @@ def class_balance(frame: DataFrame, label: str) -> DataFrame:
 def label_rate_by_category(frame: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """The churn rate of every category of the text ``columns``, ranked within its feature."""
     rates = (
-        text_cells(frame, columns, [label])
-        .where("category is not null")
+        category_counts(frame, columns, [label])
         .groupBy("feature", "category")
-        .agg(F.count("*").alias("customers"), F.sum(label).alias("churners"))
+        .agg(F.expr("sum(count) as customers"), F.expr(f"sum(count * {quoted(label)}) as churners"))
         .selectExpr("*", "churners / customers as churn_rate")
     )
     ranked = sorted_positions(rates, ["feature"], [F.desc("churn_rate"), "category"])

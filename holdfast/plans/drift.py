@@ -17,8 +17,13 @@ def _by_month(spark: SparkSession, data_dir: str, features: Sequence[str]) -> tu
     return read_subscribers(spark, data_dir), read_monthly_snapshots(spark, data_dir, features), features, "batch_month"
 
 
-def drift_ks(spark: SparkSession, data_dir: str, exact_up_to: int = 0) -> DataFrame:
+def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each numeric feature's monthly distribution with the two-sample Kolmogorov-Smirnov test."""
+    return drift.kolmogorov_smirnov(*_by_month(spark, data_dir, NUMERIC_FEATURES))
+
+
+def drift_ks_exact(spark: SparkSession, data_dir: str, exact_up_to: int = 10_000) -> DataFrame:
+    """Run the Kolmogorov-Smirnov tests with exact p-values wherever both samples are small enough for them."""
     return drift.kolmogorov_smirnov(*_by_month(spark, data_dir, NUMERIC_FEATURES), exact_up_to=exact_up_to)
 
 

@@ -26,6 +26,11 @@ def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.with_rates(metrics.confusion_counts(outcomes, [*RELEASE, "threshold"], "threshold"))
 
 
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay each release's hits and errors out as actual against predicted class, ready for a heat map."""
+    return metrics.confusion_matrix(binary_metrics(spark, data_dir), RELEASE)
+
+
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each release's exact ROC-AUC and average precision."""
     return metrics.ranking_metrics(read_outcomes(spark, data_dir), RELEASE)

@@ -7,6 +7,10 @@ with {OUTCOMES}
 select *, (tp + tn) / (tp + tn + fp + fn) as accuracy, {RATES}
 from (select model_release, threshold, {CONFUSION} from outcomes group by all)"""
 
+CONFUSION_MATRIX = f"""
+select model_release, unnest([0, 1]) as actual, unnest([tn, fn]) as predicted_0, unnest([fp, tp]) as predicted_1
+from ({BINARY_METRICS})"""
+
 RANKING_METRICS = f"""
 with {OUTCOMES}
 select model_release, positives, negatives, roc_auc, pr_auc from {quality_of("outcomes", "model_release")}"""

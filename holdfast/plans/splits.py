@@ -6,7 +6,7 @@ from holdfast.operators import splits, temporal
 from holdfast.runtime import materialize, output_folder
 from holdfast.schema import FEATURES, ID, LABEL
 from holdfast.sources.sinks import write_parquet
-from holdfast.sources.tables import read_snapshots, read_subscribers
+from holdfast.sources.tables import read_snapshots, read_subscribers, read_table
 
 LEAKAGE_GAP_DAYS = 7
 
@@ -46,14 +46,23 @@ def temporal_split(spark: SparkSession, data_dir: str, gap_days: int = LEAKAGE_G
     return temporal.temporal_split(snapshots, "snapshot_at", "snapshot_id", gap_days=gap_days)
 
 
+def _walk_forward(spark: SparkSession, data_dir: str) -> tuple[temporal.WalkForward, DataFrame]:
+    layout = temporal.WalkForward.over(read_table(spark, data_dir, "subscriber_snapshots"), "snapshot_at")
+    return layout, read_snapshots(spark, data_dir, [ID, "snapshot_at", *FEATURES, LABEL])
+
+
 def walk_forward_folds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay out walk-forward folds over the dated records, and count each fold's rows and churners.
 
-    The records are written once to ``fold_records``, each with the range of folds in which it is a test row and
-    the fold from which it is a training row.
+    The labelled records are written to ``fold_records``, once each. Fold ``k`` trains on those with
+    ``train_from_fold <= k`` and tests on those with ``test_from_fold <= k < train_from_fold``.
     """
-    output = output_folder(spark, "walk_forward_folds", output_dir)
-    layout = temporal.WalkForward.over(read_snapshots(spark, data_dir, ["snapshot_at"]), "snapshot_at")
-    snapshots = read_snapshots(spark, data_dir, [ID, "snapshot_at", *FEATURES, LABEL])
-    stored = write_parquet(layout.with_fold_ranges(snapshots), f"{output}/fold_records")
-    return layout.summary(stored, {"churners": f"{LABEL} = 1"})
+    layout, snapshots = _walk_forward(spark, data_dir)
+    path = f"{output_folder(spark, 'walk_forward_folds', output_dir)}/fold_records"
+    return layout.summary(write_parquet(layout.with_fold_ranges(snapshots), path), {"churners": f"{LABEL} = 1"})
+
+
+def walk_forward_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the training and test records of every walk-forward fold, for backtests with other tools."""
+    layout, snapshots = _walk_forward(spark, data_dir)
+    return layout.records(materialize(snapshots))

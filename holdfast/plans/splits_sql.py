@@ -25,3 +25,7 @@ select fold, train_end, test_end,
     count(*) filter (snapshot_at > train_end and churn = 1) as test_churners
 from folds join snapshots on snapshot_at <= test_end
 group by all having test_rows > 0"""
+
+WALK_FORWARD_RECORDS = f"""
+select distinct fold, if(snapshot_at <= train_end, 'train', 'test') as role, records.* exclude (loaded_at)
+from ({WALK_FORWARD_FOLDS}) join subscriber_snapshots as records on snapshot_at <= test_end"""

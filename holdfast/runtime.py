@@ -94,12 +94,19 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a table stored in fewer files than there are cores.
+    """Before heavy per-row work, give every core a share of a table that comes in too few pieces.
 
-    Meant to precede heavy per-row work. A table with enough files is left where it is.
+    Files are counted rather than splits, because a Parquet file may hold all its rows in one of them. A table
+    with enough pieces is left where it is.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 0 < len(frame.inputFiles()) < cores else frame
+    pieces = len(frame.inputFiles()) or frame.rdd.getNumPartitions()
+    return frame.repartition(cores) if pieces < cores else frame
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks a shuffle of compute-heavy groups should have."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:

@@ -6,39 +6,40 @@ ID = "customer_id"
 LABEL = "churn"
 SEED = 42
 
-# The customer features in table order: Spark type and business group.
+# The customer features in table order: kind, business group, and the inclusive bounds that requests must keep.
 _FEATURES = {
-    "gender": ("string", "Profil"),
-    "age": ("bigint", "Profil"),
-    "country": ("string", "Profil"),
-    "city": ("string", "Profil"),
-    "customer_segment": ("string", "Profil"),
-    "tenure_months": ("bigint", "Marketing"),
-    "signup_channel": ("string", "Profil"),
-    "contract_type": ("string", "Profil"),
-    "monthly_logins": ("bigint", "Usage"),
-    "weekly_active_days": ("bigint", "Usage"),
-    "avg_session_time": ("double", "Usage"),
-    "features_used": ("bigint", "Usage"),
-    "usage_growth_rate": ("double", "Usage"),
-    "last_login_days_ago": ("bigint", "Usage"),
-    "monthly_fee": ("bigint", "Finance"),
-    "total_revenue": ("bigint", "Finance"),
-    "payment_method": ("string", "Finance"),
-    "payment_failures": ("bigint", "Finance"),
-    "discount_applied": ("string", "Finance"),
-    "price_increase_last_3m": ("string", "Finance"),
-    "support_tickets": ("bigint", "Support"),
-    "avg_resolution_time": ("double", "Support"),
-    "complaint_type": ("string", "Support"),
-    "csat_score": ("double", "Support"),
-    "escalations": ("bigint", "Support"),
-    "email_open_rate": ("double", "Marketing"),
-    "marketing_click_rate": ("double", "Marketing"),
-    "nps_score": ("bigint", "Marketing"),
-    "survey_response": ("string", "Marketing"),
-    "referral_count": ("bigint", "Marketing"),
+    "gender": ("text", "Profil", None, None),
+    "age": ("integer", "Profil", 18, 90),
+    "country": ("text", "Profil", None, None),
+    "city": ("text", "Profil", None, None),
+    "customer_segment": ("text", "Profil", None, None),
+    "tenure_months": ("integer", "Marketing", 1, None),
+    "signup_channel": ("text", "Profil", None, None),
+    "contract_type": ("text", "Profil", None, None),
+    "monthly_logins": ("integer", "Usage", 0, None),
+    "weekly_active_days": ("integer", "Usage", 0, 7),
+    "avg_session_time": ("real", "Usage", 0, None),
+    "features_used": ("integer", "Usage", 0, None),
+    "usage_growth_rate": ("real", "Usage", None, None),
+    "last_login_days_ago": ("integer", "Usage", 0, None),
+    "monthly_fee": ("integer", "Finance", 0, None),
+    "total_revenue": ("integer", "Finance", 0, None),
+    "payment_method": ("text", "Finance", None, None),
+    "payment_failures": ("integer", "Finance", 0, None),
+    "discount_applied": ("text", "Finance", None, None),
+    "price_increase_last_3m": ("text", "Finance", None, None),
+    "support_tickets": ("integer", "Support", 0, None),
+    "avg_resolution_time": ("real", "Support", 0, None),
+    "complaint_type": ("text", "Support", None, None),
+    "csat_score": ("real", "Support", 1, 5),
+    "escalations": ("integer", "Support", 0, None),
+    "email_open_rate": ("real", "Marketing", 0, 1),
+    "marketing_click_rate": ("real", "Marketing", 0, 1),
+    "nps_score": ("integer", "Marketing", -100, 100),
+    "survey_response": ("text", "Marketing", None, None),
+    "referral_count": ("integer", "Marketing", 0, None),
 }
+_SPARK_TYPES = {"text": "string", "integer": "bigint", "real": "double"}
 
 # Features computed from the ones above, with the group that each is reported under.
 _DERIVED_GROUPS = {
@@ -48,8 +49,12 @@ _DERIVED_GROUPS = {
     "engagement_score": "Usage",
 }
 
-FEATURE_TYPES = {name: spark_type for name, (spark_type, _) in _FEATURES.items()}
-FEATURE_GROUPS = {name: group for name, (_, group) in _FEATURES.items()} | _DERIVED_GROUPS
+STANDARD_CATALOG = tuple(
+    dict(zip(("feature", "feature_no", "kind", "feature_group", "min_allowed", "max_allowed"), (name, number, *entry)))
+    for number, (name, entry) in enumerate(_FEATURES.items(), start=1)
+)
+FEATURE_TYPES = {row["feature"]: _SPARK_TYPES[row["kind"]] for row in STANDARD_CATALOG}
+FEATURE_GROUPS = {row["feature"]: row["feature_group"] for row in STANDARD_CATALOG} | _DERIVED_GROUPS
 FEATURES = tuple(_FEATURES)
 TEXT_FEATURES = tuple(name for name in FEATURES if FEATURE_TYPES[name] == "string")
 NUMERIC_FEATURES = tuple(name for name in FEATURES if FEATURE_TYPES[name] != "string")

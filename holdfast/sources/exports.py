@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.parsing import real_number, whole_number
-from holdfast.functions.sql import literal
+from holdfast.functions.sql import literal, text_array
 from holdfast.operators.ordering import BUCKET, accumulate
 from holdfast.runtime import materialize
 from holdfast.schema import CUSTOMER_TYPES, ID, LABEL
@@ -40,7 +40,7 @@ def _cells(types: Mapping[str, str]) -> str:
     """A line's fields, each as its ``text`` and, in numeric columns, as a ``whole`` or ``real`` number."""
     fields = f"regexp_extract_all(concat(line_text, ','), {literal(rf'\G({_FIELD}),')})"
     unquoted = """if(startswith(raw, '"'), replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
-    kind = f"get(array({', '.join(map(literal, types.values()))}), place)"
+    kind = f"get({text_array(types.values())}, place)"
     return f"""transform(transform({fields}, raw -> {unquoted}), (field, place) -> (
         if(field in ({", ".join(map(literal, NULL_TOKENS))}), null, field) as text,
         if({kind} = 'bigint', {whole_number("trim(field)")}, null) as whole,
@@ -69,3 +69,12 @@ def parse_export_lines(lines: DataFrame, types: Mapping[str, str] = CUSTOMER_TYP
         .selectExpr("*", f"{reason} as reason")
         .selectExpr(*lines.columns, f"{status} as status", "reason", *types)
     )
+
+
+def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A customer table from CSV files that must be free of bad lines."""
+    parsed = materialize(parse_export_lines(read_export_lines(spark, path)).drop("line_text"))
+    bad = parsed.where("status = 'rejected'").first()
+    if bad is not None:
+        raise ValueError(f"Line {bad.line_no} of {bad.file_name} is unusable: {bad.reason}.")
+    return parsed.where("status = 'accepted'").select(*CUSTOMER_TYPES)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import month_of
-from holdfast.schema import FEATURES, TABLE_SCHEMAS
+from holdfast.runtime import path_exists, small_frame
+from holdfast.schema import FEATURES, STANDARD_CATALOG, TABLE_SCHEMAS
+from holdfast.sources.exports import read_customer_csv
 
 VALID_PROBABILITY = "probability between 0 and 1"
 EVALUABLE_SCORE = f"outcome in (0, 1) and {VALID_PROBABILITY}"
@@ -38,10 +40,24 @@ def once_each(deliveries: DataFrame, key: str, columns: Sequence[str]) -> DataFr
 
 
 def read_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled customer table."""
+    """The labelled customer table. It may also be given as ``subscribers.csv``, a file or a folder of files."""
+    if not path_exists(spark, f"{data_dir}/subscribers.parquet") and path_exists(spark, f"{data_dir}/subscribers.csv"):
+        return read_customer_csv(spark, f"{data_dir}/subscribers.csv")
     return read_table(spark, data_dir, "subscribers")
 
 
+def read_feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's order, kind, group and bounds: the folder's own catalog, or else the standard one."""
+    if path_exists(spark, f"{data_dir}/feature_catalog.parquet"):
+        return read_table(spark, data_dir, "feature_catalog")
+    return small_frame(spark, STANDARD_CATALOG, TABLE_SCHEMAS["feature_catalog"])
+
+
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prediction request once: ``request_id`` and ``body``."""
+    return once_each(read_table(spark, data_dir, "predict_requests"), "request_id", ["body"])
+
+
 def read_snapshots(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES) -> DataFrame:
     """Each customer snapshot once: ``snapshot_id`` and ``columns``."""
     return once_each(read_table(spark, data_dir, "subscriber_snapshots"), "snapshot_id", columns)

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.models.model import Bundle
 from holdfast.models.scoring import FINAL, REPLY_TYPES, reply_to_requests, score_customers
 from holdfast.operators.portfolio import EXPOSURE_TYPES, latest_per_key
-from holdfast.runtime import materialize, output_folder, path_exists
+from holdfast.runtime import materialize, output_folder, path_exists, spread
 from holdfast.schema import FEATURES, ID, ddl
 from holdfast.sources.model_store import load_bundle, load_bundles
 from holdfast.sources.requests import Field, catalog_fields, validate_requests
 from holdfast.sources.sinks import replace_partitions
-from holdfast.sources.tables import read_subscribers, read_table, stream_table
+from holdfast.sources.tables import read_feature_catalog, read_subscribers, stream_table
 from holdfast.streaming import batches
 
 PORTFOLIO_SHARDS = 8
@@ -32,7 +32,7 @@ def serve_requests(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = batches.first_deliveries(batch, batch_id, f"{output_dir}/seen", "request_id", "received_at")
-        checked = materialize(validate_requests(fresh, fields, candidates))
+        checked = materialize(validate_requests(spread(fresh), fields, candidates))
         replies = reply_to_requests(checked.where("status = 'valid'"), bundles, accepted="true")
         rejected = checked.where("status != 'valid'").selectExpr(
             "request_id",
@@ -56,7 +56,7 @@ def score_request_stream(
 ) -> DataFrame:
     """Serve all prediction requests that have arrived, and return every request's status and reply so far."""
     output = output_folder(spark, "score_request_stream", output_dir)
-    fields = catalog_fields(read_table(spark, data_dir, "feature_catalog"))
+    fields = catalog_fields(read_feature_catalog(spark, data_dir))
     requests = stream_table(spark, data_dir, "predict_requests", files_per_batch)
     serve_requests(requests, fields, load_bundles(spark, model_dir or data_dir), output).awaitTermination()
     types = {"request_id": "bigint", "status": "string", **REPLY_TYPES}

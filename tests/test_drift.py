@@ -56,6 +56,12 @@ def test_the_approximate_gap_keeps_its_tolerance(spark, request, folder):
     assert [row.statistic for row in approximate] == pytest.approx([row.statistic for row in exact], abs=0.005)
 
 
+def test_exact_p_values_stay_near_the_large_sample_ones(spark, small_dir):
+    exact, usual = (sorted(query(spark, small_dir).collect()) for query in (queries.drift_ks_exact, queries.drift_ks))
+    assert [row[:5] for row in exact] == [row[:5] for row in usual] and exact != usual
+    assert [row.p_value for row in exact] == pytest.approx([row.p_value for row in usual], abs=0.1)
+
+
 def test_the_report_keeps_every_verdict_and_a_rerun_replaces_them(spark, small_dir, tmp_path):
     queries.drift_report(spark, small_dir, str(tmp_path), numeric_method="wasserstein")
     report = queries.drift_report(spark, small_dir, str(tmp_path)).collect()

@@ -12,6 +12,7 @@ from holdfast.models.preparation import Preparation, Slot
 from holdfast.models.specs import Boosting, Forest, ModelSpec, Network, Task
 from holdfast.models.training_sets import TrainingSets
 from holdfast.plans import explanations
+from holdfast.plans.intake import validate_requests
 from holdfast.sources.model_store import load_bundle
 from holdfast.sources.tables import read_subscribers
 from tests.helpers import average_precision
@@ -151,21 +152,38 @@ def test_each_method_refuses_what_it_cannot_explain(table, models):
         trees.tree_attributions(table, models["network"], "id")
 
 
+def echo_of(feature: str) -> Model:
+    slot = Slot(feature, 0, feature, "", "number", "", fill=0.0, center=0.0, spread=1.0, low=0.0, high=1.0)
+    return Model(Preparation([slot]), Layers([np.ones((1, 1))], [np.zeros(1)]), "identity")
+
+
+def all_predictions(rows, model, repeats):
+    def as_rows(variant, target, predicted):
+        return pa.record_batch({"variant": np.full(len(target), variant), "target": target, "p": predicted})
+
+    schema = "variant long, target double, p double"
+    return permutation.summarize_variants(rows, model, model.inputs, "id", as_rows, schema, repeats).toPandas()
+
+
 def test_every_shuffle_is_a_different_permutation_of_the_whole_column(spark):
-    rows = spark.range(3_000).selectExpr("id", "double(id) as a", "double(id) as y")
-    slot = Slot("a", 0, "a", "", "number", "", fill=0.0, center=0.0, spread=1.0, low=0.0, high=1.0)
-    echo = Model(Preparation([slot]), Layers([np.ones((1, 1))], [np.zeros(1)]), "identity")
-    task = Task("y", ("a", "unused"))
-    shuffles = permutation.shuffled_predictions(rows, echo, task, "id", repeats=3).toPandas()
-    orders = shuffles.pivot(index="target", columns="variant", values="prediction")
+    rows = spark.range(3_000).selectExpr("id", "double(id) as a", "double(id) as target")
+    orders = all_predictions(rows, echo_of("a"), 3).pivot(index="target", columns="variant", values="p")
     assert all(sorted(orders[variant]) == list(orders[-1]) == list(range(3_000)) for variant in range(3))
     assert np.abs(orders.corr().to_numpy() - np.eye(4)).max() < 0.08
 
-    used, unused = permutation.permutation_importance(rows, echo, task, "id").collect()
+    used, unused = permutation.permutation_importance(rows, echo_of("a"), Task("target", ("a", "unused")), "id").collect()
     assert (used.baseline, used.importance_mean) == pytest.approx((1, 2), abs=0.05) and used.importance_std > 0
     assert unused == ("unused", 1.0, 0.0, 0.0, 2)
 
 
+def test_average_precision_is_exact_across_score_ranges(spark, monkeypatch):
+    monkeypatch.setattr(permutation, "RANGE_ROWS", 300)
+    rows = spark.range(2_000).selectExpr("id", "if(id % 3 = 0, 0.5D, round(sin(id), 2)) as a", "double(id % 7 = 0) as target")
+    qualities = permutation.variant_qualities(rows, echo_of("a"), Task("target", ("a",), classes=(0, 1)), "id", repeats=2)
+    variants = all_predictions(rows, echo_of("a"), 2).groupby("variant")
+    assert qualities == pytest.approx({number: average_precision(own.target, own.p) for number, own in variants}, abs=1e-12)
+
+
 def test_importance_of_the_deployed_model_matches_local_shuffles(spark, small_dir, tmp_path):
     rows = explanations.permutation_importance(spark, small_dir, str(tmp_path)).collect()
     records, model = as_batch(read_subscribers(spark, small_dir)), load_bundle(spark, small_dir).model
@@ -178,3 +196,17 @@ def test_importance_of_the_deployed_model_matches_local_shuffles(spark, small_di
         falls = [baseline - average_precision(records["churn"], model.predict(changed)[0]) for changed in shuffled]
         assert row.importance_mean == pytest.approx(np.mean(falls), abs=2 * max(np.std(falls), row.importance_std) + 1e-12)
     assert spark.read.csv(str(tmp_path / "top_features"), header=True).count() == 12
+
+
+def test_requests_are_explained_by_the_model_that_scored_them(spark, small_dir, tmp_path):
+    reasons = explanations.explain_requests(spark, small_dir).toPandas().sort_values("reason_rank")
+    validate_requests(spark, small_dir, str(tmp_path))
+    valid = spark.read.parquet(str(tmp_path / "valid")).fillna("final", ["requested_model"])
+    assert dict(zip(reasons.request_id, reasons.bundle)) == dict(valid.select("request_id", "requested_model").collect())
+    assert set(reasons.groupby("request_id").size()) == {10}
+
+    forest = load_bundle(spark, small_dir, "random_forest").model
+    explained = trees.tree_attributions(valid.where("requested_model = 'random_forest'"), forest, "request_id")
+    for row in explained.frame.collect():
+        given = reasons[reasons.request_id == row.request_id]
+        assert list(given.shap_value) == pytest.approx(sorted(row.shap, key=abs, reverse=True)[:10])

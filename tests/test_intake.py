@@ -1,6 +1,7 @@
 """Strict and lenient reading of exports and requests. The broken lines and bodies are made up for these tests."""
 
 import json
+import math
 from collections import Counter
 
 import pytest
@@ -9,6 +10,8 @@ from holdfast.plans import intake
 from holdfast.schema import FEATURES
 from holdfast.sources import exports, requests
 from holdfast.sources.requests import Field
+from holdfast.sources.sinks import write_csv
+from holdfast.sources.tables import read_feature_catalog, read_subscribers
 from tests.helpers import assert_same_rows, stored_rows
 
 LINE_TYPES = {"customer_id": "string", "note": "string", "count": "bigint", "rate": "double", "churn": "bigint"}
@@ -148,3 +151,14 @@ def test_scored_records_keep_their_input_and_the_rest_a_reason(spark, small_dir,
     assert echoed.subtract(intake.coerce_records(spark, small_dir).select("request_id", *FEATURES)).isEmpty()
     sent = {row["request_id"] for row in stored_rows(small_dir, "predict_requests")}
     assert replies.count() + rejected.where("reason is not null").count() == len(sent)
+
+
+def test_a_folder_may_hold_nothing_but_the_customers_as_csv(spark, small_dir, tmp_path):
+    customers = read_subscribers(spark, small_dir).replace(math.nan, None).replace("", None)
+    write_csv(customers, str(tmp_path / "subscribers.csv"))
+    assert_same_rows(read_subscribers(spark, str(tmp_path)).collect(), customers.collect())
+    assert_same_rows(*(read_feature_catalog(spark, folder).collect() for folder in (str(tmp_path), small_dir)))
+
+    (tmp_path / "subscribers.csv" / "more.csv").write_text("header\ntoo,short\n")
+    with pytest.raises(ValueError, match="Line 2 of .*more.csv is unusable: 2 fields"):
+        read_subscribers(spark, str(tmp_path))
