@@ -9,6 +9,7 @@ Points = Mapping[Hashable, np.ndarray]
 Derivatives = Mapping[Hashable, tuple[float, np.ndarray, np.ndarray]]
 
 _TOLERANCE = 1e-11
+_DAMPING = 1e-12
 
 
 def minimize(evaluate: Callable[[Points], Derivatives], starts: Points, max_iterations: int) -> dict:
@@ -26,7 +27,8 @@ def minimize(evaluate: Callable[[Points], Derivatives], starts: Points, max_iter
             if not loss <= lowest[key] + slack:
                 trials[key] = (trials[key] + best[key]) / 2
                 continue
-            step = np.linalg.lstsq(hessian, gradient)[0]
+            # A trace of damping covers directions in which the loss is flat, such as a shift of all softmax intercepts.
+            step = np.linalg.solve(hessian + np.diag(_DAMPING * (1 + hessian.diagonal())), gradient)
             best[key], lowest[key] = trials[key], loss
             trials[key] = trials[key] - step
             if gradient @ step <= slack:

@@ -94,7 +94,7 @@ class Passes:
 
     def __init__(self, block_table: DataFrame):
         self._blocks = block_table.rdd.map(lambda row: pickle.loads(row.payload))
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
         self._replaced = []
         self._updates = 0
         self._levels = max(math.ceil(math.log(max(self._blocks.getNumPartitions(), 1), FAN_IN)), 1)

@@ -20,6 +20,7 @@ from holdfast.models.training_sets import Fit, TrainingSets
 
 BINS = 48
 _PASSES_PER_UPDATE = 8
+_MIN_ROWS_PER_TASK = 4_500
 
 
 @dataclass
@@ -189,7 +190,9 @@ def fit_boosting(sets: TrainingSets, fits: Sequence[Fit], balance: str | None) -
     link = sets.task.link
     grids = [Grid(*learned, BINS) for learned in zip(sets.preparations, sets.quantiles)]
     encoders = {n: partial(grids[n].bins, learned) for n, learned in enumerate(sets.preparations)}
-    with Passes(sets.block_table(encoders, balance)) as passes:
+    # A pass does little per row, so small shards are better off sharing a task.
+    tasks = max(sum(int(sets.sizes[fit.subset]) for fit in fits) // _MIN_ROWS_PER_TASK, 2)
+    with Passes(sets.block_table(encoders, balance).coalesce(tasks)) as passes:
         totals = passes.total(_target_totals)
         models = [_start(fit, grids[fit.subset], link, totals[fit.subset]) for fit in fits]
         covers = [np.zeros(model.values.shape, np.int64) for model in models]

@@ -29,7 +29,7 @@ def _order(row: tuple) -> tuple:
 
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-11)
+        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-11) or all(map(math.isnan, (actual, expected)))
     return type(actual) is type(expected) and actual == expected
 
 
