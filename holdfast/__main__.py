@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
-        command.add_argument("--save-to", help="write the result to this Parquet table instead of showing its first rows")
+        command.add_argument("--save-to", help="write the result as a Parquet table instead of showing its first rows")
         for option in list(inspect.signature(job).parameters)[2:]:
             if option not in _PYTHON_ONLY:
                 read = str if option.endswith("_dir") else _option_value

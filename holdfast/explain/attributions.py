@@ -67,7 +67,8 @@ class Attributions:
         """Each record's ``count`` players with the largest absolute value, numbered by ``rank``."""
         ordered = "sort_array(transform(shap, (value, place) -> (-abs(value) as size, place as place, value as value)))"
         strongest = self.frame.selectExpr(self.key, f"posexplode(slice({ordered}, 1, {count})) as (rank, entry)")
-        return strongest.selectExpr(self.key, "rank + 1 as rank", self._player("entry.place"), "entry.value as shap_value")
+        player = self._player("entry.place")
+        return strongest.selectExpr(self.key, "rank + 1 as rank", player, "entry.value as shap_value")
 
     def breakdown(self) -> DataFrame:
         """Each record's way from ``base_value`` to ``output``: the total ``push_up`` and ``push_down``."""

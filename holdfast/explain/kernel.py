@@ -85,7 +85,8 @@ class _Explainer:
         # Least squares under the constraint that the values add up. A feature that equals the background
         # changes nothing, so it is held at exactly 0.
         system = np.zeros((size, players + 1, players + 1))
-        system[:, :-1, :-1] = np.where(active[:, None] & active[:, :, None], self.coalitions.T @ weighted, np.eye(players))
+        both_active = active[:, None] & active[:, :, None]
+        system[:, :-1, :-1] = np.where(both_active, self.coalitions.T @ weighted, np.eye(players))
         system[:, :-1, -1] = system[:, -1, :-1] = active
         system[:, -1, -1] = ~active.any(axis=1)
         wanted = np.column_stack([evidence * active, outputs - base])
@@ -112,7 +113,8 @@ def kernel_attributions(
     if len(others) > MAX_BACKGROUND_ROWS:
         raise TooLargeError(f"Expected at most {MAX_BACKGROUND_ROWS:,} background rows, but found more.")
 
-    explainer = _Explainer(model, pa.concat_batches(others.to_batches()), *draw_coalitions(len(players), coalitions), output)
+    drawn = draw_coalitions(len(players), coalitions)
+    explainer = _Explainer(model, pa.concat_batches(others.to_batches()), *drawn, output)
     base = float(explainer.predict(explainer.background).mean())
     shared = share(records.sparkSession, explainer)
 

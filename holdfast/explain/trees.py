@@ -165,7 +165,8 @@ def interaction_strengths(records: DataFrame, model: Model, output: int = 0) ->
         trees = shared.value
         for batch in batches:
             sizes = np.abs(trees.explain(trees.preparation.encode(batch))).sum(axis=1)
-            yield pa.record_batch({"pair": np.arange(len(sizes)), "size": sizes, "rows": np.full(len(sizes), len(batch))})
+            rows = np.full(len(sizes), len(batch))
+            yield pa.record_batch({"pair": np.arange(len(sizes)), "size": sizes, "rows": rows})
 
     partial_sums = spread(records).select(*model.inputs).mapInArrow(totals, "pair long, size double, rows long")
     means = partial_sums.groupBy("pair").agg(F.expr("sum(size) / sum(rows) as interaction_strength"))
@@ -174,7 +175,8 @@ def interaction_strengths(records: DataFrame, model: Model, output: int = 0) ->
         for number, names in enumerate(map(explainer.names, explainer.players))
         for slot, partner in (names, reversed(names))
     )
-    return small_frame(records.sparkSession, pairs, "pair long, slot string, partner string").join(means, "pair").drop("pair")
+    named = small_frame(records.sparkSession, pairs, "pair long, slot string, partner string")
+    return named.join(means, "pair").drop("pair")
 
 
 def strongest_interactions(records: DataFrame, model: Model, output: int = 0) -> DataFrame:

@@ -105,7 +105,8 @@ def _train_shard(learner: _Learner, blocks: Sequence[Block], pass_no: int) -> It
         # Beyond a few dozen copies, a row is weighted rather than repeated.
         repeats = np.minimum(block.copies, _MAX_REPEATS)
         weights = (mass / repeats).astype(np.float32)
-        order = np.random.default_rng([block.seed, pass_no]).permutation(np.repeat(np.arange(len(held)), repeats * ~held))
+        order = np.repeat(np.arange(len(held)), repeats * ~held)
+        np.random.default_rng([block.seed, pass_no]).shuffle(order)
         loss = 0.0
         for batch in np.array_split(order, max(len(order) // batch_rows, 1)):
             examples = inputs[:, batch], targets[:, batch], weights[batch]

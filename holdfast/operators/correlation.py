@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import finite, literal, quoted, text_array
+from holdfast.functions.sql import finite, quoted, text_array
 from holdfast.operators.ordering import top_ranked
 from holdfast.operators.profile import feature_name, number_cells
 from holdfast.runtime import ship_package

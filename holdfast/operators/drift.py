@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.distributions import chi_square_tail, exact_ks_tail, kolmogorov_tail, reported
 from holdfast.functions.sql import array_of, finite, literal, quoted
 from holdfast.operators.ordering import running_sums
-from holdfast.operators.profile import category_counts, cell_counts, feature_name, number_cells, split_by_type
+from holdfast.operators.profile import category_counts, feature_name, number_cells, split_by_type
 from holdfast.runtime import collect_bounded, ship_package
 
 SIGNIFICANCE = 0.05
@@ -218,12 +218,15 @@ def kl_divergence(
     """
     numeric, text = split_by_type(baseline, columns)
     extremes = [array_of((f"{end}({finite(name)})" for name in numeric), "double") for end in ("min", "max")]
-    low, high = (f"{array_of(map(literal, ends), 'double')}[place]" for ends in baseline.selectExpr(*extremes).first())
-    cell = f"int(least({bins - 1}, greatest(0, try_divide({bins} * (x - {low}), {high} - {low}))))"
-    binned = f"transform({array_of(map(finite, numeric), 'double')}, (x, place) -> if(x is null, null, {cell}))"
+    bounds = baseline.selectExpr(*extremes).first()
+    low, high = (f"{array_of(map(literal, ends), 'double')}[feature_no]" for ends in bounds)
+    cell = F.expr(f"int(least({bins - 1}, greatest(0, try_divide({bins} * (value - {low}), {high} - {low}))))")
 
     def histograms(frame: DataFrame, by: Sequence[str]) -> DataFrame:
-        return cell_counts(frame, binned, numeric, by).union(category_counts(frame, text, by))
+        present = number_cells(frame, numeric, by).where("value is not null")
+        counts = present.groupBy(*by, "feature_no", cell.alias("cell")).count()
+        named = counts.selectExpr(*by, f"{feature_name(numeric)} as feature", "string(cell) as category", "count")
+        return named.union(category_counts(frame, text, by))
 
     smoothing = literal(epsilon)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import quoted
-from holdfast.runtime import materialize
+from holdfast.runtime import materialize, partition_count
 from holdfast.schema import SEED
 
 BUCKET = "_bucket"
@@ -27,34 +27,45 @@ def range_buckets(frame: DataFrame, by: Sequence[str], order: Sequence[str | Col
     return materialize(frame.repartitionByRange(*by, *order).withColumn(BUCKET, F.spark_partition_id()))
 
 
+def _carry_in(bucketed: DataFrame, by: Sequence[str], columns: Sequence[str], previous: str | None) -> DataFrame:
+    """One row per group and bucket: the sums of the earlier buckets, their last key, and the group's totals."""
+    last_key = [F.max(previous).alias(previous)] if previous else []
+    totals = bucketed.groupBy(*by, BUCKET).agg(*[F.sum(name).alias(name) for name in columns], *last_key)
+    buckets = Window.partitionBy(*by).orderBy(BUCKET)
+    earlier = buckets.rowsBetween(Window.unboundedPreceding, -1)
+    whole = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = {name: F.sum(name).over(earlier) for name in columns}
+    carried |= {f"{name}_total": F.sum(name).over(whole) for name in columns}
+    return totals.withColumns(carried | ({previous: F.max(previous).over(earlier)} if previous else {}))
+
+
 def accumulate(
     bucketed: DataFrame,
     by: Sequence[str],
     order: Sequence[str | Column],
     columns: Sequence[str],
     previous: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """``running_sums`` for rows that already carry a deterministic ``BUCKET`` that follows ``order``."""
-    largest = [F.max(previous).alias(previous)] if previous else []
-    totals = bucketed.groupBy(*by, BUCKET).agg(*[F.sum(name).alias(name) for name in columns], *largest)
+    """``running_sums`` for rows that already carry a deterministic ``BUCKET`` that follows ``order``.
 
-    buckets = Window.partitionBy(*by).orderBy(BUCKET)
-    earlier = buckets.rowsBetween(Window.unboundedPreceding, -1)
-    whole = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = {name: F.sum(name).over(earlier) for name in columns}
-    carried |= {f"{name}_total": F.sum(name).over(whole) for name in columns}
-
-    rows = Window.partitionBy(*by, BUCKET).orderBy(F.desc("_carry"), *order)
+    If the number of ``buckets`` is given, and they count from 0, each gets a task of its own.
+    """
+    rows = Window.partitionBy(BUCKET, *by).orderBy(F.asc_nulls_first("_is_row"), *order)
     so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     results = {f"{name}_so_far": F.sum(name).over(so_far) for name in columns}
-    results |= {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in columns}
     if previous:
-        carried[previous] = F.max(previous).over(earlier)
         results[f"previous_{previous}"] = F.lag(previous).over(rows)
 
-    carry_in = totals.withColumns(carried | {"_carry": F.lit(True)})
-    together = bucketed.withColumn("_carry", F.lit(False)).unionByName(carry_in, allowMissingColumns=True)
-    return together.withColumns(results).where("not _carry").drop("_carry", BUCKET)
+    together = bucketed.withColumn("_is_row", F.lit(True))
+    if buckets == 1:
+        whole = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        results |= {f"{name}_total": F.sum(name).over(whole) for name in columns}
+    else:
+        results |= {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in columns}
+        together = together.unionByName(_carry_in(bucketed, by, columns, previous), allowMissingColumns=True)
+        together = together.repartitionById(buckets, BUCKET) if buckets else together
+    return together.withColumns(results).where("_is_row").drop("_is_row", BUCKET)
 
 
 def running_sums(
@@ -69,18 +80,18 @@ def running_sums(
     ``order`` must be unique within a group; aggregate ties first. If ``previous`` names the ascending
     sort column, ``previous_<name>`` holds its value in the row before.
     """
-    return accumulate(range_buckets(frame, by, order), by, order, columns, previous)
+    bucketed = range_buckets(frame, by, order)
+    return accumulate(bucketed, by, order, columns, previous, partition_count(bucketed))
 
 
-def _numbered(bucketed: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    counted = accumulate(bucketed.withColumn("_row", F.lit(1)), by, order, ["_row"])
+def _as_positions(counted: DataFrame) -> DataFrame:
     numbered = counted.selectExpr("*", "_row_so_far - 1 as position", "_row_total as group_size")
     return numbered.drop("_row", "_row_so_far", "_row_total")
 
 
 def sorted_positions(frame: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Add ``position``, from 0 in ``order`` within each group, and ``group_size``."""
-    return _numbered(range_buckets(frame, by, order), by, order)
+    return _as_positions(running_sums(frame.withColumn("_row", F.lit(1)), by, order, ["_row"]))
 
 
 def random_positions(frame: DataFrame, key: str, by: Sequence[str] = (), seed: int = SEED) -> DataFrame:
@@ -92,7 +103,7 @@ def random_positions(frame: DataFrame, key: str, by: Sequence[str] = (), seed: i
     buckets = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _HASH_BUCKETS_PER_PARTITION
     hashed = frame.selectExpr("*", f"xxhash64({seed}, {', '.join(map(quoted, [*by, key]))}) as _hash")
     bucketed = hashed.selectExpr("*", f"shiftright(shiftright(_hash, 32) * {buckets}, 32) as {BUCKET}")
-    return _numbered(bucketed, by, ["_hash", key]).drop("_hash")
+    return _as_positions(accumulate(bucketed.withColumn("_row", F.lit(1)), by, ["_hash", key], ["_row"])).drop("_hash")
 
 
 def top_ranked(

@@ -8,7 +8,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from holdfast.runtime import ship_package
+from holdfast.runtime import partition_count, ship_package
 
 FAN_IN = 32
 
@@ -42,10 +42,13 @@ def tree_aggregate[T](frame: DataFrame, summarize: Callable[[pa.RecordBatch], T]
     ship_package(frame.sparkSession)
 
     def level(table: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Iterable[T]]) -> DataFrame:
-        return table.mapInArrow(lambda batches: iter([packed(_merged_in_tiers(read(batches), merge))]), "payload binary")
+        def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield packed(_merged_in_tiers(read(batches), merge))
+
+        return table.mapInArrow(merge_partition, "payload binary")
 
     summaries = level(frame, lambda batches: map(summarize, batches))
-    tasks = frame.rdd.getNumPartitions()
+    tasks = partition_count(frame)
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
         summaries = level(summaries.repartition(tasks), unpacked)

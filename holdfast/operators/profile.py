@@ -28,16 +28,11 @@ def number_cells(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     return frame.selectExpr(*by, f"posexplode({array_of(map(finite, columns), 'double')}) as (feature_no, value)")
 
 
-def cell_counts(frame: DataFrame, cells: str, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``category_counts`` of an array expression ``cells`` that has one entry for each of ``columns``."""
-    rows = frame.selectExpr(*by, f"posexplode({cells}) as (feature_no, category)").where("category is not null")
-    counts = rows.groupBy(*by, "feature_no", "category").count()
-    return counts.selectExpr(*by, f"{feature_name(columns)} as feature", "string(category) as category", "count")
-
-
 def category_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``count`` of every non-null ``category`` of each ``feature``."""
-    return cell_counts(frame, array_of(map(quoted, columns), "string"), columns, by)
+    cells = frame.selectExpr(*by, f"posexplode({array_of(map(quoted, columns), 'string')}) as (feature_no, category)")
+    counts = cells.where("category is not null").groupBy(*by, "feature_no", "category").count()
+    return counts.selectExpr(*by, f"{feature_name(columns)} as feature", "category", "count")
 
 
 def text_summaries(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

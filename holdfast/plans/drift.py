@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import drift
-from holdfast.runtime import output_folder
+from holdfast.runtime import materialize, output_folder
 from holdfast.schema import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
 from holdfast.sources.sinks import write_parquet
 from holdfast.sources.tables import read_monthly_snapshots, read_subscribers
@@ -52,9 +52,11 @@ def drift_report(
 ) -> DataFrame:
     """Name the features that drifted in each month, keeping every single verdict in ``drift_verdicts``."""
     output = output_folder(spark, "drift_report", output_dir)
-    verdicts = drift.drift_verdicts(*_by_month(spark, data_dir, FEATURES), numeric_method)
+    baseline = read_subscribers(spark, data_dir)
+    current = materialize(read_monthly_snapshots(spark, data_dir, FEATURES))
+    verdicts = drift.drift_verdicts(baseline, current, FEATURES, "batch_month", numeric_method)
     stored = write_parquet(verdicts, f"{output}/drift_verdicts")
-    sizes = read_monthly_snapshots(spark, data_dir, []).groupBy("batch_month").agg(F.count("*").alias("batch_rows"))
+    sizes = current.groupBy("batch_month").agg(F.count("*").alias("batch_rows"))
     return (
         sizes.join(stored, "batch_month", "left")
         .groupBy("batch_month", "batch_rows")

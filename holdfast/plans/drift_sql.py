@@ -6,11 +6,13 @@ from holdfast.plans.shared_sql import SNAPSHOTS, numbers_of, texts_of
 def _counts(cells_of, batch: str = "batch_month") -> str:
     """Per batch, feature and value ``x``: the baseline's count ``b``, the batch's ``c``, and both totals."""
     return f"""(with observed as (from {cells_of("snapshots", batch)} where x is not null and {batch} is not null),
-        expected as (select feature, x, count(*) as b from {cells_of("subscribers", "churn")} where x is not null group by all),
+        expected as (
+            select feature, x, count(*) as b from {cells_of("subscribers", "churn")} where x is not null group by all),
         sides as (
             select {batch}, feature, x, 0 as b, 1 as c from observed
             union all
-            select {batch}, feature, x, b, 0 from expected join (select distinct {batch}, feature from observed) using (feature))
+            select {batch}, feature, x, b, 0
+            from expected join (select distinct {batch}, feature from observed) using (feature))
         select {batch}, feature, x, sum(b)::double as b, sum(c)::double as c,
             (sum(sum(b)) over test)::bigint as baseline_count, (sum(sum(c)) over test)::bigint as current_count
         from sides group by {batch}, feature, x
@@ -64,10 +66,12 @@ DRIFT_CHI_SQUARE = f"with {SNAPSHOTS} select * exclude (unseen_count) from {chi_
 
 DRIFT_KL = f"""
 with {SNAPSHOTS}, numbers as (
-    select *, min(x) filter (b > 0) over (partition by feature) as low, max(x) filter (b > 0) over (partition by feature) as high
+    select *, min(x) filter (b > 0) over (partition by feature) as low,
+        max(x) filter (b > 0) over (partition by feature) as high
     from {_counts(numbers_of)}),
 binned as (
-    select batch_month, feature, if(low = high, 0, least(9, greatest(0, floor(10 * (x - low) / (high - low)))))::int as x, b, c
+    select batch_month, feature,
+        if(low = high, 0, least(9, greatest(0, floor(10 * (x - low) / (high - low)))))::int as x, b, c
     from numbers
     union all
     select distinct batch_month, feature, unnest(range(10)), 0, 0 from numbers),

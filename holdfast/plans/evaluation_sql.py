@@ -61,7 +61,8 @@ from per_class group by all"""
 SELECT_BEST_MODEL = f"""
 with recursive records as (
     select bundle || ' ' || customer_id as id, *, churn as y
-    from (select *, unnest((select list(bundle) from model_bundles where bundle != 'final')) as bundle from subscribers)),
+    from (select *, unnest((select list(bundle) from model_bundles where bundle != 'final')) as bundle
+        from subscribers)),
 {SCORED}, ranked as (
     select *, row_number() over (order by coalesce(pr_auc, 0) desc, f1 desc, recall desc, bundle)::int as model_rank
     from {quality_of("scored", "bundle")})

@@ -8,7 +8,8 @@ from holdfast.plans.shared_sql import SCORED_CUSTOMERS, present
 _SHAPLEY = f"""{SCORED_CUSTOMERS},
 nodes as (select * from model_nodes where bundle = 'final'),
 steps as (
-    select leaf, reward, parent.slot, parent.cut, child.node_no % 2 = 1 as goes_right, child.cover / parent.cover as share
+    select leaf, reward, parent.slot, parent.cut, child.node_no % 2 = 1 as goes_right,
+        child.cover / parent.cover as share
     from (select node_id as leaf, leaf_value as reward, tree_no, node_no >> unnest(range(31))::int as node_no
             from nodes where is_leaf)
         join nodes as child using (tree_no, node_no)
@@ -16,7 +17,8 @@ steps as (
 paths as (
     select id, leaf, reward, count(*)::int as players, list(slot order by slot) as slots,
         list(met order by slot) as met, list(share order by slot) as shares
-    from (select id, leaf, reward, slot, bool_and((slot_value > cut) = goes_right)::double as met, product(share) as share
+    from (select id, leaf, reward, slot, bool_and((slot_value > cut) = goes_right)::double as met,
+            product(share) as share
         from steps join slot_values using (slot) group by all)
     group by all),
 coalitions as (

@@ -3,7 +3,8 @@
 from holdfast.plans.shared_sql import DEFAULTS, SNAPSHOTS, derived_features, numbers_of, present, texts_of
 from holdfast.schema import DERIVED_FEATURES, FEATURES, NUMERIC_FEATURES, TEXT_FEATURES, USAGE_FEATURES
 
-_BOUNDS = f"bounds as (select feature, min(x) as low, max(x) as high from {numbers_of('subscribers', 'churn')} group by all)"
+_BOUNDS = f"""bounds as (
+    select feature, min(x) as low, max(x) as high from {numbers_of("subscribers", "churn")} group by all)"""
 _USAGE = f"(select if(high = low, 0, ({present('{0}')} - low) / (high - low)) from bounds where feature = '{{0}}')"
 _OWN_USAGE = f"(select ({present('{0}')} - low) / if(high = low, 1e-9, high - low) from bounds where feature = '{{0}}')"
 _NUMBERS = [*NUMERIC_FEATURES, *DERIVED_FEATURES]

@@ -23,7 +23,8 @@ fields as (
     from lines),
 cells as (
     select *,
-        if(field in ('', 'NA', 'N/A', 'n/a', '#N/A', '<NA>', 'NULL', 'null', 'None', 'NaN', 'nan'), null, field) as text,
+        if(field in ('', 'NA', 'N/A', 'n/a', '#N/A', '<NA>', 'NULL', 'null', 'None', 'NaN', 'nan'), null, field)
+            as text,
         if(regexp_full_match(trim(text, ' '), {_DECIMAL}), try_cast(text as double), null) as number
     from fields)
 select line_id, {_wide(CUSTOMER_TYPES)} from cells group by line_id
@@ -37,7 +38,8 @@ top as (
     select request_id, key, arg_max_null(value, id) as value, arg_max(type, id) as type
     from bodies, json_each(body) group by all),
 requests as (
-    select request_id, body, customer.type as customer_type, if(customer.type = 'OBJECT', customer.value, null) as customer,
+    select request_id, body, customer.type as customer_type,
+        if(customer.type = 'OBJECT', customer.value, null) as customer,
         nullif(model.type, 'NULL') as model_type, if(model_type is null, 'final', model.value ->> '$') as bundle,
         model_type is null or (model_type = 'VARCHAR'
             and (model.value ->> '$') in (select bundle from model_bundles where bundle != 'final')) as model_known
@@ -48,7 +50,8 @@ members as (
     select request_id, key as feature, arg_max_null(value, id) ->> '$' as text, arg_max(type, id) as type
     from requests, json_each(customer) group by all),
 cells as (
-    select *, if(regexp_full_match(text, {_DECIMAL}) and isfinite(try_cast(text as double)), try_cast(text as double), null) as number
+    select *, try_cast(text as double) as parsed,
+        if(regexp_full_match(text, {_DECIMAL}) and isfinite(parsed), parsed, null) as number
     from (select request_id, unnest({list(FEATURE_TYPES)}) as feature from requests where customer is not null)
         join feature_catalog using (feature) left join members using (request_id, feature))"""
 
@@ -95,7 +98,9 @@ COERCE_RECORDS = f"with {_COERCED} from coerced"
 
 SCORE_RECORDS = f"""
 with recursive {_COERCED},
-records as (select request_id as id, bundle, coerced.* exclude (request_id) from coerced join requests using (request_id) where model_known),
+records as (
+    select request_id as id, bundle, coerced.* exclude (request_id)
+    from coerced join requests using (request_id) where model_known),
 {SCORED}
 select request_id, if(id is null, 'unknown_model', 'scored') as status, {REPLY}
 from (select request_id from coerced) left join scored on id = request_id"""

@@ -27,7 +27,8 @@ _ANY_FALL = " or ".join(
 
 SCORE_AND_MONITOR_BATCHES = f"""
 with recursive {SNAPSHOTS}, records as (
-    select 'snapshot ' || snapshot_id as id, 'final' as bundle, *, churn as y from snapshots where batch_month is not null
+    select 'snapshot ' || snapshot_id as id, 'final' as bundle, *, churn as y
+    from snapshots where batch_month is not null
     union all by name
     select 'customer ' || customer_id as id, 'final' as bundle, *, churn as y from subscribers),
 {SCORED}, labelled as (from scored where y in (0, 1)),

@@ -30,7 +30,8 @@ with recursive changed as (
     select 'unchanged' as scenario, * from subscribers
     union all select 'low_fee', * replace (10 as monthly_fee) from subscribers
     union all select 'no_payment_failures', * replace (0 as payment_failures) from subscribers
-    union all select 'annual_discount', * replace ('Annual' as contract_type, 'Yes' as discount_applied) from subscribers
+    union all select 'annual_discount', * replace ('Annual' as contract_type, 'Yes' as discount_applied)
+        from subscribers
     union all select 'relocated', * replace ('Tessandy' as country, 'Tessavale' as city) from subscribers),
 records as (select scenario || ' ' || customer_id as id, 'final' as bundle, * from changed), {SCORED}
 select * exclude (expected_revenue_at_risk) from (select scenario, customer_id, {EXPOSURE} from scored)"""
@@ -57,6 +58,7 @@ from latest join subscribers using (customer_id) left join monitor_settings usin
 TOP_SCORING_ERRORS = f"""
 select model_release, if(actual_churn = 1, 'false_negative', 'false_positive') as error_type,
     row_number() over (partition by model_release, actual_churn
-        order by if(actual_churn = 1, expected_monthly_loss, probability) desc nulls last, customer_id)::int as error_rank,
+        order by if(actual_churn = 1, expected_monthly_loss, probability) desc nulls last, customer_id
+        )::int as error_rank,
     customer_id, probability, expected_monthly_loss
 from ({ATTACH_OUTCOMES}) where actual_churn != predicted_churn qualify error_rank <= 10"""

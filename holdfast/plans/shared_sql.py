@@ -5,7 +5,7 @@ These statements follow the definitions as literally as possible and make no att
 
 from collections.abc import Sequence
 
-from holdfast.schema import NUMERIC_FEATURES, TEXT_FEATURES
+from holdfast.schema import DERIVED_FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
 
 OUTCOMES = """outcomes as (
     select distinct score_id, model_release, scored_at, date_trunc('month', scored_at)::date as batch_month,
@@ -82,7 +82,7 @@ def quality_of(table: str, keys: str) -> str:
 
 
 _SLOT_USAGE = "(select ({0} - low) / (high - low) from model_slots where slot = '{0}')"
-_SLOT_NUMBERS = (*NUMERIC_FEATURES, "support_ticket_rate", "revenue_per_month", "payment_risk_index", "engagement_score")
+_SLOT_NUMBERS = (*NUMERIC_FEATURES, *DERIVED_FEATURES)
 
 # Scores a preceding subquery ``records``, which has a unique ``id``, a ``bundle`` name and the features.
 SCORED = f"""derived as (select *, {derived_features(_SLOT_USAGE)} from records),

@@ -7,7 +7,8 @@ with {SNAPSHOTS}, ordered as (
     select snapshot_id, snapshot_at,
         if(row_number() over (order by snapshot_at, snapshot_id) <= 4 * count(*) over () // 5, 'train', 'test') as split
     from snapshots where snapshot_at is not null)
-select *, if(split = 'test' and snapshot_at <= min(snapshot_at) over (partition by split) + interval 7 day, 'gap', split)
+select *,
+    if(split = 'test' and snapshot_at <= min(snapshot_at) over (partition by split) + interval 7 day, 'gap', split)
     as split_with_gap
 from ordered"""
 

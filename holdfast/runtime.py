@@ -93,6 +93,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def partition_count(frame: DataFrame) -> int:
+    """The number of partitions. It is free for a scan or a checkpoint, but runs any shuffle in the plan."""
+    return frame.rdd.getNumPartitions()
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Before heavy per-row work, give every core a share of a table that comes in too few pieces.
 
@@ -100,7 +105,7 @@ def spread(frame: DataFrame) -> DataFrame:
     with enough pieces is left where it is.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    pieces = len(frame.inputFiles()) or frame.rdd.getNumPartitions()
+    pieces = len(frame.inputFiles()) or partition_count(frame)
     return frame.repartition(cores) if pieces < cores else frame
 
 

@@ -61,7 +61,8 @@ def score_request_stream(
     serve_requests(requests, fields, load_bundles(spark, model_dir or data_dir), output).awaitTermination()
     types = {"request_id": "bigint", "status": "string", **REPLY_TYPES}
     replies, rejected = (
-        batches.read_or_empty(spark, f"{output}/{table}", ddl(types)).select(*types) for table in ("replies", "rejected")
+        batches.read_or_empty(spark, f"{output}/{table}", ddl(types)).select(*types)
+        for table in ("replies", "rejected")
     )
     return replies.union(rejected)
 

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 
 from holdfast.schema import FEATURES, TABLE_SCHEMAS
 
-ODD_TEXTS = ["", " ", " padded ", "it's", 'say "hi"', "a,b", "two\nlines", "cr\r\nlf", "back\\slash\\", "${x}", "#x", "NA"]
+ODD_TEXTS = ["", " ", " padded ", "it's", 'say "hi"', "a,b", "two\nlines", "cr\r\nlf", "back\\slash\\"]
+ODD_TEXTS += ["${x}", "#x", "NA"]
 
 
 def _customers(rows: list[dict]) -> list[dict]:
@@ -53,7 +54,8 @@ def _scores(rows: list[dict]) -> list[dict]:
     added = [
         rows[0]
         | {"score_id": -number, "model_release": release, "probability": probability}
-        | {"outcome": outcome if outcome is None else int(outcome), "scored_at": datetime(2024, 3, 10) + timedelta(hours=number % 5)}
+        | {"outcome": outcome if outcome is None else int(outcome)}
+        | {"scored_at": datetime(2024, 3, 10) + timedelta(hours=number % 5)}
         for number, (release, probability, outcome) in enumerate(cases, start=1)
     ]
     return rows + added + [added[0]] * (len(rows) // 2)
@@ -71,7 +73,12 @@ def _estimates(rows: list[dict]) -> list[dict]:
 
 
 def write_awkward_tables(source, target) -> None:
-    changes = {"subscribers": _customers, "subscriber_snapshots": _snapshots, "score_log": _scores, "estimate_log": _estimates}
+    changes = {
+        "subscribers": _customers,
+        "subscriber_snapshots": _snapshots,
+        "score_log": _scores,
+        "estimate_log": _estimates,
+    }
     for name in TABLE_SCHEMAS:
         table = pq.read_table(f"{source}/{name}.parquet")
         rows = changes.get(name, list)(table.to_pylist())

@@ -62,7 +62,8 @@ def test_isotonic_corrections_match_sequential_pooling(spark, request, many_buck
 
 @pytest.mark.parametrize("query", [queries.calibrate_sigmoid, queries.calibrate_isotonic])
 def test_calibrated_models_match_the_churn_rate_of_new_records(spark, medium_dir, tmp_path, query):
-    scored = query(spark, medium_dir, str(tmp_path)).join(read_snapshots(spark, medium_dir, ["churn"]), "snapshot_id", "full")
+    labels = read_snapshots(spark, medium_dir, ["churn"])
+    scored = query(spark, medium_dir, str(tmp_path)).join(labels, "snapshot_id", "full")
     rows = scored.toPandas()
     assert rows.calibrated_probability.between(0, 1).all() and rows.snapshot_id.is_unique
     rows = rows.dropna()

@@ -12,7 +12,8 @@ from holdfast.plans import drift as queries
 
 
 def samples(spark, baseline, current, kind="double"):
-    frames = (spark.createDataFrame([(value, 1) for value in side], f"x {kind}, batch int") for side in (baseline, current))
+    schema = f"x {kind}, batch int"
+    frames = (spark.createDataFrame([(value, 1) for value in side], schema) for side in (baseline, current))
     return *frames, ["x"], "batch"
 
 
@@ -51,7 +52,8 @@ def test_an_unknown_method_is_refused(spark):
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_the_approximate_gap_keeps_its_tolerance(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    exact, approximate = (sorted(query(spark, folder).collect()) for query in (queries.drift_ks, queries.drift_ks_approx))
+    exact = sorted(queries.drift_ks(spark, folder).collect())
+    approximate = sorted(queries.drift_ks_approx(spark, folder).collect())
     assert [row[:4] for row in approximate] == [row[:4] for row in exact]
     assert [row.statistic for row in approximate] == pytest.approx([row.statistic for row in exact], abs=0.005)
 

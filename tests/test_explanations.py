@@ -23,7 +23,11 @@ TASK = Task("y", ("a", "b", "c", "kind"))
 @pytest.fixture(scope="module")
 def table(spark):
     inputs = spark.range(400).selectExpr(
-        "id", "sin(id) as a", "if(id % 11 = 0, null, cos(3 * id)) as b", "id % 4 as c", "if(id % 3 = 0, 'x', 'y') as kind"
+        "id",
+        "sin(id) as a",
+        "if(id % 11 = 0, null, cos(3 * id)) as b",
+        "id % 4 as c",
+        "if(id % 3 = 0, 'x', 'y') as kind",
     )
     return inputs.selectExpr("*", "a * coalesce(b, 0) * c + if(kind = 'x', a, 0) as y")
 
@@ -92,8 +96,9 @@ def test_interactions_equal_those_from_all_coalitions(table, models):
         return shapley(effect_of_second, [slot for slot in slots.values() if slot != second], first) / 2
 
     strengths = trees.interaction_strengths(rows, model).collect()
+    inputs = model.preparation.encode(as_batch(rows))
     for slot, partner, strength in strengths:
-        sizes = [abs(interaction(values, slots[slot], slots[partner])) for values in model.preparation.encode(as_batch(rows)).T]
+        sizes = [abs(interaction(values, slots[slot], slots[partner])) for values in inputs.T]
         assert strength == pytest.approx(np.mean(sizes), abs=1e-12)
     for slot, _, strength in trees.strongest_interactions(rows, model).collect():
         assert strength == pytest.approx(max((row[2] for row in strengths if row.slot == slot), default=0))
@@ -134,12 +139,13 @@ def test_kernel_values_of_the_stored_network_are_close_to_sampled_orderings(spar
     estimated, sampled = [], []
     for customer in customers.orderBy("customer_id").take(20):
         records = {
-            name: pa.array([background[name], customer[name]]).take((turns[:, [place]] < np.arange(31)).ravel().astype(int))
+            name: pa.array([background[name], customer[name]]).take(1 * (turns[:, [place]] < np.arange(31)).ravel())
             for place, name in enumerate(model.inputs)
         }
         steps = np.diff(model.predict(records).reshape(len(turns), 31), axis=1)
         sampled += list(np.take_along_axis(steps, turns, axis=1).mean(axis=0))
-        estimated += list(per_customer.get_group(customer.customer_id).set_index("feature").shap_value[list(model.inputs)])
+        own = per_customer.get_group(customer.customer_id).set_index("feature")
+        estimated += list(own.shap_value[list(model.inputs)])
     errors = np.abs(np.subtract(estimated, sampled))
     assert np.quantile(errors, 0.99) <= 0.02 and errors.sum() <= 0.2 * np.abs(sampled).sum()
 
@@ -171,17 +177,22 @@ def test_every_shuffle_is_a_different_permutation_of_the_whole_column(spark):
     assert all(sorted(orders[variant]) == list(orders[-1]) == list(range(3_000)) for variant in range(3))
     assert np.abs(orders.corr().to_numpy() - np.eye(4)).max() < 0.08
 
-    used, unused = permutation.permutation_importance(rows, echo_of("a"), Task("target", ("a", "unused")), "id").collect()
+    task = Task("target", ("a", "unused"))
+    used, unused = permutation.permutation_importance(rows, echo_of("a"), task, "id").collect()
     assert (used.baseline, used.importance_mean) == pytest.approx((1, 2), abs=0.05) and used.importance_std > 0
     assert unused == ("unused", 1.0, 0.0, 0.0, 2)
 
 
 def test_average_precision_is_exact_across_score_ranges(spark, monkeypatch):
     monkeypatch.setattr(permutation, "RANGE_ROWS", 300)
-    rows = spark.range(2_000).selectExpr("id", "if(id % 3 = 0, 0.5D, round(sin(id), 2)) as a", "double(id % 7 = 0) as target")
-    qualities = permutation.variant_qualities(rows, echo_of("a"), Task("target", ("a",), classes=(0, 1)), "id", repeats=2)
+    rows = spark.range(2_000).selectExpr(
+        "id", "if(id % 3 = 0, 0.5D, round(sin(id), 2)) as a", "double(id % 7 = 0) as target"
+    )
+    task = Task("target", ("a",), classes=(0, 1))
+    qualities = permutation.variant_qualities(rows, echo_of("a"), task, "id", repeats=2)
     variants = all_predictions(rows, echo_of("a"), 2).groupby("variant")
-    assert qualities == pytest.approx({number: average_precision(own.target, own.p) for number, own in variants}, abs=1e-12)
+    expected = {number: average_precision(own.target, own.p) for number, own in variants}
+    assert qualities == pytest.approx(expected, abs=1e-12)
 
 
 def test_importance_of_the_deployed_model_matches_local_shuffles(spark, small_dir, tmp_path):
@@ -194,7 +205,8 @@ def test_importance_of_the_deployed_model_matches_local_shuffles(spark, small_di
     for row in rows:
         shuffled = (columns | {row.feature: records[row.feature].take(random.permutation(500))} for _ in range(15))
         falls = [baseline - average_precision(records["churn"], model.predict(changed)[0]) for changed in shuffled]
-        assert row.importance_mean == pytest.approx(np.mean(falls), abs=2 * max(np.std(falls), row.importance_std) + 1e-12)
+        noise = 2 * max(np.std(falls), row.importance_std) + 1e-12
+        assert row.importance_mean == pytest.approx(np.mean(falls), abs=noise)
     assert spark.read.csv(str(tmp_path / "top_features"), header=True).count() == 12
 
 
@@ -202,7 +214,8 @@ def test_requests_are_explained_by_the_model_that_scored_them(spark, small_dir,
     reasons = explanations.explain_requests(spark, small_dir).toPandas().sort_values("reason_rank")
     validate_requests(spark, small_dir, str(tmp_path))
     valid = spark.read.parquet(str(tmp_path / "valid")).fillna("final", ["requested_model"])
-    assert dict(zip(reasons.request_id, reasons.bundle)) == dict(valid.select("request_id", "requested_model").collect())
+    requested = dict(valid.select("request_id", "requested_model").collect())
+    assert dict(zip(reasons.request_id, reasons.bundle)) == requested
     assert set(reasons.groupby("request_id").size()) == {10}
 
     forest = load_bundle(spark, small_dir, "random_forest").model

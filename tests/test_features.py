@@ -33,7 +33,8 @@ def test_engagement_weights_can_be_chosen(spark):
 def test_bands_are_closed_on_the_right(spark):
     categories = evaluate(spark, business.engagement_category("x"), x=[0.33, 0.67, 0.671, None])
     assert categories == ["Faible", "Moyen", "Fort", None]
-    assert evaluate(spark, business.risk_bucket("x"), x=[0.0, 0.35, 0.6, 0.61]) == ["Faible", "Faible", "Modéré", "Critique"]
+    buckets = evaluate(spark, business.risk_bucket("x"), x=[0.0, 0.35, 0.6, 0.61])
+    assert buckets == ["Faible", "Faible", "Modéré", "Critique"]
 
 
 def test_risk_levels_follow_the_threshold(spark):

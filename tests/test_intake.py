@@ -106,7 +106,8 @@ def test_a_folder_of_split_files_reads_like_the_table_of_lines(spark, small_dir,
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_same_rows(from_files.drop("line_id").collect(), from_table.drop("line_id").collect())
-    rejected = [spark.read.parquet(str(tmp_path / run / "rejected")).drop("file_name").collect() for run in ("files", "table")]
+    set_aside = [spark.read.parquet(str(tmp_path / run / "rejected")) for run in ("files", "table")]
+    rejected = [table.drop("file_name").collect() for table in set_aside]
     assert_same_rows(*rejected)
     skipped = sum(line["line_no"] == 1 or not line["line_text"] for line in lines)
     assert from_table.count() + len(rejected[0]) + skipped == len(lines)

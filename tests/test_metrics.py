@@ -51,7 +51,8 @@ def test_the_best_observed_threshold(four_scores):
 
 def test_grid_criteria_take_the_first_of_equal_steps(four_scores):
     history = thresholds.criterion_history(thresholds.threshold_sweep(four_scores))
-    assert sorted(thresholds.best_grid_thresholds(history).collect()) == [("f1", 11, 0.11, 0.8), ("youden", 11, 0.11, 0.5)]
+    best = sorted(thresholds.best_grid_thresholds(history).collect())
+    assert best == [("f1", 11, 0.11, 0.8), ("youden", 11, 0.11, 0.5)]
 
 
 def test_a_grid_may_come_in_any_order(four_scores):

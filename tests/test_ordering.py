@@ -1,7 +1,14 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from holdfast.operators.ordering import BUCKET, random_positions, range_buckets, running_sums, sorted_positions, top_ranked
+from holdfast.operators.ordering import (
+    BUCKET,
+    random_positions,
+    range_buckets,
+    running_sums,
+    sorted_positions,
+    top_ranked,
+)
 
 
 def test_running_sums_across_buckets(spark, many_buckets):
@@ -44,5 +51,6 @@ def test_random_positions_ignore_row_order_and_cluster_size(spark):
 
 def test_top_rows_per_group_and_overall(spark):
     frame = spark.range(10).selectExpr("id", "id % 2 as g")
-    assert sorted(top_ranked(frame, [F.desc("id")], 2, "rank", ["g"]).collect()) == [(6, 0, 2), (7, 1, 2), (8, 0, 1), (9, 1, 1)]
+    per_group = top_ranked(frame, [F.desc("id")], 2, "rank", ["g"])
+    assert sorted(per_group.collect()) == [(6, 0, 2), (7, 1, 2), (8, 0, 1), (9, 1, 1)]
     assert top_ranked(frame, ["g", F.desc("id")], 2, "rank").collect() == [(8, 0, 1), (6, 0, 2)]

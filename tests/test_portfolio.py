@@ -32,7 +32,8 @@ def test_dashboard_tables_agree_and_a_rerun_replaces_them(spark, small_dir, awkw
     assert by_class == {0: headline.tn + headline.fp, 1: headline.tp + headline.fn}
     errors = dict(tables["top_errors"].groupBy("error_type").count().collect())
     assert errors == {"false_negative": min(headline.fn, 10), "false_positive": min(headline.fp, 10)}
-    assert [tables[name].count() for name in ("correlation_matrix", "churn_correlations", "top_inputs")] == [361, 10, 15]
+    sizes = {"correlation_matrix": 361, "churn_correlations": 10, "top_inputs": 15}
+    assert {name: tables[name].count() for name in sizes} == sizes
     assert_same_rows(tables["top_revenue_at_risk"].collect(), queries.top_revenue_at_risk(spark, small_dir).collect())
 
 

@@ -16,7 +16,9 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-@pytest.mark.parametrize("query", [portfolio.recommended_actions, portfolio.risk_buckets, portfolio.top_revenue_at_risk])
+@pytest.mark.parametrize(
+    "query", [portfolio.recommended_actions, portfolio.risk_buckets, portfolio.top_revenue_at_risk]
+)
 def test_scoring_needs_no_shuffle(spark, small_dir, capsys, query):
     assert "Exchange" not in operators(physical_plan(query(spark, small_dir), capsys))
 
@@ -35,7 +37,8 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir, capsys):
 
 
 @pytest.mark.parametrize(
-    "query", [drift.drift_kl, drift.drift_chi_square, drift.drift_ks_approx, features.design_matrix, portfolio.attach_outcomes]
+    "query",
+    [drift.drift_kl, drift.drift_chi_square, drift.drift_ks_approx, features.design_matrix, portfolio.attach_outcomes],
 )
 def test_joins_are_on_keys(spark, small_dir, capsys, query):
     used = operators(physical_plan(query(spark, small_dir), capsys))

@@ -20,4 +20,5 @@ def test_mllib_after_the_preparation_stage_finds_the_same_logistic_model(spark,
     Pipeline(stages=[FeaturePreparer(), learner]).fit(weighted).save(str(tmp_path / "model"))
     scored = PipelineModel.load(str(tmp_path / "model")).transform(customers)
     own = prediction(spark, fit_model(customers, CHURN, CHURN_MODELS["logistic_regression"]))
-    np.testing.assert_allclose(*np.transpose(scored.select(vector_to_array("probability")[1], own).collect()), atol=1e-3)
+    theirs, ours = np.transpose(scored.select(vector_to_array("probability")[1], own).collect())
+    np.testing.assert_allclose(theirs, ours, atol=1e-3)

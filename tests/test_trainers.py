@@ -102,7 +102,8 @@ def test_every_boosted_leaf_is_a_newton_step_on_all_earlier_stages(sets):
         for leaf in np.unique(leaves):
             own = leaves == leaf
             assert trees.cover[leaf] == own.sum() >= 5
-            assert trees.value[0, leaf] == pytest.approx(0.1 * (target - p)[own].sum() / (p * (1 - p))[own].sum(), abs=1e-6)
+            step = (target - p)[own].sum() / (p * (1 - p))[own].sum()
+            assert trees.value[0, leaf] == pytest.approx(0.1 * step, abs=1e-6)
         margins += trees.value[0, leaves]
     np.testing.assert_allclose(model.margin(TRAINING)[0], margins)
 
@@ -123,7 +124,11 @@ def test_boosting_survives_the_loss_of_all_cached_blocks(spark, sets, monkeypatc
 @pytest.mark.parametrize("kind", TASKS)
 @pytest.mark.parametrize(
     "settings",
-    [Forest(trees=30), Boosting(stages=40, learning_rate=0.2), Network(layers=(32, 16), learning_rate=0.01, max_passes=15)],
+    [
+        Forest(trees=30),
+        Boosting(stages=40, learning_rate=0.2),
+        Network(layers=(32, 16), learning_rate=0.01, max_passes=15),
+    ],
     ids=lambda settings: type(settings).__name__,
 )
 def test_the_planted_signal_is_recovered_on_new_rows(sets, kind, settings):
@@ -138,7 +143,8 @@ def test_the_planted_signal_is_recovered_on_new_rows(sets, kind, settings):
 
 
 def test_the_crown_and_the_subtrees_grow_the_same_forest(sets):
-    fit, (preparation,) = Fit(Forest(trees=5, max_depth=4, min_leaf=20, inputs_per_split="all"), 0), sets["regression"].preparations
+    fit = Fit(Forest(trees=5, max_depth=4, min_leaf=20, inputs_per_split="all"), 0)
+    (preparation,) = sets["regression"].preparations
     local, mixed, spread_out = (
         forest.fit_forest(sets["regression"], [fit], None, subtree_rows)[0].margin(preparation.encode(NEW))
         for subtree_rows in (10_000, 600, 0)
@@ -152,7 +158,8 @@ def test_forest_trees_are_bootstrapped_and_respect_their_limits(sets):
     nodes = np.arange(len(trees.left))
     inner = trees.left != nodes
     assert trees.cover[~inner].min() >= 3
-    np.testing.assert_array_equal(trees.cover[inner], trees.cover[trees.left[inner]] + trees.cover[trees.left[inner] + 1])
+    children = trees.left[inner]
+    np.testing.assert_array_equal(trees.cover[inner], trees.cover[children] + trees.cover[children + 1])
     np.testing.assert_allclose(trees.cover[:8] / len(TRAINING), 1 - np.exp(-1), atol=0.03)
     depth = np.zeros(len(nodes), int)
     for node in nodes[inner]:
@@ -170,7 +177,8 @@ def test_leaves_grow_so_that_a_forest_stays_within_its_bound(sets, monkeypatch):
 def test_backpropagation_matches_finite_differences(link, outputs):
     random = np.random.default_rng(4)
     shapes = [(6, 4), (5, 6), (outputs, 5)]
-    network, gradient = (Layers([random.normal(size=s) for s in shapes], [random.normal(size=s[0]) for s in shapes]) for _ in "ab")
+    network = Layers([random.normal(size=shape) for shape in shapes], [random.normal(size=n) for n, _ in shapes])
+    gradient = Layers([np.empty(shape) for shape in shapes], [np.empty(n) for n, _ in shapes])
     inputs, weights = random.normal(size=(4, 9)), random.random(9)
     targets = np.eye(3)[:outputs, random.integers(0, 3, 9)]
     backpropagate(network, link, 2.0, (inputs, targets, weights), gradient)
