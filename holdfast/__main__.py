@@ -11,7 +11,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import plans, streaming
-from holdfast.sources.sinks import write_parquet
 
 # Options that take Python objects, and so are not offered on the command line.
 _PYTHON_ONLY = ("models", "settings")
@@ -45,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
-        command.add_argument("--save-to", help="write the result as a Parquet table instead of showing its first rows")
+        command.add_argument("--save-to", help="write the result as a new Parquet table instead of showing some rows")
         for option in list(inspect.signature(job).parameters)[2:]:
             if option not in _PYTHON_ONLY:
                 read = str if option.endswith("_dir") else _option_value
@@ -60,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     builder = SparkSession.builder.appName(f"holdfast {job.__name__}").config("spark.ui.enabled", "false")
     result = job(SparkSession.getActiveSession() or builder.getOrCreate(), **options)
     if save_to:
-        write_parquet(result, save_to)
+        result.write.parquet(save_to)
     else:
         result.show(truncate=False)
 

@@ -20,8 +20,10 @@ from holdfast.explain.attributions import Attributions, with_explanation
 from holdfast.models.model import Model, Trees
 from holdfast.models.scoring import as_lists, share
 from holdfast.operators.ordering import top_ranked
-from holdfast.runtime import small_frame, spread
+from holdfast.runtime import TooLargeError, small_frame, spread
 
+# Every leaf is evaluated for every record, and its whole path is broadcast.
+MAX_EXPLAINED_NODES = 2_000_000
 _MAX_PATTERN_BITS = 15
 _CHUNK_CELLS = 1_000_000
 
@@ -111,6 +113,8 @@ class TreeExplainer:
     def __init__(self, model: Model, output: int = 0, order: int = 1):
         if not isinstance(getattr(model, "core", None), Trees):
             raise ValueError("Exact Shapley values need a tree model; use kernel_attributions for others.")
+        if len(model.core.left) > MAX_EXPLAINED_NODES:
+            raise TooLargeError(f"Beyond {MAX_EXPLAINED_NODES:,} tree nodes, use kernel_attributions.")
         self.preparation = model.preparation
         trees = [_Tree(model.core, root, output, order) for root in range(model.core.count)]
         self.base_value = float(model.core.base[output]) + sum(tree.expected for tree in trees)

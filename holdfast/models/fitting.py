@@ -29,7 +29,9 @@ def fit_family(sets: TrainingSets, specs: Sequence[ModelSpec]) -> list[dict[str,
         raise ValueError("Models that share passes must have the same family and class balancing.")
     fits = [Fit(spec.settings, subset) for spec in specs for subset in range(len(sets.names))]
     cores = iter(_TRAINERS[type(first.settings)](sets, fits, first.balance))
-    link = "identity" if isinstance(first.settings, Forest) else sets.task.link
+    link = sets.task.link
+    if isinstance(first.settings, Forest):
+        link = "shares" if sets.task.outputs > 1 else "identity"
     return [
         {name: Model(preparation, next(cores), link) for name, preparation in zip(sets.names, sets.preparations)}
         for _ in specs

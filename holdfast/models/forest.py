@@ -5,10 +5,9 @@ shards make of their own rows. Once a node is small, its rows are shuffled to on
 subtree below it. Bootstrap samples are Poisson counts that each shard redraws from a fixed seed.
 """
 
-import dataclasses
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -19,19 +18,33 @@ from holdfast.models.grid import Grid
 from holdfast.models.model import Trees
 from holdfast.models.specs import MAX_NODES, Forest
 from holdfast.models.training_sets import Fit, TrainingSets
-from holdfast.models.tree_growth import Candidates, Growth, Tally, attempts, candidates_per_split, grow_fully
+from holdfast.models.tree_growth import (
+    Candidates,
+    Growth,
+    Nodes,
+    Sample,
+    Tally,
+    attempts,
+    candidates_per_split,
+    grow_fully,
+)
 from holdfast.runtime import concurrently
 
 BINS = 255
-SUBTREE_ROWS = 20_000
+MIN_SUBTREE_ROWS = 20_000
+MAX_SUBTREE_ROWS = 100_000
 _BOOTSTRAP_SHARE = 1 - math.exp(-1)
 _NODES_PER_TALLY = 128
 _CELLS_PER_GROUP = 250_000
 
 
+def _split_where_changing(values: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, np.flatnonzero(labels[1:] != labels[:-1]) + 1) if len(values) else []
+
+
 @dataclass
 class _Job:
-    """One job over the crown. ``groups`` lists the ascending crown nodes that each reducer takes."""
+    """One job over the crown. ``groups`` lists the crown nodes that each reducer takes."""
 
     grid: Grid
     settings: Forest
@@ -39,30 +52,37 @@ class _Job:
     crown: Growth
     groups: Sequence[np.ndarray]
 
-    def _samples(self, blocks: Iterator[Block]) -> Iterator[tuple[int, tuple]]:
-        """Per tree and group, the shard's bootstrap rows: bins, node within the group, weights and targets."""
-        blocks, crown = list(blocks), self.crown
+    def _descend(self, bins: np.ndarray, rows: np.ndarray, tree: int) -> np.ndarray:
+        """The node at the edge of the crown that each of ``rows`` reaches in ``tree``."""
+        crown = self.crown
+        reached = np.full(len(rows), tree)
+        nodes, walking = reached, np.arange(len(rows))
+        while len(inner := np.flatnonzero(crown.left.take(nodes) != nodes)):
+            if len(inner) < len(nodes):
+                nodes, rows, walking = nodes.take(inner), rows.take(inner), walking.take(inner)
+            reached[walking] = nodes = crown.left.take(nodes) + self.grid.goes_right(bins, rows, crown.cell.take(nodes))
+        return reached
+
+    def _samples(self, blocks: Iterator[Block]) -> Iterator[tuple[int, Sample]]:
+        """Per tree and group, the shard's bootstrap rows that stand at the group's nodes."""
+        blocks = list(blocks)
         bins, targets, weights, copies = (
             np.concatenate([getattr(block, part) for block in blocks], axis=-1)
             for part in ("inputs", "targets", "weights", "copies")
         )
-        group_of = np.full(len(crown.cell), -1)
+        group_of, place_of = np.full((2, len(self.crown.cell)), -1, np.int32)
         for group, nodes in enumerate(self.groups):
-            group_of[nodes] = group
-        for tree in np.unique(crown.root[group_of >= 0]):
+            group_of[nodes], place_of[nodes] = group, np.arange(len(nodes))
+        for tree in np.unique(self.crown.root[group_of >= 0]):
             draws = np.random.default_rng([blocks[0].seed, tree]).poisson(copies)
-            rows = np.flatnonzero(draws)
-            nodes, walking = np.full(len(rows), tree), np.arange(len(rows))
-            while len(walking := walking[crown.cell[nodes[walking]] != crown.no_split]):
-                at = nodes[walking]
-                nodes[walking] = crown.left[at] + self.grid.goes_right(bins, rows[walking], crown.cell[at])
-            order = np.argsort(group_of[nodes], kind="stable")
-            groups, starts = np.unique(group_of[nodes[order]], return_index=True)
-            for group, members in zip(groups, np.split(order, starts[1:])):
-                if group >= 0:
-                    own, places = rows[members], np.searchsorted(self.groups[group], nodes[members])
-                    mass = (weights[own] * draws[own]).astype(np.float32)
-                    yield int(group), (bins.take(own, axis=1), places.astype(np.int32), mass, targets[:, own])
+            rows, mass = np.flatnonzero(draws > 0), (weights * draws).astype(np.float32)
+            nodes = self._descend(bins, rows, tree)
+            groups = group_of.take(nodes)
+            order = np.argsort(groups, kind="stable")
+            for members in _split_where_changing(order, groups.take(order)):
+                if (group := int(groups[members[0]])) >= 0:
+                    own, places = rows.take(members), place_of.take(nodes.take(members))
+                    yield group, Sample(bins.take(own, axis=1), places, mass.take(own), targets.take(own, axis=1))
 
     def _random(self, group: int) -> np.random.Generator:
         return np.random.default_rng([self.seed, self.groups[group][0]])
@@ -71,45 +91,40 @@ class _Job:
         return Candidates(self.grid, self.settings, len(self.groups[group]), self._random(group))
 
     def _tallies(self, blocks: Iterator[Block]) -> Iterator[tuple[int, Tally]]:
-        for group, (bins, places, weights, targets) in self._samples(blocks):
-            amounts = np.vstack([np.ones(len(weights)), targets]) * weights
-            yield group, self._candidates(group).tally(bins, np.arange(len(places)), places, amounts)
+        for group, sample in self._samples(blocks):
+            rows = np.arange(len(sample.node))
+            yield group, self._candidates(group).tally(sample.bins, rows, sample.node, sample.amounts())
 
     def _choose(self, group: int, tallies: Iterator[Tally]) -> tuple:
         return self._candidates(group).best(reduce(Tally.merged, tallies))
 
-    def _grow(self, group: int, pieces: Iterator[tuple]) -> tuple:
-        sample = tuple(np.concatenate(parts, axis=-1) for parts in zip(*pieces))
-        grown = grow_fully(self.grid, self.settings, self.crown.depth[self.groups[group]], sample, self._random(group))
-        return grown.cell.astype(np.int32), grown.left.astype(np.int32), grown.values(), grown.sums[0].astype(np.int32)
+    def _grow(self, group: int, pieces: Iterator[Sample]) -> Nodes:
+        sample = Sample(*(np.concatenate(parts, axis=-1) for parts in zip(*pieces)))
+        depths = self.crown.depth[self.groups[group]]
+        return grow_fully(self.grid, self.settings, depths, sample, self._random(group)).finished()
 
     def best_splits(self, block_table: DataFrame) -> list[np.ndarray]:
         """The result of ``Candidates.best`` for the nodes of all groups."""
         chosen = regroup(block_table, len(self.groups), self._tallies, self._choose)
         return [np.concatenate(parts, axis=-1) for parts in zip(*chosen.values())]
 
-    def subtrees(self, block_table: DataFrame) -> dict[int, tuple]:
-        """Per group, the cells, children, values and covers of its subtrees, their roots first."""
+    def subtrees(self, block_table: DataFrame) -> dict[int, Nodes]:
+        """Per group, the nodes of its subtrees, their roots first."""
         return regroup(block_table, len(self.groups), self._samples, self._grow) if self.groups else {}
 
 
-def _split_where_changing(nodes: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-    return np.split(nodes, np.flatnonzero(np.diff(labels)) + 1) if len(nodes) else []
-
-
-def _grafted(job: _Job, subtrees: dict[int, tuple]) -> Trees:
+def _grafted(job: _Job, subtrees: dict[int, Nodes]) -> Trees:
     """The crown with the subtrees attached: their roots replace crown nodes, and the rest is appended."""
-    crown = job.crown
-    parts = [(crown.cell.astype(np.int32), crown.left.astype(np.int32), crown.values(), crown.sums[0].astype(np.int64))]
-    size = len(crown.cell)
-    for group, (cell, left, value, cover) in subtrees.items():
+    crown = job.crown.finished()
+    parts, size = [crown._replace(cover=crown.cover.astype(np.int64))], len(crown.cell)
+    for group, subtree in subtrees.items():
         roots = job.groups[group]
-        places = np.concatenate([roots, size + np.arange(len(cell) - len(roots))], dtype=np.int32)
-        subtree = cell, places[left], value, cover
+        places = np.concatenate([roots, size + np.arange(len(subtree.cell) - len(roots))], dtype=np.int32)
+        subtree = subtree._replace(left=places[subtree.left])
         for of_crown, of_subtree in zip(parts[0], subtree):
             of_crown[..., roots] = of_subtree[..., : len(roots)]
-        parts.append(tuple(part[..., len(roots) :] for part in subtree))
-        size += len(cell) - len(roots)
+        parts.append(Nodes(*(part[..., len(roots) :] for part in subtree)))
+        size += len(subtree.cell) - len(roots)
     cell, left, value, cover = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
 
     # The bootstrap of a handful of rows can be empty. Such a tree answers like the average root.
@@ -125,35 +140,39 @@ def _within_node_budget(settings: Forest, rows: int) -> Forest:
         return settings
     sampled = _BOOTSTRAP_SHARE * rows + 3 * math.sqrt(rows)
     needed = math.ceil(2 * sampled * settings.trees / MAX_NODES)
-    return dataclasses.replace(settings, min_leaf=max(settings.min_leaf, needed))
-
-
-def _fit_one(sets: TrainingSets, fit: Fit, balance: str | None, subtree_rows: int) -> Trees:
+    return replace(settings, min_leaf=max(settings.min_leaf, needed))
+
+
+def _grow_crown(job: _Job, blocks: DataFrame, root_rows: float, subtree_rows: int) -> list[np.ndarray]:
+    """Split all large nodes, and return the small ones that remain to be grown, packed into groups."""
+    crown, level, sizes = job.crown, np.arange(job.settings.trees), np.full(job.settings.trees, root_rows)
+    small, small_sizes = [level[sizes <= subtree_rows]], [sizes[sizes <= subtree_rows]]
+    while len(large := level[sizes > subtree_rows]):
+        first_child = len(crown.cell)
+        for attempt in attempts(job.settings):
+            if len(large := large[crown.cell[large] == crown.no_split]):
+                by_tree = _split_where_changing(large, crown.root[large])
+                groups = [some for own in by_tree for some in np.array_split(own, len(own) // _NODES_PER_TALLY + 1)]
+                crown.split(large, *replace(job, settings=attempt, groups=groups).best_splits(blocks))
+        children = np.arange(first_child, len(crown.cell))
+        level = children[crown.may_split(children, job.settings)]
+        sizes = crown.sums[0, level]
+        small.append(level[sizes <= subtree_rows])
+        small_sizes.append(sizes[sizes <= subtree_rows])
+    cells = np.cumsum(np.concatenate(small_sizes)) * candidates_per_split(job.grid, job.settings)
+    return _split_where_changing(np.concatenate(small), cells // _CELLS_PER_GROUP)
+
+
+def _fit_one(sets: TrainingSets, fit: Fit, balance: str | None, subtree_rows: int | None) -> Trees:
     rows, preparation = int(sets.sizes[fit.subset]), sets.preparations[fit.subset]
-    settings = _within_node_budget(fit.settings, rows)
-    grid = Grid(preparation, sets.quantiles[fit.subset], BINS)
-    blocks = sets.block_table({fit.subset: partial(grid.bins, preparation)}, balance)
+    if subtree_rows is None:
+        subtree_rows = min(max(rows // 4, MIN_SUBTREE_ROWS), MAX_SUBTREE_ROWS)
+    settings, grid = _within_node_budget(fit.settings, rows), Grid(preparation, sets.quantiles[fit.subset], BINS)
     crown = Growth.of_roots(grid, np.zeros(settings.trees, int), np.zeros((2 + sets.task.outputs, settings.trees)))
-
-    level, sizes = np.arange(settings.trees), np.full(settings.trees, _BOOTSTRAP_SHARE * rows)
-    small, small_sizes = level[sizes <= subtree_rows], sizes[sizes <= subtree_rows]
+    job = _Job(grid, settings, sets.seed, crown, groups=[])
+    blocks = sets.block_table({fit.subset: partial(grid.bins, preparation)}, balance).persist()
     try:
-        blocks.persist()
-        while len(large := level[sizes > subtree_rows]):
-            first_child = len(crown.cell)
-            for attempt in attempts(settings):
-                if len(large := large[crown.cell[large] == grid.no_split]):
-                    batch = crown.root[large] * len(large) + np.arange(len(large)) // _NODES_PER_TALLY
-                    job = _Job(grid, attempt, sets.seed, crown, _split_where_changing(large, batch))
-                    crown.split(large, *job.best_splits(blocks))
-            children = np.arange(first_child, len(crown.cell))
-            level = children[crown.may_split(children, settings)]
-            sizes = crown.sums[0, level]
-            small = np.append(small, level[sizes <= subtree_rows])
-            small_sizes = np.append(small_sizes, sizes[sizes <= subtree_rows])
-
-        batch = np.cumsum(small_sizes) * candidates_per_split(grid, settings) // _CELLS_PER_GROUP
-        job = _Job(grid, settings, sets.seed, crown, _split_where_changing(small, batch))
+        job.groups = _grow_crown(job, blocks, _BOOTSTRAP_SHARE * rows, subtree_rows)
         trees = _grafted(job, job.subtrees(blocks))
     finally:
         blocks.unpersist()
@@ -163,7 +182,7 @@ def _fit_one(sets: TrainingSets, fit: Fit, balance: str | None, subtree_rows: in
 
 
 def fit_forest(
-    sets: TrainingSets, fits: Sequence[Fit], balance: str | None, subtree_rows: int = SUBTREE_ROWS
+    sets: TrainingSets, fits: Sequence[Fit], balance: str | None, subtree_rows: int | None = None
 ) -> list[Trees]:
     """One forest per fit. No task receives a node of more than about ``subtree_rows`` rows."""
     return concurrently(sets.spark, *[partial(_fit_one, sets, fit, balance, subtree_rows) for fit in fits])

@@ -23,12 +23,12 @@ class Predictor(Protocol):
 
 
 def apply_link(link: str, margins: np.ndarray) -> np.ndarray:
-    """Predictions from margins with one row per output."""
+    """Predictions from margins with one row per output. A forest's class ``shares`` only need rescaling."""
     if link == "logistic":
         with np.errstate(over="ignore"):
             return 1 / (1 + np.exp(-margins))
-    if link == "softmax":
-        shares = np.exp(margins - margins.max(axis=0))
+    if link in ("softmax", "shares"):
+        shares = np.exp(margins - margins.max(axis=0)) if link == "softmax" else margins
         return shares / shares.sum(axis=0)
     return margins
 

@@ -77,7 +77,7 @@ def score_customers(customers: DataFrame, bundle: Bundle) -> DataFrame:
 
 
 def reply_to_requests(records: DataFrame, bundles: Mapping[str, Bundle], accepted: str) -> DataFrame:
-    """Add the columns of ``REPLY_TYPES`` and the ``input_record``; they are null where ``accepted`` does not hold.
+    """Add the ``input_record`` and the columns of ``REPLY_TYPES``, which are null unless ``accepted`` holds.
 
     Each record is scored only by the bundle that its ``requested_model`` names, or by the final one.
     """
@@ -103,4 +103,4 @@ def reply_to_requests(records: DataFrame, bundles: Mapping[str, Bundle], accepte
         .select(*records.columns, "details.*", predict("bundle", *FEATURES).alias("churn_probability"))
     )
     replies = with_actions(with_exposure(scored)).withColumnRenamed("predicted_churn", "predicted_class")
-    return replies.selectExpr("*", f"if({accepted}, struct({', '.join(FEATURES)}), null) as input_record")
+    return replies.selectExpr("*", f"struct({', '.join(FEATURES)}) as input_record")

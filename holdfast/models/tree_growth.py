@@ -14,6 +14,28 @@ from holdfast.models.grid import Grid
 from holdfast.models.specs import Forest
 
 
+class Sample(NamedTuple):
+    """Bootstrap rows: their bins, the number of the node at which each stands, their weights and targets."""
+
+    bins: np.ndarray
+    node: np.ndarray
+    weights: np.ndarray
+    targets: np.ndarray
+
+    def amounts(self) -> np.ndarray:
+        """What each row adds to the sums besides its count: its weight and its weighted targets."""
+        return np.vstack([np.ones(len(self.weights)), self.targets]) * self.weights
+
+
+class Nodes(NamedTuple):
+    """Finished nodes in compact form: split cell, left child, mean target per output, and row count."""
+
+    cell: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+    cover: np.ndarray
+
+
 class Tally(NamedTuple):
     """Sums per occupied (node, candidate, bin), numbered by the ascending ``keys``."""
 
@@ -138,21 +160,16 @@ class Growth:
         self.depth = np.append(self.depth, self.depth[parents] + 1)
         self.sums = np.hstack([self.sums, np.stack([left[:, done], right[:, done]], 2).reshape(len(left), -1)])
 
-    def values(self) -> np.ndarray:
-        """Each node's weighted mean target, with one row per output."""
-        return (self.sums[2:] / np.maximum(self.sums[1], 1e-300)).astype(np.float32)
-
-
-def grow_fully(
-    grid: Grid,
-    settings: Forest,
-    depths: np.ndarray,
-    sample: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray],
-    random: np.random.Generator,
-) -> Growth:
-    """Grow subtrees to their leaves. ``sample`` holds each row's bins, subtree, weight and targets."""
-    bins, leaf, weights, targets = sample
-    amounts = np.vstack([np.ones(len(weights)), targets]) * weights
+    def finished(self) -> Nodes:
+        """The nodes without what only growing needs."""
+        value, rows = self.sums[2:] / np.maximum(self.sums[1], 1e-300), self.sums[0]
+        cover = rows.astype(np.min_scalar_type(int(rows.max())))
+        return Nodes(self.cell.astype(np.int32), self.left.astype(np.int32), value.astype(np.float32), cover)
+
+
+def grow_fully(grid: Grid, settings: Forest, depths: np.ndarray, sample: Sample, random: np.random.Generator) -> Growth:
+    """Grow subtrees, whose roots are at the given ``depths``, to their leaves."""
+    bins, leaf, targets, amounts = sample.bins, sample.node.copy(), sample.targets, sample.amounts()
     labels = targets[0] if len(targets) == 1 else targets.argmax(axis=0)
 
     def sums_by_leaf(nodes: int) -> np.ndarray:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.sql import quoted
 from holdfast.operators.ordering import sorted_positions
 from holdfast.operators.splits import TEST_SHARE, exact_share
+from holdfast.runtime import collect_bounded
 
 _DAY = 24 * 3600 * 10**6
 
@@ -135,8 +136,9 @@ class WalkForward:
     def records(self, frame: DataFrame) -> DataFrame:
         """Every row once per fold that uses it, with ``fold`` and its ``role``, ``train`` or ``test``."""
         used = self.with_fold_ranges(frame).where(f"test_from_fold < {self.folds}")
+        tested = [row.fold for row in collect_bounded(self.summary(frame), self.folds, "folds")]
         return (
             used.selectExpr("*", f"explode(sequence(test_from_fold, {self.folds - 1})) as fold")
-            .join(self.summary(frame).select("fold"), "fold", "left_semi")
+            .where(F.col("fold").isin(tested))
             .selectExpr("fold", "if(fold < train_from_fold, 'test', 'train') as role", *map(quoted, frame.columns))
         )

@@ -31,8 +31,8 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn new records into model inputs, and save the learned preparation as ``model_slots`` for reuse."""
+    """Turn new records into model inputs, and save the learned preparation as the table ``slots`` for reuse."""
     output = output_folder(spark, "design_matrix", output_dir)
     learned = features.learn_slots(read_subscribers(spark, data_dir), FEATURES).drop("quantiles")
-    slots = write_parquet(learned, f"{output}/model_slots.parquet")
+    slots = write_parquet(learned, f"{output}/slots")
     return features.design_matrix(read_snapshots(spark, data_dir), slots, "snapshot_id", FEATURES)

@@ -60,6 +60,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def ensure_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` holds anything but the files of a table that Spark wrote."""
+    file_system, location = _hadoop_path(spark, path)
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not (name.startswith(("part-", "_", ".")) or "=" in name):
+                raise FileExistsError(f"{path} holds {name}, which no job wrote; choose another output folder.")
+
+
 def _add_sources(archive: zipfile.ZipFile, folder, prefix: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():

@@ -2,9 +2,11 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast.runtime import ensure_replaceable
+
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -14,9 +16,14 @@ _CSV_DIALECT = {
 }
 
 
+def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    ensure_replaceable(frame.sparkSession, path)
+    return frame.write.mode("overwrite")
+
+
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Store ``frame`` as a Parquet table."""
-    frame.write.mode("overwrite").parquet(path)
+    _replacing(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -25,8 +32,8 @@ def replace_partitions(frame: DataFrame, path: str, column: str) -> DataFrame:
 
     Rebalancing gathers a small partition into one file and splits a large one across tasks.
     """
-    writer = frame.hint("rebalance", column).write.partitionBy(column)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer = _replacing(frame.hint("rebalance", column), path).partitionBy(column)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
@@ -39,11 +46,11 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Store ``frame`` as headered CSV files. A null is an empty field and an empty string a quoted one."""
-    frame.write.csv(path, mode="overwrite", **_CSV_DIALECT)
+    _replacing(frame, path).csv(path, **_CSV_DIALECT)
     return read_csv(frame.sparkSession, path, frame.schema)
 
 
 def write_json(frame: DataFrame, path: str) -> DataFrame:
     """Store ``frame`` as UTF-8 JSON, one object per line."""
-    frame.write.json(path, mode="overwrite", ignoreNullFields=False)
+    _replacing(frame, path).json(path, ignoreNullFields=False)
     return frame.sparkSession.read.json(path, frame.schema, mode="FAILFAST")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from holdfast.runtime import collect_bounded, materialize, path_exists, small_frame
-from holdfast.sources.sinks import replace_partitions
+from holdfast.runtime import collect_bounded, ensure_replaceable, materialize, path_exists, small_frame
+from holdfast.sources.sinks import replace_partitions, write_parquet
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
 MAX_TOUCHED_PARTITIONS = 100_000
@@ -40,7 +40,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> D
 
 def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
     """Append a micro-batch's rows to a table, replacing those of an earlier attempt at the same batch."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    write_parquet(rows, f"{path}/batch_id={batch_id}")
 
 
 def first_deliveries(batch: DataFrame, batch_id: int, ledger: str, key: str, arrived: str) -> DataFrame:
@@ -77,6 +77,7 @@ def merge_into(
             return changes
         stored = read_or_empty(spark, path, changes.schema).where(F.col(partition).isin([row[0] for row in touched]))
         merged = combine(changes.unionByName(stored)).withColumn("batch_id", F.lit(batch_id))
+        ensure_replaceable(spark, staging)
         merged.write.partitionBy("batch_id").option("partitionOverwriteMode", "static").parquet(staging, "overwrite")
     merged = spark.read.schema(changes.schema).parquet(staged)
     replace_partitions(merged, path, partition)

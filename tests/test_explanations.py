@@ -110,6 +110,10 @@ def test_every_used_input_of_the_deployed_model_gets_a_partner(spark, small_dir)
     assert sorted(row.slot for row in rows) == sorted(used)
     assert all(row.partner_slot in used - {row.slot} and row.interaction_strength > 0 for row in rows)
 
+    (partner,) = (row.partner_slot for row in rows if row.slot == "tenure_months")
+    views = [explanations.shap_dependence(spark, small_dir, second_slot=second) for second in ("auto", partner)]
+    assert sorted(views[0].collect()) == sorted(views[1].collect())
+
 
 @pytest.mark.parametrize("name", ["network", "forest"])
 def test_kernel_values_are_exact_when_all_coalitions_fit_the_budget(table, models, name):

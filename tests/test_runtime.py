@@ -61,3 +61,11 @@ def test_only_the_given_partitions_are_replaced(spark, tmp_path):
     replace_partitions(spark.createDataFrame([(1, "old"), (2, "old")], "part int, text string"), path, "part")
     stored = replace_partitions(spark.createDataFrame([(2, "new")], "part int, text string"), path, "part")
     assert sorted(stored.collect()) == [(1, "old"), (2, "new")]
+
+
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"

@@ -138,7 +138,7 @@ def test_the_planted_signal_is_recovered_on_new_rows(sets, kind, settings):
     elif kind == "binary":
         assert roc_auc(NEW["flag"], predicted[0]) > 0.96
     else:
-        np.testing.assert_allclose(predicted.sum(axis=0), 1, atol=1e-12)
+        np.testing.assert_allclose(predicted.sum(axis=0), 1, rtol=1e-12)
         assert np.mean(predicted.argmax(axis=0) == indicators(NEW, TASKS[kind]).argmax(axis=0)) > 0.88
 
 
