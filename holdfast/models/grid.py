@@ -9,11 +9,15 @@ from holdfast.models.preparation import Preparation, Records, Slot
 
 
 def _cuts(slot: Slot, quantiles: Sequence[float], max_bins: int) -> np.ndarray:
-    """Cuts in slot units, halfway between neighbouring values: all of them if they fit, else at quantiles."""
+    """Cuts in slot units, halfway between neighbouring values: all of them if they fit, else at quantiles.
+
+    The quantiles lie closer together in the tails, where few rows span a wide range of values.
+    """
     values = np.unique([*quantiles, slot.fill])
     below = np.arange(len(values) - 1)
     if len(values) > max_bins:
-        picked = np.take(quantiles, np.arange(1, max_bins) * len(quantiles) // max_bins)
+        levels = (1 - np.cos(np.pi * np.arange(1, max_bins) / max_bins)) / 2
+        picked = np.take(quantiles, (levels * len(quantiles)).astype(int))
         below = np.minimum(np.searchsorted(values, picked), len(values) - 2)
     halfway = values[below] / 2 + values[below + 1] / 2
     return np.unique(((halfway - slot.center) / slot.spread).astype(np.float32))

@@ -121,8 +121,11 @@ class Candidates:
         winners = np.flatnonzero(gain == np.repeat(highest, node_lengths))
         chosen = winners[np.searchsorted(winners, firsts[::per_node])]
         candidate = np.searchsorted(edges, chosen, side="right") - 1
-        cells = grid.starts[columns[candidate]] + tally.keys[chosen] - self.bounds[candidate]
-        left = np.where(grid.is_text[columns[candidate]], other[:, chosen], side[:, chosen])
+        is_text, key = grid.is_text[columns[candidate]], tally.keys[chosen]
+        # A number is cut halfway to the node's next occupied bin, so that new values go to the nearer side.
+        key = np.where(is_text, key, (key + tally.keys.take(chosen + 1, mode="clip") - 1) // 2)
+        cells = grid.starts[columns[candidate]] + key - self.bounds[candidate]
+        left = np.where(is_text, other[:, chosen], side[:, chosen])
         return np.where(highest > 0, cells, grid.no_split), left, totals - left
 
 
