@@ -132,7 +132,7 @@ def _numbered_categories(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _category_slots(training: DataFrame, text: list[str], first_slot: int, by: Sequence[str]) -> DataFrame:
     names = text_array(text)
-    groups = f"array({', '.join(literal(FEATURE_GROUPS.get(name, '')) for name in text)})"
+    groups = text_array(FEATURE_GROUPS.get(name, "") for name in text)
     place = F.expr(f"int(array_position({names}, feature))")
     return _numbered_categories(category_counts(training, text, by).withColumn("place", place), by).selectExpr(
         *by,

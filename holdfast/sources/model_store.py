@@ -5,7 +5,8 @@
 writes the same tables that deployed models come in, so every scoring and explanation job accepts both.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.sql import text_array
 from holdfast.models.model import Bundle, Layers, Model, Trees
 from holdfast.models.preparation import MAX_SLOTS, Preparation
 from holdfast.models.scoring import FINAL, share
@@ -56,16 +58,12 @@ def _read_preparation(spark: SparkSession, store: str) -> Preparation:
     return Preparation.from_rows(collect_bounded(read_table(spark, store, "model_slots"), MAX_SLOTS, "slots"))
 
 
-def _read_parts(spark: SparkSession, store: str, entry: Row) -> pa.Table:
-    """A bundle's rows of the unit table or the node table."""
-    table, limit = ("model_units", MAX_UNITS) if entry.kind == "network" else ("model_nodes", MAX_NODES)
-    parts = read_table(spark, store, table).where(F.col("bundle") == entry.bundle).drop("bundle", "node_id")
-    if parts.count() > limit:
-        raise TooLargeError(f"Bundle {entry.bundle!r} has more than {limit:,} rows in {table}.")
-    return parts.toArrow()
-
-
-def _to_trees(nodes: pa.Table, entry: Row, preparation: Preparation) -> Trees:
+def _read_trees(spark: SparkSession, store: str, entry: Row, preparation: Preparation) -> Trees:
+    slot_no = f"int(greatest(array_position({text_array(slot.slot for slot in preparation.slots)}, slot) - 1, 0))"
+    own = read_table(spark, store, "model_nodes").where(F.col("bundle") == entry.bundle)
+    nodes = own.drop("bundle", "node_id").withColumn("slot", F.expr(slot_no)).limit(MAX_NODES + 1).toArrow()
+    if len(nodes) > MAX_NODES:
+        raise TooLargeError(f"Bundle {entry.bundle!r} has more than {MAX_NODES:,} tree nodes.")
     tree_no, node_no = (nodes[name].to_numpy().astype(np.int64) for name in ("tree_no", "node_no"))
     # In this order the roots come first, and the two children of a node are neighbours.
     below_root = 1 << 62
@@ -73,10 +71,9 @@ def _to_trees(nodes: pa.Table, entry: Row, preparation: Preparation) -> Trees:
     order = np.argsort(keys)
     nodes, is_leaf = nodes.take(order), nodes["is_leaf"].to_numpy()[order]
     left = np.searchsorted(keys[order], (below_root + (tree_no << 32) + 2 * node_no)[order])
-    slots = pa.compute.index_in(nodes["slot"], pa.array([slot.slot for slot in preparation.slots]))
     return Trees(
         count=int((node_no == 1).sum()),
-        slot=slots.fill_null(0).to_numpy(),
+        slot=nodes["slot"].to_numpy(),
         cut=np.where(is_leaf, np.inf, nodes["cut"].to_numpy()),
         left=np.where(is_leaf, np.arange(len(nodes)), left),
         value=nodes["leaf_value"].to_numpy()[None, :],
@@ -86,25 +83,22 @@ def _to_trees(nodes: pa.Table, entry: Row, preparation: Preparation) -> Trees:
     )
 
 
-def _to_layers(units: pa.Table) -> Layers:
-    ordered = units.sort_by([("layer_no", "ascending"), ("unit_no", "ascending")]).to_pylist()
-    layers = [list(layer) for _, layer in groupby(ordered, key=lambda unit: unit["layer_no"])]
-    return Layers(*([np.array([unit[name] for unit in layer]) for layer in layers] for name in ("weights", "bias")))
+def _read_layers(spark: SparkSession, store: str, entry: Row) -> Layers:
+    own = read_table(spark, store, "model_units").where(F.col("bundle") == entry.bundle)
+    units = sorted(collect_bounded(own, MAX_UNITS, "network units"), key=lambda unit: (unit.layer_no, unit.unit_no))
+    layers = [list(layer) for _, layer in groupby(units, key=lambda unit: unit.layer_no)]
+    weights = [np.array([unit.weights for unit in layer]) for layer in layers]
+    return Layers(weights, [np.array([unit.bias for unit in layer]) for layer in layers])
 
 
-def _load(spark: SparkSession, store: str, entries: Sequence[Row]) -> dict[str, Bundle]:
-    preparation, *parts = concurrently(
-        spark,
-        lambda: _read_preparation(spark, store),
-        *[lambda entry=entry: _read_parts(spark, store, entry) for entry in entries],
-    )
-    bundles = {}
-    for entry, rows in zip(entries, parts):
-        core = _to_layers(rows) if entry.kind == "network" else _to_trees(rows, entry, preparation)
-        model = Model(preparation, core, "identity" if entry.kind == "forest" else "logistic")
-        details = entry.family, entry.metrics or {}, entry.best_params or {}
-        bundles[entry.bundle] = Bundle(entry.model_name, entry.model_label, model, entry.threshold, *details)
-    return bundles
+def _read_bundle(spark: SparkSession, store: str, entry: Row, preparation: Preparation) -> Bundle:
+    if entry.kind == "network":
+        core = _read_layers(spark, store, entry)
+    else:
+        core = _read_trees(spark, store, entry, preparation)
+    model = Model(preparation, core, "identity" if entry.kind == "forest" else "logistic")
+    details = entry.family, entry.metrics or {}, entry.best_params or {}
+    return Bundle(entry.model_name, entry.model_label, model, entry.threshold, *details)
 
 
 def load_bundle(spark: SparkSession, store: str, name: str | None = None) -> Bundle:
@@ -113,7 +107,7 @@ def load_bundle(spark: SparkSession, store: str, name: str | None = None) -> Bun
     key = FINAL if name is None else name
     if key not in entries:
         raise UnknownModelError(f"There is no bundle {key!r} in {store}; it has {list(entries)}.")
-    return _load(spark, store, [entries[key]])[key]
+    return _read_bundle(spark, store, entries[key], _read_preparation(spark, store))
 
 
 def load_bundles(spark: SparkSession, store: str) -> dict[str, Bundle]:
@@ -121,7 +115,9 @@ def load_bundles(spark: SparkSession, store: str) -> dict[str, Bundle]:
     entries = _catalog_entries(spark, store)
     if not entries:
         raise UnknownModelError(f"There are no models in {store}; run a training job first.")
-    return _load(spark, store, list(entries.values()))
+    preparation = _read_preparation(spark, store)
+    readers = [partial(_read_bundle, spark, store, entry, preparation) for entry in entries.values()]
+    return dict(zip(entries, concurrently(spark, *readers)))
 
 
 def _tree_rows(name: str, model: Model, tree_no: int, first_id: int) -> pa.RecordBatch:

@@ -12,11 +12,12 @@ from holdfast.runtime import materialize, output_folder, path_exists, spread
 from holdfast.schema import FEATURES, ID, ddl
 from holdfast.sources.model_store import load_bundle, load_bundles
 from holdfast.sources.requests import Field, catalog_fields, validate_requests
-from holdfast.sources.sinks import replace_partitions
+from holdfast.sources.sinks import replace_partitions, write_parquet
 from holdfast.sources.tables import read_feature_catalog, read_subscribers, stream_table
 from holdfast.streaming import batches
 
-PORTFOLIO_SHARDS = 8
+CUSTOMERS_PER_SHARD = 1_000_000
+_MIN_SHARDS = 4
 _PORTFOLIO_TYPES = {ID: "string", "snapshot_id": "bigint", "snapshot_at": "timestamp_ntz", **EXPOSURE_TYPES}
 
 
@@ -72,15 +73,19 @@ def maintain_portfolio(
     snapshots: DataFrame,
     bundle: Bundle,
     output_dir: str,
-    shards: int = PORTFOLIO_SHARDS,
     trigger: Mapping = batches.UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep ``portfolio`` scored on each customer's newest record, starting from ``customers``.
 
-    The table is divided into ``shards`` by customer hash, a number that must stay the same between runs, and
-    only shards with changes are rewritten. Snapshots without a customer or a time go to ``rejected``.
+    The table is divided by customer hash into shards, whose number the first run fixes, and only shards with
+    changes are rewritten. Snapshots without a customer or a time go to ``rejected``.
     """
-    table = f"{output_dir}/portfolio"
+    spark, table, layout = customers.sparkSession, f"{output_dir}/portfolio", f"{output_dir}/portfolio_layout"
+    is_first_run = not path_exists(spark, batches.progress_folder(output_dir))
+    if is_first_run:
+        wanted = f"greatest(count(*) div {CUSTOMERS_PER_SHARD}, {_MIN_SHARDS})"
+        write_parquet(customers.selectExpr(f"least({wanted}, {batches.MAX_TOUCHED_PARTITIONS}) as shards"), layout)
+    (shards,) = spark.read.schema("shards bigint").parquet(layout).first()
 
     def scored(records: DataFrame) -> DataFrame:
         shard = f"int(pmod(xxhash64({ID}), {shards})) as shard"
@@ -95,7 +100,7 @@ def maintain_portfolio(
         batches.append_once(checked.where("reason is not null"), f"{output_dir}/rejected", batch_id)
         batches.merge_into(scored(checked.where("reason is null")), batch_id, table, "shard", newest)
 
-    if not path_exists(customers.sparkSession, batches.progress_folder(output_dir)):
+    if is_first_run:
         undated = ["bigint(null) as snapshot_id", "cast(null as timestamp_ntz) as snapshot_at"]
         replace_partitions(scored(customers.selectExpr(ID, *FEATURES, *undated)), table, "shard")
     return batches.start(snapshots, output_dir, handle, trigger)
