@@ -8,8 +8,9 @@ import numpy as np
 
 from holdfast.models.preparation import Preparation, Records
 
+# Pairs of tree and record that are walked together; few enough to stay in the processor cache.
+WALK_CELLS = 32_768
 _SHALLOW_DEPTH = 6
-_WALK_CELLS = 32_768
 _STEPS_BETWEEN_SWEEPS = 4
 
 
@@ -59,11 +60,10 @@ class Trees:
     base: np.ndarray
     averaged: bool
 
-    def leaves(self, inputs: np.ndarray, trees: np.ndarray) -> np.ndarray:
-        """The leaf that each record reaches in each of ``trees``."""
+    def walk(self, inputs: np.ndarray, nodes: np.ndarray, record: np.ndarray) -> np.ndarray:
+        """The leaf that each ``record``, a column of ``inputs``, reaches from its entry of ``nodes``."""
         records, flat = inputs.shape[1], inputs.ravel()
-        reached = np.repeat(trees, records)
-        nodes, record, walking = reached, np.tile(np.arange(records), len(trees)), np.arange(len(reached))
+        reached, walking = nodes.copy(), np.arange(len(nodes))
         while len(walking):
             for _ in range(_STEPS_BETWEEN_SWEEPS):
                 cut = self.cut.take(nodes)
@@ -74,9 +74,16 @@ class Trees:
             reached[walking] = nodes
             inner = np.flatnonzero(self.left.take(nodes) != nodes)
             nodes, record, walking = nodes[inner], record[inner], walking[inner]
+        return reached
+
+    def leaves(self, inputs: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """The leaf that each record reaches in each of ``trees``."""
+        records = inputs.shape[1]
+        reached = self.walk(inputs, np.repeat(trees, records), np.tile(np.arange(records), len(trees)))
         return reached.reshape(len(trees), records)
 
-    def _is_shallow(self) -> bool:
+    def is_shallow(self) -> bool:
+        """Whether the trees are so small that testing all their splits is faster than walking them."""
         nodes = np.arange(self.count)
         for _ in range(_SHALLOW_DEPTH + 1):
             children = self.left[nodes][self.left[nodes] != nodes]
@@ -94,13 +101,13 @@ class Trees:
         return np.maximum(on_left, on_right, out=on_left)
 
     def _leaf_values(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
-        """Tree by tree. Testing every split of a shallow tree on all records is faster than walking it."""
-        if self._is_shallow():
+        """Each tree's values for the records, in tree order."""
+        if self.is_shallow():
             for root in range(self.count):
                 places = self._select(inputs, root, leaves := [])
                 yield self.value[:, leaves].take(places, axis=1)
         else:
-            step = max(_WALK_CELLS // max(inputs.shape[1], 1), 1)
+            step = max(WALK_CELLS // max(inputs.shape[1], 1), 1)
             for first in range(0, self.count, step):
                 for leaves in self.leaves(inputs, np.arange(first, min(first + step, self.count))):
                     yield self.value.take(leaves, axis=1)

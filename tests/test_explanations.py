@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from holdfast.explain import kernel, permutation, trees
+from holdfast.explain.rescoring import Rescorer
 from holdfast.models.fitting import fit_family
 from holdfast.models.model import Layers, Model
 from holdfast.models.preparation import Preparation, Slot
@@ -162,6 +163,18 @@ def test_each_method_refuses_what_it_cannot_explain(table, models):
         trees.tree_attributions(table, models["network"], "id")
 
 
+@pytest.mark.parametrize("name", ["boosting", "forest", "network"])
+def test_rescoring_a_changed_feature_equals_scoring_afresh(table, models, name):
+    assert not models["forest"].core.is_shallow()
+    records, model = as_batch(table), models[name]
+    rescorer, twice = Rescorer(model, model.preparation.encode(records)), pa.concat_batches([records] * 2)
+    order = np.random.default_rng(8).permutation(len(twice))
+    for feature in model.inputs:
+        changed = {column: twice[column] for column in model.inputs} | {feature: twice[feature].take(order)}
+        rescored = rescorer.changed(feature, model.preparation.encode(changed))
+        np.testing.assert_allclose(rescored.ravel(), model.predict(changed)[0], rtol=1e-12, atol=1e-15)
+
+
 def echo_of(feature: str) -> Model:
     slot = Slot(feature, 0, feature, "", "number", "", fill=0.0, center=0.0, spread=1.0, low=0.0, high=1.0)
     return Model(Preparation([slot]), Layers([np.ones((1, 1))], [np.zeros(1)]), "identity")

@@ -2,6 +2,8 @@
 
 import json
 import math
+import random
+import re
 from collections import Counter
 
 import pytest
@@ -46,6 +48,7 @@ REJECTED_LINES = {
 }
 
 FIELDS = [Field("city", "text"), Field("age", "integer", 18.0, 90.0), Field("rate", "real", 0.0, None)]
+DECIMAL = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?")
 CUSTOMER = '"city":"x","age":20,"rate":1'
 
 
@@ -123,6 +126,47 @@ def test_every_violation_is_listed(spark):
     assert all(row.status == ("invalid" if row.violations else "valid") for row in checked)
 
 
+def violations_by_python(text: str) -> str:
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        top = json.loads(text, parse_constant=refuse)
+    except ValueError:
+        top = None
+    if not isinstance(top, dict):
+        return "body:type"
+    found = {f"{name}:extra" for name in top.keys() - {"customer", "model_name"}}
+    if not isinstance(top.get("model_name"), str | None):
+        found.add("model_name:type")
+    if not isinstance(customer := top.get("customer"), dict):
+        return ",".join(sorted(found | {"customer:type" if "customer" in top else "customer:absent"}))
+    found |= {f"{name}:extra" for name in customer.keys() - {field.name for field in FIELDS}}
+    for field in FIELDS:
+        value = customer.get(field.name)
+        if field.kind != "text" and isinstance(value, str) and DECIMAL.fullmatch(value):
+            value = float(value)
+        is_number = type(value) in (int, float) and math.isfinite(value) and (field.kind == "real" or value % 1 == 0)
+        if not (isinstance(value, str) if field.kind == "text" else is_number):
+            found.add(f"{field.name}:type" if field.name in customer else f"{field.name}:absent")
+        elif field.kind != "text" and not field.low <= value <= (field.high or math.inf):
+            found.add(f"{field.name}:range")
+    return ",".join(sorted(found))
+
+
+def test_randomly_damaged_bodies_are_judged_as_a_plain_parser_judges_them(spark):
+    chance, damaged = random.Random(9), set()
+    pieces = [*'"\\{}[],:.-e09 ~\n', "", "", "null", "true", '"age":', "\\u0022"]
+    while len(damaged) < 20_000:
+        text = list(body('"age":"30.0"', '"model_name":"a\\"b"'))
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randrange(len(text) + 1)
+            text[place : place + chance.randint(0, 2)] = chance.choice(pieces)
+        damaged.add("".join(text))
+    checked = requests.validate_requests(bodies(spark, damaged), FIELDS, []).select("body", "violations").collect()
+    assert [row for row in checked if row.violations != violations_by_python(row.body)] == []
+
+
 def test_model_names_match_exactly(spark):
     names = {"forest": "valid", "Forest": "unknown_model", "final": "unknown_model", "": "unknown_model"}
     texts = [body(top=f'"model_name":"{name}"') for name in names]

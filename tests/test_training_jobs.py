@@ -121,6 +121,20 @@ def test_reloaded_models_score_the_same(spark, awkward_dir, tmp_path):
     assert set(model_store.load_bundles(spark.newSession(), str(tmp_path / "models"))) == {*QUICK_CHURN_MODELS, "final"}
 
 
+def test_a_second_save_replaces_the_store_and_a_broken_one_serves_nothing(spark, small_dir, tmp_path, monkeypatch):
+    bundles, store = model_store.load_bundles(spark, small_dir), str(tmp_path)
+    model_store.save_bundles(spark, store, bundles)
+    model_store.save_bundles(spark, store, {"final": bundles["random_forest"]})
+    assert model_store.candidate_names(spark, store) == []
+    assert model_store.load_bundle(spark, store).model_name == "random_forest"
+
+    monkeypatch.setattr(model_store, "_unit_table", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        model_store.save_bundles(spark, store, bundles)
+    with pytest.raises(model_store.UnknownModelError, match="no models in"):
+        model_store.load_bundles(spark, store)
+
+
 def test_the_store_names_what_is_missing(spark, small_dir, tmp_path):
     with pytest.raises(model_store.UnknownModelError, match="no models in"):
         portfolio.score_portfolio(spark, small_dir, model_dir=str(tmp_path))
