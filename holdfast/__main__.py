@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -56,6 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run the job. Cluster settings come from ``spark-submit`` or Spark's defaults."""
     options = vars(_parser().parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("holdfast").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"holdfast {job.__name__}").config("spark.ui.enabled", "false")
     result = job(SparkSession.getActiveSession() or builder.getOrCreate(), **options)
     if save_to:

@@ -6,7 +6,7 @@ they take the record's own values for its members. Coalitions come in complement
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.explain.attributions import Attributions, with_explanation
-from holdfast.models.model import Model, Predictor
+from holdfast.models.model import Layers, Model, Predictor
 from holdfast.models.scoring import as_lists, share
 from holdfast.runtime import TooLargeError, small_frame
 from holdfast.schema import SEED
@@ -50,6 +50,8 @@ def draw_coalitions(players: int, budget: int, seed: int = SEED) -> tuple[np.nda
 
 @dataclass
 class _Explainer:
+    """What tasks need to explain one ``output`` of a model. Background columns are in the players' order."""
+
     model: Predictor
     background: pa.RecordBatch
     coalitions: np.ndarray
@@ -61,10 +63,14 @@ class _Explainer:
 
     def _worths(self, pool: dict[str, pa.Array], rows: np.ndarray) -> np.ndarray:
         """Coalition worths for some ``rows`` of a pool whose first rows are the background."""
-        total = 0.0
+        total, model = 0.0, self.model
+        if isinstance(model, Model) and isinstance(model.core, Layers):
+            # Single precision is far finer than the sampling error, and faster.
+            model = replace(model, precision=np.float32)
         for other in range(len(self.background)):
             sources = np.where(self.coalitions.T[:, None, :], rows[:, None], other).reshape(len(pool), -1)
-            total += self.predict({name: values.take(s) for (name, values), s in zip(pool.items(), sources)})
+            mixed = {name: values.take(own) for (name, values), own in zip(pool.items(), sources)}
+            total += model.predict(mixed)[self.output].astype(float)
         return total.reshape(len(rows), -1) / len(self.background)
 
     def explain(self, records: dict[str, pa.Array], base: float) -> tuple[np.ndarray, np.ndarray]:

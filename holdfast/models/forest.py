@@ -5,6 +5,7 @@ shards make of their own rows. Once a node is small, its rows are shuffled to on
 subtree below it. Bootstrap samples are Poisson counts that each shard redraws from a fixed seed.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -30,6 +31,8 @@ from holdfast.models.tree_growth import (
 )
 from holdfast.runtime import concurrently
 
+_log = logging.getLogger(__name__)
+
 BINS = 255
 MIN_SUBTREE_ROWS = 20_000
 MAX_SUBTREE_ROWS = 100_000
@@ -140,7 +143,10 @@ def _within_node_budget(settings: Forest, rows: int) -> Forest:
         return settings
     sampled = _BOOTSTRAP_SHARE * rows + 3 * math.sqrt(rows)
     needed = math.ceil(2 * sampled * settings.trees / MAX_NODES)
-    return replace(settings, min_leaf=max(settings.min_leaf, needed))
+    if needed <= settings.min_leaf:
+        return settings
+    _log.warning("Using leaves of at least %d rows to keep a forest of %d rows within its bound.", needed, rows)
+    return replace(settings, min_leaf=needed)
 
 
 def _grow_crown(job: _Job, blocks: DataFrame, root_rows: float, subtree_rows: int) -> list[np.ndarray]:

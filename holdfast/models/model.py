@@ -148,6 +148,7 @@ class Model:
     preparation: Preparation
     core: Trees | Layers
     link: str
+    precision: type = np.float64
 
     @property
     def inputs(self) -> tuple[str, ...]:
@@ -156,7 +157,7 @@ class Model:
 
     def margin(self, records: Records) -> np.ndarray:
         """The output before the link: log-odds, except that a forest's is already a probability."""
-        return self.core.margin(self.preparation.encode(records))
+        return self.core.margin(self.preparation.encode(records, self.precision))
 
     def predict(self, records: Records) -> np.ndarray:
         """Probabilities or estimates, with one row per output and one column per record."""

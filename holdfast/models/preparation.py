@@ -47,6 +47,10 @@ def _numbers(column: pa.Array) -> np.ndarray:
     return values
 
 
+def _filled(numbers: pa.Array, fill: int) -> np.ndarray:
+    return (numbers.fill_null(fill) if numbers.null_count else numbers).to_numpy()
+
+
 class Preparation:
     """Turns raw records into a matrix with one row per slot and one column per record."""
 
@@ -108,9 +112,9 @@ class Preparation:
         slots, column = self.categories[feature], records[feature]
         coded = column if pa.types.is_dictionary(column.type) else column.dictionary_encode()
         known = pa.array([slot.category for slot in slots], coded.dictionary.type)
-        places = pc.index_in(coded.dictionary, known).fill_null(len(slots)).to_numpy()
+        places = _filled(pc.index_in(coded.dictionary, known), len(slots))
         default = next((place for place, slot in enumerate(slots) if slot.fill), len(slots))
-        return np.append(places, default)[coded.indices.fill_null(len(places)).to_numpy()]
+        return np.append(places, default).take(_filled(coded.indices, len(places)))
 
     def rewrite(self, matrix: np.ndarray, records: Records, features: Collection[str]) -> None:
         """Write into ``matrix`` the values of those slots that depend on any of the raw ``features``."""
@@ -124,8 +128,8 @@ class Preparation:
                 if (slot.center, slot.spread) != (0, 1):
                     matrix[slot.slot_no] = (matrix[slot.slot_no] - slot.center) / slot.spread
 
-    def encode(self, records: Records) -> np.ndarray:
+    def encode(self, records: Records, precision: type = np.float64) -> np.ndarray:
         """The slot values of a batch of records."""
-        matrix = np.empty((len(self.slots), len(records[self.inputs[0]])))
+        matrix = np.empty((len(self.slots), len(records[self.inputs[0]])), precision)
         self.rewrite(matrix, records, self.inputs)
         return matrix

@@ -1,5 +1,6 @@
 """Fit on some rows and score others: the step that cross-validation, selection and backtests are made of."""
 
+import logging
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from holdfast.operators.temporal import WalkForward
 from holdfast.runtime import collect_bounded, concurrently, materialize, small_frame
 from holdfast.schema import ID
 
+_log = logging.getLogger(__name__)
+
 CV_METRICS = ("roc_auc", "pr_auc", "f1", "recall", "precision")
 MAX_BACKTEST_FOLDS = 10_000
 _BACKTEST_FOLDS_PER_FIT = 16
@@ -74,6 +77,7 @@ class Experiment:
         started = time.perf_counter()
         models = fit_family(self.sets, variants)
         seconds = (time.perf_counter() - started) / (len(variants) * len(self.holdouts))
+        _log.info("Fitted %s for %s in %.1f s per fit.", variants[0].name, self.sets.task.target, seconds)
         scorers = [(fitted[name], holdout.score) for fitted in models for name, holdout in self.holdouts.items()]
         predictions = held_out_predictions(self.rows, self.sets.task, scorers, keep).selectExpr(
             *keep,

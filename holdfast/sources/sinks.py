@@ -1,5 +1,6 @@
 """Writers for published results. Each replaces what an earlier run wrote and returns the stored table."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from holdfast.runtime import ensure_replaceable
 
+_log = logging.getLogger(__name__)
+
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -18,6 +21,7 @@ _CSV_DIALECT = {
 
 def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     ensure_replaceable(frame.sparkSession, path)
+    _log.info("Writing %s.", path)
     return frame.write.mode("overwrite")
 
 

@@ -167,10 +167,11 @@ def test_forest_trees_are_bootstrapped_and_respect_their_limits(sets):
     assert depth.max() == 6
 
 
-def test_leaves_grow_so_that_a_forest_stays_within_its_bound(sets, monkeypatch):
+def test_leaves_grow_so_that_a_forest_stays_within_its_bound(sets, monkeypatch, caplog):
     monkeypatch.setattr(forest, "MAX_NODES", 2_000)
     trees = fitted(sets["regression"], Forest(trees=10, inputs_per_split="all")).core
     assert 1_000 < len(trees.left) <= 2_000
+    assert "Using leaves of at least" in caplog.text
 
 
 @pytest.mark.parametrize(("link", "outputs"), [("identity", 1), ("logistic", 1), ("softmax", 3)])
