@@ -52,7 +52,9 @@ class _Leaves:
     def __init__(self, values: list[float], paths: list[dict], order: int):
         self.values = np.array(values)[:, None]
         self.slots = np.array([sorted(path) for path in paths])
-        self.low, self.high, self.share = np.array([[path[s] for s in sorted(path)] for path in paths]).T[..., None]
+        conditions = np.array([[path[slot] for slot in sorted(path)] for path in paths])
+        # Each is indexed by place on the path and by leaf, with a last axis that spreads over the records.
+        self.low, self.high, self.share = conditions.T[..., None]
         self.subsets = [list(subset) for subset in combinations(range(self.slots.shape[1]), order)]
         self.players = [tuple(slots) for subset in self.subsets for slots in self.slots[:, subset].tolist()]
 
@@ -83,17 +85,20 @@ class _Tree:
             paths.append(path)
         self.splits = sorted(splits) if len(splits) <= _MAX_PATTERN_BITS else None
         self.groups = [_Leaves(*group, order) for length, group in by_length.items() if length >= order]
+
+        # Several leaves speak of the same player. Sorting their effects by player lets one reduction add them up.
         listed = [player for group in self.groups for player in group.players]
         self.players = sorted(set(listed))
         places = {player: place for place, player in enumerate(self.players)}
         owners = np.array([places[player] for player in listed], int)
-        self.order = np.argsort(owners, kind="stable")
-        self.starts = np.searchsorted(owners[self.order], np.arange(len(self.players)))
+        self.by_player = np.argsort(owners, kind="stable")
+        self.starts = np.searchsorted(owners[self.by_player], np.arange(len(self.players)))
 
     def _direct(self, inputs: np.ndarray) -> np.ndarray:
-        chunks = np.array_split(inputs, min(inputs.shape[1] * len(self.order) // _CHUNK_CELLS + 1, inputs.shape[1]), 1)
+        records = inputs.shape[1]
+        chunks = np.array_split(inputs, min(records * len(self.by_player) // _CHUNK_CELLS + 1, records), axis=1)
         effects = (np.vstack([group.effects(chunk) for group in self.groups]) for chunk in chunks)
-        return np.hstack([np.add.reduceat(part[self.order], self.starts) for part in effects])
+        return np.hstack([np.add.reduceat(part[self.by_player], self.starts) for part in effects])
 
     def effects(self, inputs: np.ndarray) -> np.ndarray:
         """One row per entry of ``players``. Records that a small tree cannot tell apart are computed once."""
@@ -104,7 +109,8 @@ class _Tree:
             pattern += pattern + (inputs[slot] > cut).view(np.uint8)
         pattern, example = pattern.astype(np.intp), np.full(1 << len(self.splits), -1)
         example[pattern] = np.arange(len(pattern))
-        return self._direct(inputs[:, example[example >= 0]]).take((np.cumsum(example >= 0) - 1)[pattern], axis=1)
+        occurs = example >= 0
+        return self._direct(inputs[:, example[occurs]]).take((np.cumsum(occurs) - 1)[pattern], axis=1)
 
 
 class TreeExplainer:

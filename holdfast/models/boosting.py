@@ -70,6 +70,7 @@ def _own(models: Mapping[int, _Stages], block: Block) -> Iterator[tuple[int, _St
 
 
 def _with_margins(models: Mapping[int, _Stages], block: Block) -> Block:
+    """Fold the finished stages into a block's margins, so that later passes need not replay them."""
     margins = {number: model.apply(block, number)[0] for number, model in _own(models, block)}
     return dataclasses.replace(block, margins=margins)
 
@@ -154,6 +155,7 @@ def _as_trees(model: _Stages, cover: np.ndarray) -> Trees:
     for node in reversed(range(1, width)):
         covers[:, node] = covers[:, 2 * node] + covers[:, 2 * node + 1]
 
+    # The list of pending nodes grows while it is read, which visits the trees breadth first.
     pending, nodes = [(tree, 1) for tree in range(stages * outputs)], []
     for place, (tree, node) in enumerate(pending):
         while node < width and splits[tree, node] == model.grid.no_split:
@@ -170,6 +172,7 @@ def _as_trees(model: _Stages, cover: np.ndarray) -> Trees:
 
 
 def _target_totals(blocks: Iterator[Block]) -> Statistics:
+    """Per training set, the weighted sum of each output's target, followed by the total weight."""
     for block in blocks:
         weights = block.weights * block.copies.astype(float)
         yield block.subset, np.append(block.targets @ weights, weights.sum())

@@ -18,6 +18,7 @@ from holdfast.models.training_sets import Fit, TrainingSets
 def _derivatives(
     link: str, fits: Sequence[Fit], points: Mapping[int, np.ndarray], blocks: Iterator[Block]
 ) -> Statistics:
+    """Each block's unpenalised loss, gradient and Hessian at the points of the fits that train on it."""
     for block in blocks:
         own = [number for number in points if fits[number].subset == block.subset]
         if not own:

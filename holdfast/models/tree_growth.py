@@ -65,6 +65,7 @@ class Candidates:
     """The model inputs that each of several nodes may split on, drawn at random."""
 
     def __init__(self, grid: Grid, settings: Forest, nodes: int, random: np.random.Generator):
+        # Each indicator of a text is drawn apart, as one category of its column; -1 stands for any bin.
         apart = grid.is_text & (settings.inputs_per_split != "all")
         columns = np.repeat(np.arange(len(apart)), np.where(apart, grid.widths, 1))
         categories = np.where(apart[columns], np.arange(len(columns)) - np.searchsorted(columns, columns), -1)
@@ -181,6 +182,7 @@ def grow_fully(grid: Grid, settings: Forest, depths: np.ndarray, sample: Sample,
     growth = Growth.of_roots(grid, depths, sums_by_leaf(len(depths)))
     rows, place, level = np.arange(len(leaf)), leaf.astype(np.intp), np.arange(len(depths))
     while len(level):
+        # ``place`` is each row's node within the level. A node is pure if all its rows agree with any one of them.
         own_labels, some_label = labels.take(rows), np.zeros(len(level), labels.dtype)
         some_label[place] = own_labels
         is_open = np.zeros(len(level), bool)

@@ -24,10 +24,14 @@ def _batch_moments(values: np.ndarray) -> np.ndarray:
     centred = np.where(present, values - shift, 0.0)
     rows, sums = mask @ mask.T, centred @ mask.T
     means = sums / np.maximum(rows, 1)
-    gaps = np.where(present, 0.0, np.nan)
-    extremes = [(np.fmin.reduce(shared := column + gaps, 1), np.fmax.reduce(shared, 1)) for column in values]
     squares, products = centred**2 @ mask.T - sums * means, centred @ centred.T - sums * means.T
-    return np.stack([rows, shift + means, squares, products, *np.swapaxes(extremes, 0, 1)])
+
+    # The extremes tell exactly whether a column is constant on the rows that it shares with another.
+    gaps, low, high = np.where(present, 0.0, np.nan), np.empty_like(rows), np.empty_like(rows)
+    for place, column in enumerate(values):
+        shared = column + gaps
+        low[place], high[place] = np.fmin.reduce(shared, axis=1), np.fmax.reduce(shared, axis=1)
+    return np.stack([rows, shift + means, squares, products, low, high])
 
 
 def _merged(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -47,9 +51,10 @@ def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         total = moments if total is None else _merged(total, moments)
     if total is not None:
         a, b = np.indices(total.shape[1:], dtype=np.int32)
-        sides = {f"{name}_a": matrix for name, matrix in zip(_MOMENTS, total)}
-        sides |= {f"{name}_b": matrix.T for name, matrix in zip(_MOMENTS, total)}
-        yield pa.record_batch({name: matrix[total[0] > 0] for name, matrix in ({"a": a, "b": b} | sides).items()})
+        columns, has_rows = {"a": a, "b": b}, total[0] > 0
+        columns |= {f"{name}_a": matrix for name, matrix in zip(_MOMENTS, total)}
+        columns |= {f"{name}_b": matrix.T for name, matrix in zip(_MOMENTS, total)}
+        yield pa.record_batch({name: matrix[has_rows] for name, matrix in columns.items()})
 
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -61,6 +66,7 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     ship_package(spark)
     schema = "a int, b int, " + ", ".join(f"{name}_{side} double" for side in "ab" for name in _MOMENTS)
     values = frame.selectExpr(*[f"{finite(name)} as {quoted(name)}" for name in columns])
+    # An empty part for every pair keeps the pairs without rows in the result.
     every_pair = spark.range(len(columns) ** 2, numPartitions=1).selectExpr(
         f"int(id div {len(columns)}) as a", f"int(id % {len(columns)}) as b"
     )

@@ -115,6 +115,8 @@ def spread(frame: DataFrame) -> DataFrame:
     Files are counted rather than splits, because a Parquet file may hold all its rows in one of them. A table
     with enough pieces is left where it is.
     """
+    if frame.isStreaming:
+        return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
     pieces = len(frame.inputFiles()) or partition_count(frame)
     return frame.repartition(cores) if pieces < cores else frame

@@ -121,6 +121,7 @@ def load_bundles(spark: SparkSession, store: str) -> dict[str, Bundle]:
 
 
 def _tree_rows(name: str, model: Model, tree_no: int, first_id: int) -> pa.RecordBatch:
+    """One tree as rows of the node table, numbered level by level."""
     trees = model.core
     levels = [(np.array([tree_no]), np.array([1]))]
     while len(levels[-1][0]):

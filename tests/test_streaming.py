@@ -7,9 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from holdfast.explain.trees import tree_attributions
+from holdfast.models.scoring import score_customers
 from holdfast.schema import TABLE_SCHEMAS
+from holdfast.sources.model_store import load_bundle
+from holdfast.sources.tables import read_subscribers, stream_table
 from holdfast.streaming import batches, monitors, monitors_sql, serving, serving_sql
-from tests.helpers import assert_matches_sql, stored_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, stored_rows
 
 STREAMS = [
     (serving.score_request_stream, "predict_requests", serving_sql.REQUEST_REPLIES),
@@ -84,3 +88,16 @@ def test_snapshots_without_customer_or_time_are_set_aside(spark, medium_dir, tmp
     snapshots = stored_rows(medium_dir, "subscriber_snapshots")
     unusable = {row["snapshot_id"] for row in snapshots if row["customer_id"] is None or row["snapshot_at"] is None}
     assert {row.snapshot_id for row in spark.read.parquet(str(tmp_path / "rejected")).collect()} == unusable != set()
+
+
+def test_scores_and_explanations_are_plain_transformations_of_a_stream(spark, small_dir, tmp_path):
+    bundle = load_bundle(spark, small_dir)
+
+    def explained(customers):
+        frame = tree_attributions(score_customers(customers, bundle), bundle.model, "customer_id").frame
+        return frame.select("customer_id", "churn_probability", "output")
+
+    writer = explained(stream_table(spark, small_dir, "subscribers")).writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "scores"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    streamed = spark.read.parquet(str(tmp_path / "scores"))
+    assert_same_rows(streamed.collect(), explained(read_subscribers(spark, small_dir)).collect())

@@ -119,6 +119,9 @@ def test_reloaded_models_score_the_same(spark, awkward_dir, tmp_path):
     assert {(row.found, row.rows_compared, row.rows_changed) for row in rows.values()} == {(True, 500, 0)}
     assert rows["default"].test_pr_auc == max(row.test_pr_auc for row in rows.values())
     assert set(model_store.load_bundles(spark.newSession(), str(tmp_path / "models"))) == {*QUICK_CHURN_MODELS, "final"}
+    catalog = training.model_catalog(spark, str(tmp_path / "models")).collect()
+    listed = [row.metrics["pr_auc"] for row in catalog]
+    assert catalog[0].bundle == "final" and listed == sorted(listed, reverse=True)
 
 
 def test_a_second_save_replaces_the_store_and_a_broken_one_serves_nothing(spark, small_dir, tmp_path, monkeypatch):
