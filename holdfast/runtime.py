@@ -1,6 +1,7 @@
 """Session plumbing: shared storage, checkpoints, bounded collects and concurrent jobs."""
 
 import io
+import math
 import tempfile
 import threading
 import uuid
@@ -10,6 +11,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -54,12 +56,23 @@ def _hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI that names its file system, as Spark would resolve it."""
+    file_system, location = _hadoop_path(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on whichever file system it names."""
     file_system, location = _hadoop_path(spark, path)
     return file_system.exists(location)
 
 
+def _file_bytes(spark: SparkSession, uri: str) -> int:
+    file_system, location = _hadoop_path(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def ensure_replaceable(spark: SparkSession, path: str) -> None:
     """Fail if ``path`` holds anything but the files of a table that Spark wrote."""
     file_system, location = _hadoop_path(spark, path)
@@ -112,13 +125,15 @@ def partition_count(frame: DataFrame) -> int:
 def spread(frame: DataFrame) -> DataFrame:
     """Before heavy per-row work, give every core a share of a table that comes in too few pieces.
 
-    Files are counted rather than splits, because a Parquet file may hold all its rows in one of them. A table
-    with enough pieces is left where it is.
+    Spark cuts a small file into a split per core even if one row group holds all its rows, so only splits of
+    full size count as pieces. A table with a piece for every core is left where it is.
     """
     if frame.isStreaming:
         return frame
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    pieces = len(frame.inputFiles()) or partition_count(frame)
+    spark, files = frame.sparkSession, frame.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    pieces = sum(math.ceil(_file_bytes(spark, uri) / split_bytes) for uri in files[:cores]) or partition_count(frame)
     return frame.repartition(cores) if pieces < cores else frame
 
 
