@@ -184,6 +184,7 @@ def benchmark_overlap(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows, with all their columns, that ``benchmark_overlap`` with these settings does not find contaminated."""
-    found = lookup_side(benchmark_overlap(documents, benchmark, **settings).where("contaminated").select("text_hash", "doc_id"))
+    overlap = benchmark_overlap(documents, benchmark, **settings)
+    found = lookup_side(overlap.where("contaminated").select("doc_id", "text_hash"))
     same = F.expr("document.doc_id <=> found.doc_id and xxhash64(document.text) = found.text_hash")
     return documents.alias("document").join(found.alias("found"), same, "left_anti")

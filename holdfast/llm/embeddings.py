@@ -81,7 +81,8 @@ def _count_found(queries: Broadcast, threshold: float, batches: Iterator[pa.Reco
     for batch in filter(len, batches):
         ids, cells = batch["id"].to_numpy(), as_matrix(batch["cells"])
         query_ids, vectors, query_cells = queries.value
-        is_link = (vectors @ _unit_vectors(batch["embedding"], vectors.shape[1]).T >= threshold) & (query_ids[:, None] != ids)
+        cosines = vectors @ _unit_vectors(batch["embedding"], vectors.shape[1]).T
+        is_link = (cosines >= threshold) & (query_ids[:, None] != ids)
         found = sum(_meet(cells[linked], own).sum() for linked, own in zip(is_link, query_cells))
         yield pa.record_batch({"links": [is_link.sum()], "found": [found]})
 
@@ -89,7 +90,7 @@ def _count_found(queries: Broadcast, threshold: float, batches: Iterator[pa.Reco
 def _indexed(vectors: DataFrame, count: int, settings: CosineSearch) -> DataFrame:
     """The vectors with the ``cells`` that they visit, their own first."""
     draw = F.pmod(F.xxhash64("id"), F.lit(count))
-    drawn = vectors.where(draw < settings.sample_rows).select("id", "embedding", F.xxhash64(F.lit(1), "id").alias("order"))
+    drawn = vectors.where(draw < settings.sample_rows).selectExpr("id", "embedding", "xxhash64(1, id) as order")
     drawn = drawn.toArrow().sort_by("order")
     width = pc.mode(pc.list_value_length(drawn["embedding"]))[0]["mode"].as_py()
     drawn = drawn.filter(pc.equal(pc.list_value_length(drawn["embedding"]), width))
@@ -147,8 +148,10 @@ def embedding_components(embeddings: DataFrame, settings: CosineSearch = CosineS
     tallies = small_frame(spark, [], TALLY_SCHEMA)
     if count := copies.distinct.count():
         vectors = _indexed(copies.distinct.drop("digest"), count, settings)
-        visitors = vectors.selectExpr("*", "explode(transform(cells, cell -> xxhash64(cell, size(embedding)))) as bucket")
-        residents = vectors.selectExpr("*", "xxhash64(cells[0], size(embedding)) as bucket")
+        buckets = "transform(cells, cell -> xxhash64(cell, size(embedding)))"
+        visitors = vectors.selectExpr("*", f"explode({buckets}) as bucket")
+        residents = vectors.selectExpr("*", f"{buckets}[0] as bucket")
         tiled = tiles(visitors, residents, F.lit(1 / settings.tile_rows))
         tallies = tiled.mapInArrow(functools.partial(_verify_tiles, settings.threshold), TALLY_SCHEMA)
-    return copies.classes(tallies).selectExpr("id as vec_id", "n_links", "class_id as component_id", "id = class_id as kept")
+    classes = copies.classes(tallies)
+    return classes.selectExpr("id as vec_id", "n_links", "class_id as component_id", "id = class_id as kept")

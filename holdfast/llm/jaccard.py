@@ -19,7 +19,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import bounds_of, matrix_rows, mixed, ranges, run_bounds, strings, text_batches, utf8, whole_groups
+from holdfast.llm.arrays import (
+    bounds_of,
+    matrix_rows,
+    mixed,
+    ranges,
+    run_bounds,
+    strings,
+    text_batches,
+    utf8,
+    whole_groups,
+)
 from holdfast.llm.components import TALLY_SCHEMA, Copies, Tally, connected_components, unite
 from holdfast.llm.frames import grouped, lookup_side, text_function
 from holdfast.llm.words import plain_words
@@ -205,7 +215,8 @@ def similarity_classes(documents: DataFrame, settings: ChosenPaths = ChosenPaths
         .withColumn("partner", F.explode("partners"))
         .selectExpr("least(block, partner) as low", "greatest(block, partner) as high", "block", "id", "copies", "text")
     )
-    tallies = grouped(visits, ["low", "high"], "id").mapInArrow(functools.partial(_verify_tiles, settings), TALLY_SCHEMA)
+    verify = functools.partial(_verify_tiles, settings)
+    tallies = grouped(visits, ["low", "high"], "id").mapInArrow(verify, TALLY_SCHEMA)
     return copies.classes(tallies).withColumnRenamed("id", "doc_id")
 
 

@@ -76,7 +76,8 @@ def fit_language_model(documents: DataFrame, max_ngram: int = 5) -> LanguageMode
     """Learn from the ``text`` of every row whose ``lang`` is not null. A repeated row counts each time."""
     ship_package(documents.sparkSession)
     examples = documents.select("lang", "text").where("lang is not null and text is not null")
-    languages = sorted(row.lang for row in collect_bounded(examples.select("lang").distinct(), MAX_LANGUAGES, "languages"))
+    found = collect_bounded(examples.select("lang").distinct(), MAX_LANGUAGES, "languages")
+    languages = sorted(row.lang for row in found)
     counts = examples.mapInArrow(functools.partial(_count_words, languages), "unit string, lang_no int, count long")
     counts = materialize(counts.groupBy("unit", "lang_no").agg(F.sum("count").alias("count")))
     # Every n-gram is a prefix of the longest one at its position, so shorter ones are counted from that table.
@@ -126,7 +127,7 @@ def _entries(table: DataFrame, *others: str) -> DataFrame:
 
 
 def _word_gains(wanted: DataFrame, words: DataFrame, model: LanguageModel) -> DataFrame:
-    """``unit``, ``lang_no`` and ``gain`` for the ``wanted`` words: from ``words`` if they are there, else by backoff."""
+    """``unit``, ``lang_no`` and ``gain`` of the ``wanted`` words: from ``words`` if they are there, else by backoff."""
     looked_up = materialize(wanted.join(words, "unit", "left"))
     found, unseen = [_entries(looked_up, "unit")], looked_up.where("count is null").selectExpr("unit as word")
     for length in range(model.max_ngram, 0, -1):

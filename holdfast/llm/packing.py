@@ -109,7 +109,8 @@ def pack_documents(
     # Each content at least halves the stock of one length, to under ``capacity``, so slots depend on that alone.
     slots = F.broadcast(small_frame(documents.sparkSession, _slots(histogram, capacity), _SLOT_SCHEMA))
     ranked = sorted_positions(pieces, ["length"], ["doc_id", "piece", "ids_crc32"])
-    return ranked.join(slots, F.expr("length = slot_length and position >= first_rank and position < end_rank")).selectExpr(
+    in_slot = F.expr("length = slot_length and position >= first_rank and position < end_rank")
+    return ranked.join(slots, in_slot).selectExpr(
         *pieces.columns,
         "first_bin + (position - first_rank) div per_bin as sequence_id",
         "first_offset + (position - first_rank) % per_bin * length as offset",
@@ -119,4 +120,6 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` that an attention mask needs."""
     parts = pieces.groupBy("sequence_id").agg(F.expr("sort_array(collect_list((offset, doc_id, ids))) as parts"))
-    return parts.selectExpr("sequence_id", "flatten(parts.ids) as ids", "parts.doc_id as doc_ids", "parts.offset as offsets")
+    return parts.selectExpr(
+        "sequence_id", "flatten(parts.ids) as ids", "parts.doc_id as doc_ids", "parts.offset as offsets"
+    )

@@ -192,5 +192,7 @@ def redact(documents: DataFrame, **settings) -> DataFrame:
 
     spans = F.array_sort(personal_data_spans(**settings), lambda first, second: first["start"] - second["start"])
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("reach"))
-    redacted = F.aggregate(spans, start, replace_span, lambda done: F.concat(done["text"], F.substr(text, done["reach"] + 1)))
+    redacted = F.aggregate(
+        spans, start, replace_span, lambda done: F.concat(done["text"], F.substr(text, done["reach"] + 1))
+    )
     return documents.withColumn("text", redacted)

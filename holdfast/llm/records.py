@@ -90,7 +90,8 @@ def _write_shard(uri: str, encoder: DocumentEncoder, batches: Iterator[pa.Record
             offsets, starts = written_bytes + bounds_of(list(map(len, records))), written_ids + bounds
             written_bytes, written_ids = offsets[-1], starts[-1]
             place = {"shard": np.full(len(batch), shard), "offset": offsets[:-1], "size": np.diff(offsets)}
-            yield pa.record_batch({"doc_id": batch["doc_id"], **place, "n_tokens": np.diff(starts), "start": starts[:-1]})
+            tokens = {"n_tokens": np.diff(starts), "start": starts[:-1]}
+            yield pa.record_batch({"doc_id": batch["doc_id"]} | place | tokens)
     file_system.move(draft, _shard_path(root, shard))
 
 
@@ -105,7 +106,8 @@ def write_records(documents: DataFrame, encoder: DocumentEncoder, folder: str) -
         raise FileExistsError(f"{folder} exists already; choose a new folder.")
     texts = documents.selectExpr("bigint(doc_id) as doc_id", "text")
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    index = materialize(ordered.mapInArrow(functools.partial(_write_shard, full_uri(spark, folder), encoder), _INDEX_SCHEMA))
+    write = functools.partial(_write_shard, full_uri(spark, folder), encoder)
+    index = materialize(ordered.mapInArrow(write, _INDEX_SCHEMA))
     totals = index.groupBy("shard").agg(F.count("*").alias("n_records"), F.sum("n_tokens").alias("n_tokens"))
     shards = totals.withColumn("start", F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens"))
     placed = index.join(lookup_side(shards.selectExpr("shard", "start as earlier")), "shard")

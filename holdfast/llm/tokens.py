@@ -29,7 +29,8 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
     visible = (before > 0x20) & (before < 0x7F)
     visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
     is_letter = (before | 0x20) - np.uint8(ord("a")) < 26
-    cuts[1:-1] = visible & ((here == ord(" ")) | (here == ord("\n"))) | is_letter & ((here == ord(".")) | (here == ord(",")))
+    is_space, is_stop = (here == ord(" ")) | (here == ord("\n")), (here == ord(".")) | (here == ord(","))
+    cuts[1:-1] = visible & is_space | is_letter & is_stop
     return cuts
 
 
@@ -43,7 +44,8 @@ class _WordMemory:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
-        probe = _PROBE + " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values()) + _PROBE
+        special = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = _PROBE + " ".join(special) + _PROBE
         self._by_word = True
         self._by_word = self.encode(pa.array([probe]))[0].tolist() == self._library_ids([probe])[0]
 

@@ -48,7 +48,8 @@ def _windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     words = plain_words(texts)
     data, bounds = utf8(words.spellings())
     counts = -(-words.lengths // WINDOW_BYTES)
-    coded = strings(data, np.append(ranges(bounds[:-1], counts, WINDOW_BYTES), len(data)), pa.binary()).dictionary_encode()
+    cuts = np.append(ranges(bounds[:-1], counts, WINDOW_BYTES), len(data))
+    coded = strings(data, cuts, pa.binary()).dictionary_encode()
     pairs = np.sort(np.repeat(words.owners(), counts) << 32 | coded.indices.to_numpy())
     pairs = pairs[run_bounds(pairs)[:-1]]
     return coded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
@@ -60,7 +61,8 @@ def _framed(windows: pa.Array) -> list[bytes]:
 
 def _train_dictionary(samples: list[bytes]) -> bytes:
     # The trainer keeps what recurs, so every sample is shown several times.
-    return zstandard.train_dictionary(_DICTIONARY_BYTES, samples * 8, k=1024, d=8, split_point=1.0, level=_LEVEL).as_bytes()
+    trained = zstandard.train_dictionary(_DICTIONARY_BYTES, samples * 8, k=1024, d=8, split_point=1.0, level=_LEVEL)
+    return trained.as_bytes()
 
 
 def _compressed_lengths(dictionary: bytes, samples: list[bytes]) -> np.ndarray:
@@ -98,7 +100,7 @@ class Dictionaries:
         samples = _framed(windows)
         toxic, ordinary = _compressed_lengths(self.toxic, samples), _compressed_lengths(self.ordinary, samples)
         affinity = ((ordinary - toxic) / (np.maximum(ordinary - self.floor, 3) + 1))[window]
-        counts = [np.bincount(text[affinity >= threshold], minlength=len(texts)) for threshold in (-np.inf, *THRESHOLDS)]
+        counts = [np.bincount(text[affinity >= cut], minlength=len(texts)) for cut in (-np.inf, *THRESHOLDS)]
         return np.column_stack([np.ones(len(texts)), *np.log1p(counts)])
 
 
@@ -145,7 +147,7 @@ def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in text_batches(batches, _BATCH_BYTES):
         windows, text, window = _windows(batch["text"])
         cell = (2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy())[text]
-        counts = {f"n{number}": np.bincount(window[cell == number], minlength=len(windows)) for number in range(2 * _FOLDS)}
+        counts = {f"n{no}": np.bincount(window[cell == no], minlength=len(windows)) for no in range(2 * _FOLDS)}
         yield pa.record_batch({"window": windows, **counts})
 
 

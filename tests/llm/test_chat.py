@@ -39,14 +39,15 @@ def test_hostile_roles_and_texts_come_back_unchanged(spark, template):
     for conv_id, text, parsed, loss in found.collect():
         own = [row[2:] for row in rows if row[0] == conv_id]
         assert parsed == own and all(text.count(control) == len(own) for control in template.controls)
-        assert loss == "".join(said + template.footer * template.train_footer for role, said in own if role == "assistant")
+        answers = [said for role, said in own if role == "assistant"]
+        assert loss == "".join(answer + template.footer * template.train_footer for answer in answers)
 
 
 def test_turn_order_equals_a_plain_walk_also_across_stretches(spark):
     template, roles = ChatTemplate(), ("system", "user", "assistant", "tool", None)
     orders = [order for length in range(1, 5) for order in itertools.product(roles, repeat=length)]
     orders.append(("user", "assistant") * 3_000)
-    rows = [(conv_id, 700 * turn - 900, role, "") for conv_id, own in enumerate(orders) for turn, role in enumerate(own)]
+    rows = [(conv_id, 700 * no - 900, role, "") for conv_id, own in enumerate(orders) for no, role in enumerate(own)]
     for conv_id, n_violations, valid in check_turn_order(turns(spark, rows)).collect():
         order = orders[conv_id]
         allowed = [template.opening, *(template.transitions.get(role, ()) for role in order)]

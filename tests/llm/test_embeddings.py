@@ -44,7 +44,8 @@ def test_recall_against_brute_force_without_false_or_double_links(spark):
 def test_a_crowded_cell_in_small_tiles_is_exact(spark, nothing_fits_a_broadcast):
     links = true_links(vectors())
     roots = components(range(len(links)), np.argwhere(links).tolist())
-    found = embedding_components(table(spark, enumerate(vectors().tolist())), CosineSearch(cell_rows=9_999, tile_rows=300))
+    one_cell = CosineSearch(cell_rows=9_999, tile_rows=300)
+    found = embedding_components(table(spark, enumerate(vectors().tolist())), one_cell)
     assert sorted(found.collect()) == [(row, links[row].sum(), root, row == root) for row, root in roots.items()]
 
 
@@ -54,7 +55,8 @@ def test_odd_vectors(spark):
     rows += [(22, [1.0, -1.0]), (23, [1.0, 1.0, 0.0]), (24, [2.0, 2.0, 0.1]), (25, [1.0] * 5_000), (None, [1.0, 1.0])]
     expected = {vec_id: (0, vec_id, True) for vec_id in (*range(12), 22, 25)}
     expected |= {20: (1, 20, True), 21: (1, 20, False), 23: (1, 23, True), 24: (1, 23, False)}
-    assert sorted(embedding_components(table(spark, rows)).collect()) == sorted((key, *expected[key]) for key in expected)
+    found = embedding_components(table(spark, rows)).collect()
+    assert sorted(found) == sorted((key, *expected[key]) for key in expected)
 
 
 def test_tables_with_no_or_one_usable_vector(spark):

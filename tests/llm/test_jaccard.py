@@ -45,7 +45,8 @@ def test_pairs_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     for pair in range(600):
         words = prose(pair, 104)
         rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[: 84 if pair < 500 else 83]))]
-    linked = [row.doc_id // 2 for row in similarity_classes(documents(spark, rows)).where("class_id != doc_id").collect()]
+    classes = similarity_classes(documents(spark, rows))
+    linked = [row.doc_id // 2 for row in classes.where("class_id != doc_id").collect()]
     assert len(linked) >= 497 and max(linked) < 500
 
 
@@ -68,4 +69,5 @@ def test_an_empty_table(spark):
 
 def test_the_job_equals_brute_force(spark, medium_dir):
     table = pq.read_table(f"{medium_dir}/documents.parquet").to_pydict()
-    assert sorted(near_duplicate_classes(spark, medium_dir).collect()) == brute_force(zip(table["doc_id"], table["text"]))
+    found = near_duplicate_classes(spark, medium_dir).collect()
+    assert sorted(found) == brute_force(zip(table["doc_id"], table["text"]))

@@ -18,7 +18,11 @@ def text_in(alphabet, seed, count):
     return " ".join("".join(draw.choices(alphabet, k=draw.randint(1, 5))) for _ in range(count)).title()
 
 
-EXAMPLES = [(lang, text_in(letters, seed, 30)) for lang, letters in ALPHABETS.items() for seed in range(ord(lang[0]) - 94)]
+EXAMPLES = [
+    (lang, text_in(letters, seed, 30))
+    for count, (lang, letters) in enumerate(ALPHABETS.items(), start=3)
+    for seed in range(count)
+]
 
 
 def words_of(text):

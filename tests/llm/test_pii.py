@@ -7,7 +7,8 @@ from holdfast.llm.queries import personal_data
 from tests.llm.corpora import ODD_TEXTS, documents, runs_python
 
 # Every address, number and key in this file is made up or a published test value.
-FRAGMENTS = [*"0159.. -+()@_aé🙂\n", "4111 1111 1111 1111", "255.", "256", "10.0.0.1", "x@y.z", "+1 (555) 010-9999", "test "]
+FRAGMENTS = ["4111 1111 1111 1111", "255.", "256", "10.0.0.1", "x@y.z", "+1 (555) 010-9999", "test "]
+FRAGMENTS += "0159.. -+()@_aé🙂\n"
 
 
 def digits(text):

@@ -24,7 +24,8 @@ ROWS = [*enumerate([*ODD_TEXTS, *(" ".join(prose(seed, seed)) for seed in range(
 
 
 def library_ids(name, texts, end_id):
-    encodings = Tokenizer.from_file(str(tokenizer_file(name))).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [[*encoding.ids, end_id] for encoding in encodings]
 
 

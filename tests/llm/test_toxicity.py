@@ -48,7 +48,8 @@ def test_empty_tables(spark, model):
 
 
 def test_the_job_separates_held_out_documents(spark, medium_dir):
-    scores = toxicity_scores(spark, medium_dir).join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id", "left")
+    truth = spark.read.parquet(f"{medium_dir}/labels.parquet")
+    scores = toxicity_scores(spark, medium_dir).join(truth, "doc_id", "left")
     rows = scores.collect()
     held_out = [row for row in rows if row.held_out and row.toxic is not None]
     assert len(rows) == 1_000 and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
