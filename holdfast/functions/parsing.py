@@ -3,13 +3,16 @@
 from holdfast.functions.sql import literal
 
 _DECIMAL = literal(r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z")
-_HAS_FRACTION = literal(r"\.0*+[1-9][0-9]*+\z")
-_JSON_STRING = literal(r'"((?:[^"\\]++|\\.)*+)"')
+_ZERO = literal(r"\A[+-]?[0.]++([eE]|\z)")
+_JSON_STRING_OR_FRACTION = literal(
+    r'"((?:[^"\\]++|\\.)*+)"|(?<=[:\s])(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])'
+)
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _EXACT = "decimal(38, 19)"
 
 # Spark hands over JSON members as text, which would make "4" look like 4. So every string in a document,
-# member names included, is given this first character before parsing.
+# member names included, is given this first character before parsing. Spark would also pass a number with a fraction
+# or an exponent through a double, so that becomes a string with the same character at its end.
 _STRING_MARK = "~"
 
 
@@ -28,9 +31,13 @@ def _big_integer(text: str, from_decimal: str) -> str:
 
 def whole_number(text: str) -> str:
     """A decimal number without a fraction, such as 3 or 3.0, that fits 64 bits."""
-    value = f"try_cast({text} as {_EXACT})"
-    is_whole = f"{value} = floor({value}) and {value} != 0 and {text} not rlike {_HAS_FRACTION}"
-    return _big_integer(text, f"if({is_whole}, {value}, null)")
+    mantissa = f"regexp_extract({text}, '[0-9.]+', 0)"
+    decimals = f"length(split_part({mantissa}, '.', 2))"
+    digits = f"replace({mantissa}, '.', '')"
+    end_zeros = f"length({digits}) - length(trim(trailing '0' from {digits}))"
+    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE](.*)') as double), 0)"
+    is_whole = f"{text} not rlike '[.eE]' or {text} rlike {_ZERO} or {end_zeros} + {exponent} >= {decimals}"
+    return f"if({is_whole}, {_big_integer(text, f'try_cast({text} as {_EXACT})')}, null)"
 
 
 def rounded_number(text: str) -> str:
@@ -49,8 +56,8 @@ def json_object(document: str) -> str:
     Spark ignores whatever follows a JSON value, so the document is parsed inside an array whose closing
     element cannot occur in marked text and is reached only if nothing is in between.
     """
-    replacement = literal('"' + marked("$1") + '"')
-    wrapped = f"""concat('[', regexp_replace({document}, {_JSON_STRING}, {replacement}), ',{{"end":0}}]')"""
+    replacement = literal('"$2' + marked("$1") + '"')
+    wrapped = f"""concat('[', regexp_replace({document}, {_JSON_STRING_OR_FRACTION}, {replacement}), ',{{"end":0}}]')"""
     parsed = f"from_json({wrapped}, 'array<map<string,string>>', {_STRICT_JSON})"
     return f"transform(array({parsed}), found -> if(get(found, 1)['end'] is not null, get(found, 0), null))[0]"
 
@@ -73,4 +80,4 @@ def is_string(value: str) -> str:
 
 def unmarked(value: str) -> str:
     """A string member's own text, or the JSON text of any other member."""
-    return f"if({is_string(value)}, substr({value}, 2), {value})"
+    return f"if({is_string(value)}, substr({value}, 2), trim(trailing '{_STRING_MARK}' from {value}))"

@@ -67,6 +67,7 @@ VALIDATED = f"""{_MEMBERS}, faults as (
     union select request_id, feature || case when type is null then ':absent'
         when kind = 'text' then if(type = 'VARCHAR', null, ':type')
         when number is null or (kind = 'integer' and number != floor(number)) then ':type'
+        when kind = 'integer' and type = 'VARCHAR' and text ilike '%e%' then ':type'
         when number < min_allowed or number > max_allowed then ':range' end
     from cells),
 validated as (

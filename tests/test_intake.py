@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from holdfast.functions.parsing import whole_number
 from holdfast.plans import intake
 from holdfast.schema import FEATURES
 from holdfast.sources import exports, requests
@@ -145,7 +146,7 @@ def violations_by_python(text: str) -> str:
     for field in FIELDS:
         value = customer.get(field.name)
         if field.kind != "text" and isinstance(value, str) and DECIMAL.fullmatch(value):
-            value = float(value)
+            value = value if field.kind == "integer" and "e" in value.lower() else float(value)
         is_number = type(value) in (int, float) and math.isfinite(value) and (field.kind == "real" or value % 1 == 0)
         if not (isinstance(value, str) if field.kind == "text" else is_number):
             found.add(f"{field.name}:type" if field.name in customer else f"{field.name}:absent")
@@ -167,6 +168,25 @@ def test_randomly_damaged_bodies_are_judged_as_a_plain_parser_judges_them(spark)
     assert [row for row in checked if row.violations != violations_by_python(row.body)] == []
 
 
+def test_whole_numbers_are_judged_by_their_digits(spark):
+    ages = {
+        "9007199254740993.0": 9007199254740993,
+        "4.50e1": 45,
+        "400e-1": 40,
+        '"40.0"': 40,
+        '"4e1"': None,
+        "1e-400": None,
+        "30.00000000000000000001e0": None,
+    }
+    texts = {body(f'"age":{age}'): expected for age, expected in ages.items()}
+    assert dict(requests.validate_requests(bodies(spark, texts), FIELDS, []).select("body", "age").collect()) == texts
+    defaults = {"city": "usual", "age": 1, "rate": 0.5}
+    assert requests.coerce_requests(bodies(spark, texts), FIELDS, defaults).first().age == 9007199254740993
+    cells = {"0e-400": 0, "12.5e1": 125, "-3.": -3, ".0": 0}
+    cells |= dict.fromkeys(["1e-400", "3.00000000000000000001e0", "1e19"])
+    assert dict(bodies(spark, cells).selectExpr("body", whole_number("body")).collect()) == cells
+
+
 def test_model_names_match_exactly(spark):
     names = {"forest": "valid", "Forest": "unknown_model", "final": "unknown_model", "": "unknown_model"}
     texts = [body(top=f'"model_name":"{name}"') for name in names]
