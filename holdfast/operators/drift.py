@@ -76,7 +76,8 @@ def kolmogorov_smirnov(
 ) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test of numeric ``columns``.
 
-    The p-value is the large-sample one, or exact where neither side has more than ``exact_up_to`` values.
+    The p-value is the large-sample one, or exact where neither side has more than ``exact_up_to`` values. If
+    that is set, the column ``p_value_method`` says which.
     """
     tests = distribution_gaps(baseline, current, columns, batch).drop("area")
     tests = tests.withColumnRenamed("largest_gap", "statistic")
@@ -91,6 +92,8 @@ def kolmogorov_smirnov(
             return exact_ks_tail(statistic, n, m) if max(n, m) <= exact_up_to else None
 
         p_value = F.coalesce(exact("statistic", "baseline_count", "current_count"), p_value)
+        method = f"if(greatest(baseline_count, current_count) <= {exact_up_to}, 'exact', 'asymptotic')"
+        tests = tests.withColumn("p_value_method", F.expr(method))
     tests = tests.withColumn("p_value", reported(p_value))
     return tests.withColumn("drift_detected", F.col("p_value") < significance)
 

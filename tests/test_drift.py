@@ -22,7 +22,9 @@ def test_shifted_samples(spark):
     test = drift.kolmogorov_smirnov(*shifted, exact_up_to=4).first()
     assert (test.baseline_count, test.current_count, test.statistic) == (4, 4, 0.5)
     assert test.p_value == pytest.approx(0.771429, abs=1e-6)
-    assert drift.kolmogorov_smirnov(*shifted, exact_up_to=3).first().p_value == pytest.approx(0.699374, abs=1e-6)
+    large = drift.kolmogorov_smirnov(*shifted, exact_up_to=3).first()
+    assert large.p_value == pytest.approx(0.699374, abs=1e-6)
+    assert (test.p_value_method, large.p_value_method) == ("exact", "asymptotic")
     verdict = drift.drift_verdicts(*shifted, "wasserstein").first()
     assert verdict[2:] == ("wasserstein", 2.0, None, 0.1, True)
 
