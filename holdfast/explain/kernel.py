@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.explain.attributions import Attributions, with_explanation
-from holdfast.models.model import Layers, Model, Predictor
-from holdfast.models.scoring import as_lists, share
+from holdfast.models.model import Layers, Model, Predictor, as_lists, fits_a_task
+from holdfast.models.scoring import share
 from holdfast.runtime import TooLargeError, small_frame
 from holdfast.schema import SEED
 
@@ -111,6 +111,8 @@ def kernel_attributions(
 
     Coalitions are built and scored inside the task that holds the record, so nothing is shuffled.
     """
+    if not fits_a_task(model):
+        raise TooLargeError("Kernel estimates need a model that fits a task; tree_attributions takes any forest.")
     players, types = sorted(model.inputs), dict(records.dtypes)
     typed = [F.col(name).cast("string" if types[name] == "string" else "double") for name in players]
     others = None if background is None else background.select(*typed).limit(MAX_BACKGROUND_ROWS + 1).toArrow()

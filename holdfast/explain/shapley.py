@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 
 from holdfast.explain.attributions import Attributions
 from holdfast.explain.kernel import kernel_attributions
-from holdfast.explain.trees import MAX_EXPLAINED_NODES, tree_attributions
-from holdfast.models.model import Model, Predictor, Trees
+from holdfast.explain.trees import has_trees, tree_attributions
+from holdfast.models.model import Predictor
 
 
 def attributions(
     records: DataFrame, model: Predictor, key: str, background: DataFrame | None = None, output: int = 0
 ) -> Attributions:
-    """Exact values for a tree model that is not huge; otherwise kernel estimates, which need a ``background``.
+    """Exact values for a tree model of any size; otherwise kernel estimates, which need a ``background``.
 
     ``output`` picks the class of a model with more than two.
     """
-    if isinstance(model, Model) and isinstance(model.core, Trees) and len(model.core.left) <= MAX_EXPLAINED_NODES:
+    if has_trees(model):
         return tree_attributions(records, model, key, output)
     return kernel_attributions(records, model, key, background, output=output)

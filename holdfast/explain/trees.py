@@ -4,11 +4,15 @@ The players are the slots, and a split on an absent slot averages its children b
 value times one factor per slot on its path: ``met`` (0 or 1) if the slot is present, and the ``share`` of the
 cover that follows the path if not. The Shapley value of such a product is the integral over t in [0, 1] of a
 polynomial, which Gauss-Legendre quadrature gives exactly, for all leaves and records at once.
+
+Values are sums over leaves. Tasks therefore work through the leaves a bounded set at a time, and an ensemble that
+is too large for a task is explained section by section.
 """
 
 import math
 from collections.abc import Iterator
-from functools import cache
+from dataclasses import dataclass, replace
+from functools import cache, partial
 from itertools import combinations
 
 import numpy as np
@@ -17,13 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.explain.attributions import Attributions, with_explanation
-from holdfast.models.model import Model, Trees
-from holdfast.models.scoring import as_lists, share
+from holdfast.functions.sql import literal
+from holdfast.models.model import Model, Predictor, Trees, as_lists, fits_a_task
+from holdfast.models.preparation import Preparation
+from holdfast.models.scoring import share
+from holdfast.models.tree_table import TreeTable
 from holdfast.operators.ordering import top_ranked
-from holdfast.runtime import TooLargeError, small_frame, spread
+from holdfast.runtime import small_frame, spread
 
-# Every leaf is evaluated for every record, and its whole path is broadcast.
-MAX_EXPLAINED_NODES = 2_000_000
+_LEAVES_AT_ONCE = 4_096
 _MAX_PATTERN_BITS = 15
 _CHUNK_CELLS = 1_000_000
 
@@ -34,33 +40,23 @@ def _quadrature(path_length: int) -> list[tuple[float, float]]:
     return list(zip((points + 1) / 2, weights / 2))
 
 
-def _leaf_paths(trees: Trees, node: int, conditions: dict) -> Iterator[tuple[int, dict]]:
-    """The leaves below ``node``, each with the interval and cover share that its path asks of each slot."""
-    left, slot, cut = int(trees.left[node]), int(trees.slot[node]), float(trees.cut[node])
-    if left == node:
-        yield node, conditions
-        return
-    low, high, kept = conditions.get(slot, (-math.inf, math.inf, 1.0))
-    for child, interval in ((left, (low, min(high, cut))), (left + 1, (max(low, cut), high))):
-        narrowed = (*interval, kept * int(trees.cover[child]) / int(trees.cover[node]))
-        yield from _leaf_paths(trees, child, conditions | {slot: narrowed})
+def _player_codes(slots: np.ndarray) -> np.ndarray:
+    """One number for the one or two slots along the last axis."""
+    return (slots.astype(np.int64) << 32 * np.arange(slots.shape[-1])).sum(axis=-1)
 
 
-class _Leaves:
-    """The leaves of one tree whose paths involve the same number of slots."""
+class _EqualPaths:
+    """Leaves whose paths involve the same number of slots. The conditions are indexed by place on the path and leaf."""
 
-    def __init__(self, values: list[float], paths: list[dict], order: int):
-        self.values = np.array(values)[:, None]
-        self.slots = np.array([sorted(path) for path in paths])
-        conditions = np.array([[path[slot] for slot in sorted(path)] for path in paths])
-        # Each is indexed by place on the path and by leaf, with a last axis that spreads over the records.
-        self.low, self.high, self.share = conditions.T[..., None]
-        self.subsets = [list(subset) for subset in combinations(range(self.slots.shape[1]), order)]
-        self.players = [tuple(slots) for subset in self.subsets for slots in self.slots[:, subset].tolist()]
+    def __init__(self, values: np.ndarray, slots: np.ndarray, conditions: np.ndarray, order: int):
+        # The last axis spreads over the records.
+        self.values, (self.low, self.high, self.share) = values[:, None] / order, conditions[..., None]
+        self.slots, self.subsets = slots, np.array(list(combinations(range(len(slots)), order)))
+        self.players = _player_codes(slots[self.subsets].transpose(0, 2, 1)).ravel()
 
     def effects(self, inputs: np.ndarray) -> np.ndarray:
         """What each leaf adds for each subset of its slots, with one row per entry of ``players``."""
-        values = inputs[self.slots.T]
+        values = inputs[self.slots]
         change = ((values > self.low) & (values <= self.high)) - self.share
         total = 0.0
         for t, weight in _quadrature(len(change)):
@@ -69,30 +65,36 @@ class _Leaves:
         return total.reshape(len(self.players), -1)
 
 
-class _Tree:
-    """One tree, prepared for Shapley values (``order`` 1) or pairwise interactions (``order`` 2)."""
-
-    def __init__(self, trees: Trees, root: int, output: int, order: int):
-        by_length: dict[int, tuple[list, list]] = {}
-        self.expected = 0.0
-        splits = set()
-        for leaf, path in _leaf_paths(trees, root, {}):
-            value = float(trees.value[output, leaf]) / (trees.count if trees.averaged else 1)
-            self.expected += value * math.prod(kept for *_, kept in path.values())
-            splits |= {(slot, cut) for slot, (*ends, _) in path.items() for cut in ends if math.isfinite(cut)}
-            values, paths = by_length.setdefault(len(path), ([], []))
-            values.append(value / order)
-            paths.append(path)
-        self.splits = sorted(splits) if len(splits) <= _MAX_PATTERN_BITS else None
-        self.groups = [_Leaves(*group, order) for length, group in by_length.items() if length >= order]
+class _Leaves:
+    """Some leaves of one tree, prepared for Shapley values (``order`` 1) or pairwise interactions (``order`` 2)."""
+
+    def __init__(self, trees: Trees, parents: np.ndarray, leaves: np.ndarray, order: int):
+        steps = [(np.arange(len(leaves)), leaves)]
+        while len(climbing := np.flatnonzero(parents[steps[-1][1]] >= trees.count)):
+            steps.append((steps[-1][0][climbing], parents[steps[-1][1][climbing]]))
+        leaf, child = map(np.concatenate, zip(*steps))
+        keys = leaf << 32 | trees.slot[parents[child]]
+        child, (keys, starts) = child[np.argsort(keys)], np.unique(np.sort(keys), return_index=True)
+
+        # The splits of a path on one slot merge into an interval, and a share of the cover that follows them.
+        parent, slots = parents[child], keys & 0xFFFFFFFF
+        cut, is_left = trees.cut[parent].astype(float), child == trees.left[parent]
+        low = np.maximum.reduceat(np.where(is_left, -np.inf, cut), starts)
+        high = np.minimum.reduceat(np.where(is_left, cut, np.inf), starts)
+        conditions = np.array([low, high, np.multiply.reduceat(trees.cover[child] / trees.cover[parent], starts)])
+        first_splits = np.unique(parent)[: _MAX_PATTERN_BITS + 1]
+        self.splits = [(trees.slot.item(node), trees.cut.item(node)) for node in first_splits]
+
+        lengths, self.groups = np.bincount(keys >> 32), []
+        for length in np.unique(lengths[lengths >= order]):
+            places = np.cumsum(lengths)[lengths == length] + np.arange(-length, 0)[:, None]
+            values = trees.value[0, leaves[lengths == length]]
+            self.groups.append(_EqualPaths(values, slots[places], conditions[:, places], order))
 
         # Several leaves speak of the same player. Sorting their effects by player lets one reduction add them up.
-        listed = [player for group in self.groups for player in group.players]
-        self.players = sorted(set(listed))
-        places = {player: place for place, player in enumerate(self.players)}
-        owners = np.array([places[player] for player in listed], int)
-        self.by_player = np.argsort(owners, kind="stable")
-        self.starts = np.searchsorted(owners[self.by_player], np.arange(len(self.players)))
+        listed = np.concatenate([np.empty(0, np.int64), *(group.players for group in self.groups)])
+        self.by_player = np.argsort(listed, kind="stable")
+        self.players, self.starts = np.unique(listed[self.by_player], return_index=True)
 
     def _direct(self, inputs: np.ndarray) -> np.ndarray:
         records = inputs.shape[1]
@@ -101,8 +103,8 @@ class _Tree:
         return np.hstack([np.add.reduceat(part[self.by_player], self.starts) for part in effects])
 
     def effects(self, inputs: np.ndarray) -> np.ndarray:
-        """One row per entry of ``players``. Records that a small tree cannot tell apart are computed once."""
-        if self.splits is None:
+        """One row per entry of ``players``. Records that a few splits cannot tell apart are computed once."""
+        if len(self.splits) > _MAX_PATTERN_BITS:
             return self._direct(inputs)
         pattern = np.zeros(inputs.shape[1], np.uint8 if len(self.splits) <= 8 else np.uint16)
         for slot, cut in self.splits:
@@ -113,76 +115,138 @@ class _Tree:
         return self._direct(inputs[:, example[occurs]]).take((np.cumsum(occurs) - 1)[pattern], axis=1)
 
 
-class TreeExplainer:
-    """Explains one ``output`` of a tree model's margin. ``players`` are tuples of ``order`` slot numbers."""
-
-    def __init__(self, model: Model, output: int = 0, order: int = 1):
-        if not isinstance(getattr(model, "core", None), Trees):
+def _summed(trees: Trees, output: int) -> Trees:
+    """One output of an ensemble, with values that are to be added up."""
+    divisor = trees.count if trees.averaged else 1
+    return replace(trees, value=trees.value[[output]].astype(float) / divisor, averaged=False)
+
+
+def _family(trees: Trees) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's parent and root. A root is its own parent."""
+    parents, roots = np.tile(np.arange(len(trees.left)), (2, 1))
+    level = np.arange(trees.count)
+    while len(inner := level[trees.left[level] != level]):
+        level = np.concatenate([trees.left[inner], trees.left[inner] + 1])
+        parents[level], roots[level] = np.tile(inner, 2), np.tile(roots[inner], 2)
+    return parents, roots
+
+
+def _survey(output: int, order: int, trees: Trees) -> tuple[float, np.ndarray]:
+    """The mean output by cover, without the base, and the slots, or pairs of slots, that occur on a path."""
+    trees, (parents, roots) = _summed(trees, output), _family(trees)
+    is_leaf = trees.cut == np.inf
+    expected = float(trees.value[0, is_leaf] @ (trees.cover / trees.cover[roots])[is_leaf])
+    lower = upper = np.flatnonzero(~is_leaf)
+    if order == 1:
+        return expected, np.unique(trees.slot[lower]).astype(np.int64)
+    players = np.empty(0, np.int64)
+    while len(climbing := np.flatnonzero(upper >= trees.count)):
+        lower, upper = lower[climbing], parents[upper[climbing]]
+        pairs = np.sort(np.column_stack([trees.slot[lower], trees.slot[upper]]))
+        players = np.union1d(players, _player_codes(pairs[pairs[:, 0] != pairs[:, 1]]))
+    return expected, players
+
+
+def has_trees(model: Predictor) -> bool:
+    """Whether the model can be explained exactly. That depends on its kind alone."""
+    return isinstance(model, Model) and isinstance(model.core, Trees | TreeTable)
+
+
+@dataclass
+class _Explainer:
+    """Explains one ``output`` of a tree model's margin. ``players`` are lists of slot names, in the result's order."""
+
+    preparation: Preparation
+    output: int
+    order: int
+    base_value: float
+    players: list[list[str]]
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, model: Model, output: int, order: int) -> "_Explainer":
+        if not has_trees(model):
             raise ValueError("Exact Shapley values need a tree model; use kernel_attributions for others.")
-        if len(model.core.left) > MAX_EXPLAINED_NODES:
-            raise TooLargeError(f"Beyond {MAX_EXPLAINED_NODES:,} tree nodes, use kernel_attributions.")
-        self.preparation = model.preparation
-        trees = [_Tree(model.core, root, output, order) for root in range(model.core.count)]
-        self.base_value = float(model.core.base[output]) + sum(tree.expected for tree in trees)
-        self.players = sorted({player for tree in trees for player in tree.players}, key=self.names)
-        places = {player: place for place, player in enumerate(self.players)}
-        self._trees = [(tree, [places[player] for player in tree.players]) for tree in trees if tree.players]
-
-    def names(self, player: tuple[int, ...]) -> list[str]:
-        """The names of a player's slots."""
-        return [self.preparation.slots[slot].slot for slot in player]
-
-    def explain(self, inputs: np.ndarray) -> np.ndarray:
-        """One row per player and one column per record of a matrix of slot values."""
-        total = np.zeros((len(self.players), inputs.shape[1]))
-        for tree, places in self._trees:
-            for place, effect in zip(places, tree.effects(inputs)):
-                total[place] += effect
+        survey, slots = partial(_survey, output, order), model.preparation.slots
+        expected, codes = zip(*([survey(model.core)] if fits_a_task(model) else model.core.per_section(survey)))
+
+        def names(code: int) -> list[str]:
+            return [slots[code >> 32 * place & 0xFFFFFFFF].slot for place in range(order)]
+
+        codes = np.array(sorted(np.unique(np.concatenate(codes)), key=names), np.int64)
+        divisor = 1 if fits_a_task(model) else model.core.divisor
+        base_value = float(model.core.base[output]) + math.fsum(expected) / divisor
+        return cls(model.preparation, output, order, base_value, list(map(names, codes)), codes)
+
+    def explain(self, trees: Trees, inputs: np.ndarray) -> np.ndarray:
+        """What ``trees`` add, with one row per player and one column per record of a matrix of slot values."""
+        trees, (parents, roots) = _summed(trees, self.output), _family(trees)
+        leaves = trees.count + np.flatnonzero(trees.cut[trees.count :] == np.inf)
+        leaves, by_code = leaves[np.argsort(roots[leaves], kind="stable")], np.argsort(self.codes)
+        total = np.zeros((len(self.codes), inputs.shape[1]))
+        for own in np.split(leaves, np.flatnonzero(np.diff(roots[leaves])) + 1):
+            for start in range(0, len(own), _LEAVES_AT_ONCE):
+                some = _Leaves(trees, parents, own[start : start + _LEAVES_AT_ONCE], self.order)
+                places = by_code[np.searchsorted(self.codes, some.players, sorter=by_code)]
+                for place, effect in zip(places, some.effects(inputs) if len(places) else ()):
+                    total[place] += effect
         return total
 
 
 def tree_attributions(
     records: DataFrame, model: Model, key: str, output: int = 0, with_slot_values: bool = False
 ) -> Attributions:
-    """Explain every record's margin by the slots on which the model splits. No rows are shuffled.
+    """Explain every record's margin by the slots on which the model splits; without a shuffle if it fits a task.
 
     The records keep their columns. ``with_slot_values`` adds the array ``slot_values``, aligned with ``shap``.
     """
-    explainer = TreeExplainer(model, output)
-    shared = share(records.sparkSession, explainer)
-    fields = "shap array<double>, output double" + (", slot_values array<double>" if with_slot_values else "")
-
-    @F.arrow_udf(fields)
-    def explain(*columns: pa.Array) -> pa.Array:
-        trees = shared.value
-        inputs = trees.preparation.encode(dict(zip(trees.preparation.inputs, columns)))
-        values = trees.explain(inputs)
-        result = {"shap": as_lists(values), "output": trees.base_value + values.sum(axis=0)}
-        if with_slot_values:
-            result["slot_values"] = as_lists(inputs[[slot for (slot,) in trees.players]])
-        return pa.record_batch(result).to_struct_array()
-
-    explained = with_explanation(records, explain, model.inputs)
-    return Attributions(explained, key, [explainer.names(p)[0] for p in explainer.players], explainer.base_value)
+    explainer, columns = _Explainer.of(model, output, order=1), {}
+    if fits_a_task(model):
+        columns["shap"] = partial(explainer.explain, model.core)
+    else:
+        nothing = np.zeros(len(explainer.players))
+        records = model.core.with_sums(records, model.preparation, explainer.explain, nothing, "shap", everywhere=True)
+    if with_slot_values:
+        columns["slot_values"] = partial(np.take, indices=explainer.codes, axis=0)
+    if columns:
+        shared = share(records.sparkSession, (model.preparation, columns))
+
+        @F.arrow_udf(", ".join(f"{name} array<double>" for name in columns))
+        def explain(*inputs: pa.Array) -> pa.Array:
+            preparation, wanted = shared.value
+            batch = dict(zip(preparation.inputs, inputs))
+            arrays = [as_lists(preparation.in_pieces(compute, batch)) for compute in wanted.values()]
+            return pa.StructArray.from_arrays(arrays, list(wanted))
+
+        records = with_explanation(records, explain, model.inputs)
+    total = F.expr(f"aggregate(shap, {literal(explainer.base_value)}, (sum, value) -> sum + value)")
+    players = [name for (name,) in explainer.players]
+    return Attributions(records.withColumn("output", total), key, players, explainer.base_value)
 
 
 def interaction_strengths(records: DataFrame, model: Model, output: int = 0) -> DataFrame:
     """The mean absolute Shapley interaction value of every ``slot`` and ``partner`` that share a tree path."""
-    explainer = TreeExplainer(model, output, order=2)
-    shared = share(records.sparkSession, explainer)
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = shared.value
-        for batch in batches:
-            sizes = np.abs(trees.explain(trees.preparation.encode(batch))).sum(axis=1)
-            rows = np.full(len(sizes), len(batch))
-            yield pa.record_batch({"pair": np.arange(len(sizes)), "size": sizes, "rows": rows})
-
-    partial_sums = spread(records).select(*model.inputs).mapInArrow(totals, "pair long, size double, rows long")
-    means = partial_sums.groupBy("pair").agg(F.expr("sum(size) / sum(rows) as interaction_strength"))
+    explainer, records = _Explainer.of(model, output, order=2), spread(records).select(*model.inputs)
+    if fits_a_task(model):
+        shared = share(records.sparkSession, partial(explainer.explain, model.core))
+
+        def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sizes = np.abs(explainer.preparation.in_pieces(shared.value, batch)).sum(axis=1)
+                rows = np.full(len(sizes), len(batch))
+                yield pa.record_batch({"pair": np.arange(len(sizes)), "size": sizes, "rows": rows})
+
+        sums = records.mapInArrow(totals, "pair long, size double, rows long")
+    else:
+        nothing = np.zeros(len(explainer.players))
+        values = model.core.with_sums(
+            records, model.preparation, explainer.explain, nothing, "effects", everywhere=True
+        )
+        sums = values.selectExpr("posexplode(transform(effects, effect -> abs(effect))) as (pair, size)", "1 as rows")
+    means = sums.groupBy("pair").agg(F.expr("sum(size) / sum(rows) as interaction_strength"))
     pairs = (
         {"pair": number, "slot": slot, "partner": partner}
-        for number, names in enumerate(map(explainer.names, explainer.players))
+        for number, names in enumerate(explainer.players)
         for slot, partner in (names, reversed(names))
     )
     named = small_frame(records.sparkSession, pairs, "pair long, slot string, partner string")
@@ -193,6 +257,6 @@ def strongest_interactions(records: DataFrame, model: Model, output: int = 0) ->
     """For each slot on which the model splits, the ``partner`` it interacts with most; null if there is none."""
     strengths = interaction_strengths(records, model, output)
     best = top_ranked(strengths, [F.desc("interaction_strength"), "partner"], 1, "_rank", ["slot"]).drop("_rank")
-    used = np.unique(model.core.slot[np.isfinite(model.core.cut)])
-    slots = small_frame(records.sparkSession, (model.preparation.slots[s]._asdict() for s in used), "slot string")
+    used = _Explainer.of(model, output, order=1).players
+    slots = small_frame(records.sparkSession, ({"slot": name} for (name,) in used), "slot string")
     return slots.join(best, "slot", "left").fillna(0.0, ["interaction_strength"])

@@ -6,17 +6,39 @@ from collections.abc import Callable, Hashable, Mapping
 import numpy as np
 
 Points = Mapping[Hashable, np.ndarray]
-Derivatives = Mapping[Hashable, tuple[float, np.ndarray, np.ndarray]]
+LinearMap = Callable[[np.ndarray], np.ndarray]
+Derivatives = Mapping[Hashable, tuple[float, np.ndarray, np.ndarray | LinearMap]]
 
 _TOLERANCE = 1e-11
 _DAMPING = 1e-12
+_RESIDUAL_SHARE = 1e-8
+
+
+def damped_solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """The Newton step. A trace of damping covers flat directions, such as a shift of all softmax intercepts."""
+    return np.linalg.solve(hessian + np.diag(_DAMPING * (1 + hessian.diagonal())), gradient)
+
+
+def conjugate_gradients(hessian_times: LinearMap, roughly: LinearMap, gradient: np.ndarray) -> np.ndarray:
+    """The Newton step for a Hessian known only by its products, and by a map that inverts it ``roughly``."""
+    step, residual, direction = np.zeros_like(gradient), gradient, roughly(gradient)
+    size = residual @ direction
+    enough = max(_RESIDUAL_SHARE * size, _DAMPING**2)
+    while size > enough:
+        product = hessian_times(direction)
+        length = size / (direction @ (product + _DAMPING * direction))
+        step, residual = step + length * direction, residual - length * (product + _DAMPING * direction)
+        guess = roughly(residual)
+        size, before = residual @ guess, size
+        direction = guess + size / before * direction
+    return step
 
 
 def minimize(evaluate: Callable[[Points], Derivatives], starts: Points, max_iterations: int) -> dict:
     """Minimise every problem in ``starts``.
 
     ``evaluate`` is one Spark job: it returns loss, gradient and Hessian at the points of all problems that
-    are still open. A step that raises the loss is halved.
+    are still open, or in place of a Hessian a function that solves for it. A step that raises the loss is halved.
     """
     trials, best, lowest = dict(starts), dict(starts), dict.fromkeys(starts, np.inf)
     for _ in range(max_iterations):
@@ -27,8 +49,7 @@ def minimize(evaluate: Callable[[Points], Derivatives], starts: Points, max_iter
             if not loss <= lowest[key] + slack:
                 trials[key] = (trials[key] + best[key]) / 2
                 continue
-            # A trace of damping covers directions in which the loss is flat, such as a shift of all softmax intercepts.
-            step = np.linalg.solve(hessian + np.diag(_DAMPING * (1 + hessian.diagonal())), gradient)
+            step = hessian(gradient) if callable(hessian) else damped_solve(hessian, gradient)
             best[key], lowest[key] = trials[key], loss
             trials[key] = trials[key] - step
             if gradient @ step <= slack:

@@ -32,18 +32,36 @@ _UPDATES_PER_CHECKPOINT = 8
 class Block:
     """Some rows of one training set. Each row counts ``copies`` times, and each copy has its ``weights``.
 
-    ``seed`` is fixed by the rows, so random choices repeat when a lost block is rebuilt. ``margins`` is where
-    boosting keeps each model's running predictions.
+    ``hashes`` are seeded hashes of the rows' keys. All random choices come from them, so they repeat when a lost
+    block is rebuilt. ``margins`` is where boosting keeps each model's running predictions.
     """
 
     subset: int
-    seed: int
+    hashes: np.ndarray
     inputs: Any
     targets: np.ndarray
     weights: np.ndarray
     copies: np.ndarray
     margins: dict[int, np.ndarray] = field(default_factory=dict)
 
+    @classmethod
+    def joined(cls, blocks: Iterable["Block"]) -> "Block":
+        """Blocks of one training set, whose inputs are matrices, as one."""
+        subsets, *parts = zip(*((b.subset, b.hashes, b.inputs, b.targets, b.weights, b.copies) for b in blocks))
+        return cls(subsets[0], *(np.concatenate(part, axis=-1) for part in parts))
+
+    @property
+    def seed(self) -> int:
+        """A seed for choices about the block as a whole."""
+        return int(self.hashes[0])
+
+    def uniform(self, draw: int) -> np.ndarray:
+        """Each row's ``draw``-th random number in [0, 1): the SplitMix64 sequence that starts at its hash."""
+        state = self.hashes.view(np.uint64) + np.uint64((int(draw) + 1) * 0x9E3779B97F4A7C15 % 2**64)
+        state = (state ^ state >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+        state = (state ^ state >> 27) * np.uint64(0x94D049BB133111EB)
+        return (state >> 11).view(np.int64) * 2.0**-53
+
 
 class SparseInputs:
     """Slot values of training rows, with one slot number per text in place of all its indicators."""
@@ -57,14 +75,28 @@ class SparseInputs:
         ]
         self.width = len(preparation.slots)
         self.numbers = np.array(numbers, dtype).reshape(-1, rows)
-        self.chosen = np.array(chosen, np.uint16).reshape(-1, rows)
-
-    def dense(self) -> np.ndarray:
-        """One row per slot and one column per record, with each record contiguous in memory."""
-        matrix = np.zeros((self.width, self.numbers.shape[1]), self.numbers.dtype, order="F")
-        matrix[: len(self.numbers)] = self.numbers
-        matrix[self.chosen, np.arange(matrix.shape[1])] = 1
-        return matrix
+        self.chosen = np.array(chosen, np.min_scalar_type(self.width)).reshape(-1, rows)
+
+    def dense(self, rows: np.ndarray | slice = slice(None), slots: int | None = None) -> np.ndarray:
+        """One column for each of ``rows``, with all numbers and the indicators among the first ``slots``."""
+        numbers = self.numbers[:, rows]
+        height = min(max(slots or self.width, len(numbers)), self.width)
+        matrix = np.zeros((height + 1, numbers.shape[1]), numbers.dtype)
+        matrix[: len(numbers)] = numbers
+        matrix[np.minimum(self.chosen[:, rows], height), np.arange(matrix.shape[1])] = 1
+        return matrix[:height]
+
+    def weighted(self, weights: np.ndarray) -> np.ndarray:
+        """``weights @ dense()``."""
+        count = len(self.numbers)
+        return weights[:, :count] @ self.numbers + weights.take(self.chosen, axis=1).sum(axis=1)
+
+    def totals(self, amounts: np.ndarray) -> np.ndarray:
+        """``amounts @ dense().T``."""
+        totals = np.zeros((len(amounts), self.width))
+        totals[:, : len(self.numbers)] = amounts @ self.numbers.T
+        slots = self.chosen.ravel()
+        return totals + [np.bincount(slots, np.tile(row, len(self.chosen)), self.width) for row in amounts]
 
 
 def _added(totals: dict, statistics: Statistics) -> dict:
@@ -94,7 +126,7 @@ class Passes:
 
     def __init__(self, block_table: DataFrame):
         self._blocks = block_table.rdd.map(lambda row: pickle.loads(row.payload))
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._replaced = []
         self._updates = 0
         self._levels = max(math.ceil(math.log(max(self._blocks.getNumPartitions(), 1), FAN_IN)), 1)

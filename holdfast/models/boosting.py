@@ -1,9 +1,7 @@
-"""Gradient-boosted trees from histograms, at one Spark job per stage for any number of models.
+"""Gradient-boosted trees from histograms, at one Spark job per tree level for any number of models.
 
-Growing a tree takes one pass per level and one for its leaves. Instead of waiting for them, stages overlap:
-each pass starts a new tree, adds a level to those under way, and finishes the oldest. Splits are thus chosen
-from errors that are at most ``max_depth`` stages old, while leaf values are always Newton steps on the exact
-errors of all earlier stages. Every fold and search trial rides on the same passes.
+Every tree is fitted to the errors of all earlier stages. The histogram of its last level also holds what its leaves
+need, so they cost no pass of their own. Every fold and search trial rides on the same passes.
 """
 
 import dataclasses
@@ -19,13 +17,13 @@ from holdfast.models.model import Trees, apply_link
 from holdfast.models.training_sets import Fit, TrainingSets
 
 BINS = 48
-_PASSES_PER_UPDATE = 8
-_MIN_ROWS_PER_TASK = 4_500
+_PASSES_PER_UPDATE = 12
+_MIN_ROWS_PER_TASK = 12_000
 
 
 @dataclass
 class _Stages:
-    """A model's trees from stage ``first`` on, as arrays of stage by output by node.
+    """Consecutive stages of a model, as arrays of stage by output by node.
 
     ``splits`` holds grid cells in heap order from index 1, and ``values`` the bottom nodes' contributions.
     """
@@ -35,24 +33,19 @@ class _Stages:
     base: np.ndarray
     splits: np.ndarray
     values: np.ndarray
-    first: int = 0
 
-    def finished_before(self, pass_no: int) -> int:
-        """How many stages are complete when pass ``pass_no`` starts."""
-        return max(pass_no - self.fit.settings.max_depth, 0)
-
-    def under_way(self, pass_no: int) -> range:
-        """The stages that pass ``pass_no`` works on. Each is at level ``pass_no - stage``."""
-        return range(self.finished_before(pass_no), min(pass_no + 1, self.fit.settings.stages))
+    def place(self, pass_no: int) -> tuple[int, int]:
+        """The stage and the level that pass ``pass_no`` works on."""
+        return divmod(pass_no, self.fit.settings.max_depth)
 
     def since(self, update_pass: int, pass_no: int) -> "_Stages":
         """The stages that a pass needs if the blocks' margins date from ``update_pass``."""
-        first = self.finished_before(update_pass)
-        splits, values = self.splits[first : pass_no + 1], self.values[first : self.finished_before(pass_no)]
-        return dataclasses.replace(self, splits=splits.copy(), values=values.copy(), first=first)
+        first, stage = self.place(update_pass)[0], self.place(pass_no)[0]
+        splits, values = self.splits[first : stage + 1], self.values[first:stage]
+        return dataclasses.replace(self, splits=splits.copy(), values=values.copy())
 
     def apply(self, block: Block, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """The block's margins after all finished stages, and its rows' bottom nodes in the unfinished ones."""
+        """The block's margins after all finished stages, and its rows' bottom nodes in the stage under way."""
         stages, outputs, width = self.splits.shape
         rows, trees = np.arange(len(block.copies)), np.arange(stages * outputs)[:, None] * width
         nodes = np.ones((len(trees), 1), np.intp)
@@ -62,7 +55,7 @@ class _Stages:
         done = len(self.values) * outputs
         gained = self.values.take(trees[:done] + nodes[:done]).reshape(-1, outputs, len(rows))
         margins = block.margins.get(number, self.base[:, None]) + gained.sum(axis=0, dtype=float)
-        return margins, nodes[done:].reshape(-1, outputs, len(rows))
+        return margins, nodes[done:]
 
 
 def _own(models: Mapping[int, _Stages], block: Block) -> Iterator[tuple[int, _Stages]]:
@@ -77,10 +70,9 @@ def _with_margins(models: Mapping[int, _Stages], block: Block) -> Block:
 
 def _drawn(block: Block, stage: int, subsample: float) -> np.ndarray:
     """Each row's weight in a stage, for which every copy is drawn on its own."""
-    random = np.random.default_rng([block.seed, stage])
-    copies = (random.random(len(block.copies)) < subsample).astype(float)
-    repeated = np.flatnonzero(block.copies > 1)
-    copies[repeated] = random.binomial(block.copies[repeated], subsample)
+    copies = (block.uniform(stage) < subsample).astype(float)
+    if len(repeated := np.flatnonzero(block.copies > 1)):
+        copies[repeated] = np.random.default_rng([block.seed, stage]).binomial(block.copies[repeated], subsample)
     return copies * block.weights
 
 
@@ -89,29 +81,21 @@ def _sums_by(index: np.ndarray, size: int, *columns: np.ndarray) -> np.ndarray:
     return np.array([np.bincount(index.ravel(), np.broadcast_to(c, index.shape).ravel(), size) for c in columns])
 
 
-def _stage_statistics(link: str, models: Mapping[int, _Stages], pass_no: int, blocks: Iterator[Block]) -> Statistics:
-    """For each tree under way, weights and errors per node and cell, or per leaf at its last level."""
+def _histograms(link: str, models: Mapping[int, _Stages], pass_no: int, blocks: Iterator[Block]) -> Statistics:
+    """For each tree under way, weights and errors per node and cell; at its last level also rows and curvature."""
     for block in blocks:
-        cells, samples = None, {}
+        cells = None
         for number, model in _own(models, block):
-            settings, size = model.fit.settings, model.grid.no_split
+            settings, size, (stage, level) = model.fit.settings, model.grid.no_split, model.place(pass_no)
             cells = block.inputs + model.grid.starts[:, None] if cells is None else cells
             margins, bottoms = model.apply(block, number)
-            predicted = apply_link(link, margins)
-            errors = block.targets - predicted
-            for stage, stage_bottoms in zip(model.under_way(pass_no), bottoms):
-                level, sample = pass_no - stage, (stage, settings.subsample)
-                if sample not in samples:
-                    samples[sample] = _drawn(block, *sample)
-                weights = samples[sample]
-                for output, (bottom, error, p) in enumerate(zip(stage_bottoms, errors, predicted)):
-                    if level == settings.max_depth:
-                        curvature = weights if link == "identity" else weights * p * (1 - p)
-                        sums = _sums_by(bottom, 1 << level, block.copies, weights * error, curvature)
-                    else:
-                        index = cells + (bottom >> (settings.max_depth - level)) * size
-                        sums = _sums_by(index, size << level, weights, weights * error).astype(np.float32)
-                    yield (number, stage, output), sums
+            predicted, weights = apply_link(link, margins), _drawn(block, stage, settings.subsample)
+            for output, (bottom, target, p) in enumerate(zip(bottoms, block.targets, predicted)):
+                amounts = [weights, weights * (target - p)]
+                if level == settings.max_depth - 1:
+                    amounts += [block.copies] if link == "identity" else [block.copies, weights * p * (1 - p)]
+                index = cells + (bottom >> (settings.max_depth - level)) * size
+                yield (number, output), _sums_by(index, size << level, *amounts).astype(np.float32)
 
 
 def _best_cells(grid: Grid, histogram: np.ndarray, min_leaf: int) -> np.ndarray:
@@ -136,13 +120,23 @@ def _best_cells(grid: Grid, histogram: np.ndarray, min_leaf: int) -> np.ndarray:
     return cells
 
 
-def _advance(model: _Stages, cover: np.ndarray, stage: int, output: int, level: int, sums: np.ndarray) -> None:
-    """Record one level of splits, or the leaves, of one tree."""
-    settings, outputs = model.fit.settings, len(model.base)
-    if level < settings.max_depth:
-        model.splits[stage, output, 1 << level : 2 << level] = _best_cells(model.grid, sums, settings.min_leaf)
-    else:
-        cover[stage, output], errors, curvature = sums
+def _leaf_sums(grid: Grid, histogram: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Each line of the histogram summed for the left and the right child of every node, given its split."""
+    bin_no = np.arange(grid.no_split) - np.repeat(grid.starts, grid.widths)
+    in_column = grid.column[:-1] == grid.column[cells, None]
+    right = (bin_no >= grid.first_right[cells, None]) & (bin_no <= grid.last_right[cells, None])
+    child = (2 * np.arange(len(cells))[:, None] + right)[in_column]
+    return _sums_by(child, 2 * len(cells), *histogram[:, in_column.ravel()])
+
+
+def _advance(model: _Stages, cover: np.ndarray, pass_no: int, output: int, histogram: np.ndarray) -> None:
+    """Record one level of splits of one tree, and after the last level its leaves."""
+    settings, outputs, (stage, level) = model.fit.settings, len(model.base), model.place(pass_no)
+    cells = _best_cells(model.grid, histogram[:2], settings.min_leaf)
+    model.splits[stage, output, 1 << level : 2 << level] = cells
+    if level == settings.max_depth - 1:
+        weights, errors, cover[stage, output], *curved = _leaf_sums(model.grid, histogram, cells)
+        curvature = curved[0] if curved else weights
         step = np.divide(errors, curvature, np.zeros_like(errors), where=curvature > 1e-12)
         model.values[stage, output] = settings.learning_rate * (1 - 1 / outputs if outputs > 1 else 1) * step
 
@@ -199,14 +193,13 @@ def fit_boosting(sets: TrainingSets, fits: Sequence[Fit], balance: str | None) -
         totals = passes.total(_target_totals)
         models = [_start(fit, grids[fit.subset], link, totals[fit.subset]) for fit in fits]
         covers = [np.zeros(model.values.shape, np.int64) for model in models]
-        updated = 0
-        for pass_no in range(max(fit.settings.stages + fit.settings.max_depth for fit in fits)):
-            active = [number for number, model in enumerate(models) if model.under_way(pass_no)]
+        updated, lengths = 0, [fit.settings.stages * fit.settings.max_depth for fit in fits]
+        for pass_no in range(max(lengths)):
+            active = [number for number, length in enumerate(lengths) if pass_no < length]
             if pass_no - updated == _PASSES_PER_UPDATE:
                 passes.update(partial(_with_margins, {n: models[n].since(updated, pass_no) for n in active}))
                 updated = pass_no
             recent = {number: models[number].since(updated, pass_no) for number in active}
-            statistics = passes.total(partial(_stage_statistics, link, recent, pass_no))
-            for (number, stage, output), sums in statistics.items():
-                _advance(models[number], covers[number], stage, output, pass_no - stage, sums)
+            for (number, output), histogram in passes.total(partial(_histograms, link, recent, pass_no)).items():
+                _advance(models[number], covers[number], pass_no, output, histogram)
     return [_as_trees(model, cover) for model, cover in zip(models, covers)]

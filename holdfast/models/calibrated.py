@@ -14,40 +14,58 @@ from holdfast.models.specs import CHURN, ModelSpec, Task
 from holdfast.models.validation import Experiment, binary_outcomes, fold_holdouts
 from holdfast.operators.calibration import fit_isotonic, fit_sigmoid
 from holdfast.operators.splits import assign_folds
-from holdfast.runtime import collect_bounded, materialize
+from holdfast.runtime import collect_bounded, concurrently, materialize
 from holdfast.schema import ID
 
-CalibrationMap = Callable[[np.ndarray], np.ndarray]
-
 CALIBRATION_FOLDS = 5
 # An isotonic map of n rows has about the cube root of n levels.
 MAX_ISOTONIC_LEVELS = 1_000_000
 
 
+@dataclass
+class CalibrationMap:
+    """From margin to probability: the curve through ``margins`` and ``levels``, or without those a sigmoid."""
+
+    slope: float = 0.0
+    intercept: float = 0.0
+    margins: Sequence[float] = ()
+    levels: Sequence[float] = ()
+
+    def __call__(self, margins: np.ndarray) -> np.ndarray:
+        if self.levels:
+            return np.interp(margins, self.margins, self.levels)
+        return apply_link("logistic", self.slope * margins + self.intercept)
+
+
+def _mean_probability(maps: Sequence[CalibrationMap], *margins: np.ndarray) -> np.ndarray:
+    return np.mean([calibrate(own) for calibrate, own in zip(maps, margins)], axis=0)
+
+
 @dataclass
 class CalibratedModel:
     """The mean over folds of a fold's map applied to the margin of that fold's model."""
 
-    models: Sequence[Model]
+    members: Sequence[Model]
     maps: Sequence[CalibrationMap]
 
     @property
     def inputs(self) -> tuple[str, ...]:
         """The raw columns that any of the models reads."""
-        return tuple(dict.fromkeys(name for model in self.models for name in model.inputs))
+        return tuple(dict.fromkeys(name for model in self.members for name in model.inputs))
+
+    @property
+    def combine(self) -> Callable[..., np.ndarray]:
+        """The function from the members' margins to probabilities."""
+        return partial(_mean_probability, self.maps)
 
     def predict(self, records: Records) -> np.ndarray:
         """Calibrated probabilities, as one row with a column per record."""
-        return np.mean([calibrate(model.margin(records)) for model, calibrate in zip(self.models, self.maps)], axis=0)
-
-
-def _sigmoid(slope: float, intercept: float, margins: np.ndarray) -> np.ndarray:
-    return apply_link("logistic", slope * margins + intercept)
+        return self.combine(*(model.margin(records) for model in self.members))
 
 
 def _sigmoid_maps(scored: DataFrame, folds: int) -> dict[int, CalibrationMap]:
     rows = collect_bounded(fit_sigmoid(scored, ["model_no"]), folds, "calibration maps")
-    return {row.model_no: partial(_sigmoid, row.slope, row.intercept) for row in rows}
+    return {row.model_no: CalibrationMap(row.slope, row.intercept) for row in rows}
 
 
 def _isotonic_maps(scored: DataFrame, folds: int) -> dict[int, CalibrationMap]:
@@ -55,10 +73,7 @@ def _isotonic_maps(scored: DataFrame, folds: int) -> dict[int, CalibrationMap]:
     points: dict[int, dict[float, float]] = {}
     for fold, low, high, level in sorted(collect_bounded(levels, MAX_ISOTONIC_LEVELS * folds, "isotonic levels")):
         points.setdefault(fold, {}).update({low: level, high: level})
-    return {
-        fold: partial(np.interp, xp=np.array(list(curve)), fp=np.array(list(curve.values())))
-        for fold, curve in points.items()
-    }
+    return {fold: CalibrationMap(margins=list(curve), levels=list(curve.values())) for fold, curve in points.items()}
 
 
 _METHODS = {"sigmoid": _sigmoid_maps, "isotonic": _isotonic_maps}
@@ -67,18 +82,21 @@ _METHODS = {"sigmoid": _sigmoid_maps, "isotonic": _isotonic_maps}
 def fit_calibrated(
     rows: DataFrame,
     spec: ModelSpec,
-    method: str = "sigmoid",
+    methods: Sequence[str] = tuple(_METHODS),
     folds: int = CALIBRATION_FOLDS,
     task: Task = CHURN,
     key: str = ID,
-) -> CalibratedModel:
-    """Per stratified fold, fit the model on the other folds and a map of its margin on this one."""
-    if method not in _METHODS:
-        raise ValueError(f"Unknown calibration method {method!r}; choose from {list(_METHODS)}.")
+) -> dict[str, CalibratedModel]:
+    """Per stratified fold, fit the model on the other folds, and on this one a map of its margin by each method."""
+    if unknown := [method for method in methods if method not in _METHODS]:
+        raise ValueError(f"Unknown calibration method {unknown}; choose from {list(_METHODS)}.")
     dealt = materialize(assign_folds(rows, key, {"fold": folds}, task.target))
     holdouts = fold_holdouts("fold", folds)
     (fitted,) = fit_family(Experiment.prepare(dealt, task, holdouts, key).sets, [spec])
     margins = [(replace(fitted[name], link="identity"), holdout.score) for name, holdout in holdouts.items()]
-    maps = _METHODS[method](binary_outcomes(held_out_predictions(dealt, task, margins)), folds)
-    models = list(fitted.values())
-    return CalibratedModel([models[fold] for fold in sorted(maps)], [maps[fold] for fold in sorted(maps)])
+    scored, models = binary_outcomes(held_out_predictions(dealt, task, margins)), list(fitted.values())
+    fitted_maps = concurrently(rows.sparkSession, *(partial(_METHODS[method], scored, folds) for method in methods))
+    return {
+        method: CalibratedModel([models[fold] for fold in sorted(maps)], [maps[fold] for fold in sorted(maps)])
+        for method, maps in zip(methods, fitted_maps)
+    }

@@ -1,6 +1,7 @@
 """Fit models of any family on training sets, and score the rows that each of them has not seen."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,9 @@ from holdfast.functions.sql import quoted
 from holdfast.models.boosting import fit_boosting
 from holdfast.models.forest import fit_forest
 from holdfast.models.linear import fit_linear
-from holdfast.models.model import Model, Predictor
+from holdfast.models.model import Model, Predictor, as_lists, fits_a_task
 from holdfast.models.network import fit_network
-from holdfast.models.scoring import as_lists, share
+from holdfast.models.scoring import Scorer, share
 from holdfast.models.specs import Boosting, Forest, Linear, ModelSpec, Network, Task
 from holdfast.models.training_sets import Fit, TrainingSets, matching, target_value
 from holdfast.runtime import materialize
@@ -46,18 +47,26 @@ def fit_model(rows: DataFrame, task: Task, spec: ModelSpec, key: str = ID, seed:
 def held_out_predictions(
     rows: DataFrame, task: Task, models: Sequence[tuple[Predictor, str]], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Score with each model the rows that meet its SQL condition, in one scan.
+    """Score with each model the rows that meet its SQL condition: in one scan, if all models fit a task.
 
     Returns the columns ``keep``, the ``target`` as ``target_value`` gives it, the ``model_no`` and the array
     ``prediction``. The result is checkpointed, so that the models can leave the executors at once.
     """
-    shared = share(rows.sparkSession, [model for model, _ in models])
     tagged = rows.selectExpr(
         *map(quoted, dict.fromkeys([*keep, *task.features])),
         f"{target_value(task)} as target",
         f"{matching([condition for _, condition in models])} as _models",
     ).where("target is not null and size(_models) > 0")
     carried, features = [*keep, "target"], task.features
+    if not all(fits_a_task(model) for model, _ in models):
+        parts = (
+            Scorer(rows.sparkSession, [model])
+            .all_outputs(tagged.where(f"array_contains(_models, {number})"), "prediction")
+            .selectExpr(*map(quoted, carried), f"{number} as model_no", "prediction")
+            for number, (model, _) in enumerate(models)
+        )
+        return materialize(reduce(DataFrame.union, parts))
+    shared = share(rows.sparkSession, [model for model, _ in models])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,91 +1,112 @@
 """Random forests in two phases, after PLANET (Panda et al., 2009).
 
 The *crown* holds the nodes that are too large for one task. It grows a level per job, from tallies that the
-shards make of their own rows. Once a node is small, its rows are shuffled to one task, which grows the whole
-subtree below it. Bootstrap samples are Poisson counts that each shard redraws from a fixed seed.
+shards make of their own rows. The small nodes below it are dealt to tasks, each training row is shuffled once to
+every task that needs it, and the tasks grow the subtrees and write their nodes to a table. A row's count in a
+bootstrap sample is a Poisson draw from its key, so any task can repeat it.
 """
 
-import logging
+import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from holdfast.models.blocks import Block, regroup
 from holdfast.models.grid import Grid
-from holdfast.models.model import Trees
-from holdfast.models.specs import MAX_NODES, Forest
+from holdfast.models.model import Trees, as_columns, as_lists
+from holdfast.models.specs import Forest
 from holdfast.models.training_sets import Fit, TrainingSets
-from holdfast.models.tree_growth import (
-    Candidates,
-    Growth,
-    Nodes,
-    Sample,
-    Tally,
-    attempts,
-    candidates_per_split,
-    grow_fully,
-)
-from holdfast.runtime import concurrently
-
-_log = logging.getLogger(__name__)
+from holdfast.models.tree_growth import Candidates, Growth, Sample, Tally, attempts, candidates_per_split, grow_fully
+from holdfast.models.tree_table import NodeRows, TreeTable
+from holdfast.operators.partials import tree_aggregate, unpacked
+from holdfast.runtime import concurrently, materialize, shuffle_tasks
 
 BINS = 255
-MIN_SUBTREE_ROWS = 20_000
-MAX_SUBTREE_ROWS = 100_000
+SUBTREE_ROWS = 40_000
+# The most bootstrap rows, over all its subtrees, that one task grows from.
+TASK_ROWS = 2_000_000
 _BOOTSTRAP_SHARE = 1 - math.exp(-1)
+_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
 _NODES_PER_TALLY = 128
 _CELLS_PER_GROUP = 250_000
+_TASKS_PER_WAVE_AND_CORE = 16
+_ROW_SCHEMA = "task int, hash long, bins array<int>, targets array<double>, weight double"
 
 
 def _split_where_changing(values: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
     return np.split(values, np.flatnonzero(labels[1:] != labels[:-1]) + 1) if len(values) else []
 
 
+def _draws(block: Block, tree: int) -> np.ndarray:
+    return np.searchsorted(_POISSON_STEPS, block.uniform(tree))
+
+
+def _classes(block: Block) -> np.ndarray:
+    return block.targets[0].astype(int) if len(block.targets) == 1 else block.targets.argmax(axis=0)
+
+
+def _bootstrap_class_weights(blocks: DataFrame, trees: int, classes: int) -> np.ndarray:
+    """Per tree, the weights that even out the classes within its bootstrap sample."""
+
+    def counts(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(
+            np.array([np.bincount(_classes(block), _draws(block, tree), classes) for tree in range(trees)])
+            for block in unpacked([batch])
+        )
+
+    drawn = tree_aggregate(blocks, counts, sum)
+    return np.maximum(drawn.sum(axis=1, keepdims=True), 1) / (classes * np.maximum(drawn, 1))
+
+
 @dataclass
 class _Job:
-    """One job over the crown. ``groups`` lists the crown nodes that each reducer takes."""
+    """One job over the crown. ``groups`` numbers lists of crown nodes that are worked on together, tree by tree."""
 
     grid: Grid
     settings: Forest
     seed: int
     crown: Growth
-    groups: Sequence[np.ndarray]
+    groups: Mapping[int, np.ndarray]
+    class_weights: np.ndarray | None = None
 
-    def _descend(self, bins: np.ndarray, rows: np.ndarray, tree: int) -> np.ndarray:
-        """The node at the edge of the crown that each of ``rows`` reaches in ``tree``."""
-        crown = self.crown
+    def _drawn(self, block: Block, tree: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The block's rows in a tree's sample, their counts, and the nodes they reach at the edge of the crown."""
+        crown, draws = self.crown, _draws(block, tree)
+        drawn = rows = np.flatnonzero(draws)
         reached = np.full(len(rows), tree)
         nodes, walking = reached, np.arange(len(rows))
         while len(inner := np.flatnonzero(crown.left.take(nodes) != nodes)):
             if len(inner) < len(nodes):
                 nodes, rows, walking = nodes.take(inner), rows.take(inner), walking.take(inner)
-            reached[walking] = nodes = crown.left.take(nodes) + self.grid.goes_right(bins, rows, crown.cell.take(nodes))
-        return reached
-
-    def _samples(self, blocks: Iterator[Block]) -> Iterator[tuple[int, Sample]]:
-        """Per tree and group, the shard's bootstrap rows that stand at the group's nodes."""
-        blocks = list(blocks)
-        bins, targets, weights, copies = (
-            np.concatenate([getattr(block, part) for block in blocks], axis=-1)
-            for part in ("inputs", "targets", "weights", "copies")
-        )
+            right = self.grid.goes_right(block.inputs, rows, crown.cell.take(nodes))
+            reached[walking] = nodes = crown.left.take(nodes) + right
+        return drawn, draws.take(drawn), reached
+
+    def _places(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each crown node's group and its place in it; -1 for the nodes of no group."""
         group_of, place_of = np.full((2, len(self.crown.cell)), -1, np.int32)
-        for group, nodes in enumerate(self.groups):
+        for group, nodes in self.groups.items():
             group_of[nodes], place_of[nodes] = group, np.arange(len(nodes))
-        for tree in np.unique(self.crown.root[group_of >= 0]):
-            draws = np.random.default_rng([blocks[0].seed, tree]).poisson(copies)
-            rows, mass = np.flatnonzero(draws > 0), (weights * draws).astype(np.float32)
-            nodes = self._descend(bins, rows, tree)
-            groups = group_of.take(nodes)
+        return group_of, place_of
+
+    def _samples(self, block: Block) -> Iterator[tuple[int, Sample]]:
+        """Per tree and group, the block's bootstrap rows that stand at the group's nodes."""
+        group_of, place_of = self._places()
+        for tree in np.unique(self.crown.tree_no[group_of >= 0]):
+            rows, draws, nodes = self._drawn(block, tree)
+            weights = block.weights if self.class_weights is None else self.class_weights[tree, _classes(block)]
+            mass, groups = ((weights * block.copies).take(rows) * draws).astype(np.float32), group_of.take(nodes)
             order = np.argsort(groups, kind="stable")
             for members in _split_where_changing(order, groups.take(order)):
                 if (group := int(groups[members[0]])) >= 0:
                     own, places = rows.take(members), place_of.take(nodes.take(members))
-                    yield group, Sample(bins.take(own, axis=1), places, mass.take(own), targets.take(own, axis=1))
+                    bins, targets = block.inputs.take(own, axis=1), block.targets.take(own, axis=1)
+                    yield group, Sample(bins, places, mass.take(members), targets)
 
     def _random(self, group: int) -> np.random.Generator:
         return np.random.default_rng([self.seed, self.groups[group][0]])
@@ -94,101 +115,119 @@ class _Job:
         return Candidates(self.grid, self.settings, len(self.groups[group]), self._random(group))
 
     def _tallies(self, blocks: Iterator[Block]) -> Iterator[tuple[int, Tally]]:
-        for group, sample in self._samples(blocks):
+        for group, sample in self._samples(Block.joined(blocks)):
             rows = np.arange(len(sample.node))
             yield group, self._candidates(group).tally(sample.bins, rows, sample.node, sample.amounts())
 
     def _choose(self, group: int, tallies: Iterator[Tally]) -> tuple:
         return self._candidates(group).best(reduce(Tally.merged, tallies))
 
-    def _grow(self, group: int, pieces: Iterator[Sample]) -> Nodes:
-        sample = Sample(*(np.concatenate(parts, axis=-1) for parts in zip(*pieces)))
-        depths = self.crown.depth[self.groups[group]]
-        return grow_fully(self.grid, self.settings, depths, sample, self._random(group)).finished()
-
     def best_splits(self, block_table: DataFrame) -> list[np.ndarray]:
         """The result of ``Candidates.best`` for the nodes of all groups."""
         chosen = regroup(block_table, len(self.groups), self._tallies, self._choose)
         return [np.concatenate(parts, axis=-1) for parts in zip(*chosen.values())]
 
-    def subtrees(self, block_table: DataFrame) -> dict[int, Nodes]:
-        """Per group, the nodes of its subtrees, their roots first."""
-        return regroup(block_table, len(self.groups), self._samples, self._grow) if self.groups else {}
-
-
-def _grafted(job: _Job, subtrees: dict[int, Nodes]) -> Trees:
-    """The crown with the subtrees attached: their roots replace crown nodes, and the rest is appended."""
-    crown = job.crown.finished()
-    parts, size = [crown._replace(cover=crown.cover.astype(np.int64))], len(crown.cell)
-    for group, subtree in subtrees.items():
-        roots = job.groups[group]
-        places = np.concatenate([roots, size + np.arange(len(subtree.cell) - len(roots))], dtype=np.int32)
-        subtree = subtree._replace(left=places[subtree.left])
-        for of_crown, of_subtree in zip(parts[0], subtree):
-            of_crown[..., roots] = of_subtree[..., : len(roots)]
-        parts.append(Nodes(*(part[..., len(roots) :] for part in subtree)))
-        size += len(subtree.cell) - len(roots)
-    cell, left, value, cover = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
-
-    # The bootstrap of a handful of rows can be empty. Such a tree answers like the average root.
-    trees = np.arange(job.settings.trees)
-    empty = cover[trees] == 0
-    value[:, trees[empty]], cover[trees[empty]] = value[:, trees[~empty]].mean(axis=1, keepdims=True), 1
-    return job.grid.trees(len(trees), cell, left, value, cover, base=np.zeros(len(value)), averaged=True)
-
-
-def _within_node_budget(settings: Forest, rows: int) -> Forest:
-    """Fully grown trees are as large as their data. Raise the leaf size as far as ``MAX_NODES`` demands."""
-    if settings.trees << (settings.max_depth + 1) <= MAX_NODES:
-        return settings
-    sampled = _BOOTSTRAP_SHARE * rows + 3 * math.sqrt(rows)
-    needed = math.ceil(2 * sampled * settings.trees / MAX_NODES)
-    if needed <= settings.min_leaf:
-        return settings
-    _log.warning("Using leaves of at least %d rows to keep a forest of %d rows within its bound.", needed, rows)
-    return replace(settings, min_leaf=needed)
-
-
-def _grow_crown(job: _Job, blocks: DataFrame, root_rows: float, subtree_rows: int) -> list[np.ndarray]:
-    """Split all large nodes, and return the small ones that remain to be grown, packed into groups."""
+    def _rows_by_task(self, task_of: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each row once for every task that grows a node at which it stands in some tree."""
+        group_of, _ = self._places()
+        node_tasks = np.where(group_of >= 0, task_of[group_of], -1)
+        for block in unpacked(batches):
+            needed: dict[int, list[np.ndarray]] = {}
+            for tree in np.unique(self.crown.tree_no[group_of >= 0]):
+                rows, _, nodes = self._drawn(block, tree)
+                tasks = node_tasks.take(nodes)
+                order = np.argsort(tasks, kind="stable")
+                for members in _split_where_changing(order, tasks.take(order)):
+                    needed.setdefault(int(tasks[members[0]]), []).append(rows.take(members))
+            for task in needed.keys() - {-1}:
+                own = np.flatnonzero(np.bincount(np.concatenate(needed[task])))
+                columns = {"task": np.full(len(own), task, np.int32), "hash": block.hashes[own]}
+                bins, targets = block.inputs[:, own].astype(np.int32), block.targets[:, own]
+                columns |= {"bins": as_lists(bins), "targets": as_lists(targets)}
+                yield pa.record_batch(columns | {"weight": (block.weights * block.copies)[own].astype(float)})
+
+    def _grow(self, task_of: np.ndarray, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("hash")
+        bins, targets = (as_columns(rows[name].combine_chunks()) for name in ("bins", "targets"))
+        inputs = bins.astype(self.grid.bin_type, order="C")
+        block = Block(0, rows["hash"].to_numpy(), inputs, targets, rows["weight"].to_numpy(), np.ones(len(rows)))
+        job = self.only(np.flatnonzero(task_of == rows["task"][0].as_py()))
+        chunks = []
+        for group, pieces in itertools.groupby(job._samples(block), key=lambda pair: pair[0]):
+            sample = Sample(*(np.concatenate(parts, axis=-1) for parts in zip(*(piece for _, piece in pieces))))
+            roots = self.crown.tree_no[job.groups[group]], self.crown.node_no[job.groups[group]]
+            nodes = grow_fully(self.grid, self.settings, *roots, sample, job._random(group)).finished(self.grid)
+            chunks.append(nodes.take(nodes.cover > 0).as_chunk(np.float32))
+        return pa.Table.from_batches(chunks)
+
+    def only(self, groups: Iterable[int]) -> "_Job":
+        """The same job for some of its groups."""
+        return replace(self, groups={group: self.groups[group] for group in groups})
+
+    def subtrees(self, block_table: DataFrame, task_of: np.ndarray) -> DataFrame:
+        """The nodes from those of the groups down, as stored chunks. ``task_of`` gives each group's task."""
+        rows = block_table.mapInArrow(partial(self._rows_by_task, task_of), _ROW_SCHEMA)
+        by_task = rows.repartitionById(int(np.ptp(task_of[list(self.groups)])) + 1, "task").groupBy("task")
+        return materialize(by_task.applyInArrow(lambda own: self._grow(task_of, own), NodeRows.chunk_schema("float")))
+
+
+def _grow_crown(job: _Job, blocks: DataFrame, root_rows: float, subtree_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Split all large nodes, and return the small ones that remain to be grown, tree by tree, with their rows."""
     crown, level, sizes = job.crown, np.arange(job.settings.trees), np.full(job.settings.trees, root_rows)
     small, small_sizes = [level[sizes <= subtree_rows]], [sizes[sizes <= subtree_rows]]
     while len(large := level[sizes > subtree_rows]):
         first_child = len(crown.cell)
         for attempt in attempts(job.settings):
             if len(large := large[crown.cell[large] == crown.no_split]):
-                by_tree = _split_where_changing(large, crown.root[large])
+                by_tree = _split_where_changing(large, crown.tree_no[large])
                 groups = [some for own in by_tree for some in np.array_split(own, len(own) // _NODES_PER_TALLY + 1)]
-                crown.split(large, *replace(job, settings=attempt, groups=groups).best_splits(blocks))
+                crown.split(large, *replace(job, settings=attempt, groups=dict(enumerate(groups))).best_splits(blocks))
         children = np.arange(first_child, len(crown.cell))
         level = children[crown.may_split(children, job.settings)]
         sizes = crown.sums[0, level]
         small.append(level[sizes <= subtree_rows])
         small_sizes.append(sizes[sizes <= subtree_rows])
-    cells = np.cumsum(np.concatenate(small_sizes)) * candidates_per_split(job.grid, job.settings)
-    return _split_where_changing(np.concatenate(small), cells // _CELLS_PER_GROUP)
-
-
-def _fit_one(sets: TrainingSets, fit: Fit, balance: str | None, subtree_rows: int | None) -> Trees:
-    rows, preparation = int(sets.sizes[fit.subset]), sets.preparations[fit.subset]
-    if subtree_rows is None:
-        subtree_rows = min(max(rows // 4, MIN_SUBTREE_ROWS), MAX_SUBTREE_ROWS)
-    settings, grid = _within_node_budget(fit.settings, rows), Grid(preparation, sets.quantiles[fit.subset], BINS)
-    crown = Growth.of_roots(grid, np.zeros(settings.trees, int), np.zeros((2 + sets.task.outputs, settings.trees)))
-    job = _Job(grid, settings, sets.seed, crown, groups=[])
+    order = np.argsort(crown.tree_no[np.concatenate(small)], kind="stable")
+    return np.concatenate(small)[order], np.concatenate(small_sizes)[order]
+
+
+def _grow_subtrees(job: _Job, blocks: DataFrame, roots: np.ndarray, sizes: np.ndarray) -> Iterator[DataFrame]:
+    """Grow in waves, which bound the shuffle. Groups fix the random draws; tasks and waves change nothing."""
+    rows_before, cores = np.cumsum(sizes) - sizes, shuffle_tasks(blocks.sparkSession)
+    labels = rows_before * candidates_per_split(job.grid, job.settings) // _CELLS_PER_GROUP
+    job = replace(job, groups=dict(enumerate(_split_where_changing(roots, labels))))
+    tasks = cores * math.ceil(sizes.sum() / (cores * TASK_ROWS))
+    task_of = (rows_before[np.unique(labels, return_index=True)[1]] * tasks // sizes.sum()).astype(np.int32)
+    for groups in _split_where_changing(np.arange(len(task_of)), task_of // (cores * _TASKS_PER_WAVE_AND_CORE)):
+        yield job.only(groups).subtrees(blocks, task_of)
+
+
+def _fit_one(sets: TrainingSets, fit: Fit, balance: str | None, subtree_rows: int) -> Trees | TreeTable:
+    settings, preparation, outputs = fit.settings, sets.preparations[fit.subset], sets.task.outputs
+    grid, trees = Grid(preparation, sets.quantiles[fit.subset], BINS), np.arange(settings.trees)
+    crown = Growth.of_roots(grid, trees, np.ones_like(trees), np.zeros((2 + outputs, len(trees))))
+    job = _Job(grid, settings, sets.seed, crown, groups={})
     blocks = sets.block_table({fit.subset: partial(grid.bins, preparation)}, balance).persist()
     try:
-        job.groups = _grow_crown(job, blocks, _BOOTSTRAP_SHARE * rows, subtree_rows)
-        trees = _grafted(job, job.subtrees(blocks))
+        if balance == "bootstrap weights":
+            job.class_weights = _bootstrap_class_weights(blocks, len(trees), len(sets.task.classes))
+        roots, sizes = _grow_crown(job, blocks, _BOOTSTRAP_SHARE * sets.sizes[fit.subset], subtree_rows)
+        parts = list(_grow_subtrees(job, blocks, roots, sizes))
     finally:
         blocks.unpersist()
-    if sets.task.classes:
-        np.clip(trees.value, 0, 1, out=trees.value)
-    return trees
+    if len(above := np.setdiff1d(np.arange(len(crown.cell)), roots)):
+        nodes = crown.finished(grid).take(above)
+        if sets.task.classes:
+            np.clip(nodes.value, 0, 1, out=nodes.value)
+        parts.append(sets.spark.createDataFrame(pa.table(nodes.as_chunk(np.float32))))
+    return TreeTable.of(reduce(DataFrame.union, parts), np.zeros(outputs), averaged=True)
 
 
 def fit_forest(
-    sets: TrainingSets, fits: Sequence[Fit], balance: str | None, subtree_rows: int | None = None
-) -> list[Trees]:
-    """One forest per fit. No task receives a node of more than about ``subtree_rows`` rows."""
+    sets: TrainingSets, fits: Sequence[Fit], balance: str | None, subtree_rows: int = SUBTREE_ROWS
+) -> list[Trees | TreeTable]:
+    """One forest per fit, with its stated settings at any size. Nodes of up to ``subtree_rows`` rows go to a task.
+
+    With a handful of rows a bootstrap sample can be empty, and then gives no tree.
+    """
     return concurrently(sets.spark, *[partial(_fit_one, sets, fit, balance, subtree_rows) for fit in fits])

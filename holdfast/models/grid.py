@@ -37,6 +37,7 @@ class Grid:
         self.starts = np.cumsum(self.widths) - self.widths
         self.is_text = np.arange(len(self.widths)) >= len(numbers)
         self.no_split = int(self.widths.sum())
+        self.bin_type = np.min_scalar_type(self.widths.max() - 1)
 
         cells = [
             (column, bin_no + 1, len(cuts), slot.slot_no, cut)
@@ -49,7 +50,7 @@ class Grid:
             for bin_no, slot in enumerate(slots)
         ]
         *whole, cuts = zip(*cells, (0, 1, 0, 0, np.inf))
-        self.column, self.first_right, self.last_right, self.slot = (np.array(part, np.int16) for part in whole)
+        self.column, self.first_right, self.last_right, self.slot = (np.array(part, np.int32) for part in whole)
         self.cut = np.array(cuts, np.float32)
 
     def bins(self, preparation: Preparation, records: Records) -> np.ndarray:
@@ -59,7 +60,7 @@ class Grid:
             for feature, start, width in zip(preparation.numbers, self.starts, self.widths)
         ]
         columns += [preparation.category_places(records, feature) for feature in preparation.categories]
-        return np.array(columns, np.min_scalar_type(self.widths.max() - 1))
+        return np.array(columns, self.bin_type)
 
     def goes_right(self, bins: np.ndarray, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """Whether each of ``rows`` goes right at the split that its entry of ``cells`` names."""

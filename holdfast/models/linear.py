@@ -1,64 +1,104 @@
 """Logistic, multinomial and ridge regression by Newton's method.
 
 Each pass sums loss, gradient and Hessian over the blocks for all folds at once. About eight passes reach the
-optimum to machine precision, and two do for ridge.
+optimum to machine precision, and two do for ridge. Indicators stay sparse, and the Hessian is formed only for the
+first ``DENSE_SLOTS`` inputs. With more, it and the diagonal of the rest precondition conjugate gradients, which
+find the same step in some further passes.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
 
-from holdfast.functions.newton import minimize
+from holdfast.functions.newton import conjugate_gradients, damped_solve, minimize
 from holdfast.models.blocks import Block, Passes, SparseInputs, Statistics
 from holdfast.models.model import Layers, apply_link, link_loss
 from holdfast.models.training_sets import Fit, TrainingSets
 
+DENSE_SLOTS = 256
+
+
+def _margins(point: np.ndarray, block: Block) -> np.ndarray:
+    """A point has, for each output, the intercept and then a coefficient per slot."""
+    table = point.reshape(-1, 1 + block.inputs.width)
+    return table[:, :1] + block.inputs.weighted(table[:, 1:])
+
+
+def _per_parameter(amounts: np.ndarray, block: Block) -> np.ndarray:
+    return np.column_stack([amounts.sum(axis=1), block.inputs.totals(amounts)])
+
+
+def _curvature(link: str, predicted: np.ndarray, block: Block) -> np.ndarray:
+    """Each row's weighted second derivatives by its margins, as output by output by row."""
+    same = np.eye(len(predicted))[:, :, None]
+    return (same if link == "identity" else predicted[:, None] * (same - predicted)) * (block.weights * block.copies)
+
 
 def _derivatives(
-    link: str, fits: Sequence[Fit], points: Mapping[int, np.ndarray], blocks: Iterator[Block]
+    link: str, fits: Sequence[Fit], dense_slots: int, points: Mapping[int, np.ndarray], blocks: Iterator[Block]
 ) -> Statistics:
-    """Each block's unpenalised loss, gradient and Hessian at the points of the fits that train on it."""
+    """Each block's unpenalised loss, gradient and curvature at the points of the fits that train on it."""
     for block in blocks:
         own = [number for number in points if fits[number].subset == block.subset]
         if not own:
             continue
         weights = block.weights * block.copies
-        design = np.vstack([block.inputs.dense(), np.ones(len(weights))])
+        design = np.vstack([np.ones(len(weights)), block.inputs.dense(slots=dense_slots)])
         for number in own:
-            margins = points[number].reshape(-1, len(design)) @ design
+            margins = _margins(points[number], block)
             predicted = apply_link(link, margins)
-            curvature = [
-                [1.0 if link == "identity" else p * ((i == j) - q) for j, q in enumerate(predicted)]
-                for i, p in enumerate(predicted)
-            ]
-            hessian = [[(design * (weights * factor)) @ design.T for factor in row] for row in curvature]
+            curvature = _curvature(link, predicted, block)
             yield (number, "loss"), weights @ link_loss(link, margins, block.targets)
-            yield (number, "gradient"), (((predicted - block.targets) * weights) @ design.T).ravel()
-            yield (number, "hessian"), np.block(hessian)
+            yield (number, "gradient"), _per_parameter((predicted - block.targets) * weights, block).ravel()
+            yield (number, "head"), np.block([[(design * factor) @ design.T for factor in row] for row in curvature])
+            yield (number, "tail"), _per_parameter(curvature.diagonal().T, block)[:, len(design) :]
+
+
+def _hessian_times(link: str, fit: Fit, point: np.ndarray, vector: np.ndarray, blocks: Iterator[Block]) -> Statistics:
+    for block in blocks:
+        if block.subset == fit.subset:
+            curvature = _curvature(link, apply_link(link, _margins(point, block)), block)
+            yield "product", _per_parameter((curvature * _margins(vector, block)).sum(axis=1), block).ravel()
+
+
+def _newton_step(
+    head: np.ndarray, tail: np.ndarray, penalty: np.ndarray, hessian_times: Callable, gradient: np.ndarray
+) -> np.ndarray:
+    dense = len(head) // len(penalty)
+    head, tail = head + np.diag(penalty[:, :dense].ravel()), tail + penalty[:, dense:]
+
+    def roughly(vector: np.ndarray) -> np.ndarray:
+        table = vector.reshape(penalty.shape)
+        solved = damped_solve(head, table[:, :dense].ravel()).reshape(-1, dense)
+        return np.hstack([solved, table[:, dense:] / tail]).ravel()
+
+    if not tail.size:
+        return roughly(gradient)
+    return conjugate_gradients(lambda vector: hessian_times(vector) + penalty.ravel() * vector, roughly, gradient)
 
 
 def fit_linear(sets: TrainingSets, fits: Sequence[Fit], balance: str | None) -> list[Layers]:
     """One single-layer model per fit. The intercepts are not penalised."""
-    outputs = sets.task.outputs
+    link, outputs = sets.task.link, sets.task.outputs
     penalties = [
-        np.tile([1 / fit.settings.c] * len(sets.preparations[fit.subset].slots) + [0.0], outputs) for fit in fits
+        np.tile([0.0] + [1 / fit.settings.c] * len(sets.preparations[fit.subset].slots), (outputs, 1)) for fit in fits
     ]
     encoders = {n: partial(SparseInputs, learned, np.float64) for n, learned in enumerate(sets.preparations)}
     with Passes(sets.block_table(encoders, balance)) as passes:
 
+        def hessian_times(number: int, point: np.ndarray, vector: np.ndarray) -> np.ndarray:
+            return passes.total(partial(_hessian_times, link, fits[number], point, vector))["product"]
+
         def evaluate(points: Mapping[int, np.ndarray]) -> dict:
-            sums = passes.total(partial(_derivatives, sets.task.link, fits, points))
-            return {
-                number: (
-                    sums[number, "loss"] + penalties[number] @ point**2 / 2,
-                    sums[number, "gradient"] + penalties[number] * point,
-                    sums[number, "hessian"] + np.diag(penalties[number]),
-                )
-                for number, point in points.items()
-            }
-
-        starts = {number: np.zeros_like(penalty) for number, penalty in enumerate(penalties)}
+            sums, results = passes.total(partial(_derivatives, link, fits, DENSE_SLOTS, points)), {}
+            for number, point in points.items():
+                pull, times = penalties[number].ravel() * point, partial(hessian_times, number, point)
+                solve = partial(_newton_step, sums[number, "head"], sums[number, "tail"], penalties[number], times)
+                results[number] = sums[number, "loss"] + pull @ point / 2, sums[number, "gradient"] + pull, solve
+            return results
+
+        starts = {number: np.zeros(penalty.size) for number, penalty in enumerate(penalties)}
         optima = minimize(evaluate, starts, max(fit.settings.max_iterations for fit in fits))
     tables = [optima[number].reshape(outputs, -1) for number in starts]
-    return [Layers([table[:, :-1].copy()], [table[:, -1].copy()]) for table in tables]
+    return [Layers([table[:, 1:].copy()], [table[:, 0].copy()]) for table in tables]

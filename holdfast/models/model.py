@@ -1,13 +1,18 @@
 """Fitted models. They hold plain arrays, are broadcast to tasks, and score one Arrow batch at a time."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from functools import partial
+from typing import TYPE_CHECKING, Protocol
 
 import numpy as np
+import pyarrow as pa
 
 from holdfast.models.preparation import Preparation, Records
 
+if TYPE_CHECKING:
+    from holdfast.models.tree_table import TreeTable
+
 # Pairs of tree and record that are walked together; few enough to stay in the processor cache.
 WALK_CELLS = 32_768
 _SHALLOW_DEPTH = 6
@@ -18,11 +23,30 @@ class Predictor(Protocol):
     """Anything that scores records: what scoring and the model-agnostic explanations need of a model."""
 
     inputs: tuple[str, ...]
+    # The models whose margins it needs, and the function that makes its predictions from those margins.
+    members: Sequence["Model"]
+    combine: Callable[..., np.ndarray]
 
     def predict(self, records: Records) -> np.ndarray:
         """Predictions with one row per output and one column per record."""
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The columns of a matrix as an Arrow array of lists."""
+    width, records = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(records + 1, dtype=np.int32) * width, matrix.T.ravel())
+
+
+def as_columns(lists: pa.Array) -> np.ndarray:
+    """The inverse of ``as_lists``, for one or more lists."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1).T
+
+
+def fits_a_task(model: Predictor) -> bool:
+    """Whether the model is in memory and can be broadcast. If not, only ``scoring.Scorer`` can apply it."""
+    return all(isinstance(member.core, Trees | Layers) for member in model.members)
+
+
 def apply_link(link: str, margins: np.ndarray) -> np.ndarray:
     """Predictions from margins with one row per output. A forest's class ``shares`` only need rescaling."""
     if link == "logistic":
@@ -146,7 +170,7 @@ class Model:
     """A fitted preparation and the trees or layers that were fitted after it."""
 
     preparation: Preparation
-    core: Trees | Layers
+    core: "Trees | Layers | TreeTable"
     link: str
     precision: type = np.float64
 
@@ -155,9 +179,19 @@ class Model:
         """The raw columns that the model reads."""
         return self.preparation.inputs
 
+    @property
+    def members(self) -> list["Model"]:
+        """Just this model."""
+        return [self]
+
+    @property
+    def combine(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The link, as a function."""
+        return partial(apply_link, self.link)
+
     def margin(self, records: Records) -> np.ndarray:
         """The output before the link: log-odds, except that a forest's is already a probability."""
-        return self.core.margin(self.preparation.encode(records, self.precision))
+        return self.preparation.in_pieces(self.core.margin, records, self.precision)
 
     def predict(self, records: Records) -> np.ndarray:
         """Probabilities or estimates, with one row per output and one column per record."""
@@ -170,7 +204,7 @@ class Bundle:
 
     model_name: str
     label: str
-    model: Model
+    model: Predictor
     threshold: float
     family: str | None = None
     metrics: Mapping[str, float | None] = field(default_factory=dict)

@@ -15,13 +15,11 @@ from holdfast.models.blocks import Block, Passes, SparseInputs, Statistics
 from holdfast.models.model import Layers, apply_link, link_loss
 from holdfast.models.training_sets import Fit, TrainingSets
 
-BATCH_ROWS = 200
+# The L2 strength is stated per this many rows.
+PENALTY_ROWS = 200
 HELD_BACK_EVERY = 10
 PATIENCE = 10
 MIN_IMPROVEMENT = 1e-4
-_MIN_STEPS_PER_PASS = 25
-_MIN_BATCH_ROWS = 16
-_MAX_REPEATS = 64
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
 
 
@@ -73,7 +71,7 @@ def backpropagate(
     error = (apply_link(link, margins) - targets) * (weights / len(weights))
     for layer in reversed(range(len(activations))):
         np.matmul(error, activations[layer].T, out=gradient.weights[layer])
-        gradient.weights[layer] += l2 / BATCH_ROWS * network.weights[layer]
+        gradient.weights[layer] += l2 / PENALTY_ROWS * network.weights[layer]
         error.sum(axis=1, out=gradient.biases[layer])
         if layer:
             error = (network.weights[layer].T @ error) * (activations[layer] > 0)
@@ -92,24 +90,25 @@ def _train_shard(learner: _Learner, blocks: Sequence[Block], pass_no: int) -> It
     settings = learner.fit.settings
     state, steps, flat_gradient = learner.state.copy(), learner.steps, np.empty_like(learner.state[0])
     parameters, momentum, variance = state
-    network, gradient = learner.layers(parameters), learner.layers(flat_gradient)
+    found, network, gradient = map(learner.layers, (learner.state[0], parameters, flat_gradient))
     rows = sum(int(block.copies.sum()) for block in blocks)
-    batch_rows = min(max(rows // _MIN_STEPS_PER_PASS, _MIN_BATCH_ROWS), BATCH_ROWS)
+
+    def batches(order: np.ndarray) -> list[np.ndarray]:
+        return [order[start : start + settings.batch_rows] for start in range(0, len(order), settings.batch_rows)]
 
     for block in blocks:
-        inputs, targets = block.inputs.dense(), learner.scaled(block.targets)
+        targets, weights = learner.scaled(block.targets), block.weights.astype(np.float32)
         held, mass = _held_back(block, settings.early_stopping), block.weights * block.copies
-        losses = link_loss(learner.link, learner.layers(learner.state[0]).margin(inputs[:, held]), targets[:, held])
-        yield "held back", np.array([mass[held] @ losses, mass[held].sum()], float)
+        loss = sum(
+            mass[batch] @ link_loss(learner.link, found.margin(block.inputs.dense(batch)), targets[:, batch])
+            for batch in batches(np.flatnonzero(held))
+        )
+        yield "held back", np.array([loss, mass[held].sum()], float)
 
-        # Beyond a few dozen copies, a row is weighted rather than repeated.
-        repeats = np.minimum(block.copies, _MAX_REPEATS)
-        weights = (mass / repeats).astype(np.float32)
-        order = np.repeat(np.arange(len(held)), repeats * ~held)
+        order, loss = np.repeat(np.arange(len(held)), block.copies * ~held), 0.0
         np.random.default_rng([block.seed, pass_no]).shuffle(order)
-        loss = 0.0
-        for batch in np.array_split(order, max(len(order) // batch_rows, 1)):
-            examples = inputs[:, batch], targets[:, batch], weights[batch]
+        for batch in batches(order):
+            examples = block.inputs.dense(batch), targets[:, batch], weights[batch]
             loss += backpropagate(network, learner.link, settings.l2, examples, gradient)
             steps += 1
             momentum += (1 - _BETA_1) * (flat_gradient - momentum)

@@ -4,7 +4,7 @@ This is the dense counterpart of ``operators.features.design_matrix``. Models ca
 changed record, as in a shuffle or a Shapley coalition, gets its derived features recomputed.
 """
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,9 @@ from holdfast.functions.sql import finite, literal, quoted
 
 Records = Mapping[str, pa.Array]
 
-MAX_SLOTS = 4_096
+# A preparation travels with its model, so its list of slots must fit in one process.
+MAX_SLOTS = 2_000_000
+_MATRIX_CELLS = 1 << 23
 DERIVED_FROM = {
     "support_ticket_rate": ("support_tickets", "tenure_months"),
     "revenue_per_month": ("total_revenue", "tenure_months"),
@@ -54,19 +56,24 @@ def _filled(numbers: pa.Array, fill: int) -> np.ndarray:
 class Preparation:
     """Turns raw records into a matrix with one row per slot and one column per record."""
 
-    def __init__(self, slots: Iterable[Slot]):
+    def __init__(self, slots: Iterable[Slot], usage_weights: Mapping[str, float] | None = None):
+        self.usage_weights = {name: float((usage_weights or ENGAGEMENT_WEIGHTS)[name]) for name in ENGAGEMENT_WEIGHTS}
         self.slots = tuple(sorted(slots, key=lambda slot: slot.slot_no))
         self.numbers = {slot.feature: slot for slot in self.slots if slot.kind == "number"}
         self.categories: dict[str, list[Slot]] = {}
         for slot in self.slots:
             if slot.kind == "category":
                 self.categories.setdefault(slot.feature, []).append(slot)
+        self._scales = {
+            feature: [np.array(part) for part in zip(*((slot.slot_no, slot.center, slot.spread) for slot in slots))]
+            for feature, slots in self.categories.items()
+        }
         self.inputs = tuple(dict.fromkeys(name for slot in self.slots for name in self.sources(slot)))
 
     @classmethod
-    def from_rows(cls, rows: Iterable[Mapping]) -> "Preparation":
+    def from_rows(cls, rows: Iterable[Mapping], usage_weights: Mapping[str, float] | None = None) -> "Preparation":
         """From collected rows of a slot table."""
-        return cls(Slot(*(row[name] for name in Slot._fields)) for row in rows)
+        return cls((Slot(*(row[name] for name in Slot._fields)) for row in rows), usage_weights)
 
     @staticmethod
     def sources(slot: Slot) -> tuple[str, ...]:
@@ -81,7 +88,8 @@ class Preparation:
         if slot.kind == "category":
             value = f"double({quoted(slot.feature)} = {literal(slot.category)})"
         elif slot.feature == "engagement_score":
-            value = engagement_score({f: (self.numbers[f].low, self.numbers[f].high) for f in ENGAGEMENT_WEIGHTS})
+            bounds = {name: (self.numbers[name].low, self.numbers[name].high) for name in self.usage_weights}
+            value = engagement_score(bounds, self.usage_weights)
         else:
             value = account_ratios().get(slot.feature, finite(slot.feature))
         return f"coalesce({value}, {literal(slot.fill)})"
@@ -98,7 +106,7 @@ class Preparation:
         if feature not in DERIVED_FROM:
             return _numbers(records[feature])
         if feature == "engagement_score":
-            return sum(weight * self._usage_level(records, name) for name, weight in ENGAGEMENT_WEIGHTS.items())
+            return sum(weight * self._usage_level(records, name) for name, weight in self.usage_weights.items())
         first, second = (_numbers(records[name]) for name in DERIVED_FROM[feature])
         return first * second if feature == "payment_risk_index" else first / np.where(second == 0, 1.0, second)
 
@@ -122,14 +130,26 @@ class Preparation:
             if any(source in features for source in self.sources(slot)):
                 matrix[slot.slot_no] = self.number_values(records, feature)
         for feature in self.categories.keys() & features:
-            places = self.category_places(records, feature)
-            for place, slot in enumerate(self.categories[feature]):
-                matrix[slot.slot_no] = places == place
-                if (slot.center, slot.spread) != (0, 1):
-                    matrix[slot.slot_no] = (matrix[slot.slot_no] - slot.center) / slot.spread
+            places, (slot_no, center, spread) = self.category_places(records, feature), self._scales[feature]
+            seen = np.flatnonzero(places < len(slot_no))
+            matrix[slot_no] = ((0 - center) / spread)[:, None]
+            matrix[slot_no[places[seen]], seen] = ((1 - center) / spread)[places[seen]]
 
     def encode(self, records: Records, precision: type = np.float64) -> np.ndarray:
         """The slot values of a batch of records."""
         matrix = np.empty((len(self.slots), len(records[self.inputs[0]])), precision)
         self.rewrite(matrix, records, self.inputs)
         return matrix
+
+    @property
+    def records_at_once(self) -> int:
+        """How many records make a matrix of moderate size, however many slots there are."""
+        return max(_MATRIX_CELLS // len(self.slots), 1)
+
+    def in_pieces(
+        self, compute: Callable[[np.ndarray], np.ndarray], records: Records, precision: type = np.float64
+    ) -> np.ndarray:
+        """``compute(encode(records))`` for a function that gives a column per record, in bounded memory."""
+        starts = range(0, len(records[self.inputs[0]]) or 1, self.records_at_once)
+        pieces = ({name: records[name].slice(start, starts.step) for name in self.inputs} for start in starts)
+        return np.hstack([compute(self.encode(piece, precision)) for piece in pieces])

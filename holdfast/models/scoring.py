@@ -1,6 +1,12 @@
-"""Score tables and streams with fitted models: a narrow, Arrow-batched projection without any shuffle."""
+"""Score tables and streams with fitted models.
 
-from collections.abc import Mapping, Sequence
+For a model that fits a task this is a narrow, Arrow-batched projection without any shuffle.
+"""
+
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import literal
-from holdfast.models.model import Bundle, Predictor
+from holdfast.models.model import Bundle, Model, Predictor, Trees, as_columns, as_lists, fits_a_task
 from holdfast.operators.portfolio import with_actions, with_exposure
 from holdfast.runtime import ship_package
 from holdfast.schema import FEATURES
@@ -29,20 +35,24 @@ REPLY_TYPES = {
 }
 
 
+class UnknownModelError(LookupError):
+    """The store is empty, or has no bundle of the requested name."""
+
+
+def require_final(names: Collection[str]) -> None:
+    """Fail unless the bundles of these names can answer a request that names no model."""
+    if FINAL not in names:
+        raise UnknownModelError(f"There is no bundle {FINAL!r} among {list(names)}; tune and save one first.")
+
+
 def share(spark: SparkSession, models) -> Broadcast:
-    """Send models to the executors. Their size is bounded where they are trained and where they are loaded."""
+    """Send models to the executors. Ensembles are measured before they get here; see ``TreeTable.of``."""
     ship_package(spark)
     return spark.sparkContext.broadcast(models)
 
 
-def as_lists(matrix: np.ndarray) -> pa.Array:
-    """The columns of a matrix as an Arrow array of lists."""
-    width, records = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(records + 1, dtype=np.int32) * width, matrix.T.ravel())
-
-
 def prediction(spark: SparkSession, model: Predictor) -> Column:
-    """The estimate, or the probability of the positive class, that ``model`` gives each row."""
+    """The estimate, or the probability of the positive class, that a model which ``fits_a_task`` gives each row."""
     shared = share(spark, model)
 
     @F.arrow_udf("double")
@@ -53,7 +63,7 @@ def prediction(spark: SparkSession, model: Predictor) -> Column:
 
 
 def predictions(spark: SparkSession, models: Sequence[Predictor]) -> Column:
-    """All outputs of all ``models`` for each row, as one array."""
+    """All outputs of all ``models`` for each row, as one array. Each model must fit a task."""
     shared = share(spark, models)
     inputs = list(dict.fromkeys(name for model in models for name in model.inputs))
 
@@ -64,24 +74,78 @@ def predictions(spark: SparkSession, models: Sequence[Predictor]) -> Column:
     return predict(*inputs)
 
 
+def _with_margin(rows: DataFrame, model: Model, name: str) -> DataFrame:
+    if fits_a_task(model):
+        return rows.withColumn(name, predictions(rows.sparkSession, [replace(model, link="identity")]))
+    return model.core.with_sums(rows, model.preparation, Trees.margin, model.core.base, name)
+
+
+def _with_distributed(rows: DataFrame, model: Predictor, name: str) -> DataFrame:
+    combine, margins = model.combine, [f"_margin_{number}" for number in range(len(model.members))]
+
+    @F.arrow_udf("array<double>")
+    def combined(*columns: pa.Array) -> pa.Array:
+        return as_lists(combine(*map(as_columns, columns)))
+
+    for member, margin in zip(model.members, margins):
+        rows = _with_margin(rows, member, margin)
+    return rows.withColumn(name, combined(*margins)).drop(*margins)
+
+
+class Scorer:
+    """Applies models of any size. Those that fit a task are broadcast once, however many tables are scored."""
+
+    def __init__(self, spark: SparkSession, models: Sequence[Predictor]):
+        self._steps: list[Column | Predictor] = []
+        for in_memory, some in groupby(models, fits_a_task):
+            self._steps += [predictions(spark, list(some))] if in_memory else some
+
+    def all_outputs(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the array ``name`` with every output of every model."""
+        parts = [f"_outputs_{number}" for number in range(len(self._steps))]
+        for step, part in zip(self._steps, parts):
+            rows = rows.withColumn(part, step) if isinstance(step, Column) else _with_distributed(rows, step, part)
+        return rows.withColumn(name, F.concat(*parts)).drop(*parts)
+
+    def first_output(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the first model's estimate, or its probability of the positive class."""
+        return self.all_outputs(rows, name).withColumn(name, F.col(name)[0])
+
+
 def likeliest(probabilities: str, classes: Sequence[str]) -> str:
     """The class with the largest entry in an array of probabilities, the alphabetically first on ties."""
     options = ", ".join(f"(-{probabilities}[{no}] as cost, {literal(c)} as class)" for no, c in enumerate(classes))
     return f"array_min(array({options})).class"
 
 
-def score_customers(customers: DataFrame, bundle: Bundle) -> DataFrame:
-    """Add ``churn_probability``, the bundle's ``threshold``, the resulting flag and the expected losses."""
-    scores = {"churn_probability": prediction(customers.sparkSession, bundle.model)}
-    return with_exposure(customers.withColumns(scores | {"threshold": F.lit(bundle.threshold)}))
+def score_customers(customers: DataFrame, bundle: Bundle, scorer: Scorer | None = None) -> DataFrame:
+    """Add ``churn_probability``, the bundle's ``threshold``, the resulting flag and the expected losses.
 
+    To score many tables, pass the same ``scorer`` of the bundle's model each time.
+    """
+    scored = (scorer or Scorer(customers.sparkSession, [bundle.model])).first_output(customers, "churn_probability")
+    return with_exposure(scored.withColumn("threshold", F.lit(bundle.threshold)))
 
-def reply_to_requests(records: DataFrame, bundles: Mapping[str, Bundle], accepted: str) -> DataFrame:
-    """Add the ``input_record`` and the columns of ``REPLY_TYPES``, which are null unless ``accepted`` holds.
 
-    Each record is scored only by the bundle that its ``requested_model`` names, or by the final one.
+def scores_by_bundle(rows: DataFrame, bundles: Mapping[str, Bundle]) -> DataFrame:
+    """Each row once per ``bundle``, with that bundle's ``threshold`` and ``score``."""
+    scored = Scorer(rows.sparkSession, [bundle.model for bundle in bundles.values()]).all_outputs(rows, "_scores")
+    details = ", ".join(
+        f"({literal(name)} as bundle, {literal(bundle.threshold)} as threshold, _scores[{place}] as score)"
+        for place, (name, bundle) in enumerate(bundles.items())
+    )
+    return scored.selectExpr("*", f"inline(array({details}))").drop("_scores")
+
+
+def request_scorer(spark: SparkSession, bundles: Mapping[str, Bundle]) -> Callable[[DataFrame, str], DataFrame]:
+    """A function of records and an SQL condition that adds ``bundle``, ``REPLY_TYPES`` and the ``input_record``.
+
+    Each record that meets the condition is scored by the bundle that its ``requested_model`` names, or by the
+    final one. For the others the reply is null.
     """
-    shared = share(records.sparkSession, {name: bundle.model for name, bundle in bundles.items()})
+    require_final(bundles)
+    in_memory = {name: bundle.model for name, bundle in bundles.items() if fits_a_task(bundle.model)}
+    shared = share(spark, in_memory)
 
     @F.arrow_udf("double")
     def predict(chosen: pa.Array, *columns: pa.Array) -> pa.Array:
@@ -97,10 +161,18 @@ def reply_to_requests(records: DataFrame, bundles: Mapping[str, Bundle], accepte
         f"{literal(bundle.label)} as model_label, {literal(bundle.threshold)} as threshold)"
         for name, bundle in bundles.items()
     )
-    scored = (
-        records.selectExpr("*", f"if({accepted}, coalesce(requested_model, '{FINAL}'), null) as bundle")
-        .selectExpr("*", f"case bundle {details} end as details")
-        .select(*records.columns, "details.*", predict("bundle", *FEATURES).alias("churn_probability"))
-    )
-    replies = with_actions(with_exposure(scored)).withColumnRenamed("predicted_churn", "predicted_class")
-    return replies.selectExpr("*", f"struct({', '.join(FEATURES)}) as input_record")
+
+    def reply(records: DataFrame, accepted: str) -> DataFrame:
+        chosen = f"if({accepted}, coalesce(requested_model, '{FINAL}'), null) as bundle"
+        others, parts = records.selectExpr("*", chosen), []
+        for name in bundles.keys() - in_memory.keys():
+            is_own = F.col("bundle").eqNullSafe(name)
+            parts.append(Scorer(spark, [bundles[name].model]).first_output(others.where(is_own), "churn_probability"))
+            others = others.where(~is_own)
+        parts.append(others.withColumn("churn_probability", predict("bundle", *FEATURES)))
+        scored = reduce(DataFrame.union, parts).selectExpr("*", f"case bundle {details} end as details")
+        scored = scored.select("*", "details.*").drop("details")
+        replies = with_actions(with_exposure(scored)).withColumnRenamed("predicted_churn", "predicted_class")
+        return replies.selectExpr("*", f"struct({', '.join(FEATURES)}) as input_record")
+
+    return reply

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql import literal, text_array
 from holdfast.models.model import Bundle, Model
-from holdfast.models.scoring import likeliest
+from holdfast.models.scoring import FINAL, likeliest
 from holdfast.models.specs import CHURN, SEARCH_GRIDS, Forest, ModelSpec, Task, draw_trials
 from holdfast.models.training_sets import target_value
 from holdfast.models.validation import CV_METRICS, Experiment, Holdout, Outcome, binary_outcomes, fold_holdouts
@@ -98,10 +98,14 @@ def _as_test_columns(names: Sequence[str]) -> list[str]:
     return [f"{name} as test_{name}" for name in names]
 
 
+def figures_of(measured: Mapping) -> dict[str, float | None]:
+    """The test metrics that a bundle keeps, from a row of ``classifier_metrics``."""
+    return {name: None if measured[name] is None else float(measured[name]) for name in TEST_METRICS}
+
+
 def _bundle(spec: ModelSpec, model: Model, threshold: float, measured: Mapping, params: Mapping) -> Bundle:
-    figures = {name: None if measured[name] is None else float(measured[name]) for name in TEST_METRICS}
     settings = {name: str(value) for name, value in params.items()}
-    return Bundle(spec.name, spec.label, model, threshold, spec.family, figures, settings)
+    return Bundle(spec.name, spec.label, model, threshold, spec.family, figures_of(measured), settings)
 
 
 def churn_experiment(split_rows: DataFrame, task: Task = CHURN) -> Experiment:
@@ -167,17 +171,22 @@ def final_bundle(experiment: Experiment, spec: ModelSpec, params: Mapping | None
     return _bundle(spec, outcome.models[0]["test"], measured.threshold, measured, params or {})
 
 
-def bundles_without_refit(split_rows: DataFrame, specs: Sequence[ModelSpec], task: Task = CHURN) -> list[Bundle]:
-    """Fit each model once, on the fit rows; choose its threshold on the validation rows and test it as it is."""
+def bundles_without_refit(split_rows: DataFrame, specs: Sequence[ModelSpec], task: Task = CHURN) -> dict[str, Bundle]:
+    """Fit each model once, on the fit rows; choose its threshold on the validation rows and test it as it is.
+
+    The bundles come in order of test average precision, and the best is also the final one.
+    """
     experiment = Experiment.prepare(split_rows, task, {"fit": Holdout("split = 'fit'", "split != 'fit'")})
     outcomes = experiment.run_each(specs, keep=["split"])
     predictions = _all_predictions(outcomes).withColumn("holdout", F.col("split"))
     tested = collect_bounded(_thresholded_metrics(predictions, len(specs)), len(specs), "tested models")
     measured = {row["name"]: row for row in tested}
-    return [
+    fitted = [
         _bundle(spec, outcomes[spec.name].models[0]["fit"], measured[spec.name].threshold, measured[spec.name], {})
         for spec in specs
     ]
+    ranked = sorted(fitted, key=lambda bundle: (-(bundle.metrics["pr_auc"] or 0.0), bundle.model_name))
+    return {bundle.model_name: bundle for bundle in ranked} | {FINAL: ranked[0]}
 
 
 def _run_with_folds(split_rows: DataFrame, task: Task, specs: Sequence[ModelSpec]) -> dict[str, Outcome]:

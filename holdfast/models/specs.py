@@ -7,13 +7,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Literal
 
-from holdfast.functions.business import ENGAGEMENT_CATEGORIES
+from holdfast.functions.business import ENGAGEMENT_CATEGORIES, ENGAGEMENT_WEIGHTS
 from holdfast.schema import FEATURES, LABEL, SEED, USAGE_FEATURES
 
 # Node numbers double at each level and are stored in 32 bits, so this depth stands for "no limit".
 MAX_TREE_DEPTH = 30
-# The most nodes that a tree ensemble may have, because it is broadcast for scoring.
-MAX_NODES = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -54,17 +52,21 @@ class Network:
     learning_rate: float = 8e-4
     max_passes: int = 500
     early_stopping: bool = True
+    batch_rows: int = 128
 
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """A named model, and how it evens out the classes while it is fitted."""
+    """A named model, and how it evens out the classes while it is fitted.
+
+    Bootstrap weights are class weights that a forest works out anew for each tree's sample.
+    """
 
     name: str
     label: str
     family: str
     settings: Linear | Forest | Boosting | Network
-    balance: Literal["weights", "oversample"] | None = None
+    balance: Literal["weights", "bootstrap weights", "oversample"] | None = None
 
     def tuned(self, **changes) -> "ModelSpec":
         """This model with some of its settings replaced."""
@@ -73,12 +75,20 @@ class ModelSpec:
 
 @dataclass(frozen=True)
 class Task:
-    """What to predict from what. ``classes`` lists the target's values, and is empty for a number."""
+    """What to predict from what. ``classes`` lists the target's values, and is empty for a number.
+
+    ``usage_weights`` make up the engagement score among the derived features.
+    """
 
     target: str
     features: tuple[str, ...]
     classes: tuple = ()
     derived_features: bool = False
+    usage_weights: Mapping[str, float] = dataclasses.field(default_factory=ENGAGEMENT_WEIGHTS.copy, hash=False)
+
+    def __post_init__(self):
+        if self.usage_weights.keys() != ENGAGEMENT_WEIGHTS.keys():
+            raise ValueError(f"Engagement weights are needed for exactly {list(ENGAGEMENT_WEIGHTS)}.")
 
     @property
     def outputs(self) -> int:

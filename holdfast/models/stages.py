@@ -12,8 +12,9 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.models.model import as_lists
 from holdfast.models.preparation import MAX_SLOTS, Preparation, Slot
-from holdfast.models.scoring import as_lists, share
+from holdfast.models.scoring import share
 from holdfast.operators.features import learn_slots
 from holdfast.runtime import collect_bounded
 from holdfast.schema import FEATURES

@@ -20,9 +20,9 @@ from holdfast.operators.splits import class_sizes
 from holdfast.runtime import collect_bounded, materialize, ship_package
 from holdfast.schema import SEED
 
-MIN_SHARD_ROWS = 1_500
 MAX_SHARD_ROWS = 500_000
 MAX_SHARD_CLASSES = 5_000_000
+_SHARD_SIZE_TO_COUNT = 800
 
 
 class Fit(NamedTuple):
@@ -64,7 +64,8 @@ class TrainingSets:
     """The rows that meet each of the named SQL conditions in ``subsets``, with a preparation learned per set.
 
     Every set is dealt by key hash into shards of bounded size, sorted and checkpointed. What is fitted on it
-    therefore does not depend on the order of the input, and no class or category can make a shard large.
+    therefore depends neither on the order of the input nor on the cluster, and no class or category can make a
+    shard large.
     """
 
     def __init__(self, rows: DataFrame, task: Task, key: str, subsets: Mapping[str, str], seed: int = SEED):
@@ -87,17 +88,16 @@ class TrainingSets:
         hashed = members.selectExpr("*", f"shiftrightunsigned(xxhash64(_key, {seed}), 1) as _hash")
         self._members = self._sharded(hashed.drop("_key"))
 
-        slot_table = learn_slots(self._members, task.features, task.derived_features, per="_subset")
+        slot_table = learn_slots(self._members, task.features, task.derived_features, "_subset", task.usage_weights)
         slots = collect_bounded(slot_table, MAX_SLOTS * len(subsets), "model inputs over all training sets")
         by_set = [[row for row in slots if row["_subset"] == subset] for subset in range(len(subsets))]
-        self.preparations = [Preparation.from_rows(own) for own in by_set]
+        self.preparations = [Preparation.from_rows(own, task.usage_weights) for own in by_set]
         self.quantiles = [{row.feature: row.quantiles for row in own if row.kind == "number"} for own in by_set]
 
     def _sharded(self, members: DataFrame) -> DataFrame:
-        """Use enough shards to bound their size, and to fill the cores as long as a shard is worth a task."""
+        """Shards grow in number and in size together, up to ``MAX_SHARD_ROWS``. The cores play no part."""
         largest = int(self.sizes.max())
-        cores = math.ceil(self.spark.sparkContext.defaultParallelism / len(self.names))
-        shards = max(2, math.ceil(largest / MAX_SHARD_ROWS), min(cores, largest // MIN_SHARD_ROWS))
+        shards = math.ceil(max(2, math.sqrt(largest / _SHARD_SIZE_TO_COUNT), largest / MAX_SHARD_ROWS))
         shard = F.expr(f"int(_subset * {shards} + _hash % {shards})")
         return materialize(members.repartitionById(len(self.names) * shards, shard).sortWithinPartitions("_hash"))
 
@@ -145,7 +145,8 @@ class TrainingSets:
                     copies = _draw_copies(classes, remaining, np.random.default_rng([seed, *remaining.ravel()]))
                 inputs = encoders[subset]({name: batch[name] for name in features})
                 targets = target[None, :] if outputs == 1 else np.eye(outputs)[:, classes]
-                yield packed(Block(subset, seed, inputs, targets, class_weights[subset, classes], copies))
+                hashes = batch["_hash"].to_numpy()
+                yield packed(Block(subset, hashes, inputs, targets, class_weights[subset, classes], copies))
 
         wanted = self._members.withColumn("_shard", F.spark_partition_id()).where(F.col("_subset").isin(*encoders))
         return wanted.mapInArrow(to_blocks, "payload binary")

@@ -12,6 +12,7 @@ import numpy as np
 
 from holdfast.models.grid import Grid
 from holdfast.models.specs import Forest
+from holdfast.models.tree_table import NodeRows
 
 
 class Sample(NamedTuple):
@@ -27,15 +28,6 @@ class Sample(NamedTuple):
         return np.vstack([np.ones(len(self.weights)), self.targets]) * self.weights
 
 
-class Nodes(NamedTuple):
-    """Finished nodes in compact form: split cell, left child, mean target per output, and row count."""
-
-    cell: np.ndarray
-    left: np.ndarray
-    value: np.ndarray
-    cover: np.ndarray
-
-
 class Tally(NamedTuple):
     """Sums per occupied (node, candidate, bin), numbered by the ascending ``keys``."""
 
@@ -137,19 +129,18 @@ class Growth:
     no_split: int
     cell: np.ndarray
     left: np.ndarray
-    root: np.ndarray
-    depth: np.ndarray
+    tree_no: np.ndarray
+    node_no: np.ndarray
     sums: np.ndarray
 
     @classmethod
-    def of_roots(cls, grid: Grid, depth: np.ndarray, sums: np.ndarray) -> "Growth":
-        """Roots at the given depths, not yet split."""
-        roots = np.arange(len(depth))
-        return cls(grid.no_split, np.full(len(depth), grid.no_split), roots.copy(), roots, depth, sums)
+    def of_roots(cls, grid: Grid, tree_no: np.ndarray, node_no: np.ndarray, sums: np.ndarray) -> "Growth":
+        """Nodes to grow from, numbered as in ``NodeRows`` and not yet split."""
+        return cls(grid.no_split, np.full(len(tree_no), grid.no_split), np.arange(len(tree_no)), tree_no, node_no, sums)
 
     def may_split(self, nodes: np.ndarray, settings: Forest) -> np.ndarray:
         """Whether nodes are shallow enough to split, and large enough for two leaves."""
-        return (self.depth[nodes] < settings.max_depth) & (self.sums[0, nodes] >= 2 * settings.min_leaf)
+        return (self.node_no[nodes] < 1 << settings.max_depth) & (self.sums[0, nodes] >= 2 * settings.min_leaf)
 
     def split(self, nodes: np.ndarray, cells: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
         """Apply the result of ``Candidates.best`` to ``nodes``, appending their children."""
@@ -160,27 +151,28 @@ class Growth:
         parents = np.repeat(nodes[done], 2)
         self.cell = np.append(self.cell, np.full(len(children), self.no_split))
         self.left = np.append(self.left, children)
-        self.root = np.append(self.root, self.root[parents])
-        self.depth = np.append(self.depth, self.depth[parents] + 1)
+        self.tree_no = np.append(self.tree_no, self.tree_no[parents])
+        self.node_no = np.append(self.node_no, 2 * self.node_no[parents] + np.arange(len(parents)) % 2)
         self.sums = np.hstack([self.sums, np.stack([left[:, done], right[:, done]], 2).reshape(len(left), -1)])
 
-    def finished(self) -> Nodes:
-        """The nodes without what only growing needs."""
-        value, rows = self.sums[2:] / np.maximum(self.sums[1], 1e-300), self.sums[0]
-        cover = rows.astype(np.min_scalar_type(int(rows.max())))
-        return Nodes(self.cell.astype(np.int32), self.left.astype(np.int32), value.astype(np.float32), cover)
+    def finished(self, grid: Grid) -> NodeRows:
+        """The nodes in slots and cuts, each with its mean target and its number of rows."""
+        value = self.sums[2:] / np.maximum(self.sums[1], 1e-300)
+        return NodeRows(self.tree_no, self.node_no, grid.slot[self.cell], grid.cut[self.cell], value.T, self.sums[0])
 
 
-def grow_fully(grid: Grid, settings: Forest, depths: np.ndarray, sample: Sample, random: np.random.Generator) -> Growth:
-    """Grow subtrees, whose roots are at the given ``depths``, to their leaves."""
+def grow_fully(
+    grid: Grid, settings: Forest, tree_no: np.ndarray, node_no: np.ndarray, sample: Sample, random: np.random.Generator
+) -> Growth:
+    """Grow the subtrees below the given nodes to their leaves."""
     bins, leaf, targets, amounts = sample.bins, sample.node.copy(), sample.targets, sample.amounts()
     labels = targets[0] if len(targets) == 1 else targets.argmax(axis=0)
 
     def sums_by_leaf(nodes: int) -> np.ndarray:
         return np.array([np.bincount(leaf, line, nodes) for line in (None, *amounts)])
 
-    growth = Growth.of_roots(grid, depths, sums_by_leaf(len(depths)))
-    rows, place, level = np.arange(len(leaf)), leaf.astype(np.intp), np.arange(len(depths))
+    growth = Growth.of_roots(grid, tree_no, node_no, sums_by_leaf(len(tree_no)))
+    rows, place, level = np.arange(len(leaf)), leaf.astype(np.intp), np.arange(len(tree_no))
     while len(level):
         # ``place`` is each row's node within the level. A node is pure if all its rows agree with any one of them.
         own_labels, some_label = labels.take(rows), np.zeros(len(level), labels.dtype)

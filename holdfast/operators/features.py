@@ -66,9 +66,9 @@ def fill_missing(records: DataFrame, defaults: Mapping[str, float | str | None])
     )
 
 
-def _with_derived_features(training: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_derived_features(training: DataFrame, by: Sequence[str], weights: Mapping[str, float]) -> DataFrame:
     """Add the derived features, scaling usage with the bounds of each row's own training set."""
-    scores = {key: business.engagement_score(bounds) for key, bounds in _bounds_by(training, by).items()}
+    scores = {key: business.engagement_score(bounds, weights) for key, bounds in _bounds_by(training, by).items()}
     if by:
         cases = " ".join(f"when {literal(key[0])} then {score}" for key, score in scores.items())
         engagement = f"case {by[0]} {cases} end"
@@ -101,11 +101,10 @@ def _number_slot(feature: str, summary: NumberSummary) -> dict:
     }
 
 
-def _number_slots(training: DataFrame, numeric: list[str], derived: bool, by: Sequence[str]) -> DataFrame:
-    source = _with_derived_features(training, by) if derived else training
+def _number_slots(training: DataFrame, numeric: list[str], by: Sequence[str]) -> DataFrame:
     rows = [
         dict(zip(by, key)) | {"slot_no": numeric.index(feature)} | _number_slot(feature, summary)
-        for (*key, feature), summary in number_summaries(source, numeric, *by).items()
+        for (*key, feature), summary in number_summaries(training, numeric, *by).items()
     ]
     fields = StructType.fromDDL(TABLE_SCHEMAS["model_slots"] + ", quantiles array<double>").fields
     return small_frame(training.sparkSession, rows, StructType([training.schema[c] for c in by] + fields))
@@ -151,7 +150,11 @@ def _category_slots(training: DataFrame, text: list[str], first_slot: int, by: S
 
 
 def learn_slots(
-    training: DataFrame, features: Sequence[str], derived: bool = True, per: str | None = None
+    training: DataFrame,
+    features: Sequence[str],
+    derived: bool = True,
+    per: str | None = None,
+    usage_weights: Mapping[str, float] = ENGAGEMENT_WEIGHTS,
 ) -> DataFrame:
     """Learn the slot table: numbers first, then the derived features, then categories in code point order.
 
@@ -161,12 +164,14 @@ def learn_slots(
     by = [per] if per else []
     numeric, text = split_by_type(training, features)
     numeric += DERIVED_FEATURES if derived else ()
+
+    def number_slots() -> DataFrame:
+        return _number_slots(_with_derived_features(training, by, usage_weights) if derived else training, numeric, by)
+
     if not text:
-        return _number_slots(training, numeric, derived, by)
+        return number_slots()
     numbers, categories = concurrently(
-        training.sparkSession,
-        lambda: _number_slots(training, numeric, derived, by),
-        lambda: _category_slots(training, text, len(numeric), by),
+        training.sparkSession, number_slots, lambda: _category_slots(training, text, len(numeric), by)
     )
     return numbers.unionByName(categories, allowMissingColumns=True)
 

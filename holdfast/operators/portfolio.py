@@ -30,6 +30,12 @@ PORTFOLIO_COLUMNS = (
     LABEL,
     *EXPOSURE_TYPES,
 )
+EXPOSURE_TOTALS = (
+    f"avg({LABEL}) as observed_churn_rate",
+    "count_if(predicted_churn = 1) as flagged_customers",
+    "coalesce(sum(expected_monthly_loss), 0D) as expected_monthly_loss_total",
+    "coalesce(sum(expected_revenue_at_risk), 0D) as expected_revenue_at_risk_total",
+)
 # The city that goes with a country when a scenario moves customers there.
 COUNTRY_CITIES = {
     "Australia": "Sydney",
@@ -68,10 +74,7 @@ def headline_figures(portfolio: DataFrame) -> DataFrame:
     """One row: customers, churn rate, flagged customers, total exposure and the confusion counts."""
     return portfolio.selectExpr(
         "count(*) as customers",
-        f"avg({LABEL}) as observed_churn_rate",
-        "count_if(predicted_churn = 1) as flagged_customers",
-        "coalesce(sum(expected_monthly_loss), 0D) as expected_monthly_loss_total",
-        "coalesce(sum(expected_revenue_at_risk), 0D) as expected_revenue_at_risk_total",
+        *EXPOSURE_TOTALS,
         f"count_if(predicted_churn = 1 and {LABEL} = 1) as tp",
         f"count_if(predicted_churn = 1 and {LABEL} = 0) as fp",
         f"count_if(predicted_churn = 0 and {LABEL} = 1) as fn",

@@ -1,23 +1,25 @@
 """Measure deployed models against the outcomes that were observed later, and choose their thresholds."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import finite, literal
-from holdfast.models.scoring import FINAL, predictions
+from holdfast.functions.sql import finite
+from holdfast.models.model import Bundle
+from holdfast.models.scoring import FINAL, require_final, scores_by_bundle
 from holdfast.operators import metrics, thresholds
 from holdfast.operators.monitoring import with_thresholds
 from holdfast.operators.ordering import top_ranked
-from holdfast.runtime import output_folder, spread
+from holdfast.runtime import collect_bounded, materialize, output_folder, spread
 from holdfast.schema import LABEL
-from holdfast.sources.model_store import load_bundles
+from holdfast.sources.model_store import MAX_BUNDLES, load_bundles, read_catalog
 from holdfast.sources.sinks import write_parquet
 from holdfast.sources.tables import once_each, read_outcomes, read_subscribers, read_table
 
 RELEASE = ("model_release",)
 _ESTIMATOR = ("task", "model_name")
+_COMPARED = ["pr_auc", "f1", "recall"]
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,18 +87,40 @@ def multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.multiclass_metrics(_read_estimates(spark, data_dir, "actual_class", "predicted_class"), _ESTIMATOR)
 
 
+def _measured(customers: DataFrame, bundles: Mapping[str, Bundle]) -> DataFrame:
+    outcomes = scores_by_bundle(spread(customers), bundles).withColumnRenamed(LABEL, "label")
+    return metrics.classifier_metrics(outcomes, ["bundle"], "threshold").drop("threshold")
+
+
+def _ranked(measured: DataFrame) -> DataFrame:
+    return top_ranked(measured.fillna(0.0, _COMPARED), [*map(F.desc, _COMPARED), "bundle"], MAX_BUNDLES, "model_rank")
+
+
 def select_best_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score all customers with every stored candidate in one scan, and rank the candidates in a long table."""
     candidates = {name: bundle for name, bundle in load_bundles(spark, model_dir or data_dir).items() if name != FINAL}
-    scores = predictions(spark, [bundle.model for bundle in candidates.values()])
-    details = ", ".join(
-        f"({literal(name)} as bundle, {literal(bundle.threshold)} as threshold, scores[{place}] as score)"
-        for place, (name, bundle) in enumerate(candidates.items())
-    )
-    scored = spread(read_subscribers(spark, data_dir)).withColumn("scores", scores)
-    outcomes = scored.selectExpr(f"{LABEL} as label", f"inline(array({details}))")
-    compared = ["pr_auc", "f1", "recall"]
-    measured = metrics.classifier_metrics(outcomes, ["bundle"], "threshold").fillna(0.0, compared)
-    ranked = top_ranked(measured, [*map(F.desc, compared), "bundle"], len(candidates), "model_rank")
-    long = ranked.unpivot(["bundle", "model_rank"], compared, "metric", "score")
+    ranked = _ranked(_measured(read_subscribers(spark, data_dir), candidates))
+    long = ranked.unpivot(["bundle", "model_rank"], _COMPARED, "metric", "score")
     return long.selectExpr("bundle", "metric", "score", "model_rank", "model_rank = 1 as selected")
+
+
+def model_catalog(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """List the models on offer with their thresholds and metrics: the default one, then the candidates by rank.
+
+    A store that a training job wrote holds ranks, families and test metrics, and no customer is read. The bundles
+    of any other store are measured on all customers.
+    """
+    store, rates = model_dir or data_dir, [*metrics.HEADLINE_RATES, "roc_auc", "pr_auc"]
+    catalog = read_catalog(spark, store)
+    is_tested = dict(collect_bounded(catalog.selectExpr("bundle", "size(metrics) > 0"), MAX_BUNDLES, "bundles"))
+    require_final(is_tested)
+    if all(is_tested.values()):
+        counts = [f"bigint(metrics.{name}) as {name}" for name in metrics.COUNTS]
+        figures = [*counts, *(f"metrics.{name}" for name in rates), "family"]
+    else:
+        measured = materialize(_measured(read_subscribers(spark, data_dir), load_bundles(spark, store)))
+        ranks = _ranked(measured.where(F.col("bundle") != FINAL)).select("bundle", "model_rank")
+        catalog = catalog.drop("model_rank").join(measured, "bundle", "left").join(ranks, "bundle", "left")
+        figures = [*metrics.COUNTS, *rates]
+    described = ["bundle", "model_name", "model_label", "kind", "threshold", f"bundle = '{FINAL}' as is_default"]
+    return catalog.selectExpr(*described, "model_rank as catalog_rank", *figures).orderBy("catalog_rank")

@@ -4,6 +4,8 @@
 the table folder.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.scoring import score_customers
@@ -66,8 +68,13 @@ def score_scenarios(
     data_dir: str,
     model_dir: str | None = None,
     scenarios: portfolio.Scenarios = STANDARD_SCENARIOS,
+    relocate_to: Sequence[str] = (),
 ) -> DataFrame:
-    """Rescore all customers under each business change, to compare the effects on risk and expected loss."""
+    """Rescore all customers under each business change, to compare the effects on risk and expected loss.
+
+    Each country in ``relocate_to`` adds a scenario that moves everyone to its main city.
+    """
+    scenarios = {**scenarios, **{f"in {country}": portfolio.relocation(country) for country in relocate_to}}
     changed = portfolio.apply_scenarios(spread(read_subscribers(spark, data_dir)), scenarios)
     scored = score_customers(changed, load_bundle(spark, model_dir or data_dir))
     return scored.select("scenario", ID, "churn_probability", "predicted_churn", "expected_monthly_loss")

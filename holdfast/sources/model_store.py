@@ -1,39 +1,39 @@
 """Churn bundles as four Parquet tables, which any session, and any SQL engine, can read back.
 
-``model_bundles`` lists the bundles, ``model_slots`` holds their shared preparation, ``model_nodes`` the trees
-(the root is node 1, and node k has children 2k and 2k + 1) and ``model_units`` the network layers. Training
-writes the same tables that deployed models come in, so every scoring and explanation job accepts both.
+``model_bundles`` lists the bundles, ``model_slots`` holds their preparations, ``model_nodes`` the trees (the root
+is node 1, and node k has children 2k and 2k + 1) and ``model_units`` the network layers. Training writes the same
+tables that deployed models come in, so every scoring and explanation job accepts both. It keeps each bundle in a
+partition of its own; slots without a bundle are shared by all. A calibrated bundle is the models ``<name>.0``,
+``<name>.1`` and so on, with their maps in the catalog.
 """
 
+import re
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import text_array
+from holdfast.models.calibrated import CalibratedModel, CalibrationMap
 from holdfast.models.model import Bundle, Layers, Model, Trees
 from holdfast.models.preparation import MAX_SLOTS, Preparation
-from holdfast.models.scoring import FINAL, share
-from holdfast.models.specs import MAX_NODES
-from holdfast.runtime import TooLargeError, collect_bounded, concurrently, path_exists, small_frame
+from holdfast.models.scoring import FINAL, UnknownModelError, share
+from holdfast.models.tree_table import NodeRows, TreeTable
+from holdfast.runtime import collect_bounded, concurrently, materialize, path_exists, ship_package, small_frame
 from holdfast.schema import TABLE_SCHEMAS
 from holdfast.sources.sinks import write_parquet
-from holdfast.sources.tables import read_table
 
 MAX_BUNDLES = 100
 MAX_UNITS = 10_000
-_CATALOG_SCHEMA = (
-    f"{TABLE_SCHEMAS['model_bundles']}, family string, model_rank int, metrics map<string, double>, "
-    "best_params map<string, string>"
-)
-
-
-class UnknownModelError(LookupError):
-    """The store is empty, or has no bundle of the requested name."""
+_SCHEMAS = TABLE_SCHEMAS | {"model_slots": f"{TABLE_SCHEMAS['model_slots']}, bundle string"}
+_CATALOG_SCHEMA = f"""{TABLE_SCHEMAS["model_bundles"]}, family string, model_rank int, metrics map<string, double>,
+    best_params map<string, string>, usage_weights map<string, double>,
+    calibration array<struct<base_margin: double, slope: double, intercept: double,
+        margins: array<double>, levels: array<double>>>"""
 
 
 def read_catalog(spark: SparkSession, store: str) -> DataFrame:
@@ -54,49 +54,57 @@ def candidate_names(spark: SparkSession, store: str) -> list[str]:
     return [name for name in _catalog_entries(spark, store) if name != FINAL]
 
 
-def _read_preparation(spark: SparkSession, store: str) -> Preparation:
-    return Preparation.from_rows(collect_bounded(read_table(spark, store, "model_slots"), MAX_SLOTS, "slots"))
-
-
-def _read_trees(spark: SparkSession, store: str, entry: Row, preparation: Preparation) -> Trees:
-    slot_no = f"int(greatest(array_position({text_array(slot.slot for slot in preparation.slots)}, slot) - 1, 0))"
-    own = read_table(spark, store, "model_nodes").where(F.col("bundle") == entry.bundle)
-    nodes = own.drop("bundle", "node_id").withColumn("slot", F.expr(slot_no)).limit(MAX_NODES + 1).toArrow()
-    if len(nodes) > MAX_NODES:
-        raise TooLargeError(f"Bundle {entry.bundle!r} has more than {MAX_NODES:,} tree nodes.")
-    tree_no, node_no = (nodes[name].to_numpy().astype(np.int64) for name in ("tree_no", "node_no"))
-    # In this order the roots come first, and the two children of a node are neighbours.
-    below_root = 1 << 62
-    keys = np.where(node_no == 1, 0, below_root) + (tree_no << 32) + node_no
-    order = np.argsort(keys)
-    nodes, is_leaf = nodes.take(order), nodes["is_leaf"].to_numpy()[order]
-    left = np.searchsorted(keys[order], (below_root + (tree_no << 32) + 2 * node_no)[order])
-    return Trees(
-        count=int((node_no == 1).sum()),
-        slot=nodes["slot"].to_numpy(),
-        cut=np.where(is_leaf, np.inf, nodes["cut"].to_numpy()),
-        left=np.where(is_leaf, np.arange(len(nodes)), left),
-        value=nodes["leaf_value"].to_numpy()[None, :],
-        cover=nodes["cover"].to_numpy(),
-        base=np.array([0.0 if entry.kind == "forest" else entry.base_margin]),
-        averaged=entry.kind == "forest",
-    )
+def _rows_of(spark: SparkSession, store: str, table: str, name: str) -> DataFrame:
+    rows = spark.read.schema(_SCHEMAS[table]).parquet(f"{store}/{table}.parquet")
+    return rows.where((F.col("bundle") == name) | F.col("bundle").isNull())
+
+
+def _slot_names(preparation: Preparation) -> pa.Array:
+    return pa.array([slot.slot for slot in preparation.slots])
+
 
+def _as_nodes(slot_names: pa.Array, rows: pa.Table | pa.RecordBatch) -> NodeRows:
+    slot, cut = pc.index_in(rows["slot"], slot_names).fill_null(0), pc.if_else(rows["is_leaf"], np.inf, rows["cut"])
+    nodes = NodeRows(*map(np.array, (rows["tree_no"], rows["node_no"], slot, cut, rows["leaf_value"], rows["cover"])))
+    return nodes._replace(value=nodes.value[:, None])
 
-def _read_layers(spark: SparkSession, store: str, entry: Row) -> Layers:
-    own = read_table(spark, store, "model_units").where(F.col("bundle") == entry.bundle)
+
+def _read_trees(own: DataFrame, preparation: Preparation, base: np.ndarray, averaged: bool) -> Trees | TreeTable:
+    as_nodes = partial(_as_nodes, _slot_names(preparation))
+    nodes, trees = own.selectExpr("count(*)", "count_if(node_no = 1)").first()
+    if TreeTable.fits_a_task(nodes):
+        return as_nodes(own.drop("bundle", "node_id").toArrow()).as_trees(base, averaged)
+    ship_package(own.sparkSession)
+    schema = NodeRows.chunk_schema("double")
+    chunks = own.mapInArrow(lambda batches: (as_nodes(rows).as_chunk(float) for rows in batches), schema)
+    return TreeTable(materialize(chunks), trees, base, averaged)
+
+
+def _read_layers(own: DataFrame) -> Layers:
     units = sorted(collect_bounded(own, MAX_UNITS, "network units"), key=lambda unit: (unit.layer_no, unit.unit_no))
     layers = [list(layer) for _, layer in groupby(units, key=lambda unit: unit.layer_no)]
     weights = [np.array([unit.weights for unit in layer]) for layer in layers]
     return Layers(weights, [np.array([unit.bias for unit in layer]) for layer in layers])
 
 
-def _read_bundle(spark: SparkSession, store: str, entry: Row, preparation: Preparation) -> Bundle:
+def _read_model(spark: SparkSession, store: str, entry: Row, name: str, base_margin: float) -> Model:
+    slots = collect_bounded(_rows_of(spark, store, "model_slots", name), MAX_SLOTS, "slots")
+    preparation, is_forest = Preparation.from_rows(slots, entry.usage_weights), entry.kind == "forest"
     if entry.kind == "network":
-        core = _read_layers(spark, store, entry)
+        core = _read_layers(_rows_of(spark, store, "model_units", name))
+    else:
+        base = np.array([0.0 if is_forest else base_margin])
+        core = _read_trees(_rows_of(spark, store, "model_nodes", name), preparation, base, is_forest)
+    return Model(preparation, core, "identity" if is_forest else "logistic")
+
+
+def _read_bundle(spark: SparkSession, store: str, entry: Row) -> Bundle:
+    read = partial(_read_model, spark, store, entry)
+    if entry.calibration:
+        members = [read(f"{entry.bundle}.{fold}", own.base_margin) for fold, own in enumerate(entry.calibration)]
+        model = CalibratedModel(members, [CalibrationMap(*own[1:]) for own in entry.calibration])
     else:
-        core = _read_trees(spark, store, entry, preparation)
-    model = Model(preparation, core, "identity" if entry.kind == "forest" else "logistic")
+        model = read(entry.bundle, entry.base_margin)
     details = entry.family, entry.metrics or {}, entry.best_params or {}
     return Bundle(entry.model_name, entry.model_label, model, entry.threshold, *details)
 
@@ -107,65 +115,51 @@ def load_bundle(spark: SparkSession, store: str, name: str | None = None) -> Bun
     key = FINAL if name is None else name
     if key not in entries:
         raise UnknownModelError(f"There is no bundle {key!r} in {store}; it has {list(entries)}.")
-    return _read_bundle(spark, store, entries[key], _read_preparation(spark, store))
+    return _read_bundle(spark, store, entries[key])
 
 
 def load_bundles(spark: SparkSession, store: str) -> dict[str, Bundle]:
-    """Every bundle by name, the final one included."""
+    """Every bundle by name, with the final one if there is one."""
     entries = _catalog_entries(spark, store)
     if not entries:
         raise UnknownModelError(f"There are no models in {store}; run a training job first.")
-    preparation = _read_preparation(spark, store)
-    readers = [partial(_read_bundle, spark, store, entry, preparation) for entry in entries.values()]
+    readers = [partial(_read_bundle, spark, store, entry) for entry in entries.values()]
     return dict(zip(entries, concurrently(spark, *readers)))
 
 
-def _tree_rows(name: str, model: Model, tree_no: int, first_id: int) -> pa.RecordBatch:
-    """One tree as rows of the node table, numbered level by level."""
-    trees = model.core
-    levels = [(np.array([tree_no]), np.array([1]))]
-    while len(levels[-1][0]):
-        nodes, numbers = levels[-1]
-        inner = trees.left[nodes] != nodes
-        left, doubled = trees.left[nodes[inner]], 2 * numbers[inner]
-        levels.append((np.concatenate([left, left + 1]), np.concatenate([doubled, doubled + 1])))
-    nodes, numbers = map(np.concatenate, zip(*levels))
-    is_leaf = trees.left[nodes] == nodes
-    slot_names = pa.array(["", *(slot.slot for slot in model.preparation.slots)])
-    return pa.record_batch(
-        {
-            "node_id": first_id + nodes.astype(np.int64),
-            "bundle": pa.repeat(name, len(nodes)),
-            "tree_no": np.full(len(nodes), tree_no, np.int32),
-            "node_no": numbers.astype(np.int32),
+def _node_table(spark: SparkSession, model: Model) -> DataFrame:
+    """The trees as rows. A forest has millions, so tasks expand them from the compact arrays."""
+    slot_names = _slot_names(model.preparation)
+
+    def as_rows(nodes: NodeRows) -> pa.RecordBatch:
+        is_leaf = nodes.cut == np.inf
+        columns = {
+            "node_id": nodes.keys(),
+            "bundle": pa.nulls(len(is_leaf), pa.string()),
+            "tree_no": nodes.tree_no.astype(np.int32),
+            "node_no": nodes.node_no.astype(np.int32),
             "is_leaf": is_leaf,
-            "slot": slot_names.take(np.where(is_leaf, 0, trees.slot[nodes] + 1)),
-            "cut": np.where(is_leaf, 0.0, trees.cut[nodes].astype(float)),
-            "leaf_value": np.where(is_leaf, trees.value[0, nodes].astype(float), 0.0),
-            "cover": trees.cover[nodes].astype(np.int64),
+            "slot": pc.if_else(is_leaf, "", slot_names.take(nodes.slot)),
+            "cut": np.where(is_leaf, 0.0, nodes.cut.astype(float)),
+            "leaf_value": np.where(is_leaf, nodes.value[:, 0].astype(float), 0.0),
+            "cover": nodes.cover.astype(np.int64),
         }
-    )
-
+        return pa.record_batch(columns)
 
-def _node_table(spark: SparkSession, bundles: Mapping[str, Bundle]) -> DataFrame:
-    """The trees as rows. A forest has millions, so tasks expand them from the compact arrays."""
-    models = [(name, bundle.model) for name, bundle in bundles.items() if isinstance(bundle.model.core, Trees)]
-    trees = [(place, tree_no) for place, (_, model) in enumerate(models) for tree_no in range(model.core.count)]
-    shared = share(spark, models)
+    schema = TABLE_SCHEMAS["model_nodes"]
+    if isinstance(model.core, TreeTable):
+        return model.core.chunks.mapInArrow(lambda batches: map(as_rows, map(NodeRows.of_chunks, batches)), schema)
+    shared = share(spark, model.core)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place, tree_no in (trees[index] for index in batch["id"].to_pylist()):
-                yield _tree_rows(*shared.value[place], tree_no, place * MAX_NODES)
+        return (as_rows(NodeRows.of_tree(shared.value, tree)) for batch in batches for tree in batch["id"].to_pylist())
 
-    return spark.range(len(trees)).mapInArrow(expand, TABLE_SCHEMAS["model_nodes"])
+    return spark.range(model.core.count).mapInArrow(expand, schema)
 
 
-def _unit_table(spark: SparkSession, bundles: Mapping[str, Bundle]) -> DataFrame:
+def _unit_table(spark: SparkSession, layers: Layers) -> DataFrame:
     units = (
-        {"bundle": name, "layer_no": layer_no, "unit_no": unit_no, "bias": float(bias), "weights": weights.tolist()}
-        for name, bundle in bundles.items()
-        if isinstance(layers := bundle.model.core, Layers)
+        {"layer_no": layer_no, "unit_no": unit_no, "bias": float(bias), "weights": weights.tolist()}
         for layer_no, layer in enumerate(zip(layers.weights, layers.biases), start=1)
         for unit_no, (weights, bias) in enumerate(zip(*layer))
     )
@@ -173,41 +167,54 @@ def _unit_table(spark: SparkSession, bundles: Mapping[str, Bundle]) -> DataFrame
     return small_frame(spark, numbered, TABLE_SCHEMAS["model_units"]).coalesce(1)
 
 
-def _catalog_table(spark: SparkSession, bundles: Mapping[str, Bundle]) -> DataFrame:
-    ranks = {name: rank for rank, name in enumerate((name for name in bundles if name != FINAL), start=1)}
-    rows = []
-    for name, bundle in bundles.items():
-        core = bundle.model.core
-        is_network = isinstance(core, Layers)
-        rows.append(
-            vars(bundle)
-            | {
-                "bundle": name,
-                "model_label": bundle.label,
-                "kind": "network" if is_network else "forest" if core.averaged else "boosting",
-                "base_margin": 0.0 if is_network else float(core.base[0]),
-                "model_rank": ranks.get(name),
-            }
-        )
-    return small_frame(spark, rows, _CATALOG_SCHEMA).coalesce(1)
+def _write_model(spark: SparkSession, store: str, name: str, model: Model) -> None:
+    slots = (slot._asdict() for slot in model.preparation.slots)
+    tables = {"model_slots": small_frame(spark, slots, TABLE_SCHEMAS["model_slots"]).coalesce(1)}
+    if isinstance(model.core, Layers):
+        tables["model_units"] = _unit_table(spark, model.core)
+    else:
+        tables["model_nodes"] = _node_table(spark, model)
+    for table in ("model_slots", "model_nodes", "model_units"):
+        rows = tables[table] if table in tables else small_frame(spark, [], TABLE_SCHEMAS[table])
+        write_parquet(rows.drop("bundle"), f"{store}/{table}.parquet/bundle={name}")
+
+
+def _stored_models(name: str, bundle: Bundle) -> dict[str, Model]:
+    if isinstance(bundle.model, CalibratedModel):
+        return {f"{name}.{fold}": member for fold, member in enumerate(bundle.model.members)}
+    return {name: bundle.model}
+
+
+def _catalog_entry(name: str, bundle: Bundle) -> dict:
+    members = bundle.model.members
+    core, is_network = members[0].core, isinstance(members[0].core, Layers)
+    bases = [{"base_margin": 0.0 if is_network else float(member.core.base[0])} for member in members]
+    entry = {
+        "bundle": name,
+        "model_label": bundle.label,
+        "kind": "network" if is_network else "forest" if core.averaged else "boosting",
+        "usage_weights": members[0].preparation.usage_weights,
+    }
+    if isinstance(bundle.model, CalibratedModel):
+        entry["calibration"] = [base | vars(own) for base, own in zip(bases, bundle.model.maps)]
+    return vars(bundle) | bases[0] | entry
+
+
+def _write_catalog(spark: SparkSession, store: str, entries: list[dict]) -> None:
+    ranks = count(1)
+    ranked = (entry | {"model_rank": None if entry["bundle"] == FINAL else next(ranks)} for entry in entries)
+    write_parquet(small_frame(spark, ranked, _CATALOG_SCHEMA).coalesce(1), f"{store}/model_bundles.parquet")
 
 
 def save_bundles(spark: SparkSession, store: str, bundles: Mapping[str, Bundle]) -> None:
-    """Replace the store's content with ``bundles``, given in leaderboard order.
-
-    The bundles must have been fitted on the same rows, because the store keeps one preparation for all.
-    """
-    preparations = {bundle.model.preparation.slots for bundle in bundles.values()}
-    if len(preparations) != 1:
-        raise ValueError("A model store needs at least one bundle, and all must share one preparation.")
-    slots = small_frame(spark, (slot._asdict() for slot in preparations.pop()), TABLE_SCHEMAS["model_slots"])
-    # The catalog is emptied first and filled last, so that a save that is cut short never serves mixed tables.
+    """Add ``bundles``, given in leaderboard order, to a store. Those of the same names are replaced; others stay."""
+    if unfit := [name for name in bundles if not re.fullmatch(r"[\w-]+", name)]:
+        raise ValueError(f"Bundle names may have letters, digits, underscores and hyphens, unlike {unfit}.")
+    kept = []
     if path_exists(spark, f"{store}/model_bundles.parquet"):
-        write_parquet(_catalog_table(spark, {}), f"{store}/model_bundles.parquet")
-    concurrently(
-        spark,
-        lambda: write_parquet(slots.coalesce(1), f"{store}/model_slots.parquet"),
-        lambda: write_parquet(_node_table(spark, bundles), f"{store}/model_nodes.parquet"),
-        lambda: write_parquet(_unit_table(spark, bundles), f"{store}/model_units.parquet"),
-    )
-    write_parquet(_catalog_table(spark, bundles), f"{store}/model_bundles.parquet")
+        kept = [entry.asDict(True) for name, entry in _catalog_entries(spark, store).items() if name not in bundles]
+        # A bundle is unlisted while it is being replaced, so that a save that is cut short never serves mixed tables.
+        _write_catalog(spark, store, kept)
+    models = [pair for name, bundle in bundles.items() for pair in _stored_models(name, bundle).items()]
+    concurrently(spark, *(partial(_write_model, spark, store, *pair) for pair in models))
+    _write_catalog(spark, store, [*starmap(_catalog_entry, bundles.items()), *kept])

@@ -41,8 +41,8 @@ def replace_partitions(frame: DataFrame, path: str, column: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read what ``write_csv`` wrote, keeping blanks, line breaks and empty strings as they were."""
+def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+    """Read what ``write_csv`` wrote, keeping blanks, line breaks and empty strings. Without a schema, all is text."""
     # Spark reads a quoted empty field as null unless the null marker is some other text.
     unused_text = uuid.uuid4().hex
     return spark.read.csv(path, schema, multiLine=True, nullValue=unused_text, mode="FAILFAST", **_CSV_DIALECT)

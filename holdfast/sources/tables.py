@@ -10,6 +10,7 @@ from holdfast.runtime import path_exists, small_frame
 from holdfast.schema import FEATURES, STANDARD_CATALOG, TABLE_SCHEMAS
 from holdfast.sources.exports import read_customer_csv
 
+BATCH_BYTES_PER_CORE = 256 << 20
 VALID_PROBABILITY = "probability between 0 and 1"
 EVALUABLE_SCORE = f"outcome in (0, 1) and {VALID_PROBABILITY}"
 
@@ -22,9 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table as a stream of its files, those already there and those added later."""
+    """A table as a stream of its files, those already there and those added later. A backlog comes in batches."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a pattern, which the file source accepts for a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

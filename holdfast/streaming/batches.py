@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from holdfast.functions.sql import week_of
 from holdfast.runtime import collect_bounded, ensure_replaceable, materialize, path_exists, small_frame
 from holdfast.sources.sinks import replace_partitions, write_parquet
 
@@ -38,28 +39,35 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> D
     return spark.read.schema(schema).parquet(path)
 
 
-def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Append a micro-batch's rows to a table, replacing those of an earlier attempt at the same batch."""
-    write_parquet(rows, f"{path}/batch_id={batch_id}")
+def append_once(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Append a micro-batch's rows to a table, replacing those of an earlier attempt at the same batch. Returns them."""
+    return write_parquet(rows, f"{path}/batch_id={batch_id}")
 
 
 def first_deliveries(batch: DataFrame, batch_id: int, ledger: str, key: str, arrived: str) -> DataFrame:
     """The rows of ``batch`` whose ``key`` no earlier batch had, each once, after noting them in the ledger.
 
-    Repeats are whole copies, so they share the never-null time ``arrived``. Only the part of the ledger in the
-    batch's own time range is read, and copies within the batch are dropped before the shuffle.
+    Repeats are whole copies, so they share the never-null time ``arrived``. The ledger is divided by the week of
+    that time, and only the batch's own weeks are listed and read, however long the history is.
     """
+    spark, week = batch.sparkSession, f"{week_of(arrived)} as week"
+    weeks = collect_bounded(batch.selectExpr(week).distinct(), MAX_TOUCHED_PARTITIONS, "weeks")
     fresh = batch.distinct()
-    if path_exists(batch.sparkSession, ledger):
-        noted = batch.sparkSession.read.schema(batch.selectExpr(key, arrived, "0L as batch_id").schema).parquet(ledger)
-        ends = batch.selectExpr(f"string(min({arrived}))", f"string(max({arrived}))").first()
-        in_range = F.col(arrived).between(*[F.lit(end).cast(batch.schema[arrived].dataType) for end in ends])
-        fresh = fresh.join(noted.where(in_range & (F.col("batch_id") < batch_id)), key, "left_anti")
+    if folders := [folder for row in weeks if path_exists(spark, folder := f"{ledger}/week={row.week}")]:
+        noted = spark.read.schema(batch.selectExpr(key, week, "0L as batch_id").schema).option("basePath", ledger)
+        fresh = fresh.join(noted.parquet(*folders).where(F.col("batch_id") < batch_id), key, "left_anti")
     fresh = materialize(fresh)
-    append_once(fresh.select(key, arrived), ledger, batch_id)
+    entries = fresh.selectExpr(key, week, f"{batch_id}L as batch_id").hint("rebalance", "week")
+    writer = entries.write.partitionBy("week", "batch_id").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(ledger, "overwrite")
     return fresh
 
 
+def is_staged(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether an earlier attempt at this batch got as far as touching the table in ``merge_into``."""
+    return all(path_exists(spark, f"{path}_staging/{name}") for name in (f"batch_id={batch_id}", "_SUCCESS"))
+
+
 def merge_into(
     changes: DataFrame, batch_id: int, path: str, partition: str, combine: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -70,7 +78,7 @@ def merge_into(
     """
     spark, staging = changes.sparkSession, f"{path}_staging"
     staged = f"{staging}/batch_id={batch_id}"
-    if not (path_exists(spark, staged) and path_exists(spark, f"{staging}/_SUCCESS")):
+    if not is_staged(spark, path, batch_id):
         changes = materialize(changes)
         touched = collect_bounded(changes.select(partition).distinct(), MAX_TOUCHED_PARTITIONS, "partitions")
         if not touched:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.models.model import Bundle
-from holdfast.models.scoring import FINAL, REPLY_TYPES, reply_to_requests, score_customers
+from holdfast.models.scoring import FINAL, REPLY_TYPES, Scorer, request_scorer, score_customers
 from holdfast.operators.portfolio import EXPOSURE_TYPES, latest_per_key
 from holdfast.runtime import materialize, output_folder, path_exists, spread
 from holdfast.schema import FEATURES, ID, ddl
@@ -17,6 +17,7 @@ from holdfast.sources.tables import read_feature_catalog, read_subscribers, stre
 from holdfast.streaming import batches
 
 CUSTOMERS_PER_SHARD = 1_000_000
+MERGE_SHARE = 0.25
 _MIN_SHARDS = 4
 _PORTFOLIO_TYPES = {ID: "string", "snapshot_id": "bigint", "snapshot_at": "timestamp_ntz", **EXPOSURE_TYPES}
 
@@ -29,12 +30,12 @@ def serve_requests(
     trigger: Mapping = batches.UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Answer each request once: valid ones in ``replies``, the others in ``rejected`` with body and reason."""
-    candidates = [name for name in bundles if name != FINAL]
+    candidates, reply = bundles.keys() - {FINAL}, request_scorer(requests.sparkSession, bundles)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = batches.first_deliveries(batch, batch_id, f"{output_dir}/seen", "request_id", "received_at")
         checked = materialize(validate_requests(spread(fresh), fields, candidates))
-        replies = reply_to_requests(checked.where("status = 'valid'"), bundles, accepted="true")
+        replies = reply(checked.where("status = 'valid'"), "true")
         rejected = checked.where("status != 'valid'").selectExpr(
             "request_id",
             "status",
@@ -68,6 +69,24 @@ def score_request_stream(
     return replies.union(rejected)
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, [ID], ["snapshot_at", "snapshot_id"]).drop("versions")
+
+
+def _unmerged_changes(spark: SparkSession, output_dir: str) -> DataFrame:
+    merges = batches.read_or_empty(spark, f"{output_dir}/portfolio_merges", "changes bigint, batch_id bigint")
+    (merged,) = merges.selectExpr("coalesce(max(batch_id), -1)").first()
+    schema = f"{ddl(_PORTFOLIO_TYPES)}, shard int, batch_id bigint"
+    changes = batches.read_or_empty(spark, f"{output_dir}/portfolio_changes", schema)
+    return changes.where(f"batch_id > {merged}").drop("batch_id")
+
+
+def read_portfolio(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current portfolio: the stored table, overruled by the changes that are not yet merged into it."""
+    stored = batches.read_or_empty(spark, f"{output_dir}/portfolio", f"{ddl(_PORTFOLIO_TYPES)}, shard int")
+    return _newest(stored.unionByName(_unmerged_changes(spark, output_dir))).select(*_PORTFOLIO_TYPES)
+
+
 def maintain_portfolio(
     customers: DataFrame,
     snapshots: DataFrame,
@@ -75,10 +94,11 @@ def maintain_portfolio(
     output_dir: str,
     trigger: Mapping = batches.UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Keep ``portfolio`` scored on each customer's newest record, starting from ``customers``.
+    """Keep the portfolio scored on each customer's newest record, starting from ``customers``; see ``read_portfolio``.
 
-    The table is divided by customer hash into shards, whose number the first run fixes, and only shards with
-    changes are rewritten. Snapshots without a customer or a time go to ``rejected``.
+    A micro-batch only appends its scores to ``portfolio_changes``. Once those amount to a quarter of ``portfolio``
+    they are merged into it, so on average a batch costs what it contains. That table is divided by customer hash
+    into shards, whose number the first run fixes. Snapshots without a customer or a time go to ``rejected``.
     """
     spark, table, layout = customers.sparkSession, f"{output_dir}/portfolio", f"{output_dir}/portfolio_layout"
     is_first_run = not path_exists(spark, batches.progress_folder(output_dir))
@@ -86,23 +106,31 @@ def maintain_portfolio(
         wanted = f"greatest(count(*) div {CUSTOMERS_PER_SHARD}, {_MIN_SHARDS})"
         write_parquet(customers.selectExpr(f"least({wanted}, {batches.MAX_TOUCHED_PARTITIONS}) as shards"), layout)
     (shards,) = spark.read.schema("shards bigint").parquet(layout).first()
+    scorer = Scorer(spark, [bundle.model])
 
     def scored(records: DataFrame) -> DataFrame:
         shard = f"int(pmod(xxhash64({ID}), {shards})) as shard"
-        return score_customers(records, bundle).selectExpr(*_PORTFOLIO_TYPES, shard)
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, [ID], ["snapshot_at", "snapshot_id"]).drop("versions")
+        return score_customers(records, bundle, scorer).selectExpr(*_PORTFOLIO_TYPES, shard)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        nonlocal unmerged, size
         reason = f"case when {ID} is null then 'no customer' when snapshot_at is null then 'no time' end as reason"
         checked = batch.selectExpr("*", reason)
         batches.append_once(checked.where("reason is not null"), f"{output_dir}/rejected", batch_id)
-        batches.merge_into(scored(checked.where("reason is null")), batch_id, table, "shard", newest)
+        changes = scored(checked.where("reason is null"))
+        unmerged += batches.append_once(changes, f"{output_dir}/portfolio_changes", batch_id).count()
+        if unmerged > MERGE_SHARE * size or batches.is_staged(spark, table, batch_id):
+            batches.merge_into(_unmerged_changes(spark, output_dir), batch_id, table, "shard", _newest)
+            batches.append_once(spark.sql(f"select {unmerged}L as changes"), f"{output_dir}/portfolio_merges", batch_id)
+            unmerged, size = 0, stored_rows()
+
+    def stored_rows() -> int:
+        return batches.read_or_empty(spark, table, ddl(_PORTFOLIO_TYPES)).count()
 
     if is_first_run:
         undated = ["bigint(null) as snapshot_id", "cast(null as timestamp_ntz) as snapshot_at"]
         replace_partitions(scored(customers.selectExpr(ID, *FEATURES, *undated)), table, "shard")
+    unmerged, size = _unmerged_changes(spark, output_dir).count(), stored_rows()
     return batches.start(snapshots, output_dir, handle, trigger)
 
 
@@ -118,4 +146,4 @@ def rescore_upsert_stream(
     snapshots = stream_table(spark, data_dir, "subscriber_snapshots", files_per_batch)
     bundle = load_bundle(spark, model_dir or data_dir)
     maintain_portfolio(read_subscribers(spark, data_dir), snapshots, bundle, output).awaitTermination()
-    return batches.read_or_empty(spark, f"{output}/portfolio", ddl(_PORTFOLIO_TYPES)).select(*_PORTFOLIO_TYPES)
+    return read_portfolio(spark, output)

@@ -78,11 +78,11 @@ def test_calibrated_models_match_the_churn_rate_of_new_records(spark, medium_dir
 )
 def test_every_family_can_be_calibrated(spark, small_dir, name, method):
     customers = read_subscribers(spark, small_dir)
-    model = fit_calibrated(customers, QUICK_CHURN_MODELS[name], method, folds=3)
+    model = fit_calibrated(customers, QUICK_CHURN_MODELS[name], [method], folds=3)[method]
     rows = customers.select("churn", prediction(spark, model).alias("p")).toPandas()
     assert rows.p.between(0, 1).all() and abs(rows.p.mean() - rows.churn.mean()) < 0.05
 
 
 def test_an_unknown_method_is_refused(spark, small_dir):
     with pytest.raises(ValueError, match="Unknown calibration method"):
-        fit_calibrated(read_subscribers(spark, small_dir), QUICK_CHURN_MODELS["logistic_regression"], "beta")
+        fit_calibrated(read_subscribers(spark, small_dir), QUICK_CHURN_MODELS["logistic_regression"], ["beta"])

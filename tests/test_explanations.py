@@ -212,6 +212,11 @@ def test_average_precision_is_exact_across_score_ranges(spark, monkeypatch):
     assert qualities == pytest.approx(expected, abs=1e-12)
 
 
+def test_a_block_makes_no_piece_for_a_range_without_scores():
+    cuts, scores = np.linspace(1, 0, 10_000), np.array([0.2, 0.2, 0.9])
+    assert permutation._pieces(cuts, 0, np.array([1.0, 0.0, 1.0]), scores)["rows"].to_pylist() == [[1], [2]]
+
+
 def test_importance_of_the_deployed_model_matches_local_shuffles(spark, small_dir, tmp_path):
     rows = explanations.permutation_importance(spark, small_dir, str(tmp_path)).collect()
     records, model = as_batch(read_subscribers(spark, small_dir)), load_bundle(spark, small_dir).model

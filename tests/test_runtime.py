@@ -33,6 +33,15 @@ def test_a_single_file_is_spread_over_the_cores(spark, small_dir):
     assert partitions.count() == spark.sparkContext.defaultParallelism
 
 
+def test_a_single_file_with_many_full_splits_is_not_shuffled(spark, small_dir):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 256)
+    try:
+        customers = read_subscribers(spark, small_dir)
+        assert runtime.spread(customers) is customers
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_literals_survive_the_sql_parser(spark):
     values = [*ODD_TEXTS, "霧🙂", "${spark.master}", "\\u0041", 0.1 + 0.2, 5e-324, -math.inf, 2**62, None]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values

@@ -74,6 +74,41 @@ def test_a_merge_that_dies_while_swapping_partitions_is_repaired_by_its_replay(s
     assert sorted(spark.read.parquet(path).collect()) == [(1, 0), (12, 1)]
 
 
+def test_a_batch_opens_only_its_own_weeks_of_the_ledger(spark, tmp_path):
+    def deliver(batch_id, first, last):
+        arrival = "timestamp_ntz'2024-01-01' + make_dt_interval(int(id)) as at"
+        batch = spark.range(first, last + 1).selectExpr("id", arrival)
+        return sorted(row.id for row in batches.first_deliveries(batch, batch_id, str(tmp_path), "id", "at").collect())
+
+    for week in range(6):
+        deliver(week, 7 * week, 7 * week + 5)
+    # Damage made up for the test, which no later batch may notice.
+    for file in tmp_path.glob("week=2024-01-[12]*/*/*.parquet"):
+        file.write_bytes(b"damaged")
+    assert deliver(6, 38, 43) == deliver(6, 38, 43) == [41, 42, 43] and deliver(7, 0, 8) == [6]
+
+
+def test_small_batches_leave_the_portfolio_alone_until_they_add_up(spark, small_dir, tmp_path):
+    (tmp_path / "subscriber_snapshots.parquet").mkdir()
+    snapshots, output = pq.read_table(f"{small_dir}/subscriber_snapshots.parquet"), tmp_path / "output"
+
+    def files_after(starts):
+        for start in starts:
+            file = tmp_path / "subscriber_snapshots.parquet" / f"part-{start}.parquet"
+            pq.write_table(snapshots.slice(start, 20), file)
+        stream = stream_table(spark, str(tmp_path), "subscriber_snapshots", files_per_batch=1)
+        customers, bundle = read_subscribers(spark, small_dir), load_bundle(spark, small_dir)
+        serving.maintain_portfolio(customers, stream, bundle, str(output)).awaitTermination()
+        return set(output.glob("portfolio/*/*.parquet"))
+
+    first = files_after([0])
+    assert files_after(range(20, 100, 20)) == first
+    changed = {row["customer_id"] for row in snapshots[:100].to_pylist() if row["snapshot_at"]} - {None}
+    current = serving.read_portfolio(spark, str(output)).collect()
+    assert {row.customer_id for row in current if row.snapshot_at} == changed
+    assert not files_after(range(100, 160, 20)) & first and len(list(output.glob("portfolio_merges/batch_id=*"))) == 1
+
+
 def test_rejected_requests_keep_their_body_and_replies_their_input(spark, small_dir, tmp_path):
     serving.score_request_stream(spark, small_dir, str(tmp_path))
     sent = {row["request_id"]: row["body"] for row in stored_rows(small_dir, "predict_requests")}

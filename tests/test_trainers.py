@@ -5,10 +5,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.models import blocks, forest
+from holdfast.models import blocks, forest, linear
 from holdfast.models.fitting import fit_family, fit_model
 from holdfast.models.model import Layers, link_loss
-from holdfast.models.network import BATCH_ROWS, backpropagate
+from holdfast.models.network import PENALTY_ROWS, backpropagate
 from holdfast.models.specs import Boosting, Forest, Linear, ModelSpec, Network, Task
 from holdfast.models.training_sets import Fit, TrainingSets
 from holdfast.operators.partials import unpacked
@@ -93,6 +93,28 @@ def test_the_first_boosting_stump_is_the_best_one(table):
     np.testing.assert_allclose(model.predict(TRAINING)[0], best, rtol=1e-6)
 
 
+def test_boosting_equals_a_plain_stage_by_stage_implementation(spark):
+    columns = [f"pmod(xxhash64(id, {seed}), 12) as {name}" for seed, name in enumerate("abc")]
+    rows = spark.range(2_000).selectExpr("id", *columns).selectExpr("*", "a * sin(b) + abs(c - 4) + sin(id) as amount")
+    settings = Boosting(stages=6, learning_rate=0.8, max_depth=3, subsample=1.0)
+    model = fit_model(rows, Task("amount", tuple("abc")), ModelSpec("model", "Model", "test", settings), "id")
+    records = pa.concat_batches(rows.toArrow().to_batches())
+    inputs, target = model.preparation.encode(records), records["amount"].to_numpy()
+
+    def tree(errors, own, depth):
+        sides = [own & (line <= cut) for line in inputs for cut in np.unique(line[own])[:-1]]
+        if not (depth and sides):
+            return own * errors[own].mean()
+        left = max(sides, key=lambda side: sum(errors[part].sum() ** 2 / part.sum() for part in (side, own & ~side)))
+        return tree(errors, left, depth - 1) + tree(errors, own & ~left, depth - 1)
+
+    estimates = np.full(len(target), target.mean())
+    for leaves in model.core.leaves(inputs, np.arange(settings.stages)):
+        step = settings.learning_rate * tree(target - estimates, np.ones(len(target), bool), settings.max_depth)
+        np.testing.assert_allclose(model.core.value[0, leaves], step, atol=1e-5)
+        estimates += step
+
+
 def test_every_boosted_leaf_is_a_newton_step_on_all_earlier_stages(sets):
     model = fitted(sets["binary"], Boosting(stages=70, learning_rate=0.1, subsample=1.0, min_leaf=5))
     trees, target = model.core, TRAINING["flag"].to_numpy()
@@ -167,11 +189,42 @@ def test_forest_trees_are_bootstrapped_and_respect_their_limits(sets):
     assert depth.max() == 6
 
 
-def test_leaves_grow_so_that_a_forest_stays_within_its_bound(sets, monkeypatch, caplog):
-    monkeypatch.setattr(forest, "MAX_NODES", 2_000)
-    trees = fitted(sets["regression"], Forest(trees=10, inputs_per_split="all")).core
-    assert 1_000 < len(trees.left) <= 2_000
-    assert "Using leaves of at least" in caplog.text
+def test_bootstrap_weights_even_out_the_classes_in_every_tree(sets):
+    (trees,) = forest.fit_forest(sets["multiclass"], [Fit(Forest(trees=6, max_depth=2), 0)], "bootstrap weights")
+    np.testing.assert_allclose(trees.value[:, :6], 1 / 3, rtol=1e-5)
+
+
+def test_a_fit_does_not_depend_on_the_size_of_the_cluster(spark, table, monkeypatch):
+    def predictions(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        spark.conf.set("spark.sql.shuffle.partitions", cores)
+        own = TrainingSets(table, TASKS["binary"], "id", {"all": "true"})
+        families = Boosting(stages=3), Forest(trees=90), Network(layers=(8,), max_passes=2)
+        return np.vstack([fitted(own, settings, "oversample").predict(NEW) for settings in families])
+
+    np.testing.assert_array_equal(predictions(1), predictions(8))
+
+
+def test_conjugate_gradients_reach_the_same_optimum_as_the_full_hessian(sets, monkeypatch):
+    exact = fitted(sets["multiclass"], Linear(), "weights")
+    monkeypatch.setattr(linear, "DENSE_SLOTS", 4)
+    iterated = fitted(sets["multiclass"], Linear(), "weights")
+    np.testing.assert_allclose(iterated.predict(NEW), exact.predict(NEW), atol=1e-7)
+
+
+def test_ten_thousand_cities(spark):
+    rows = spark.range(12_000).selectExpr("id", "string(if(id < 10000, id, 7)) as city", "sin(id) as x")
+    rows = rows.selectExpr("*", "x + if(city = '7', 3, 0) as amount")
+    own = TrainingSets(rows, Task("amount", ("city", "x")), "id", {"all": "true"})
+    records = pa.concat_batches(rows.where("id % 4 = 0").toArrow().to_batches())
+    assert len(own.preparations[0].slots) == 10_001
+    for settings in (
+        Linear(),
+        Forest(trees=2, max_depth=5, inputs_per_split="all"),
+        Boosting(stages=2, learning_rate=1.0),
+        Network(layers=(8,), learning_rate=0.03, max_passes=3),
+    ):
+        assert r_squared(records["amount"], fitted(own, settings).predict(records)[0]) > 0.9
 
 
 @pytest.mark.parametrize(("link", "outputs"), [("identity", 1), ("logistic", 1), ("softmax", 3)])
@@ -185,7 +238,7 @@ def test_backpropagation_matches_finite_differences(link, outputs):
     backpropagate(network, link, 2.0, (inputs, targets, weights), gradient)
 
     def loss():
-        penalty = sum((matrix**2).sum() for matrix in network.weights) / BATCH_ROWS
+        penalty = sum((matrix**2).sum() for matrix in network.weights) / PENALTY_ROWS
         return np.mean(weights * link_loss(link, network.margin(inputs), targets)) + penalty
 
     for values, derivatives in zip(network.weights + network.biases, gradient.weights + gradient.biases):
