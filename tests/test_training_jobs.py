@@ -7,7 +7,7 @@ import pytest
 from holdfast.models import selection, specs
 from holdfast.models.fitting import fit_model
 from holdfast.models.scoring import prediction
-from holdfast.plans import explanations, portfolio, secondary, training
+from holdfast.plans import evaluation, explanations, portfolio, releases, secondary, training
 from holdfast.plans.splits import walk_forward_folds
 from holdfast.plans.training_run import RunSettings, training_run
 from holdfast.schema import FEATURES
@@ -119,16 +119,17 @@ def test_reloaded_models_score_the_same(spark, awkward_dir, tmp_path):
     assert {(row.found, row.rows_compared, row.rows_changed) for row in rows.values()} == {(True, 500, 0)}
     assert rows["default"].test_pr_auc == max(row.test_pr_auc for row in rows.values())
     assert set(model_store.load_bundles(spark.newSession(), str(tmp_path / "models"))) == {*QUICK_CHURN_MODELS, "final"}
-    catalog = training.model_catalog(spark, str(tmp_path / "models")).collect()
-    listed = [row.metrics["pr_auc"] for row in catalog]
+    catalog = evaluation.model_catalog(spark, str(tmp_path / "models")).collect()
+    listed = [row.pr_auc for row in catalog]
     assert catalog[0].bundle == "final" and listed == sorted(listed, reverse=True)
+    assert [row.catalog_rank for row in catalog] == [None, 1, 2, 3, 4] and all(row.family for row in catalog)
 
 
-def test_a_second_save_replaces_the_store_and_a_broken_one_serves_nothing(spark, small_dir, tmp_path, monkeypatch):
+def test_a_save_replaces_only_its_bundles_and_a_broken_one_serves_nothing(spark, small_dir, tmp_path, monkeypatch):
     bundles, store = model_store.load_bundles(spark, small_dir), str(tmp_path)
     model_store.save_bundles(spark, store, bundles)
     model_store.save_bundles(spark, store, {"final": bundles["random_forest"]})
-    assert model_store.candidate_names(spark, store) == []
+    assert model_store.candidate_names(spark, store) == [name for name in bundles if name != "final"]
     assert model_store.load_bundle(spark, store).model_name == "random_forest"
 
     monkeypatch.setattr(model_store, "_unit_table", lambda *_: 1 / 0)
@@ -189,3 +190,21 @@ def test_a_training_run_agrees_with_everything_it_writes(spark, small_dir, tmp_p
     for name in ("random_forest", "gradient_boosting"):
         explained = explanations.tree_shap(spark, small_dir, str(tmp_path / "models"), name)
         assert explained.select("customer_id").distinct().count() == 500
+
+    replies = releases.train_and_serve(spark, small_dir, release_dir=str(tmp_path)).where("bundle = 'final'")
+    assert {row.threshold for row in replies.collect()} == {overview.final_model_threshold}
+
+    charts = secondary.secondary_dashboard(spark, small_dir, str(tmp_path), run_dir=str(tmp_path)).collect()
+    charted = {(row.task, row.item, row.metric): (row.item_rank, row.score) for row in charts}
+    assert len(charts) == len(charted) == 62
+    assert charted["lifetime_value", strongest[1].feature, "importance_mean"] == (2, strongest[1].importance_mean)
+    for task, score in (("revenue_at_risk", "r2"), ("engagement_category", "f1_macro")):
+        board = read_report(spark, tmp_path / "secondary" / task).collect()
+        for metric in (f"test_{score}", f"cv_{score}_mean"):
+            expected = [(rank, row[metric]) for rank, row in enumerate(board, start=1)]
+            assert [charted[task, row["name"], metric] for row in board] == expected
+        shown = read_report(spark, tmp_path / f"secondary_dashboard/{task}_leaderboard").first()
+        headline = read_report(spark, tmp_path / f"secondary_dashboard/{task}_headline").first()
+        assert shown[f"test_{score}"] == round(headline.test_score, 4) and headline.best_model == board[0]["name"]
+    with pytest.raises(FileNotFoundError, match="revenue_at_risk is absent"):
+        secondary.secondary_dashboard(spark, small_dir, run_dir=str(tmp_path / "models"))
