@@ -7,25 +7,35 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import plans, streaming
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 # Options that take Python objects, and so are not offered on the command line.
 _PYTHON_ONLY = ("models", "settings")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job packages that take a session and a table folder."""
+def jobs_in(module: ModuleType) -> Jobs:
+    """The public functions of a module that take a session and a table folder."""
+    return {
+        name: job
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def jobs() -> Jobs:
+    """The jobs of all modules in the job packages."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, job in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                is_own = job.__module__ == entry.name and not name.startswith("_")
-                if is_own and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = job
+            found |= jobs_in(importlib.import_module(entry.name))
     return found
 
 
@@ -37,10 +47,10 @@ def _option_value(text: str) -> Any:
         return text
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="holdfast", description="Customer-churn analytics on Apache Spark.")
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="holdfast", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -53,9 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Parse the command line and run the job. Cluster settings come from ``spark-submit`` or Spark's defaults."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)

@@ -131,7 +131,7 @@ def _family(trees: Trees) -> tuple[np.ndarray, np.ndarray]:
     return parents, roots
 
 
-def _survey(output: int, order: int, trees: Trees) -> tuple[float, np.ndarray]:
+def _outline(output: int, order: int, trees: Trees) -> tuple[float, np.ndarray]:
     """The mean output by cover, without the base, and the slots, or pairs of slots, that occur on a path."""
     trees, (parents, roots) = _summed(trees, output), _family(trees)
     is_leaf = trees.cut == np.inf
@@ -167,8 +167,8 @@ class _Explainer:
     def of(cls, model: Model, output: int, order: int) -> "_Explainer":
         if not has_trees(model):
             raise ValueError("Exact Shapley values need a tree model; use kernel_attributions for others.")
-        survey, slots = partial(_survey, output, order), model.preparation.slots
-        expected, codes = zip(*([survey(model.core)] if fits_a_task(model) else model.core.per_section(survey)))
+        outline, slots = partial(_outline, output, order), model.preparation.slots
+        expected, codes = zip(*([outline(model.core)] if fits_a_task(model) else model.core.per_section(outline)))
 
         def names(code: int) -> list[str]:
             return [slots[code >> 32 * place & 0xFFFFFFFF].slot for place in range(order)]
