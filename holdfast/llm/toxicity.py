@@ -72,7 +72,7 @@ def _compressed_lengths(dictionary: bytes, samples: list[bytes]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The two dictionaries, and the ``floor``: the length of a window that a dictionary holds whole."""
+    """The two dictionaries, and the ``floor``: the usual length of a window that a dictionary holds whole."""
 
     toxic: bytes
     ordinary: bytes
@@ -92,7 +92,7 @@ class Dictionaries:
 
         toxic_samples = samples(evidence * is_toxic)
         toxic, ordinary = _train_dictionary(toxic_samples), _train_dictionary(samples(counts[:, 0] * ~is_toxic))
-        return cls(toxic, ordinary, int(_compressed_lengths(toxic, toxic_samples).min()))
+        return cls(toxic, ordinary, int(np.median(_compressed_lengths(toxic, toxic_samples))))
 
     def describe(self, texts: pa.Array) -> np.ndarray:
         """Per text: 1, the log count of its distinct windows, and the log count of those at each threshold or above."""
