@@ -28,7 +28,7 @@ from holdfast.runtime import collect_bounded, materialize, ship_package
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 3 << 20
 _SCORED_TYPE = "struct<gains: array<double>, rare: array<struct<unit: string, times: long>>>"
 
 
@@ -91,8 +91,11 @@ def fit_language_model(documents: DataFrame, max_ngram: int = 5) -> LanguageMode
 
 
 def _least_frequent_count(words: DataFrame, max_bytes: int) -> float:
-    """The smallest power of two such that the words with at least that count take up no more than ``max_bytes``."""
-    bands = words.groupBy(F.length(F.bin("count")).alias("bits"))
+    """The smallest power of two such that the words with at least that count take up no more than ``max_bytes``.
+
+    It is never 1: a word that was seen once costs less to join once than to send to every executor.
+    """
+    bands = words.where("count > 1").groupBy(F.length(F.bin("count")).alias("bits"))
     sizes = bands.agg(F.expr("sum(12 + octet_length(unit) + 8 * size(gains))"))
     least, used = math.inf, 0
     for bits, size in sorted(collect_bounded(sizes, 64, "frequency bands"), reverse=True):
