@@ -25,7 +25,6 @@ from holdfast.functions.newton import minimize
 from holdfast.llm.arrays import matrix_rows, mixed, ranges, run_bounds, strings, text_batches, utf8
 from holdfast.llm.frames import lookup_side, text_function
 from holdfast.llm.words import plain_words
-from holdfast.operators.ordering import top_ranked
 from holdfast.runtime import materialize
 
 REJECT_AT = 0.7
@@ -135,8 +134,10 @@ def _family(texts: pa.Array) -> pa.Array:
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``text``, ``toxic`` and ``fold`` of the sample. A family of copies is one example, so it outvotes nobody."""
     labels = labels.selectExpr("doc_id", "int(toxic) as toxic").where("toxic in (0, 1)")
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(documents, "doc_id", "left_semi")
-    chosen = top_ranked(labels, [F.xxhash64("doc_id"), "doc_id"], max_examples, "draw", by=["toxic"])
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = materialize(labels.join(documents, "doc_id", "left_semi"))
+    class_sizes = F.broadcast(labels.groupBy("toxic").count())
+    chosen = labels.join(class_sizes, "toxic").where(f"pmod(xxhash64(doc_id), count) < {max_examples}")
     texts = documents.select("doc_id", "text").join(lookup_side(chosen), "doc_id")
     family = text_function(documents.sparkSession, _family, "long", _BATCH_BYTES)("text")
     examples = texts.withColumn("family", family).groupBy("family", "toxic").agg(F.min("text").alias("text"))
@@ -196,7 +197,7 @@ def _calibrate(examples: DataFrame, by_fold: Sequence[Dictionaries]) -> np.ndarr
 
 
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
-    """Learn from the whole texts of at most ``max_examples`` labelled documents per class, drawn by a hash of the id.
+    """Learn from whole labelled texts: of a class with more than ``max_examples``, a hash sample of about that many.
 
     ``labels`` has ``doc_id`` and ``toxic``. Values other than 0 and 1 and null ids are ignored, and a document that
     is labelled both ways is toxic. Without any example, every text with words scores 0.5.
