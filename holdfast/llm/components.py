@@ -58,10 +58,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.where("id != root").selectExpr("greatest(id, root) as id", "least(id, root) as root")
     while not _is_forest_of_stars(edges := materialize(edges.distinct())):
-        onward = edges.groupBy(F.col("id").alias("via")).agg(F.min("root").alias("lowest"))
+        onward = lookup_side(edges.groupBy(F.col("id").alias("via")).agg(F.min("root").alias("lowest")))
         edges = edges.withColumnRenamed("root", "via").join(onward, "via", "left")
-        edges = materialize(edges.selectExpr("id", "coalesce(lowest, via) as root"))
-        edges = edges.join(edges.groupBy("id").agg(F.min("root").alias("lowest")), "id")
+        edges = edges.selectExpr("id", "coalesce(lowest, via) as root")
+        edges = edges.join(lookup_side(edges.groupBy("id").agg(F.min("root").alias("lowest"))), "id")
         edges = edges.selectExpr("if(root = lowest, id, root) as id", "lowest as root")
     return edges
 

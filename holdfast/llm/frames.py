@@ -13,7 +13,10 @@ BROADCAST_BYTES = 32 << 20
 
 
 def lookup_side(frame: DataFrame, row_bytes: int | Column = 64) -> DataFrame:
-    """Store the smaller side of a join and measure it: up to ``BROADCAST_BYTES`` it is broadcast, else shuffled."""
+    """Store the smaller side of a join and measure it: up to ``BROADCAST_BYTES`` it is broadcast, else shuffled.
+
+    Storing it also lets Spark split a hot key of the shuffled join, which it cannot do right above an aggregate.
+    """
     stored = materialize(frame)
     size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored

@@ -117,7 +117,7 @@ def _final_buckets(sets: DataFrame, settings: ChosenPaths) -> DataFrame:
     for depth in itertools.count(1):
         members = splitting.selectExpr("id", f"inline({children})")
         buckets = members.groupBy("path").agg(F.count("*").alias("size"), F.min("id").alias("root")).where("size > 1")
-        members = materialize(members.join(buckets, "path"))
+        members = materialize(members.join(lookup_side(buckets), "path"))
         shrinks = F.coalesce(F.col("size") < settings.threshold * F.col("parent_size"), F.lit(True))
         goes_on = (F.col("size") > settings.small_bucket) & shrinks & F.lit(depth < settings.max_depth)
         ended.append(members.where(~goes_on))
@@ -155,7 +155,7 @@ def _meetings(groups: DataFrame, sets: DataFrame, tile_documents: int) -> DataFr
     Two blocks form a tile. A pair thus meets in exactly one tile, however many runs proposed it, and a document
     in a small component is shipped once.
     """
-    placed = (
+    placed = materialize(
         sets.select("id", "copies", (F.greatest("shingles", F.lit(1_000)) / (1_000 * tile_documents)).alias("share"))
         .join(groups, "id", "left_semi")
         .join(connected_components(groups), "id", "left")
@@ -163,8 +163,8 @@ def _meetings(groups: DataFrame, sets: DataFrame, tile_documents: int) -> DataFr
     )
     parts = placed.groupBy("root").agg(F.ceil(F.sum("share")).alias("parts"))
     block = "xxhash64(root, pmod(xxhash64(id), parts)) as block"
-    blocks = materialize(placed.join(parts, "root").selectExpr("id", "copies", block))
-    reached = groups.join(blocks, "id").select("root", "block").distinct()
+    blocks = materialize(placed.join(lookup_side(parts), "root").selectExpr("id", "copies", block))
+    reached = lookup_side(groups.join(blocks, "id").select("root", "block").distinct())
     return groups.join(reached, "root").groupBy("id").agg(F.collect_set("block").alias("partners")).join(blocks, "id")
 
 
