@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import lists, ranges, text_batches
-from holdfast.llm.frames import lookup_side
+from holdfast.llm.frames import lookup_side, prepare_for_texts
 from holdfast.llm.suffix_array import SuffixArray
 from holdfast.llm.words import Words, plain_words
-from holdfast.runtime import materialize, ship_package
+from holdfast.runtime import materialize
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 3 << 20
 BLOCK_BYTES = 8 << 20
 
 
@@ -69,7 +69,7 @@ def _search_shards(report: Callable, block: Broadcast, batches: Iterator[pa.Reco
 def _scan(documents: DataFrame, benchmark: DataFrame, report: Callable, schema: str, block_bytes: int) -> DataFrame:
     """What ``report`` gives for every shard and every block of the benchmark."""
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_for_texts(spark)
     texts = documents.selectExpr("bigint(doc_id) as doc_id", "xxhash64(text) as text_hash", "text")
     items = materialize(benchmark.select("item_id", "text").distinct())
     blocks = math.ceil((items.agg(F.sum(F.expr("32 + coalesce(octet_length(text), 0)"))).first()[0] or 1) / block_bytes)

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import as_matrix, matrix_rows, ranges, whole_groups
 from holdfast.llm.components import TALLY_SCHEMA, Copies, Tally
-from holdfast.llm.frames import tiles
+from holdfast.llm.frames import prepare_for_texts, tiles
 from holdfast.llm.multi_index import MultiIndex
-from holdfast.runtime import materialize, ship_package, small_frame
+from holdfast.runtime import materialize, small_frame
 
 _log = logging.getLogger(__name__)
 
@@ -141,7 +141,7 @@ def embedding_components(embeddings: DataFrame, settings: CosineSearch = CosineS
     other than ``vec_id`` and ``embedding`` are ignored.
     """
     spark = embeddings.sparkSession
-    ship_package(spark)
+    prepare_for_texts(spark)
     usable = "forall(embedding, x -> abs(x) < double('inf')) and exists(embedding, x -> x != 0)"
     digest = f"if({usable}, (xxhash64(embedding), xxhash64(1, embedding)), null) as digest"
     copies = Copies.of(embeddings.selectExpr("bigint(vec_id) as id", digest, "embedding").where("id is not null"))

@@ -10,6 +10,17 @@ from holdfast.llm.arrays import slices
 from holdfast.runtime import materialize, ship_package, shuffle_tasks
 
 BROADCAST_BYTES = 32 << 20
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Ship the package, and bound the session's Arrow batches in bytes unless its owner has done so.
+
+    Spark's default suits narrow rows. With texts it makes every task hold several buffers of 64 MiB off the heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
 
 
 def lookup_side(frame: DataFrame, row_bytes: int | Column = 64) -> DataFrame:
@@ -26,7 +37,7 @@ def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str, max_bytes: int
 ) -> Callable[[str | Column], Column]:
     """A column function that hands ``function`` whole texts, about ``max_bytes`` of them at a time."""
-    ship_package(spark)
+    prepare_for_texts(spark)
 
     @F.arrow_udf(result_type)
     def over_texts(texts: pa.Array) -> pa.Array:
@@ -38,7 +49,7 @@ def text_function(
 
 def grouped(frame: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Bring the rows of each group together, sorted, for ``arrays.whole_groups``. Groups must be bounded."""
-    ship_package(frame.sparkSession)
+    prepare_for_texts(frame.sparkSession)
     return frame.repartition(shuffle_tasks(frame.sparkSession), *keys).sortWithinPartitions(*keys, order)
 
 

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql import text_array
 from holdfast.llm.arrays import lists, matrix_rows, text_batches
-from holdfast.llm.frames import BROADCAST_BYTES, lookup_side, text_function
+from holdfast.llm.frames import BROADCAST_BYTES, lookup_side, prepare_for_texts, text_function
 from holdfast.llm.words import letter_words
-from holdfast.runtime import collect_bounded, materialize, ship_package
+from holdfast.runtime import collect_bounded, materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
@@ -74,7 +74,7 @@ def _gain_table(counts: DataFrame, kind: Column, kinds: int) -> DataFrame:
 
 def fit_language_model(documents: DataFrame, max_ngram: int = 5) -> LanguageModel:
     """Learn from the ``text`` of every row whose ``lang`` is not null. A repeated row counts each time."""
-    ship_package(documents.sparkSession)
+    prepare_for_texts(documents.sparkSession)
     examples = documents.select("lang", "text").where("lang is not null and text is not null")
     found = collect_bounded(examples.select("lang").distinct(), MAX_LANGUAGES, "languages")
     languages = sorted(row.lang for row in found)

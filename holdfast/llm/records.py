@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import bounds_of, lists, text_batches
-from holdfast.llm.frames import lookup_side
+from holdfast.llm.frames import lookup_side, prepare_for_texts
 from holdfast.llm.tokens import BATCH_BYTES, DocumentEncoder, checksums
-from holdfast.runtime import full_uri, materialize, path_exists, ship_package, shuffle_tasks
+from holdfast.runtime import full_uri, materialize, path_exists, shuffle_tasks
 
 _LENGTH, _CHECKSUM, _PAYLOAD_HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<q?B")
 # The constant that the Snappy and TFRecord framings add to a rotated checksum.
@@ -152,7 +152,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Scan the files into ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and ``ids``. Damage is an error."""
-    ship_package(spark)
+    prepare_for_texts(spark)
     uri = full_uri(spark, folder)
     shards = spark.read.schema(_SHARD_SCHEMA).parquet(f"{folder}/shards").repartition(shuffle_tasks(spark))
     return shards.mapInArrow(lambda batches: _record_batches(_scanned(uri, batches)), _RECORD_SCHEMA)
@@ -160,7 +160,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
     """As ``read_records``, for the given rows of the index only and in their order."""
-    ship_package(entries.sparkSession)
+    prepare_for_texts(entries.sparkSession)
     uri = full_uri(entries.sparkSession, folder)
     return entries.mapInArrow(lambda batches: _record_batches(_fetched(uri, batches)), _RECORD_SCHEMA)
 

@@ -13,10 +13,10 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from holdfast.llm.arrays import bounds_of, ranges, strings, utf8
-from holdfast.runtime import ship_package
+from holdfast.llm.frames import prepare_for_texts
 
-BATCH_BYTES = 6 << 20
-_MEMORY_BYTES = 96 << 20
+BATCH_BYTES = 4_500_000
+_MEMORY_BYTES = 56 << 20
 _WORDS_PER_CALL = 2_000
 # A tokenizer must read this text the same whole and word by word, or it is always given whole texts.
 _PROBE = "It's a test, e.g. of\ncafé  au 12 345.\n\n Lait,\t'so' ... - ÉTÉ \n  end. New York of the\r\nx "
@@ -43,6 +43,7 @@ class _WordMemory:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._forget()
         special = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = _PROBE + " ".join(special) + _PROBE
@@ -50,7 +51,8 @@ class _WordMemory:
         self._by_word = self.encode(pa.array([probe]))[0].tolist() == self._library_ids([probe])[0]
 
     def _forget(self) -> None:
-        self._words, self._ids, self._bounds = pa.array([], pa.string()), np.empty(0, np.int32), np.zeros(1, np.int64)
+        self._words = pa.array([], pa.string())
+        self._ids, self._bounds = np.empty(0, self._id_type), np.zeros(1, np.int32)
 
     def _library_ids(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -59,9 +61,9 @@ class _WordMemory:
         ids, lengths = [self._ids], []
         for start in range(0, len(words), _WORDS_PER_CALL):
             encoded = self._library_ids(words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist())
-            ids.append(np.fromiter(itertools.chain.from_iterable(encoded), np.int32))
+            ids.append(np.fromiter(itertools.chain.from_iterable(encoded), self._id_type))
             lengths.extend(map(len, encoded))
-        self._bounds = np.append(self._bounds, len(self._ids) + bounds_of(lengths)[1:])
+        self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds_of(lengths)[1:]], dtype=np.int32)
         self._words, self._ids = pa.concat_arrays([self._words, words]), np.concatenate(ids)
 
     def _entries(self, words: pa.Array) -> np.ndarray:
@@ -97,14 +99,14 @@ class DocumentEncoder:
     """
 
     def __init__(self, spark: SparkSession, path: str | Path, end_id: int):
-        ship_package(spark)
+        prepare_for_texts(spark)
         self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
         self._end_id = end_id
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and each text's bounds in them. A null or empty text is just the end id."""
         ids, bounds = _memory_of(self._definition.value).encode(texts)
-        return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+        return np.insert(ids.astype(np.int32), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
 
 def checksums(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -39,7 +39,7 @@ _MIN_RATE_RATIO, _MIN_EVIDENCE = 25, 7.5
 _LEVEL = 13
 # The frame marks a window's ends and makes it long enough to be compressed rather than stored.
 _FRAME = (b"<" * 4, b">" * 12)
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 4_500_000
 
 
 def _windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
