@@ -29,8 +29,9 @@ def lookup_side(frame: DataFrame, row_bytes: int | Column = 64) -> DataFrame:
     Storing it also lets Spark split a hot key of the shuffled join, which it cannot do right above an aggregate.
     """
     stored = materialize(frame)
-    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    in_few_tasks = stored.coalesce(frame.sparkSession.sparkContext.defaultParallelism)
+    size = in_few_tasks.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(in_few_tasks) if size <= BROADCAST_BYTES else stored
 
 
 def text_function(
