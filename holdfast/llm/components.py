@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import lookup_side
+from holdfast.llm.frames import compact, lookup_side
 from holdfast.runtime import materialize
 
 TALLY_SCHEMA = "id long, root long, n_links long"
@@ -57,7 +57,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     et al., 2014). Each is a map-side minimum and a join, so no task has to hold a component or a node's links.
     """
     edges = links.where("id != root").selectExpr("greatest(id, root) as id", "least(id, root) as root")
-    while not _is_forest_of_stars(edges := materialize(edges.distinct())):
+    while not _is_forest_of_stars(edges := compact(edges.distinct())):
         onward = lookup_side(edges.groupBy(F.col("id").alias("via")).agg(F.min("root").alias("lowest")))
         edges = edges.withColumnRenamed("root", "via").join(onward, "via", "left")
         edges = edges.selectExpr("id", "coalesce(lowest, via) as root")
@@ -80,13 +80,13 @@ class Copies:
     @classmethod
     def of(cls, rows: DataFrame) -> "Copies":
         """From rows with ``id`` and ``digest``, which are read twice. An item without a digest stays alone."""
-        members = materialize(rows.groupBy("id").agg(F.min("digest").alias("digest"), F.count("*").alias("n_rows")))
+        members = compact(rows.groupBy("id").agg(F.min("digest").alias("digest"), F.count("*").alias("n_rows")))
         groups = members.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         return cls(members, materialize(groups.join(rows.drop("id").dropDuplicates(["digest"]), "digest")))
 
     def classes(self, tallies: DataFrame) -> DataFrame:
         """``id``, ``class_id``, ``n_links`` and ``n_rows`` of every item, given the tallies of the distinct ones."""
-        tallies = materialize(tallies)
+        tallies = compact(tallies)
         linked = (
             self.distinct.select("id", "digest", "copies")
             .join(tallies.groupBy("id").agg(F.sum("n_links").alias("others")), "id", "left")

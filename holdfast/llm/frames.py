@@ -23,15 +23,25 @@ def prepare_for_texts(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
 
 
+def _measured(frame: DataFrame, row_bytes: int | Column) -> tuple[DataFrame, bool]:
+    stored = materialize(frame)
+    in_few_tasks = stored.coalesce(frame.sparkSession.sparkContext.defaultParallelism)
+    is_small = (in_few_tasks.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= BROADCAST_BYTES
+    return in_few_tasks if is_small else stored, is_small
+
+
+def compact(frame: DataFrame, row_bytes: int | Column = 64) -> DataFrame:
+    """Store a table that may be tiny beside the corpus. If it is, the steps that read it take one task per core."""
+    return _measured(frame, row_bytes)[0]
+
+
 def lookup_side(frame: DataFrame, row_bytes: int | Column = 64) -> DataFrame:
     """Store the smaller side of a join and measure it: up to ``BROADCAST_BYTES`` it is broadcast, else shuffled.
 
     Storing it also lets Spark split a hot key of the shuffled join, which it cannot do right above an aggregate.
     """
-    stored = materialize(frame)
-    in_few_tasks = stored.coalesce(frame.sparkSession.sparkContext.defaultParallelism)
-    size = in_few_tasks.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(in_few_tasks) if size <= BROADCAST_BYTES else stored
+    stored, is_small = _measured(frame, row_bytes)
+    return F.broadcast(stored) if is_small else stored
 
 
 def text_function(

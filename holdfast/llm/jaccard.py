@@ -31,7 +31,7 @@ from holdfast.llm.arrays import (
     whole_groups,
 )
 from holdfast.llm.components import TALLY_SCHEMA, Copies, Tally, connected_components, unite
-from holdfast.llm.frames import grouped, lookup_side, text_function
+from holdfast.llm.frames import compact, grouped, lookup_side, text_function
 from holdfast.llm.words import plain_words
 from holdfast.runtime import materialize
 
@@ -117,14 +117,14 @@ def _final_buckets(sets: DataFrame, settings: ChosenPaths) -> DataFrame:
     for depth in itertools.count(1):
         members = splitting.selectExpr("id", f"inline({children})")
         buckets = members.groupBy("path").agg(F.count("*").alias("size"), F.min("id").alias("root")).where("size > 1")
-        members = materialize(members.join(lookup_side(buckets), "path"))
+        members = compact(members.join(lookup_side(buckets), "path"))
         shrinks = F.coalesce(F.col("size") < settings.threshold * F.col("parent_size"), F.lit(True))
         goes_on = (F.col("size") > settings.small_bucket) & shrinks & F.lit(depth < settings.max_depth)
         ended.append(members.where(~goes_on))
         if not members.where(goes_on).count():
             return functools.reduce(DataFrame.unionByName, ended)
         parents = members.where(goes_on).groupBy("id").agg(F.collect_list(F.struct("path", "size")).alias("parents"))
-        splitting = materialize(splitting.drop("parents").join(parents, "id"))
+        splitting = compact(splitting.drop("parents").join(parents, "id"), 8 * POSITIONS)
 
 
 def _search_small_buckets(min_agreement: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +146,7 @@ def _candidate_groups(sets: DataFrame, settings: ChosenPaths) -> DataFrame:
     is_small = F.col("size") <= settings.small_bucket
     small = grouped(buckets.where(is_small).join(sets, "id").select("id", "path", "sketch"), ["path"], "id")
     close = small.mapInArrow(functools.partial(_search_small_buckets, settings.min_agreement()), "id long, root long")
-    return materialize(close.unionByName(buckets.where(~is_small).select("id", "root")).distinct())
+    return compact(close.unionByName(buckets.where(~is_small).select("id", "root")).distinct())
 
 
 def _meetings(groups: DataFrame, sets: DataFrame, tile_documents: int) -> DataFrame:
@@ -155,7 +155,7 @@ def _meetings(groups: DataFrame, sets: DataFrame, tile_documents: int) -> DataFr
     Two blocks form a tile. A pair thus meets in exactly one tile, however many runs proposed it, and a document
     in a small component is shipped once.
     """
-    placed = materialize(
+    placed = compact(
         sets.select("id", "copies", (F.greatest("shingles", F.lit(1_000)) / (1_000 * tile_documents)).alias("share"))
         .join(groups, "id", "left_semi")
         .join(connected_components(groups), "id", "left")
@@ -163,7 +163,7 @@ def _meetings(groups: DataFrame, sets: DataFrame, tile_documents: int) -> DataFr
     )
     parts = placed.groupBy("root").agg(F.ceil(F.sum("share")).alias("parts"))
     block = "xxhash64(root, pmod(xxhash64(id), parts)) as block"
-    blocks = materialize(placed.join(lookup_side(parts), "root").selectExpr("id", "copies", block))
+    blocks = compact(placed.join(lookup_side(parts), "root").selectExpr("id", "copies", block))
     reached = lookup_side(groups.join(blocks, "id").select("root", "block").distinct())
     return groups.join(reached, "root").groupBy("id").agg(F.collect_set("block").alias("partners")).join(blocks, "id")
 
