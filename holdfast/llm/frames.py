@@ -58,10 +58,10 @@ def text_function(
     return over_texts.asNondeterministic()
 
 
-def grouped(frame: DataFrame, keys: list[str], order: str) -> DataFrame:
+def grouped(frame: DataFrame, keys: list[str], *order: str) -> DataFrame:
     """Bring the rows of each group together, sorted, for ``arrays.whole_groups``. Groups must be bounded."""
     prepare_for_texts(frame.sparkSession)
-    return frame.repartition(shuffle_tasks(frame.sparkSession), *keys).sortWithinPartitions(*keys, order)
+    return frame.repartition(shuffle_tasks(frame.sparkSession), *keys).sortWithinPartitions(*keys, *order)
 
 
 def tiles(left: DataFrame, right: DataFrame, tile_share: Column) -> DataFrame:
