@@ -7,7 +7,7 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from typing import Any
@@ -73,15 +73,20 @@ def _file_bytes(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
-def ensure_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail if ``path`` holds anything but the files of a table that Spark wrote."""
+def names_in(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names of the files and folders directly in ``path``, if it exists."""
     file_system, location = _hadoop_path(spark, path)
     if file_system.exists(location):
         entries = file_system.listStatusIterator(location)
         while entries.hasNext():
-            name = entries.next().getPath().getName()
-            if not (name.startswith(("part-", "_", ".")) or "=" in name):
-                raise FileExistsError(f"{path} holds {name}, which no job wrote; choose another output folder.")
+            yield entries.next().getPath().getName()
+
+
+def ensure_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` holds anything but the files of a table that Spark wrote."""
+    for name in names_in(spark, path):
+        if not (name.startswith(("part-", "_", ".")) or "=" in name):
+            raise FileExistsError(f"{path} holds {name}, which no job wrote; choose another output folder.")
 
 
 def _add_sources(archive: zipfile.ZipFile, folder, prefix: str) -> None:

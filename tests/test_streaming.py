@@ -83,11 +83,28 @@ def test_a_batch_opens_only_its_own_weeks_of_the_ledger(spark, tmp_path):
     for week in range(6):
         deliver(week, 7 * week, 7 * week + 5)
     # Damage made up for the test, which no later batch may notice.
-    for file in tmp_path.glob("week=2024-01-[12]*/*/*.parquet"):
+    for file in tmp_path.glob("week=2024-01-[12]*/**/*.parquet"):
         file.write_bytes(b"damaged")
     assert deliver(6, 38, 43) == deliver(6, 38, 43) == [41, 42, 43] and deliver(7, 0, 8) == [6]
 
 
+def test_a_busy_week_is_read_from_a_few_merged_segments(spark, tmp_path):
+    def deliver(batch_id, last):
+        batch = spark.range(0, last + 1, numPartitions=1).selectExpr("id", "timestamp_ntz'2024-01-01' as at")
+        return [row.id for row in batches.first_deliveries(batch, batch_id, str(tmp_path), "id", "at").collect()]
+
+    assert [deliver(number, number) for number in range(15)] == [[number] for number in range(15)]
+    assert deliver(15, -1) == []
+    # As if an attempt had died just after making its segment's folder.
+    (tmp_path / "week=2024-01-01" / "segment=16").mkdir()
+    assert deliver(16, 15) == deliver(16, 15) == [15]
+    replaced = [file for file in tmp_path.glob("**/*.parquet") if "segment=16" not in file.parts]
+    # Damage made up for the test, which no later batch may notice.
+    for file in replaced:
+        file.write_bytes(b"damaged")
+    assert len(replaced) == 15 and deliver(17, 15) == [] and deliver(18, 16) == [16] and deliver(19, 17) == [17]
+
+
 def test_small_batches_leave_the_portfolio_alone_until_they_add_up(spark, small_dir, tmp_path):
     (tmp_path / "subscriber_snapshots.parquet").mkdir()
     snapshots, output = pq.read_table(f"{small_dir}/subscriber_snapshots.parquet"), tmp_path / "output"
