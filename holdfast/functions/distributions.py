@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 SMALLEST_P_VALUE = 1e-12
 # Beyond this squared, scaled Kolmogorov-Smirnov statistic the tail is below double precision.
 _NEGLIGIBLE_TAIL = 20
+# A power of e that is well within the range of a double.
+_SAFE_EXPONENT = 500
 
 
 def reported(p_value: Column) -> Column:
@@ -38,20 +40,31 @@ def chi_square_tail(statistic: float, dof: int) -> float:
 def exact_ks_tail(statistic: float, n: int, m: int) -> float:
     """Chance that two samples of sizes n and m from one continuous law differ by ``statistic`` or more.
 
-    Each way to interleave the samples is a lattice path. This counts, line by line, the paths that stay in the
-    band where the gap is smaller. The counts are held as a share of all paths and a separate power of two.
+    Each way to interleave the samples is a lattice path, and a random walk that heads for (n, m) takes all of them
+    equally often. Line by line, this follows the chance that the walk reaches a point of the band where the gap is
+    smaller after having been outside it. Unlike counts of paths, these chances fit a double at any sample size.
     """
     n, m = sorted((n, m))
     gap = round(statistic * n * m)
     if statistic**2 * n * m / (n + m) > _NEGLIGIBLE_TAIL:
         return 0.0
-    paths, exponent = (np.arange(m + 1) == 0).astype(float), 0
-    for line in range(n + 1):
-        band = paths[max((line * m - gap) // n + 1, 0) : (line * m + gap - 1) // n + 1]
-        if not band.any():
+    across, along = n / (n + m), m / (n + m)
+    log_factorials = np.fromiter(map(math.lgamma, range(1, n + m + 2)), float)
+
+    def reaching(line: int, place: int | np.ndarray) -> float | np.ndarray:
+        ways = log_factorials[line + place] - log_factorials[line] - log_factorials[place]
+        return np.exp(ways + line * math.log(across) + place * math.log(along))
+
+    decay = along ** np.arange(1, min(int(_SAFE_EXPONENT / -math.log(along)), m) + 2)
+    strayed, end = np.zeros(m + 1), min((gap - 1) // n, m) + 1
+    for line in range(1, n + 1):
+        start, last_end, end = max((line * m - gap) // n + 1, 0), end, min((line * m + gap - 1) // n, m) + 1
+        if start >= last_end:
             return 1.0
-        np.cumsum(band, out=band)
-        scale = math.frexp(band[-1])[1]
-        band *= math.ldexp(line / (m + line) if line else 1.0, -scale)
-        exponent += scale
-    return 1 - math.ldexp(paths[m], exponent)
+        strayed[last_end:end] = reaching(line - 1, np.arange(last_end, end))
+        entering = reaching(line, start - 1) if start else 0.0
+        for first in range(start, end, len(decay)):
+            part = strayed[first:end][: len(decay)]
+            part[:] = (entering + across * np.cumsum(part / decay[: len(part)])) * decay[: len(part)]
+            entering = part[-1]
+    return float(strayed[m] / reaching(n, m))

@@ -15,11 +15,12 @@ from holdfast.functions.distributions import chi_square_tail, exact_ks_tail, kol
 from holdfast.functions.sql import array_of, finite, literal, quoted
 from holdfast.operators.ordering import running_sums
 from holdfast.operators.profile import category_counts, feature_name, number_cells, split_by_type
-from holdfast.runtime import collect_bounded, ship_package
+from holdfast.runtime import collect_bounded, ship_package, shuffle_tasks
 
 SIGNIFICANCE = 0.05
 WASSERSTEIN_LIMIT = 0.1
 NUMERIC_METHODS = ("ks", "wasserstein")
+P_VALUE_METHODS = ("asymptotic", "exact")
 MAX_BATCHES = 10_000
 _BATCHES_PER_PASS = 32
 
@@ -72,28 +73,28 @@ def kolmogorov_smirnov(
     columns: Sequence[str],
     batch: str,
     significance: float = SIGNIFICANCE,
-    exact_up_to: int = 0,
+    p_value_method: str | None = None,
 ) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test of numeric ``columns``.
 
-    The p-value is the large-sample one, or exact where neither side has more than ``exact_up_to`` values. If
-    that is set, the column ``p_value_method`` says which.
+    The p-value is the large-sample one unless ``p_value_method`` is ``"exact"``, which holds at every sample size.
+    A method that the caller names is returned as a column.
     """
+    if p_value_method not in (None, *P_VALUE_METHODS):
+        raise ValueError(f"Unknown p-value method {p_value_method!r}; choose one of {P_VALUE_METHODS}.")
     tests = distribution_gaps(baseline, current, columns, batch).drop("area")
     tests = tests.withColumnRenamed("largest_gap", "statistic")
-    p_value = kolmogorov_tail(
-        "statistic * sqrt(double(baseline_count) * current_count / (baseline_count + current_count))"
-    )
-    if exact_up_to:
+    if p_value_method == "exact":
         ship_package(baseline.sparkSession)
-
-        @F.udf("double", useArrow=True)
-        def exact(statistic: float, n: int, m: int) -> float | None:
-            return exact_ks_tail(statistic, n, m) if max(n, m) <= exact_up_to else None
-
-        p_value = F.coalesce(exact("statistic", "baseline_count", "current_count"), p_value)
-        method = f"if(greatest(baseline_count, current_count) <= {exact_up_to}, 'exact', 'asymptotic')"
-        tests = tests.withColumn("p_value_method", F.expr(method))
+        # The rows are few and each is costly, so Spark must not merge them into one task.
+        tests = tests.repartition(shuffle_tasks(baseline.sparkSession))
+        p_value = F.udf(exact_ks_tail, "double", useArrow=True)("statistic", "baseline_count", "current_count")
+    else:
+        p_value = kolmogorov_tail(
+            "statistic * sqrt(double(baseline_count) * current_count / (baseline_count + current_count))"
+        )
+    if p_value_method:
+        tests = tests.withColumn("p_value_method", F.lit(p_value_method))
     tests = tests.withColumn("p_value", reported(p_value))
     return tests.withColumn("drift_detected", F.col("p_value") < significance)
 

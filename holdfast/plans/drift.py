@@ -22,12 +22,9 @@ def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.kolmogorov_smirnov(*_by_month(spark, data_dir, NUMERIC_FEATURES))
 
 
-def drift_ks_exact(spark: SparkSession, data_dir: str, exact_up_to: int = 10_000) -> DataFrame:
-    """Run the Kolmogorov-Smirnov tests with exact p-values for samples of up to ``exact_up_to`` values.
-
-    Larger samples get the large-sample p-value, and ``p_value_method`` names the one that each row has.
-    """
-    return drift.kolmogorov_smirnov(*_by_month(spark, data_dir, NUMERIC_FEATURES), exact_up_to=exact_up_to)
+def drift_ks_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the Kolmogorov-Smirnov tests with exact p-values, whatever the sizes of the samples."""
+    return drift.kolmogorov_smirnov(*_by_month(spark, data_dir, NUMERIC_FEATURES), p_value_method="exact")
 
 
 def drift_ks_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,10 @@ def samples(spark, baseline, current, kind="double"):
 
 def test_shifted_samples(spark):
     shifted = samples(spark, [1.0, 2.0, 3.0, 4.0, None], [3.0, 4.0, 5.0, 6.0, math.nan])
-    test = drift.kolmogorov_smirnov(*shifted, exact_up_to=4).first()
+    test = drift.kolmogorov_smirnov(*shifted, p_value_method="exact").first()
     assert (test.baseline_count, test.current_count, test.statistic) == (4, 4, 0.5)
     assert test.p_value == pytest.approx(0.771429, abs=1e-6)
-    large = drift.kolmogorov_smirnov(*shifted, exact_up_to=3).first()
+    large = drift.kolmogorov_smirnov(*shifted, p_value_method="asymptotic").first()
     assert large.p_value == pytest.approx(0.699374, abs=1e-6)
     assert (test.p_value_method, large.p_value_method) == ("exact", "asymptotic")
     verdict = drift.drift_verdicts(*shifted, "wasserstein").first()
@@ -49,6 +49,8 @@ def test_more_batches_than_one_pass_takes(spark):
 def test_an_unknown_method_is_refused(spark):
     with pytest.raises(ValueError, match="Unknown drift method"):
         drift.drift_verdicts(*samples(spark, [1.0], [1.0]), "psi")
+    with pytest.raises(ValueError, match="Unknown p-value method"):
+        drift.kolmogorov_smirnov(*samples(spark, [1.0], [1.0]), p_value_method="auto")
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
@@ -91,3 +93,18 @@ def test_the_exact_ks_tail_counts_all_arrangements(n, m, data):
     ]
     gap = data.draw(st.sampled_from(gaps))
     assert exact_ks_tail(gap / (n * m), n, m) == pytest.approx(np.mean(np.array(gaps) >= gap))
+
+
+def test_a_small_batch_gets_an_exact_p_value_against_a_large_baseline(spark, monkeypatch):
+    monkeypatch.setattr(queries, "_by_month", lambda *_: samples(spark, map(float, range(20_000)), [1_999.5]))
+    test = queries.drift_ks_exact(spark, "").first()
+    # Of the 20,001 ranks that the one value can have, 2,001 at either end are as far out.
+    assert (test.p_value_method, test.p_value) == ("exact", pytest.approx(2 * 2_001 / 20_001))
+
+
+@pytest.mark.parametrize("steps", [200, 700, 1_100])
+def test_the_exact_ks_tail_of_large_equal_samples_matches_the_reflection_formula(steps):
+    size = 50_000
+    shares = np.cumprod((size - np.arange(size)) / (size + 1 + np.arange(size)))[steps - 1 :: steps]
+    tail = 2 * (shares[::2].sum() - shares[1::2].sum())
+    assert exact_ks_tail(steps / size, size, size) == pytest.approx(tail, rel=1e-7, abs=0)
