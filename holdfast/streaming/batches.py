@@ -1,24 +1,23 @@
 """Micro-batch steps with an exactly-once effect on plain Parquet tables.
 
 Spark replays the last micro-batch after a failure, so every step here can be repeated. There is no watermark:
-a row counts however late it comes, and what has been seen is kept in tables rather than in executor memory.
+a row counts however late it comes, and what has been seen is kept in Spark's state store, on disk.
 """
 
-import bisect
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from holdfast.functions.sql import week_of
-from holdfast.runtime import collect_bounded, ensure_replaceable, materialize, names_in, path_exists, small_frame
+from holdfast.runtime import collect_bounded, ensure_replaceable, materialize, path_exists, small_frame
 from holdfast.sources.sinks import replace_partitions, write_parquet
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
 MAX_TOUCHED_PARTITIONS = 100_000
-_SEGMENTS_PER_MERGE = 4
+_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start(
@@ -46,53 +45,26 @@ def append_once(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     return write_parquet(rows, f"{path}/batch_id={batch_id}")
 
 
-def _span(segment: int) -> int:
-    """How many batches' keys a ledger segment holds: every 4th holds the last 4, every 16th the last 16, and so on."""
-    return 1 if segment % _SEGMENTS_PER_MERGE else _SEGMENTS_PER_MERGE * _span(segment // _SEGMENTS_PER_MERGE)
-
-
-def _covering(folder: str, last: int, after: int = 0) -> Iterator[str]:
-    """The few segments that hold all keys of those beyond number ``after``, up to number ``last``."""
-    while last > after:
-        yield f"{folder}/segment={last}"
-        last -= _span(last)
-
-
-def _earlier_segments(spark: SparkSession, folder: str, batch_id: int) -> int:
-    """How many segments, numbered from 1, the batches before ``batch_id`` wrote. The folder is not listed."""
-
-    def is_free(segment: int) -> bool:
-        writers = (name.partition("batch_id=")[2] for name in names_in(spark, f"{folder}/segment={segment}"))
-        return not any(writer.isdigit() and int(writer) < batch_id for writer in writers)
-
-    return bisect.bisect_left(range(1, batch_id + 1), True, key=is_free)
-
-
-def first_deliveries(batch: DataFrame, batch_id: int, ledger: str, key: str, arrived: str) -> DataFrame:
-    """The rows of ``batch`` whose ``key`` no earlier batch had, each once, after noting them in the ledger.
+def start_on_first_deliveries(
+    stream: DataFrame, key: str, output_dir: str, handle: Callable[[DataFrame, int], None], trigger: Mapping
+) -> StreamingQuery:
+    """Like ``start``, but ``handle`` gets each ``key`` once, however late it is delivered again.
 
-    Repeats are whole copies, so they share the never-null time ``arrived``. The ledger is divided by the week of
-    that time, and a batch adds one segment to each of its weeks. Some segments take in the ones before them, so
-    the number that a batch opens grows only with the logarithm of a week's batches. Nothing is ever removed.
+    The keys are kept in RocksDB unless the session names another state store. A micro-batch is stored before it is
+    handled, so that its state is committed in full and once, however often ``handle`` reads it.
     """
-    spark, week = batch.sparkSession, f"{week_of(arrived)} as week"
-    layout = batch.selectExpr(key, week, "0L as segment", "0L as batch_id")
-
-    def noted_in(segments: list[str]) -> DataFrame:
-        return spark.read.schema(layout.schema).option("basePath", ledger).parquet(*segments).select(key, "week")
-
-    places, current, merging = [], [], []
-    for row in collect_bounded(layout.select("week").distinct(), MAX_TOUCHED_PARTITIONS, "weeks"):
-        last = _earlier_segments(spark, folder := f"{ledger}/week={row.week}", batch_id)
-        places.append({"week": row.week, "segment": last + 1, "batch_id": batch_id})
-        current += _covering(folder, last)
-        merging += _covering(folder, last, after=last + 1 - _span(last + 1))
-    fresh = materialize(batch.distinct().join(noted_in(current), key, "left_anti") if current else batch.distinct())
-    entries = fresh.selectExpr(key, week).union(noted_in(merging)) if merging else fresh.selectExpr(key, week)
-    entries = entries.join(F.broadcast(small_frame(spark, places, layout.drop(key).schema)), "week")
-    writer = entries.hint("rebalance", "week").write.partitionBy("week", "segment", "batch_id")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(ledger, "overwrite")
-    return fresh
+
+    def handle_stored(batch: DataFrame, batch_id: int) -> None:
+        handle(materialize(batch), batch_id)
+
+    conf = stream.sparkSession.conf
+    if is_unset := conf.get(_STORE_SETTING, None) is None:
+        conf.set(_STORE_SETTING, _ROCKSDB)
+    try:
+        return start(stream.dropDuplicates([key]), output_dir, handle_stored, trigger)
+    finally:
+        if is_unset:
+            conf.unset(_STORE_SETTING)
 
 
 def is_staged(spark: SparkSession, path: str, batch_id: int) -> bool:

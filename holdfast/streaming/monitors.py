@@ -50,21 +50,19 @@ def track_daily_metrics(
     def added_up(days: DataFrame) -> DataFrame:
         return with_verdict(days.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in COUNTS]))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batches.first_deliveries(batch, batch_id, f"{output_dir}/seen", "score_id", "logged_at")
+    def handle(fresh: DataFrame, batch_id: int) -> None:
         counts = confusion_counts(with_thresholds(fresh, settings), keys, "threshold")
         batches.merge_into(with_verdict(counts), batch_id, f"{output_dir}/daily_metrics", "batch_month", added_up)
 
     outcomes = score_log.where(EVALUABLE_SCORE).selectExpr(
         "score_id",
-        "logged_at",
         "model_release",
         "date(scored_at) as batch_day",
         f"{month_of('scored_at')} as batch_month",
         "outcome as label",
         "probability as score",
     )
-    return batches.start(outcomes, output_dir, handle, trigger)
+    return batches.start_on_first_deliveries(outcomes, "score_id", output_dir, handle, trigger)
 
 
 def batch_metrics_stream(
@@ -91,16 +89,15 @@ def track_category_drift(
     def added_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*counts.drop("count").columns).agg(F.sum("count").alias("count"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batches.first_deliveries(batch, batch_id, f"{output_dir}/seen", "snapshot_id", "loaded_at")
+    def handle(fresh: DataFrame, batch_id: int) -> None:
         counts = category_counts(fresh, features, ["batch_week"]).selectExpr(*with_month)
         revised = batches.merge_into(counts, batch_id, f"{output_dir}/category_counts", "batch_month", added_up)
         verdicts = chi_square_of_counts(expected, revised, "batch_week").select(*_VERDICT_TYPES)
         replace_partitions(verdicts.selectExpr(*with_month), f"{output_dir}/verdicts", "batch_month")
 
     dated = snapshots.where("snapshot_at is not null")
-    weekly = dated.selectExpr("snapshot_id", "loaded_at", f"{week_of('snapshot_at')} as batch_week", *features)
-    return batches.start(weekly, output_dir, handle, trigger)
+    weekly = dated.selectExpr("snapshot_id", f"{week_of('snapshot_at')} as batch_week", *features)
+    return batches.start_on_first_deliveries(weekly, "snapshot_id", output_dir, handle, trigger)
 
 
 def category_drift_stream(

@@ -32,8 +32,7 @@ def serve_requests(
     """Answer each request once: valid ones in ``replies``, the others in ``rejected`` with body and reason."""
     candidates, reply = bundles.keys() - {FINAL}, request_scorer(requests.sparkSession, bundles)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batches.first_deliveries(batch, batch_id, f"{output_dir}/seen", "request_id", "received_at")
+    def handle(fresh: DataFrame, batch_id: int) -> None:
         checked = materialize(validate_requests(spread(fresh), fields, candidates))
         replies = reply(checked.where("status = 'valid'"), "true")
         rejected = checked.where("status != 'valid'").selectExpr(
@@ -46,7 +45,8 @@ def serve_requests(
         batches.append_once(replies, f"{output_dir}/replies", batch_id)
         batches.append_once(rejected, f"{output_dir}/rejected", batch_id)
 
-    return batches.start(requests.select("request_id", "received_at", "body"), output_dir, handle, trigger)
+    bodies = requests.select("request_id", "body")
+    return batches.start_on_first_deliveries(bodies, "request_id", output_dir, handle, trigger)
 
 
 def score_request_stream(

@@ -2,7 +2,9 @@
 
 import random
 import shutil
+from datetime import timedelta
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +13,7 @@ from holdfast.explain.trees import tree_attributions
 from holdfast.models.scoring import score_customers
 from holdfast.schema import TABLE_SCHEMAS
 from holdfast.sources.model_store import load_bundle
-from holdfast.sources.tables import read_subscribers, stream_table
+from holdfast.sources.tables import read_subscribers, read_table, stream_table
 from holdfast.streaming import batches, monitors, monitors_sql, serving, serving_sql
 from tests.helpers import assert_matches_sql, assert_same_rows, stored_rows
 
@@ -74,35 +76,33 @@ def test_a_merge_that_dies_while_swapping_partitions_is_repaired_by_its_replay(s
     assert sorted(spark.read.parquet(path).collect()) == [(1, 0), (12, 1)]
 
 
-def test_a_batch_opens_only_its_own_weeks_of_the_ledger(spark, tmp_path):
-    def deliver(batch_id, first, last):
-        arrival = "timestamp_ntz'2024-01-01' + make_dt_interval(int(id)) as at"
-        batch = spark.range(first, last + 1).selectExpr("id", arrival)
-        return sorted(row.id for row in batches.first_deliveries(batch, batch_id, str(tmp_path), "id", "at").collect())
-
-    for week in range(6):
-        deliver(week, 7 * week, 7 * week + 5)
-    # Damage made up for the test, which no later batch may notice.
-    for file in tmp_path.glob("week=2024-01-[12]*/**/*.parquet"):
-        file.write_bytes(b"damaged")
-    assert deliver(6, 38, 43) == deliver(6, 38, 43) == [41, 42, 43] and deliver(7, 0, 8) == [6]
-
-
-def test_a_busy_week_is_read_from_a_few_merged_segments(spark, tmp_path):
-    def deliver(batch_id, last):
-        batch = spark.range(0, last + 1, numPartitions=1).selectExpr("id", "timestamp_ntz'2024-01-01' as at")
-        return [row.id for row in batches.first_deliveries(batch, batch_id, str(tmp_path), "id", "at").collect()]
-
-    assert [deliver(number, number) for number in range(15)] == [[number] for number in range(15)]
-    assert deliver(15, -1) == []
-    # As if an attempt had died just after making its segment's folder.
-    (tmp_path / "week=2024-01-01" / "segment=16").mkdir()
-    assert deliver(16, 15) == deliver(16, 15) == [15]
-    replaced = [file for file in tmp_path.glob("**/*.parquet") if "segment=16" not in file.parts]
-    # Damage made up for the test, which no later batch may notice.
-    for file in replaced:
-        file.write_bytes(b"damaged")
-    assert len(replaced) == 15 and deliver(17, 15) == [] and deliver(18, 16) == [16] and deliver(19, 17) == [17]
+def test_a_batch_adds_only_its_new_keys_to_a_state_that_outlives_restarts(spark, tmp_path):
+    source, handled = str(tmp_path / "ids"), []
+
+    def handle(batch, batch_id):
+        handled.append([row.id for row in batch.collect()])
+
+    for count in (1, 2, 2, 3):
+        spark.range(count, numPartitions=1).write.parquet(source, "append")
+        stream = spark.readStream.schema("id long").parquet(source)
+        query = batches.start_on_first_deliveries(stream, "id", str(tmp_path), handle, batches.UNTIL_CAUGHT_UP)
+        query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert handled == [[0], [1], [], [2]] and (state.numRowsUpdated, state.numRowsTotal) == (1, 3)
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+
+
+def test_a_repeat_counts_once_even_with_another_time_of_arrival(spark, small_dir, tmp_path):
+    (folder := tmp_path / "score_log.parquet").mkdir()
+    rows, output = pq.read_table(f"{small_dir}/score_log.parquet"), str(tmp_path / "output")
+    for days in (0, 30):
+        arrivals = pc.add(rows["logged_at"], timedelta(days))
+        delivery = rows.set_column(rows.schema.get_field_index("logged_at"), "logged_at", arrivals)
+        pq.write_table(delivery, folder / f"part-{days}.parquet")
+    stream = stream_table(spark, str(tmp_path), "score_log", files_per_batch=1)
+    monitors.track_daily_metrics(stream, read_table(spark, small_dir, "monitor_settings"), output).awaitTermination()
+    metrics = spark.read.parquet(f"{output}/daily_metrics").drop("batch_month")
+    assert_matches_sql(metrics, small_dir, monitors_sql.DAILY_METRICS)
 
 
 def test_small_batches_leave_the_portfolio_alone_until_they_add_up(spark, small_dir, tmp_path):
