@@ -9,13 +9,15 @@ from holdfast.explain.trees import interaction_strengths
 from holdfast.models import tree_table
 from holdfast.models.calibrated import CalibratedModel, CalibrationMap
 from holdfast.models.fitting import fit_family, held_out_predictions
+from holdfast.models.forest import fit_forest
 from holdfast.models.model import Bundle, fits_a_task
 from holdfast.models.scoring import Scorer
 from holdfast.models.specs import Forest, ModelSpec, Task
-from holdfast.models.training_sets import TrainingSets
+from holdfast.models.training_sets import Fit, TrainingSets
 from holdfast.models.tree_table import NodeRows
 from holdfast.plans import intake, intake_sql
 from holdfast.sources.model_store import load_bundle, save_bundles
+from tests.disk_use import shuffle_bytes_left
 from tests.helpers import assert_matches_sql, assert_same_rows
 
 TASK = Task("y", ("a", "b", "kind"), classes=(0, 1))
@@ -63,6 +65,10 @@ def test_the_budget_changes_neither_the_model_nor_its_scores(table, sets, in_mem
     np.testing.assert_allclose(*scores(table, [model, in_memory]), atol=1e-12)
 
 
+def test_growing_a_forest_leaves_neither_rows_nor_tallies_on_disk(spark, sets):
+    assert shuffle_bytes_left(spark, lambda: fit_forest(sets, [Fit(Forest(trees=20), 0)], None, 200)) < 5_000
+
+
 def test_explanations_are_exact_section_by_section(table, in_memory, distributed):
     rows = table.where("id < 40")
     expected, found = (attributions(rows, model, "id") for model in (in_memory, distributed))
