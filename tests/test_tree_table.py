@@ -69,6 +69,19 @@ def test_growing_a_forest_leaves_neither_rows_nor_tallies_on_disk(spark, sets):
     assert shuffle_bytes_left(spark, lambda: fit_forest(sets, [Fit(Forest(trees=20), 0)], None, 200)) < 5_000
 
 
+def test_records_reach_the_sections_in_parcels_and_not_one_by_one(table, in_memory, distributed, monkeypatch):
+    summed, sent = tree_table.TreeTable.summed_over_sections, []
+
+    def counting(core, parcels, *arguments):
+        sent.append(parcels.count())
+        return summed(core, parcels, *arguments)
+
+    monkeypatch.setattr(tree_table.TreeTable, "summed_over_sections", counting)
+    np.testing.assert_allclose(*scores(table, [distributed, in_memory]), atol=1e-12)
+    assert sent[0] <= 2 * distributed.core.section_count < table.count()
+    assert not scores(table.where("id < 0"), [distributed]).size
+
+
 def test_explanations_are_exact_section_by_section(table, in_memory, distributed):
     rows = table.where("id < 40")
     expected, found = (attributions(rows, model, "id") for model in (in_memory, distributed))
