@@ -12,10 +12,12 @@ from holdfast.models.model import Layers, Model
 from holdfast.models.preparation import Preparation, Slot
 from holdfast.models.specs import Boosting, Forest, ModelSpec, Network, Task
 from holdfast.models.training_sets import TrainingSets
+from holdfast.operators.ordering import random_positions
 from holdfast.plans import explanations
 from holdfast.plans.intake import validate_requests
 from holdfast.sources.model_store import load_bundle
 from holdfast.sources.tables import read_subscribers
+from tests.disk_use import shuffle_bytes_left
 from tests.helpers import average_precision
 
 TASK = Task("y", ("a", "b", "c", "kind"))
@@ -212,6 +214,27 @@ def test_average_precision_is_exact_across_score_ranges(spark, monkeypatch):
     assert qualities == pytest.approx(expected, abs=1e-12)
 
 
+@pytest.mark.parametrize("size", [3, 1_000])
+def test_rows_take_their_values_from_the_row_at_the_same_random_position(spark, size):
+    rows = spark.range(size).selectExpr("id", "double(id) as a", "double(id) as target")
+    placed = random_positions(rows.selectExpr("id", "explode(sequence(0, 1)) as repeat"), "id", ["repeat"])
+    expected = placed.toPandas().pivot(index="position", columns="repeat", values="id")
+    found = all_predictions(rows, echo_of("a"), 1).query("variant == 0")
+    assert sorted(zip(found.target, found.p)) == sorted(zip(expected[0], expected[1]))
+
+
+def test_repeated_and_missing_keys_still_give_whole_permutations(spark):
+    rows = spark.range(500).selectExpr("nullif(id % 3, 0) as id", "double(id) as a", "double(id) as target")
+    for _, own in all_predictions(rows, echo_of("a"), 2).groupby("variant"):
+        assert sorted(own.target) == sorted(own.p) == list(range(500))
+
+
+def test_ranking_the_shuffles_takes_few_bytes_per_row(spark):
+    rows = spark.range(50_000).selectExpr("id", "sin(id) as a", "double(id % 7 = 0) as target")
+    task = Task("target", ("a",), classes=(0, 1))
+    assert shuffle_bytes_left(spark, lambda: permutation.variant_qualities(rows, echo_of("a"), task, "id")) < 20e6
+
+
 def test_a_block_makes_no_piece_for_a_range_without_scores():
     cuts, scores = np.linspace(1, 0, 10_000), np.array([0.2, 0.2, 0.9])
     assert permutation._pieces(cuts, 0, np.array([1.0, 0.0, 1.0]), scores)["rows"].to_pylist() == [[1], [2]]
