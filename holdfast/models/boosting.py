@@ -11,14 +11,17 @@ from functools import partial
 
 import numpy as np
 
-from holdfast.models.blocks import Block, Passes, Statistics
+from holdfast.models.blocks import Block, Passes, Statistics, tally_tasks
 from holdfast.models.grid import Grid
+from holdfast.models.histograms import cell_sums
 from holdfast.models.model import Trees, apply_link
 from holdfast.models.training_sets import Fit, TrainingSets
 
 BINS = 48
 _PASSES_PER_UPDATE = 12
 _MIN_ROWS_PER_TASK = 12_000
+# With this many rows per bottom node, testing every split on all rows is faster than walking the tree.
+_TESTED_ROWS_PER_NODE = 50
 
 
 @dataclass
@@ -44,18 +47,36 @@ class _Stages:
         splits, values = self.splits[first : stage + 1], self.values[first:stage]
         return dataclasses.replace(self, splits=splits.copy(), values=values.copy())
 
-    def apply(self, block: Block, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """The block's margins after all finished stages, and its rows' bottom nodes in the stage under way."""
-        stages, outputs, width = self.splits.shape
-        rows, trees = np.arange(len(block.copies)), np.arange(stages * outputs)[:, None] * width
-        nodes = np.ones((len(trees), 1), np.intp)
+    def _tested(self, bins: np.ndarray, cells: list[int], node: int = 1) -> np.ndarray | np.integer:
+        """Each row's bottom node below ``node`` of one tree, or a single number if it is the same for all."""
+        grid, width = self.grid, len(cells)
+        while node < width and cells[node] == grid.no_split:
+            node *= 2
+        if node >= width:
+            return (np.uint8 if width <= 256 else np.uint32)(node - width)
+        column, first = grid.column.item(cells[node]), grid.first_right.item(cells[node])
+        right = bins[column] == first if grid.is_text[column] else bins[column] >= first
+        on_left, on_right = self._tested(bins, cells, 2 * node), self._tested(bins, cells, 2 * node + 1)
+        return on_left + right.view(np.uint8) * (on_right - on_left)
+
+    def _bottoms(self, bins: np.ndarray) -> Sequence[np.ndarray]:
+        """Per stage and output, each row's bottom node."""
+        splits, rows = self.splits.reshape(-1, self.splits.shape[2]), np.arange(bins.shape[1])
+        if len(rows) >= _TESTED_ROWS_PER_NODE * splits.shape[1]:
+            return [np.broadcast_to(self._tested(bins, cells), len(rows)) for cells in splits.tolist()]
+        trees, nodes = np.arange(0, splits.size, splits.shape[1])[:, None], np.ones((len(splits), 1), np.intp)
         for _ in range(self.fit.settings.max_depth):
-            nodes = 2 * nodes + self.grid.goes_right(block.inputs, rows, self.splits.take(trees + nodes))
-        nodes -= width
-        done = len(self.values) * outputs
-        gained = self.values.take(trees[:done] + nodes[:done]).reshape(-1, outputs, len(rows))
-        margins = block.margins.get(number, self.base[:, None]) + gained.sum(axis=0, dtype=float)
-        return margins, nodes[done:]
+            nodes = 2 * nodes + self.grid.goes_right(bins, rows, splits.take(trees + nodes))
+        return nodes - splits.shape[1]
+
+    def apply(self, block: Block, number: int) -> tuple[np.ndarray, Sequence[np.ndarray]]:
+        """The block's margins after all finished stages, and its rows' bottom nodes in the stage under way."""
+        _, outputs, width = self.splits.shape
+        bottoms, finished = self._bottoms(block.inputs), self.values.reshape(-1, width).astype(float)
+        gained = np.zeros((outputs, len(block.copies)))
+        for tree, values in enumerate(finished):
+            gained[tree % outputs] += values.take(bottoms[tree])
+        return block.margins.get(number, self.base[:, None]) + gained, bottoms[len(finished) :]
 
 
 def _own(models: Mapping[int, _Stages], block: Block) -> Iterator[tuple[int, _Stages]]:
@@ -84,18 +105,17 @@ def _sums_by(index: np.ndarray, size: int, *columns: np.ndarray) -> np.ndarray:
 def _histograms(link: str, models: Mapping[int, _Stages], pass_no: int, blocks: Iterator[Block]) -> Statistics:
     """For each tree under way, weights and errors per node and cell; at its last level also rows and curvature."""
     for block in blocks:
-        cells = None
         for number, model in _own(models, block):
-            settings, size, (stage, level) = model.fit.settings, model.grid.no_split, model.place(pass_no)
-            cells = block.inputs + model.grid.starts[:, None] if cells is None else cells
+            settings, (stage, level) = model.fit.settings, model.place(pass_no)
             margins, bottoms = model.apply(block, number)
             predicted, weights = apply_link(link, margins), _drawn(block, stage, settings.subsample)
             for output, (bottom, target, p) in enumerate(zip(bottoms, block.targets, predicted)):
                 amounts = [weights, weights * (target - p)]
                 if level == settings.max_depth - 1:
                     amounts += [block.copies] if link == "identity" else [block.copies, weights * p * (1 - p)]
-                index = cells + (bottom >> (settings.max_depth - level)) * size
-                yield (number, output), _sums_by(index, size << level, *amounts).astype(np.float32)
+                node = bottom >> (settings.max_depth - level)
+                sums = cell_sums(model.grid.widths, block.inputs, node, 1 << level, amounts)
+                yield (number, output), sums.astype(np.float32)
 
 
 def _best_cells(grid: Grid, histogram: np.ndarray, min_leaf: int) -> np.ndarray:
@@ -188,7 +208,8 @@ def fit_boosting(sets: TrainingSets, fits: Sequence[Fit], balance: str | None) -
     grids = [Grid(*learned, BINS) for learned in zip(sets.preparations, sets.quantiles)]
     encoders = {n: partial(grids[n].bins, learned) for n, learned in enumerate(sets.preparations)}
     # A pass does little per row, so small shards are better off sharing a task.
-    tasks = max(sum(int(sets.sizes[fit.subset]) for fit in fits) // _MIN_ROWS_PER_TASK, 2)
+    rows = sum(int(sets.sizes[fit.subset]) for fit in fits)
+    tasks = min(max(rows // _MIN_ROWS_PER_TASK, 2), tally_tasks(rows))
     with Passes(sets.block_table(encoders, balance).coalesce(tasks)) as passes:
         totals = passes.total(_target_totals)
         models = [_start(fit, grids[fit.subset], link, totals[fit.subset]) for fit in fits]
