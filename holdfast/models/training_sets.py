@@ -3,6 +3,7 @@
 import copy
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -65,7 +66,7 @@ class TrainingSets:
 
     Every set is dealt by key hash into shards of bounded size, sorted and checkpointed. What is fitted on it
     therefore depends neither on the order of the input nor on the cluster, and no class or category can make a
-    shard large.
+    shard large. A row is shuffled and stored once, however many sets it belongs to.
     """
 
     def __init__(self, rows: DataFrame, task: Task, key: str, subsets: Mapping[str, str], seed: int = SEED):
@@ -74,19 +75,20 @@ class TrainingSets:
             f"{quoted(key)} as _key",
             *map(quoted, task.features),
             f"{target_value(task)} as _target",
-            f"explode({matching(list(subsets.values()))}) as _subset",
+            f"{matching(list(subsets.values()))} as _subsets",
         ).where("_target is not null")
         members = members.selectExpr("*", f"int({'_target' if task.classes else 0}) as _class")
+        memberships = members.selectExpr("explode(_subsets) as _subset", "_class")
 
         self.class_counts = np.zeros((len(subsets), len(task.classes) or 1), np.int64)
-        for place, count in class_sizes(members, ["_subset", "_class"]).items():
+        for place, count in class_sizes(memberships, ["_subset", "_class"]).items():
             self.class_counts[place] = count
         self.sizes = self.class_counts.sum(axis=1)
         if not self.sizes.all():
             raise ValueError(f"Training set {self.names[self.sizes.argmin()]!r} has no row with a {task.target}.")
 
         hashed = members.selectExpr("*", f"shiftrightunsigned(xxhash64(_key, {seed}), 1) as _hash")
-        self._members = self._sharded(hashed.drop("_key"))
+        self._rows, self._members = self._sharded(hashed.drop("_key"))
 
         slot_table = learn_slots(self._members, task.features, task.derived_features, "_subset", task.usage_weights)
         slots = collect_bounded(slot_table, MAX_SLOTS * len(subsets), "model inputs over all training sets")
@@ -94,12 +96,22 @@ class TrainingSets:
         self.preparations = [Preparation.from_rows(own, task.usage_weights) for own in by_set]
         self.quantiles = [{row.feature: row.quantiles for row in own if row.kind == "number"} for own in by_set]
 
-    def _sharded(self, members: DataFrame) -> DataFrame:
-        """Shards grow in number and in size together, up to ``MAX_SHARD_ROWS``. The cores play no part."""
+    def _sharded(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows, and a view of them that has one partition for each ``_subset`` and ``_shard``.
+
+        Shards grow in number and in size together, up to ``MAX_SHARD_ROWS``. The cores play no part.
+        """
         largest = int(self.sizes.max())
         shards = math.ceil(max(2, math.sqrt(largest / _SHARD_SIZE_TO_COUNT), largest / MAX_SHARD_ROWS))
-        shard = F.expr(f"int(_subset * {shards} + _hash % {shards})")
-        return materialize(members.repartitionById(len(self.names) * shards, shard).sortWithinPartitions("_hash"))
+        shard = F.expr(f"int(_hash % {shards})")
+        dealt = rows.where("size(_subsets) > 0").repartitionById(shards, shard)
+        stored = materialize(dealt.sortWithinPartitions("_hash"))
+
+        def members(subset: int) -> DataFrame:
+            own = stored.where(F.array_contains("_subsets", subset)).drop("_subsets")
+            return own.withColumns({"_subset": F.lit(subset), "_shard": shard + subset * shards})
+
+        return stored, reduce(DataFrame.union, map(members, range(len(self.names))))
 
     def only(self, names: Sequence[str]) -> "TrainingSets":
         """Some of the sets, with the preparations that were already learned for them."""
@@ -108,13 +120,13 @@ class TrainingSets:
         chosen.names, chosen.class_counts, chosen.sizes = list(names), self.class_counts[kept], self.sizes[kept]
         chosen.preparations = [self.preparations[subset] for subset in kept]
         chosen.quantiles = [self.quantiles[subset] for subset in kept]
-        renumbered = F.array_position(F.lit(kept), F.col("_subset")).cast("int") - 1
-        chosen._members = chosen._sharded(self._members.withColumn("_subset", renumbered).where("_subset >= 0"))
+        renumbered = F.expr(matching([f"array_contains(_subsets, {subset})" for subset in kept]))
+        chosen._rows, chosen._members = chosen._sharded(self._rows.withColumn("_subsets", renumbered))
         return chosen
 
     def _oversampling_quotas(self) -> np.ndarray:
         """Per shard and class: its rows, and its multinomial part of the draws that bring the class up to size."""
-        counted = self._members.groupBy("_subset", "_class", F.spark_partition_id().alias("shard")).count()
+        counted = self._members.groupBy("_subset", "_class", "_shard").count()
         subset, label, shard, rows = np.array(sorted(collect_bounded(counted, MAX_SHARD_CLASSES, "shards"))).T
         quotas = np.zeros((shard.max() + 1, self.class_counts.shape[1], 2), np.int64)
         for place in zip(*np.nonzero(self.class_counts)):
@@ -148,5 +160,5 @@ class TrainingSets:
                 hashes = batch["_hash"].to_numpy()
                 yield packed(Block(subset, hashes, inputs, targets, class_weights[subset, classes], copies))
 
-        wanted = self._members.withColumn("_shard", F.spark_partition_id()).where(F.col("_subset").isin(*encoders))
+        wanted = self._members.where(F.col("_subset").isin(*encoders))
         return wanted.mapInArrow(to_blocks, "payload binary")
