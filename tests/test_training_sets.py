@@ -25,7 +25,9 @@ def test_a_row_is_stored_once_however_many_sets_it_is_in(spark, monkeypatch):
 
     monkeypatch.setattr(training_sets, "materialize", recording)
     sets = training_sets.TrainingSets(table(spark), TASK, "id", GROWING)
-    assert sets.sizes.tolist() == [300, 600, 900, 1_200] and [frame.count() for frame in stored] == [1_200]
+    rows, batches = stored
+    assert sets.sizes.tolist() == [300, 600, 900, 1_200]
+    assert rows.count() == sum(map(len, unpacked(batches.toArrow().to_batches()))) == 1_200
 
 
 def test_every_partition_is_one_sorted_shard_of_one_set(spark):
@@ -36,3 +38,8 @@ def test_every_partition_is_one_sorted_shard_of_one_set(spark):
     assert all((np.diff(block.hashes) > 0).all() for block in blocks)
     for subset, size in enumerate([900, 300]):
         assert sorted(np.hstack([block.targets[0] for block in blocks if block.subset == subset])) == list(range(size))
+
+
+def test_trainers_read_packed_shards_and_convert_no_rows(spark, capsys):
+    training_sets.TrainingSets(table(spark), TASK, "id", GROWING).block_table({0: len, 3: len}, None).explain()
+    assert "_target" not in capsys.readouterr().out
