@@ -6,7 +6,9 @@ they take the record's own values for its members. Coalitions come in complement
 """
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.explain.attributions import Attributions, with_explanation
-from holdfast.models.model import Layers, Model, Predictor, as_lists, fits_a_task
+from holdfast.models.model import Layers, Model, Predictor, apply_link, as_lists, fits_a_task
 from holdfast.models.scoring import share
 from holdfast.runtime import TooLargeError, small_frame
 from holdfast.schema import SEED
@@ -25,6 +27,8 @@ from holdfast.schema import SEED
 COALITIONS = 256
 MAX_BACKGROUND_ROWS = 10_000
 _EVALUATIONS_PER_CALL = 4_096
+# Few enough for a network's activations to stay in the processor cache.
+_NETWORK_EVALUATIONS = 1_024
 
 
 def draw_coalitions(players: int, budget: int, seed: int = SEED) -> tuple[np.ndarray, np.ndarray]:
@@ -61,17 +65,51 @@ class _Explainer:
     def predict(self, records) -> np.ndarray:
         return self.model.predict(records)[self.output]
 
-    def _worths(self, pool: dict[str, pa.Array], rows: np.ndarray) -> np.ndarray:
-        """Coalition worths for some ``rows`` of a pool whose first rows are the background."""
-        total, model = 0.0, self.model
-        if isinstance(model, Model) and isinstance(model.core, Layers):
-            # Single precision is far finer than the sampling error, and faster.
-            model = replace(model, precision=np.float32)
-        for other in range(len(self.background)):
-            sources = np.where(self.coalitions.T[:, None, :], rows[:, None], other).reshape(len(pool), -1)
-            mixed = {name: values.take(own) for (name, values), own in zip(pool.items(), sources)}
-            total += model.predict(mixed)[self.output].astype(float)
-        return total.reshape(len(rows), -1) / len(self.background)
+    @staticmethod
+    def _mixed(pool: dict[str, pa.Array], coalitions: np.ndarray, rows: np.ndarray, other: int) -> dict[str, pa.Array]:
+        """Row by row and coalition by coalition, the row's values for the members and the ``other``'s elsewhere."""
+        sources = np.where(coalitions.T[:, None, :], rows[:, None], other).reshape(len(pool), -1)
+        return {name: values.take(own) for (name, values), own in zip(pool.items(), sources)}
+
+    def _worths(self, pool: dict[str, pa.Array], rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Coalition worths, a few at a time, for ``rows`` of a pool whose first rows are the background."""
+        others = range(len(self.background))
+        for some in np.array_split(rows, min(len(rows) * len(self.weights) // _EVALUATIONS_PER_CALL + 1, len(rows))):
+            mixtures = (self._mixed(pool, self.coalitions, some, other) for other in others)
+            total = sum(self.model.predict(mixed)[self.output].astype(float) for mixed in mixtures)
+            yield total.reshape(len(some), -1) / len(others)
+
+    @cached_property
+    def _stand_ins(self) -> tuple[np.ndarray, np.ndarray]:
+        """A few of the coalitions, and per slot and coalition one of the few that has the same of its sources."""
+        preparation, players, alike = self.model.preparation, self.background.column_names, {}
+        for sources in set(map(preparation.sources, preparation.slots)):
+            members = self.coalitions[:, [players.index(name) for name in sources]]
+            _, firsts, kinds = np.unique(members, axis=0, return_index=True, return_inverse=True)
+            alike[sources] = firsts[kinds.ravel()]
+        by_slot = np.array([alike[preparation.sources(slot)] for slot in preparation.slots])
+        few, places = np.unique(by_slot, return_inverse=True)
+        return self.coalitions[few], places.reshape(by_slot.shape)
+
+    def _network_worths(self, pool: dict[str, pa.Array], rows: np.ndarray) -> Iterator[np.ndarray]:
+        """``_worths`` of a network, which costs less than preparing its inputs. So only stand-ins are prepared.
+
+        Single precision is far finer than the sampling error, and faster.
+        """
+        model, (few, places), count = self.model, self._stand_ins, len(self.weights)
+        step = max(min(_NETWORK_EVALUATIONS, model.preparation.records_at_once) // count, 1)
+        together = max(min(4 * _EVALUATIONS_PER_CALL, model.preparation.records_at_once) // len(few), 1)
+        for some in np.split(rows, range(together, len(rows), together)):
+            total = np.zeros((len(some), count))
+            picks = (np.arange(len(places))[:, None] * len(some) + np.arange(step))[..., None] * len(few)
+            picks = picks + places[:, None]
+            for other in range(len(self.background)):
+                prepared = model.preparation.encode(self._mixed(pool, few, some, other), np.float32).ravel()
+                for first in range(0, len(some), step):
+                    inputs = prepared[first * len(few) :].take(picks[:, : len(some) - first])
+                    margins = model.core.margin(inputs.reshape(len(places), -1))
+                    total[first : first + step] += apply_link(model.link, margins)[self.output].reshape(-1, count)
+            yield total / len(self.background)
 
     def explain(self, records: dict[str, pa.Array], base: float) -> tuple[np.ndarray, np.ndarray]:
         """Shapley values with one row per player, and the model's outputs."""
@@ -83,10 +121,10 @@ class _Explainer:
             pool[name] = both if pa.types.is_floating(both.type) else both.dictionary_encode()
         active, outputs = np.array(differs).T, self.predict(records)
         size, players = active.shape
-        calls = min(size * len(self.weights) // _EVALUATIONS_PER_CALL + 1, size)
+        is_network = isinstance(self.model, Model) and isinstance(self.model.core, Layers)
+        worths = self._network_worths if is_network and players > 1 else self._worths
         weighted = self.coalitions * self.weights[:, None]
-        chunks = np.array_split(others + np.arange(size), calls)
-        evidence = np.vstack([(self._worths(pool, rows) - base) @ weighted for rows in chunks])
+        evidence = np.vstack([(some - base) @ weighted for some in worths(pool, others + np.arange(size))])
 
         # Least squares under the constraint that the values add up. A feature that equals the background
         # changes nothing, so it is held at exactly 0.
