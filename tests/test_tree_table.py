@@ -82,6 +82,26 @@ def test_records_reach_the_sections_in_parcels_and_not_one_by_one(table, in_memo
     assert not scores(table.where("id < 0"), [distributed]).size
 
 
+def test_stored_nodes_are_small_and_lose_nothing():
+    numbers, random = np.arange(1, 1 << 14, dtype=np.int32), np.random.default_rng(0)
+    cuts = np.where(numbers < 1 << 13, random.integers(0, 50, len(numbers)) / 7, np.inf).astype(np.float32)
+    values = (random.integers(0, 4, (len(numbers), 3)) / 3).astype(np.float32)
+    nodes = NodeRows(np.full_like(numbers, 9), numbers, numbers % 20, cuts, values, (1 << 33) // numbers.astype(int))
+    chunk = nodes.as_chunk(np.float32)
+    np.testing.assert_equal(NodeRows.of_chunks(chunk), nodes)
+    assert chunk.nbytes < 10 * len(numbers)
+
+
+def test_scoring_in_waves_changes_no_score_and_leaves_no_parcels(spark, table, distributed, monkeypatch):
+    at_once = scores(table, [distributed])
+    monkeypatch.setattr(tree_table, "_RECORDS_PER_COPY", 100)
+    monkeypatch.setattr(tree_table, "_MAX_WAVES", 3)
+    scored = []
+    left = shuffle_bytes_left(spark, lambda: scored.append(scores(table, [distributed])))
+    np.testing.assert_array_equal(scored[0], at_once)
+    assert left < 100_000
+
+
 def test_explanations_are_exact_section_by_section(table, in_memory, distributed):
     rows = table.where("id < 40")
     expected, found = (attributions(rows, model, "id") for model in (in_memory, distributed))
