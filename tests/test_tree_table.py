@@ -6,7 +6,7 @@ import pytest
 from holdfast.explain.permutation import variant_qualities
 from holdfast.explain.shapley import attributions
 from holdfast.explain.trees import interaction_strengths
-from holdfast.models import tree_table
+from holdfast.models import forest, tree_table
 from holdfast.models.calibrated import CalibratedModel, CalibrationMap
 from holdfast.models.fitting import fit_family, held_out_predictions
 from holdfast.models.forest import fit_forest
@@ -16,6 +16,7 @@ from holdfast.models.specs import Forest, ModelSpec, Task
 from holdfast.models.training_sets import Fit, TrainingSets
 from holdfast.models.tree_table import NodeRows
 from holdfast.plans import intake, intake_sql
+from holdfast.runtime import shuffle_tasks
 from holdfast.sources.model_store import load_bundle, save_bundles
 from tests.disk_use import shuffle_bytes_left
 from tests.helpers import assert_matches_sql, assert_same_rows
@@ -69,6 +70,21 @@ def test_growing_a_forest_leaves_neither_rows_nor_tallies_on_disk(spark, sets):
     assert shuffle_bytes_left(spark, lambda: fit_forest(sets, [Fit(Forest(trees=20), 0)], None, 200)) < 5_000
 
 
+def test_a_large_forest_grows_in_small_waves_to_the_same_trees(spark, sets, monkeypatch):
+    subtrees, tasks, fits = forest._Job.subtrees, [], [Fit(Forest(trees=4 * shuffle_tasks(spark), max_depth=2), 0)]
+
+    def counting(job, blocks, task_of):
+        tasks.append(len(set(task_of[list(job.groups)])))
+        return subtrees(job, blocks, task_of)
+
+    monkeypatch.setattr(forest, "_CELLS_PER_GROUP", 1)
+    (expected,) = fit_forest(sets, fits, None)
+    monkeypatch.setattr(forest, "TASK_ROWS", 380)
+    monkeypatch.setattr(forest._Job, "subtrees", counting)
+    np.testing.assert_equal(vars(fit_forest(sets, fits, None)[0]), vars(expected))
+    assert len(tasks) > 1 and max(tasks) <= 3 * shuffle_tasks(spark)
+
+
 def test_records_reach_the_sections_in_parcels_and_not_one_by_one(table, in_memory, distributed, monkeypatch):
     summed, sent = tree_table.TreeTable.summed_over_sections, []
 
