@@ -85,6 +85,21 @@ def test_a_large_forest_grows_in_small_waves_to_the_same_trees(spark, sets, monk
     assert len(tasks) > 1 and max(tasks) <= 3 * shuffle_tasks(spark)
 
 
+def test_forests_that_grow_side_by_side_take_turns_with_their_shuffles(sets, monkeypatch):
+    store, under_way, seen = forest.materialize, [], []
+
+    def counting(frame):
+        under_way.append(None)
+        seen.append(len(under_way))
+        stored = store(frame)
+        under_way.pop()
+        return stored
+
+    monkeypatch.setattr(forest, "materialize", counting)
+    fit_forest(sets, [Fit(Forest(trees=2), 0)] * 5, None)
+    assert len(seen) == 5 and max(seen) <= 2
+
+
 def test_records_reach_the_sections_in_parcels_and_not_one_by_one(table, in_memory, distributed, monkeypatch):
     summed, sent = tree_table.TreeTable.summed_over_sections, []
 
