@@ -48,8 +48,10 @@ class Block:
     @classmethod
     def joined(cls, blocks: Iterable["Block"]) -> "Block":
         """Blocks of one training set, whose inputs are matrices, as one."""
-        subsets, *parts = zip(*((b.subset, b.hashes, b.inputs, b.targets, b.weights, b.copies) for b in blocks))
-        return cls(subsets[0], *(np.concatenate(part, axis=-1) for part in parts))
+        blocks = list(blocks)
+        parts = zip(*((b.hashes, b.inputs, b.targets, b.weights, b.copies) for b in blocks))
+        margins = {number: np.hstack([block.margins[number] for block in blocks]) for number in blocks[0].margins}
+        return cls(blocks[0].subset, *(np.concatenate(part, axis=-1) for part in parts), margins)
 
     @property
     def seed(self) -> int:

@@ -5,6 +5,7 @@ need, so they cost no pass of their own. Every fold and search trial rides on th
 """
 
 import dataclasses
+import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,13 +14,14 @@ import numpy as np
 
 from holdfast.models.blocks import Block, Passes, Statistics, tally_tasks
 from holdfast.models.grid import Grid
-from holdfast.models.histograms import cell_sums
+from holdfast.models.histograms import BinnedRows
 from holdfast.models.model import Trees, apply_link
 from holdfast.models.training_sets import Fit, TrainingSets
 
 BINS = 48
 _PASSES_PER_UPDATE = 12
 _MIN_ROWS_PER_TASK = 12_000
+_RUN_ROWS = 50_000
 # With this many rows per bottom node, testing every split on all rows is faster than walking the tree.
 _TESTED_ROWS_PER_NODE = 50
 
@@ -102,19 +104,31 @@ def _sums_by(index: np.ndarray, size: int, *columns: np.ndarray) -> np.ndarray:
     return np.array([np.bincount(index.ravel(), np.broadcast_to(c, index.shape).ravel(), size) for c in columns])
 
 
+def _runs(blocks: Iterator[Block]) -> Iterator[list[Block]]:
+    """Blocks of one set that fill a run of ``_RUN_ROWS`` rows are summed together, and the others one by one."""
+    for _, own in itertools.groupby(blocks, key=lambda block: block.subset):
+        run, rows = [], 0
+        for block in own:
+            run.append(block)
+            if (rows := rows + len(block.copies)) >= _RUN_ROWS:
+                yield run
+                run, rows = [], 0
+        yield from ([block] for block in run)
+
+
 def _histograms(link: str, models: Mapping[int, _Stages], pass_no: int, blocks: Iterator[Block]) -> Statistics:
     """For each tree under way, weights and errors per node and cell; at its last level also rows and curvature."""
-    for block in blocks:
+    for run in _runs(blocks):
+        block, rows = Block.joined(run), None
         for number, model in _own(models, block):
             settings, (stage, level) = model.fit.settings, model.place(pass_no)
-            margins, bottoms = model.apply(block, number)
-            predicted, weights = apply_link(link, margins), _drawn(block, stage, settings.subsample)
-            for output, (bottom, target, p) in enumerate(zip(bottoms, block.targets, predicted)):
+            (margins, bottoms), rows = model.apply(block, number), rows or BinnedRows(model.grid.widths, block.inputs)
+            weights = np.concatenate([_drawn(part, stage, settings.subsample) for part in run])
+            for output, (bottom, target, p) in enumerate(zip(bottoms, block.targets, apply_link(link, margins))):
                 amounts = [weights, weights * (target - p)]
                 if level == settings.max_depth - 1:
                     amounts += [block.copies] if link == "identity" else [block.copies, weights * p * (1 - p)]
-                node = bottom >> (settings.max_depth - level)
-                sums = cell_sums(model.grid.widths, block.inputs, node, 1 << level, amounts)
+                sums = rows.sums(bottom >> (settings.max_depth - level), 1 << level, amounts)
                 yield (number, output), sums.astype(np.float32)
 
 

@@ -11,9 +11,20 @@ from itertools import batched
 
 import numpy as np
 
-_JOINT_CELLS = 255
-# With fewer rows per node, telling joint columns apart costs more than counting them jointly saves.
-_JOINT_ROWS_PER_NODE = 1_000
+# The combinations that joint columns may have from so many rows per node on. With fewer rows, telling the columns
+# apart costs more than counting them jointly saves.
+_JOINT_CELLS = {0: 0, 1_000: 255, 10_000: 2_400}
+
+
+def paired(lines: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Every two lines of numbers as one complex line. An odd last one stays real."""
+    pairs = (np.stack(pair, axis=1, dtype=float) for pair in batched(lines, 2))
+    return [pair.view(complex if pair.shape[1] == 2 else float).ravel() for pair in pairs]
+
+
+def unpaired(pairs: Sequence[np.ndarray]) -> np.ndarray:
+    """The inverse of ``paired``, as a matrix."""
+    return np.array([line for pair in pairs for line in ((pair.real, pair.imag) if pair.dtype == complex else [pair])])
 
 
 class _JointColumns:
@@ -45,6 +56,7 @@ class _JointColumns:
 
     def codes(self, bins: np.ndarray) -> list[np.ndarray]:
         """Per group, each row's combination of bins."""
+        bins = bins.astype(np.min_scalar_type(np.diff(self.bounds).max()), copy=False)
         return [
             functools.reduce(lambda code, column: code * self.widths[column] + bins[column], others, bins[first])
             for first, *others in self.groups
@@ -60,16 +72,30 @@ class _JointColumns:
 _joint_columns = functools.lru_cache(maxsize=64)(_JointColumns)
 
 
+class BinnedRows:
+    """Rows that are summed for several trees, which share their joint codes. ``bins`` has one row per column."""
+
+    def __init__(self, widths: np.ndarray, bins: np.ndarray):
+        self._widths, self._bins, self._codes = tuple(widths.tolist()), bins, {}
+
+    def sums(self, node: np.ndarray, nodes: int, amounts: Sequence[np.ndarray]) -> np.ndarray:
+        """One line per amount, with its sums node by node and cell by cell."""
+        cells = max(cells for rows, cells in _JOINT_CELLS.items() if len(node) >= rows * nodes)
+        joint = _joint_columns(self._widths, cells)
+        if cells not in self._codes:
+            self._codes[cells] = joint.codes(self._bins)
+        pairs = paired(amounts)
+        sums = [np.zeros(nodes * joint.bounds[-1], pair.dtype) for pair in pairs]
+        offsets, places = node * np.intp(joint.bounds[-1]), np.empty(len(node), np.intp)
+        for start, code in zip(joint.bounds, self._codes[cells]):
+            np.add(offsets, code, out=places)
+            for line, pair in zip(sums, pairs):
+                np.add.at(line[start:], places, pair)
+        return unpaired([joint.apart(line.reshape(nodes, -1)).ravel() for line in sums])
+
+
 def cell_sums(
     widths: np.ndarray, bins: np.ndarray, node: np.ndarray, nodes: int, amounts: Sequence[np.ndarray]
 ) -> np.ndarray:
-    """One line per amount, with its sums node by node and cell by cell. ``bins`` has one row per column."""
-    joint = _joint_columns(tuple(widths.tolist()), _JOINT_CELLS if len(node) >= _JOINT_ROWS_PER_NODE * nodes else 0)
-    pairs = [pair[0] + 1j * pair[-1] for pair in batched(amounts, 2)]
-    sums, offsets = np.zeros((len(pairs), nodes * joint.bounds[-1]), complex), node * np.intp(joint.bounds[-1])
-    for start, code in zip(joint.bounds, joint.codes(bins)):
-        places = offsets + code
-        for line, pair in enumerate(pairs):
-            np.add.at(sums[line, start:], places, pair)
-    sums = joint.apart(sums.reshape(len(pairs), nodes, -1))
-    return np.stack([sums.real, sums.imag], axis=1).reshape(2 * len(pairs), -1)[: len(amounts)]
+    """``BinnedRows.sums`` for a single tree."""
+    return BinnedRows(widths, bins).sums(node, nodes, amounts)

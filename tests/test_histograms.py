@@ -29,6 +29,31 @@ def test_joint_counts_equal_counts_column_by_column(widths, nodes, lines):
     np.testing.assert_allclose(cell_sums(widths, bins, node, nodes, amounts), expected.reshape(-1, lines).T, atol=1e-11)
 
 
+def test_wide_columns_are_counted_jointly_in_long_runs():
+    random, widths = np.random.default_rng(0), np.array([48, 47, 3, 48, 256, 5])
+    bins = np.array([random.integers(0, width, 20_000) for width in widths], np.uint8)
+    amounts = random.normal(size=(3, 20_000))
+    expected = [np.concatenate([np.bincount(column, line) for column in bins]) for line in amounts]
+    np.testing.assert_allclose(cell_sums(widths, bins, np.zeros(20_000, np.uint8), 1, amounts), expected, atol=1e-11)
+
+
+def test_blocks_summed_in_runs_give_fewer_histograms_and_the_same_model(spark, monkeypatch):
+    sets, grown, histograms = sets_of(spark), [], []
+
+    def counting(passes, statistics):
+        parts = list(statistics(iter(passes._blocks.collect())))
+        histograms.append(len(parts))
+        return blocks._added({}, parts)
+
+    monkeypatch.setattr(blocks.Passes, "total", counting)
+    for run_rows, per_pass in ((1, 6), (1_600, 3)):
+        monkeypatch.setattr(boosting, "_RUN_ROWS", run_rows)
+        grown += boosting.fit_boosting(sets, [training_sets.Fit(Boosting(stages=7, max_depth=2), 0)], "oversample")
+        assert histograms[-1] == per_pass
+    inputs = sets.preparations[0].encode(sets._rows.toArrow().combine_chunks().to_batches()[0])
+    np.testing.assert_allclose(*(trees.margin(inputs) for trees in grown), atol=1e-6)
+
+
 def test_testing_all_splits_and_walking_grow_the_same_trees(spark, monkeypatch):
     sets, grown = sets_of(spark), []
     for rows_per_node in (0, 10_000):
