@@ -16,6 +16,7 @@ from holdfast.schema import SEED
 
 BUCKET = "_bucket"
 _HASH_BUCKETS_PER_PARTITION = 4
+SORTED_ROWS = 100_000
 
 
 def range_buckets(frame: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -94,16 +95,21 @@ def sorted_positions(frame: DataFrame, by: Sequence[str], order: Sequence[str |
     return _as_positions(running_sums(frame.withColumn("_row", F.lit(1)), by, order, ["_row"]))
 
 
-def random_positions(frame: DataFrame, key: str, by: Sequence[str] = (), seed: int = SEED) -> DataFrame:
+def random_positions(frame: DataFrame, key: str, by: Sequence[str] = (), seed: int = SEED, rows: int = 0) -> DataFrame:
     """Add ``position``, a random permutation of each group from 0, and ``group_size``.
 
     The order is that of a seeded hash of the unique ``key``, so it does not depend on row order,
     partitioning or cluster size, and equal slices of the hash range are balanced without sampling.
+    Given the number of ``rows``, a task sorts about ``SORTED_ROWS`` of them, however large the table is.
     """
-    buckets = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _HASH_BUCKETS_PER_PARTITION
-    hashed = frame.selectExpr("*", f"xxhash64({seed}, {', '.join(map(quoted, [*by, key]))}) as _hash")
-    bucketed = hashed.selectExpr("*", f"shiftright(shiftright(_hash, 32) * {buckets}, 32) as {BUCKET}")
-    return _as_positions(accumulate(bucketed.withColumn("_row", F.lit(1)), by, ["_hash", key], ["_row"])).drop("_hash")
+    spark, tasks = frame.sparkSession, rows // SORTED_ROWS + 1
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks if tasks > min(partitions, spark.sparkContext.defaultParallelism) else None
+    buckets = tasks or partitions * _HASH_BUCKETS_PER_PARTITION
+    hashed = frame.selectExpr("*", f"xxhash64({seed}, {', '.join(map(quoted, [*by, key]))}) as _hash", "1 as _row")
+    bucket = f"int(shiftright((shiftright(_hash, 32) + {1 << 31}) * {buckets}, 32)) as {BUCKET}"
+    counted = accumulate(hashed.selectExpr("*", bucket), by, ["_hash", key], ["_row"], buckets=tasks)
+    return _as_positions(counted).drop("_hash")
 
 
 def top_ranked(

@@ -89,7 +89,7 @@ def assign_splits(
         f"if({place} < 0, null, int(({place} + {_per_class(strata, dealt)}) % {count})) as {quoted(name)}"
         for name, count in (folds or {}).items()
     ]
-    shuffled = random_positions(frame, key, strata, seed)
+    shuffled = random_positions(frame, key, strata, seed, sum(sizes.values()))
     return shuffled.selectExpr(*map(quoted, frame.columns), split, *fold_columns)
 
 
@@ -128,7 +128,7 @@ def oversampling_copies(
     tagged = frame.selectExpr("*", f"{_per_class(columns, short)} as _class")
     kept = list(map(quoted, frame.columns))
     redrawn = (
-        random_positions(tagged.where("_class is not null"), key, ["_class"], seed)
+        random_positions(tagged.where("_class is not null"), key, ["_class"], seed, sum(map(sizes.get, short)))
         .join(extra, ["_class", "position"], "left")
         .selectExpr(*kept, "1 + coalesce(_extra, 0) as copies")
     )

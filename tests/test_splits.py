@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators.splits import assign_splits, oversampling_copies, repeat_rows
+from holdfast.operators.splits import assign_folds, assign_splits, oversampling_copies, repeat_rows
 from holdfast.operators.temporal import WalkForward, temporal_split
 from holdfast.plans import splits
 from holdfast.sources.tables import read_subscribers
@@ -119,3 +119,12 @@ def test_folds_without_test_rows_use_up_their_number(spark):
     assert {row.fold for row in layout.records(frame).collect()} == {0, 6}
     short = daily(spark, [0, 209])
     assert WalkForward.over(short, "at").summary(short).isEmpty()
+
+
+def test_a_larger_table_is_dealt_into_the_same_folds_by_more_tasks(spark, monkeypatch):
+    rows = spark.range(6_000).selectExpr("id", "int(id % 5 = 0) as label")
+    expected = sorted(assign_folds(rows, "id", {"fold": 5}, "label").collect())
+    monkeypatch.setattr("holdfast.operators.ordering.SORTED_ROWS", 300)
+    dealt = assign_folds(rows, "id", {"fold": 5}, "label").selectExpr("*", "spark_partition_id() as task").collect()
+    assert sorted(row[:3] for row in dealt) == expected
+    assert max(Counter(row.task for row in dealt).values()) < 400
