@@ -1,5 +1,6 @@
 """The split search of forests, on made-up rows."""
 
+import pickle
 import tracemalloc
 
 import numpy as np
@@ -9,8 +10,9 @@ from holdfast.models import forest
 from holdfast.models.grid import Grid
 from holdfast.models.histograms import paired
 from holdfast.models.specs import Forest, Task
-from holdfast.models.training_sets import TrainingSets
+from holdfast.models.training_sets import Fit, TrainingSets
 from holdfast.models.tree_growth import Candidates, Tally
+from holdfast.operators.partials import unpacked
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +57,24 @@ def test_a_tally_of_all_inputs_holds_little_more_than_its_keys(grid):
         assert tracemalloc.get_traced_memory()[1] < 12 * bins.size
     finally:
         tracemalloc.stop()
+
+
+def test_a_compact_tally_loses_nothing():
+    tally = Tally(np.array([3, 4, 70_000]), np.array([[1, 2, 300], [0.5, 2, 3], [-1, 0, 1], [0, 1, 2.0**40]]))
+    np.testing.assert_equal(Tally.of_compact(tally.compact()), tally)
+
+
+def test_crowns_take_turns_and_shuffle_small_tallies(sets, grid, monkeypatch):
+    regroup, under_way, seen, sizes = forest.regroup, [], [], []
+
+    def measuring(table, groups, emit, finish):
+        under_way.append(None)
+        seen.append(len(under_way))
+        sizes.extend(len(pickle.dumps(piece)) for _, piece in emit(unpacked(table.toArrow().to_batches())))
+        chosen = regroup(table, groups, emit, finish)
+        under_way.pop()
+        return chosen
+
+    monkeypatch.setattr(forest, "regroup", measuring)
+    forest.fit_forest(sets, [Fit(Forest(2, max_depth=2, inputs_per_split="all"), 0)] * 5, None, subtree_rows=2_500)
+    assert len(seen) >= 5 and max(seen) <= 2 and max(sizes) < 12 * grid.no_split
