@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 
 from holdfast.models import forest
+from holdfast.models.blocks import Block
 from holdfast.models.grid import Grid
 from holdfast.models.histograms import paired
 from holdfast.models.specs import Forest, Task
 from holdfast.models.training_sets import Fit, TrainingSets
-from holdfast.models.tree_growth import Candidates, Tally
+from holdfast.models.tree_growth import Candidates, Sample, Tally, grow_fully
 from holdfast.operators.partials import unpacked
 
 
@@ -78,3 +79,24 @@ def test_crowns_take_turns_and_shuffle_small_tallies(sets, grid, monkeypatch):
     monkeypatch.setattr(forest, "regroup", measuring)
     forest.fit_forest(sets, [Fit(Forest(2, max_depth=2, inputs_per_split="all"), 0)] * 5, None, subtree_rows=2_500)
     assert len(seen) >= 5 and max(seen) <= 2 and max(sizes) < 12 * grid.no_split
+
+
+def test_large_crown_nodes_divide_their_rows_as_a_walk_would(grid, monkeypatch):
+    random, bins, ones = np.random.default_rng(0), random_bins(grid, 30_000), np.ones(30_000)
+    targets = (bins / grid.widths[:, None]).sum(axis=0, keepdims=True) + (bins[-1] == 3)
+    block = Block(0, random.integers(0, 1 << 63, 30_000), bins, targets, ones, ones)
+    sample, settings = Sample(bins, np.zeros(30_000, int), ones, targets), Forest(1, max_depth=7)
+    job = forest._Job(grid, settings, 0, grow_fully(grid, settings, np.array([0]), np.array([1]), sample, random), {})
+    draws = np.searchsorted(forest._POISSON_STEPS, block.uniform(0))
+    rows, goes_right, walked = np.flatnonzero(draws), grid.goes_right, []
+    nodes = np.zeros_like(rows)
+    for _ in range(settings.max_depth):
+        nodes = job.crown.left[nodes] + goes_right(bins, rows, job.crown.cell[nodes])
+
+    def counting(_, bins, rows, cells):
+        walked.append(len(rows))
+        return goes_right(bins, rows, cells)
+
+    monkeypatch.setattr(Grid, "goes_right", counting)
+    np.testing.assert_equal(job._drawn(block, 0), (rows, draws[rows], nodes))
+    assert 0 < sum(walked) < 2 * len(rows)
