@@ -1,12 +1,13 @@
 """Gradient-boosted trees from histograms, at one Spark job per tree level for any number of models.
 
 Every tree is fitted to the errors of all earlier stages. The histogram of its last level also holds what its leaves
-need, so they cost no pass of their own. Every fold and search trial rides on the same passes.
+need, so they cost no pass of their own. Every fold and search trial rides on the same passes. In a large
+training set only the smaller child of each split is tallied, and its sibling is what remains of their parent.
 """
 
 import dataclasses
 import itertools
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +15,7 @@ import numpy as np
 
 from holdfast.models.blocks import Block, Passes, Statistics, tally_tasks
 from holdfast.models.grid import Grid
-from holdfast.models.histograms import BinnedRows
+from holdfast.models.histograms import BinnedRows, cell_sums
 from holdfast.models.model import Trees, apply_link
 from holdfast.models.training_sets import Fit, TrainingSets
 
@@ -22,6 +23,8 @@ BINS = 48
 _PASSES_PER_UPDATE = 12
 _MIN_ROWS_PER_TASK = 12_000
 _RUN_ROWS = 50_000
+# From so many rows on, subtracting histograms saves more than the double precision that it needs costs.
+_SUBTRACTING_ROWS = 100_000
 # With this many rows per bottom node, testing every split on all rows is faster than walking the tree.
 _TESTED_ROWS_PER_NODE = 50
 
@@ -30,7 +33,8 @@ _TESTED_ROWS_PER_NODE = 50
 class _Stages:
     """Consecutive stages of a model, as arrays of stage by output by node.
 
-    ``splits`` holds grid cells in heap order from index 1, and ``values`` the bottom nodes' contributions.
+    ``splits`` holds grid cells in heap order from index 1, and ``values`` the bottom nodes' contributions. If histograms
+    are subtracted, ``tallied`` flags the smaller children in the stage under way, by output and in heap order.
     """
 
     fit: Fit
@@ -38,6 +42,7 @@ class _Stages:
     base: np.ndarray
     splits: np.ndarray
     values: np.ndarray
+    tallied: np.ndarray | None
 
     def place(self, pass_no: int) -> tuple[int, int]:
         """The stage and the level that pass ``pass_no`` works on."""
@@ -56,8 +61,7 @@ class _Stages:
             node *= 2
         if node >= width:
             return (np.uint8 if width <= 256 else np.uint32)(node - width)
-        column, first = grid.column.item(cells[node]), grid.first_right.item(cells[node])
-        right = bins[column] == first if grid.is_text[column] else bins[column] >= first
+        right = grid.sends_right(bins, cells[node])
         on_left, on_right = self._tested(bins, cells, 2 * node), self._tested(bins, cells, 2 * node + 1)
         return on_left + right.view(np.uint8) * (on_right - on_left)
 
@@ -71,6 +75,22 @@ class _Stages:
             nodes = 2 * nodes + self.grid.goes_right(bins, rows, splits.take(trees + nodes))
         return nodes - splits.shape[1]
 
+    def tallied_rows(self, bins: np.ndarray, output: int, level: int) -> np.ndarray:
+        """The rows that stand at the ``tallied`` nodes of the lowest level so far."""
+        grid, cells, flags = self.grid, self.splits[-1, output].tolist(), self.tallied[output]
+
+        def reaching(node: int) -> np.ndarray | np.bool:
+            if node >> level:
+                return flags[node]
+            if cells[node] == grid.no_split:
+                return reaching(2 * node)
+            right = grid.sends_right(bins, cells[node])
+            if 2 * node >> level:
+                return ~right if flags[2 * node] else right
+            return (reaching(2 * node) > right) | (reaching(2 * node + 1) & right)
+
+        return np.flatnonzero(np.broadcast_to(reaching(1), bins.shape[1]))
+
     def apply(self, block: Block, number: int) -> tuple[np.ndarray, Sequence[np.ndarray]]:
         """The block's margins after all finished stages, and its rows' bottom nodes in the stage under way."""
         _, outputs, width = self.splits.shape
@@ -91,12 +111,18 @@ def _with_margins(models: Mapping[int, _Stages], block: Block) -> Block:
     return dataclasses.replace(block, margins=margins)
 
 
-def _drawn(block: Block, stage: int, subsample: float) -> np.ndarray:
-    """Each row's weight in a stage, for which every copy is drawn on its own."""
-    copies = (block.uniform(stage) < subsample).astype(float)
+def _drawn_copies(block: Block, stage: int, subsample: float) -> np.ndarray:
+    """How many copies of each repeated row are in a stage's sample, for which every copy is drawn on its own."""
+    copies = np.zeros_like(block.copies)
     if len(repeated := np.flatnonzero(block.copies > 1)):
         copies[repeated] = np.random.default_rng([block.seed, stage]).binomial(block.copies[repeated], subsample)
-    return copies * block.weights
+    return copies
+
+
+def _stage_weights(block: Block, stage: int, subsample: float, drawn_copies: np.ndarray) -> np.ndarray:
+    """Each row's weight in a stage. A row that is not repeated is drawn by its hash."""
+    copies = drawn_copies + ((block.uniform(stage) < subsample) & (block.copies <= 1))
+    return np.multiply(copies, block.weights, dtype=float)
 
 
 def _sums_by(index: np.ndarray, size: int, *columns: np.ndarray) -> np.ndarray:
@@ -104,32 +130,64 @@ def _sums_by(index: np.ndarray, size: int, *columns: np.ndarray) -> np.ndarray:
     return np.array([np.bincount(index.ravel(), np.broadcast_to(c, index.shape).ravel(), size) for c in columns])
 
 
-def _runs(blocks: Iterator[Block]) -> Iterator[list[Block]]:
-    """Blocks of one set that fill a run of ``_RUN_ROWS`` rows are summed together, and the others one by one."""
-    for _, own in itertools.groupby(blocks, key=lambda block: block.subset):
+def _runs(blocks: Iterator[Block], large_sets: Container[int]) -> Iterator[list[Block]]:
+    """Blocks of one set that fill a run of ``_RUN_ROWS`` rows are summed together; in a large set, so is the rest."""
+    for subset, own in itertools.groupby(blocks, key=lambda block: block.subset):
         run, rows = [], 0
         for block in own:
             run.append(block)
             if (rows := rows + len(block.copies)) >= _RUN_ROWS:
                 yield run
                 run, rows = [], 0
-        yield from ([block] for block in run)
+        yield from [run] if run and subset in large_sets else ([block] for block in run)
+
+
+def _amounts(link: str, block: Block, output: int, p: np.ndarray, weights: np.ndarray, for_leaves: bool) -> list:
+    """What each row adds to a histogram: weight and error, and ``for_leaves`` also rows and curvature."""
+    amounts = [weights, weights * (block.targets[output] - p)]
+    if for_leaves:
+        amounts += [block.copies] if link == "identity" else [block.copies, weights * p * (1 - p)]
+    return amounts
+
+
+def _smaller_children(
+    link: str, model: _Stages, number: int, pass_no: int, block: Block, drawn_copies: np.ndarray
+) -> Statistics:
+    """For each tree under way, the histograms of its ``tallied`` nodes, in the order of their parents."""
+    settings, (stage, level) = model.fit.settings, model.place(pass_no)
+    block = dataclasses.replace(block, margins={n: block.margins[n] for n in block.margins.keys() & {number}})
+    for output in range(len(model.base)):
+        rows = model.tallied_rows(block.inputs, output, level)
+        margins, bottoms = model.apply(own := block.take(rows), number)
+        weights = _stage_weights(own, stage, settings.subsample, drawn_copies.take(rows))
+        amounts = _amounts(link, own, output, apply_link(link, margins)[output], weights, for_leaves=True)
+        parents = bottoms[output] >> (settings.max_depth - level + 1)
+        yield (number, output), cell_sums(model.grid.widths, own.inputs, parents, 1 << level - 1, amounts)
 
 
 def _histograms(link: str, models: Mapping[int, _Stages], pass_no: int, blocks: Iterator[Block]) -> Statistics:
-    """For each tree under way, weights and errors per node and cell; at its last level also rows and curvature."""
-    for run in _runs(blocks):
+    """For each tree under way, the sums of ``_amounts`` per node and cell."""
+    for run in _runs(blocks, {model.fit.subset for model in models.values() if model.tallied is not None}):
         block, rows = Block.joined(run), None
         for number, model in _own(models, block):
-            settings, (stage, level) = model.fit.settings, model.place(pass_no)
+            settings, (stage, level), subtracts = model.fit.settings, model.place(pass_no), model.tallied is not None
+            drawn_copies = np.concatenate([_drawn_copies(part, stage, settings.subsample) for part in run])
+            if subtracts and level:
+                yield from _smaller_children(link, model, number, pass_no, block, drawn_copies)
+                continue
             (margins, bottoms), rows = model.apply(block, number), rows or BinnedRows(model.grid.widths, block.inputs)
-            weights = np.concatenate([_drawn(part, stage, settings.subsample) for part in run])
-            for output, (bottom, target, p) in enumerate(zip(bottoms, block.targets, apply_link(link, margins))):
-                amounts = [weights, weights * (target - p)]
-                if level == settings.max_depth - 1:
-                    amounts += [block.copies] if link == "identity" else [block.copies, weights * p * (1 - p)]
+            weights = _stage_weights(block, stage, settings.subsample, drawn_copies)
+            for output, (bottom, p) in enumerate(zip(bottoms, apply_link(link, margins))):
+                amounts = _amounts(link, block, output, p, weights, subtracts or level == settings.max_depth - 1)
                 sums = rows.sums(bottom >> (settings.max_depth - level), 1 << level, amounts)
-                yield (number, output), sums.astype(np.float32)
+                yield (number, output), sums if subtracts else sums.astype(np.float32)
+
+
+def _with_siblings(smaller: np.ndarray, parents: np.ndarray, tallied: np.ndarray) -> np.ndarray:
+    """The histogram of a whole level, from those of its ``tallied`` nodes and of the level above."""
+    shape = len(parents), len(tallied) // 2, 1, -1
+    whole = np.where(tallied.reshape(-1, 2, 1), smaller.reshape(shape), (parents - smaller).reshape(shape))
+    return whole.reshape(len(parents), -1)
 
 
 def _best_cells(grid: Grid, histogram: np.ndarray, min_leaf: int) -> np.ndarray:
@@ -173,6 +231,9 @@ def _advance(model: _Stages, cover: np.ndarray, pass_no: int, output: int, histo
         curvature = curved[0] if curved else weights
         step = np.divide(errors, curvature, np.zeros_like(errors), where=curvature > 1e-12)
         model.values[stage, output] = settings.learning_rate * (1 - 1 / outputs if outputs > 1 else 1) * step
+    elif model.tallied is not None:
+        left, right = _leaf_sums(model.grid, histogram[2:3], cells).reshape(-1, 2).T
+        model.tallied[output, 2 << level : 4 << level] = np.column_stack([left < right, left >= right]).ravel()
 
 
 def _as_trees(model: _Stages, cover: np.ndarray) -> Trees:
@@ -206,14 +267,15 @@ def _target_totals(blocks: Iterator[Block]) -> Statistics:
         yield block.subset, np.append(block.targets @ weights, weights.sum())
 
 
-def _start(fit: Fit, grid: Grid, link: str, target_totals: np.ndarray) -> _Stages:
+def _start(fit: Fit, grid: Grid, link: str, target_totals: np.ndarray, rows: int) -> _Stages:
     """A model without splits that predicts the mean target."""
     base = target_totals[:-1] / target_totals[-1]
     if link != "identity":
         share = np.clip(base, 1e-12, 1 - 1e-12)
         base = np.log(share / (1 - share) if link == "logistic" else share)
     shape = (fit.settings.stages, len(base), 1 << fit.settings.max_depth)
-    return _Stages(fit, grid, base, np.full(shape, grid.no_split, np.int32), np.zeros(shape, np.float32))
+    tallied = np.zeros(shape[1:], bool) if rows >= _SUBTRACTING_ROWS else None
+    return _Stages(fit, grid, base, np.full(shape, grid.no_split, np.int32), np.zeros(shape, np.float32), tallied)
 
 
 def fit_boosting(sets: TrainingSets, fits: Sequence[Fit], balance: str | None) -> list[Trees]:
@@ -223,11 +285,12 @@ def fit_boosting(sets: TrainingSets, fits: Sequence[Fit], balance: str | None) -
     encoders = {n: partial(grids[n].bins, learned) for n, learned in enumerate(sets.preparations)}
     # A pass does little per row, so small shards are better off sharing a task.
     rows = sum(int(sets.sizes[fit.subset]) for fit in fits)
-    tasks = min(max(rows // _MIN_ROWS_PER_TASK, 2), tally_tasks(rows))
+    task_rows = _RUN_ROWS if sets.sizes.min() >= _SUBTRACTING_ROWS else _MIN_ROWS_PER_TASK
+    tasks = min(max(rows // task_rows, 2), tally_tasks(rows))
     with Passes(sets.block_table(encoders, balance).coalesce(tasks)) as passes:
         totals = passes.total(_target_totals)
-        models = [_start(fit, grids[fit.subset], link, totals[fit.subset]) for fit in fits]
-        covers = [np.zeros(model.values.shape, np.int64) for model in models]
+        models = [_start(fit, grids[fit.subset], link, totals[fit.subset], sets.sizes[fit.subset]) for fit in fits]
+        covers, above = [np.zeros(model.values.shape, np.int64) for model in models], {}
         updated, lengths = 0, [fit.settings.stages * fit.settings.max_depth for fit in fits]
         for pass_no in range(max(lengths)):
             active = [number for number, length in enumerate(lengths) if pass_no < length]
@@ -236,5 +299,10 @@ def fit_boosting(sets: TrainingSets, fits: Sequence[Fit], balance: str | None) -
                 updated = pass_no
             recent = {number: models[number].since(updated, pass_no) for number in active}
             for (number, output), histogram in passes.total(partial(_histograms, link, recent, pass_no)).items():
-                _advance(models[number], covers[number], pass_no, output, histogram)
+                model, level = models[number], models[number].place(pass_no)[1]
+                if model.tallied is not None and level:
+                    tallied = model.tallied[output, 1 << level : 2 << level]
+                    histogram = _with_siblings(histogram, above[number, output], tallied)
+                above[number, output] = histogram
+                _advance(model, covers[number], pass_no, output, histogram)
     return [_as_trees(model, cover) for model, cover in zip(models, covers)]

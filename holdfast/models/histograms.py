@@ -56,11 +56,13 @@ class _JointColumns:
 
     def codes(self, bins: np.ndarray) -> list[np.ndarray]:
         """Per group, each row's combination of bins."""
-        bins = bins.astype(np.min_scalar_type(np.diff(self.bounds).max()), copy=False)
-        return [
-            functools.reduce(lambda code, column: code * self.widths[column] + bins[column], others, bins[first])
-            for first, *others in self.groups
-        ]
+        kind, codes = np.min_scalar_type(np.diff(self.bounds).max()), []
+        for first, *others in self.groups:
+            codes.append(code := bins[first].astype(kind) if others else bins[first])
+            for column in others:
+                code *= self.widths[column]
+                code += bins[column]
+        return codes
 
     def apart(self, sums: np.ndarray) -> np.ndarray:
         """Sums per cell from sums per combination, both along the last axis."""
