@@ -11,6 +11,11 @@ from tests.test_histograms import total_in_this_process
 SIGNAL = "a * b + int(kind = '3') + sin(id * id)"
 
 
+def gains(grid, histogram, cells):
+    weights, errors = boosting._leaf_sums(grid, histogram, cells)
+    return (errors**2 / np.maximum(weights, 1)).reshape(-1, 2).sum(axis=1)
+
+
 @pytest.mark.parametrize(
     ("target", "classes", "balance"),
     [(SIGNAL, (), None), (f"int({SIGNAL} > 1)", (0, 1), "oversample"), (f"int(sign(int({SIGNAL})))", (-1, 0, 1), None)],
@@ -22,7 +27,15 @@ def test_large_sets_tally_far_fewer_rows_for_the_same_margins(spark, monkeypatch
     sets = TrainingSets(rows.selectExpr("*", f"{target} as y"), task, "id", {"all": "true"})
     fits = [Fit(Boosting(stages=5), 0), Fit(Boosting(stages=3, max_depth=5, min_leaf=4), 0)]
     inputs = sets.preparations[0].encode(rows.toArrow().combine_chunks().to_batches()[0])
-    sums, tallied = histograms.BinnedRows.sums, []
+    sums, best_cells, tallied, levels = histograms.BinnedRows.sums, boosting._best_cells, [], []
+
+    def breaking_ties_alike(grid, histogram, min_leaf):
+        """Every fit must see the first one's histograms and find splits as good. Rounding picks among equals."""
+        levels[-1].append((histogram, cells := best_cells(grid, histogram, min_leaf)))
+        first, chosen = levels[0][len(levels[-1]) - 1]
+        np.testing.assert_allclose(histogram, first, rtol=1e-6, atol=1e-5)
+        np.testing.assert_allclose(gains(grid, first, cells), gains(grid, first, chosen), rtol=1e-9, atol=1e-12)
+        return chosen
 
     def counting(binned, node, nodes, amounts):
         tallied[-1] += len(node)
@@ -30,9 +43,11 @@ def test_large_sets_tally_far_fewer_rows_for_the_same_margins(spark, monkeypatch
 
     def margins(subtracting_rows):
         tallied.append(0)
+        levels.append([])
         monkeypatch.setattr(boosting, "_SUBTRACTING_ROWS", subtracting_rows)
         return [trees.margin(inputs) for trees in boosting.fit_boosting(sets, fits, balance)]
 
+    monkeypatch.setattr(boosting, "_best_cells", breaking_ties_alike)
     in_tasks = margins(0)
     monkeypatch.setattr(histograms.BinnedRows, "sums", counting)
     monkeypatch.setattr(blocks.Passes, "total", total_in_this_process)
