@@ -15,7 +15,7 @@ import numpy as np
 
 from holdfast.models.blocks import Block, Passes, Statistics, tally_tasks
 from holdfast.models.grid import Grid
-from holdfast.models.histograms import BinnedRows, cell_sums
+from holdfast.models.histograms import BinnedRows, cell_sums, narrowed
 from holdfast.models.model import Trees, apply_link
 from holdfast.models.training_sets import Fit, TrainingSets
 
@@ -97,7 +97,7 @@ class _Stages:
         bottoms, finished = self._bottoms(block.inputs), self.values.reshape(-1, width).astype(float)
         gained = np.zeros((outputs, len(block.copies)))
         for tree, values in enumerate(finished):
-            gained[tree % outputs] += values.take(bottoms[tree])
+            gained[tree % outputs] += values.take(bottoms[tree], mode="wrap")
         return block.margins.get(number, self.base[:, None]) + gained, bottoms[len(finished) :]
 
 
@@ -105,24 +105,30 @@ def _own(models: Mapping[int, _Stages], block: Block) -> Iterator[tuple[int, _St
     return ((number, model) for number, model in models.items() if model.fit.subset == block.subset)
 
 
-def _with_margins(models: Mapping[int, _Stages], block: Block) -> Block:
-    """Fold the finished stages into a block's margins, so that later passes need not replay them."""
-    margins = {number: model.apply(block, number)[0] for number, model in _own(models, block)}
-    return dataclasses.replace(block, margins=margins)
+def _drawn_copies(block: Block, stages: range, subsample: float) -> np.ndarray:
+    """Per stage, how many copies of each row are in its sample.
 
-
-def _drawn_copies(block: Block, stage: int, subsample: float) -> np.ndarray:
-    """How many copies of each repeated row are in a stage's sample, for which every copy is drawn on its own."""
-    copies = np.zeros_like(block.copies)
-    if len(repeated := np.flatnonzero(block.copies > 1)):
-        copies[repeated] = np.random.default_rng([block.seed, stage]).binomial(block.copies[repeated], subsample)
-    return copies
-
-
-def _stage_weights(block: Block, stage: int, subsample: float, drawn_copies: np.ndarray) -> np.ndarray:
-    """Each row's weight in a stage. A row that is not repeated is drawn by its hash."""
-    copies = drawn_copies + ((block.uniform(stage) < subsample) & (block.copies <= 1))
-    return np.multiply(copies, block.weights, dtype=float)
+    Every copy of a repeated row is drawn on its own. A row that is not repeated is drawn by its hash.
+    """
+    drawn = np.empty((len(stages), len(block.copies)), block.copies.dtype)
+    repeated = np.flatnonzero(block.copies > 1)
+    parts = zip(block.hashes.take(block.starts).tolist(), np.split(repeated, repeated.searchsorted(block.starts[1:])))
+    parts = [(seed, rows, block.copies.take(rows).astype(np.int64)) for seed, rows in parts if len(rows)]
+    for stage, line in zip(stages, drawn):
+        line[:] = block.uniform(stage) < subsample
+        for seed, rows, copies in parts:
+            line[rows] = np.random.default_rng([seed, stage]).binomial(copies, subsample)
+    return drawn
+
+
+def _updated(models: Mapping[int, _Stages], pass_no: int, block: Block) -> Block:
+    """Fold the finished stages into a block's margins, and draw the samples that are needed until the next update."""
+    margins, drawn = {}, {}
+    for number, model in _own(models, block):
+        stages = range(model.place(pass_no)[0], model.place(pass_no + _PASSES_PER_UPDATE - 1)[0] + 1)
+        margins[number] = model.apply(block, number)[0]
+        drawn[number] = _drawn_copies(block, stages, model.fit.settings.subsample)
+    return dataclasses.replace(block, margins=margins, drawn=drawn)
 
 
 def _sums_by(index: np.ndarray, size: int, *columns: np.ndarray) -> np.ndarray:
@@ -142,6 +148,18 @@ def _runs(blocks: Iterator[Block], large_sets: Container[int]) -> Iterator[list[
         yield from [run] if run and subset in large_sets else ([block] for block in run)
 
 
+def _arranged(large_sets: Container[int], blocks: Iterator[Block]) -> Iterator[Block]:
+    """The runs as single blocks in narrow types, so that a pass reads few bytes and has nothing to join."""
+    for block in map(Block.joined, _runs(blocks, large_sets)):
+        targets, weights, copies = map(narrowed, (block.targets, block.weights, block.copies))
+        yield dataclasses.replace(block, targets=targets, weights=weights, copies=copies)
+
+
+def _stage_weights(block: Block, drawn_copies: np.ndarray) -> np.ndarray:
+    """Each row's weight in a stage. Unweighted rows keep their counts, which are cheaper to sum."""
+    return drawn_copies if (block.weights == 1).all() else np.multiply(drawn_copies, block.weights, dtype=float)
+
+
 def _amounts(link: str, block: Block, output: int, p: np.ndarray, weights: np.ndarray, for_leaves: bool) -> list:
     """What each row adds to a histogram: weight and error, and ``for_leaves`` also rows and curvature."""
     amounts = [weights, weights * (block.targets[output] - p)]
@@ -154,12 +172,12 @@ def _smaller_children(
     link: str, model: _Stages, number: int, pass_no: int, block: Block, drawn_copies: np.ndarray
 ) -> Statistics:
     """For each tree under way, the histograms of its ``tallied`` nodes, in the order of their parents."""
-    settings, (stage, level) = model.fit.settings, model.place(pass_no)
+    settings, level = model.fit.settings, model.place(pass_no)[1]
     block = dataclasses.replace(block, margins={n: block.margins[n] for n in block.margins.keys() & {number}})
     for output in range(len(model.base)):
         rows = model.tallied_rows(block.inputs, output, level)
         margins, bottoms = model.apply(own := block.take(rows), number)
-        weights = _stage_weights(own, stage, settings.subsample, drawn_copies.take(rows))
+        weights = _stage_weights(own, drawn_copies.take(rows))
         amounts = _amounts(link, own, output, apply_link(link, margins)[output], weights, for_leaves=True)
         parents = bottoms[output] >> (settings.max_depth - level + 1)
         yield (number, output), cell_sums(model.grid.widths, own.inputs, parents, 1 << level - 1, amounts)
@@ -170,13 +188,13 @@ def _histograms(link: str, models: Mapping[int, _Stages], pass_no: int, blocks:
     for run in _runs(blocks, {model.fit.subset for model in models.values() if model.tallied is not None}):
         block, rows = Block.joined(run), None
         for number, model in _own(models, block):
-            settings, (stage, level), subtracts = model.fit.settings, model.place(pass_no), model.tallied is not None
-            drawn_copies = np.concatenate([_drawn_copies(part, stage, settings.subsample) for part in run])
+            settings, level, subtracts = model.fit.settings, model.place(pass_no)[1], model.tallied is not None
+            drawn_copies = block.drawn[number][len(model.values)]
             if subtracts and level:
                 yield from _smaller_children(link, model, number, pass_no, block, drawn_copies)
                 continue
             (margins, bottoms), rows = model.apply(block, number), rows or BinnedRows(model.grid.widths, block.inputs)
-            weights = _stage_weights(block, stage, settings.subsample, drawn_copies)
+            weights = _stage_weights(block, drawn_copies)
             for output, (bottom, p) in enumerate(zip(bottoms, apply_link(link, margins))):
                 amounts = _amounts(link, block, output, p, weights, subtracts or level == settings.max_depth - 1)
                 sums = rows.sums(bottom >> (settings.max_depth - level), 1 << level, amounts)
@@ -287,15 +305,16 @@ def fit_boosting(sets: TrainingSets, fits: Sequence[Fit], balance: str | None) -
     rows = sum(int(sets.sizes[fit.subset]) for fit in fits)
     task_rows = _RUN_ROWS if sets.sizes.min() >= _SUBTRACTING_ROWS else _MIN_ROWS_PER_TASK
     tasks = min(max(rows // task_rows, 2), tally_tasks(rows))
-    with Passes(sets.block_table(encoders, balance).coalesce(tasks)) as passes:
+    arrange = partial(_arranged, np.flatnonzero(sets.sizes >= _SUBTRACTING_ROWS).tolist())
+    with Passes(sets.block_table(encoders, balance).coalesce(tasks), arrange) as passes:
         totals = passes.total(_target_totals)
         models = [_start(fit, grids[fit.subset], link, totals[fit.subset], sets.sizes[fit.subset]) for fit in fits]
         covers, above = [np.zeros(model.values.shape, np.int64) for model in models], {}
         updated, lengths = 0, [fit.settings.stages * fit.settings.max_depth for fit in fits]
         for pass_no in range(max(lengths)):
             active = [number for number, length in enumerate(lengths) if pass_no < length]
-            if pass_no - updated == _PASSES_PER_UPDATE:
-                passes.update(partial(_with_margins, {n: models[n].since(updated, pass_no) for n in active}))
+            if pass_no % _PASSES_PER_UPDATE == 0:
+                passes.update(partial(_updated, {n: models[n].since(updated, pass_no) for n in active}, pass_no))
                 updated = pass_no
             recent = {number: models[number].since(updated, pass_no) for number in active}
             for (number, output), histogram in passes.total(partial(_histograms, link, recent, pass_no)).items():

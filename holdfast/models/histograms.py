@@ -1,19 +1,29 @@
 """Sums of row amounts by tree node and grid cell.
 
 The cost is one scattered addition per row, column and amount. So narrow columns are counted jointly and told apart
-afterwards, and two amounts travel as one complex number.
+afterwards, and two counts travel as one number.
 """
 
 import functools
 import math
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 
 # The combinations that joint columns may have from so many rows per node on. With fewer rows, telling the columns
 # apart costs more than counting them jointly saves.
 _JOINT_CELLS = {0: 0, 1_000: 255, 10_000: 2_400}
+# Two sums of counts below this fit one double without rounding.
+_COUNT_LIMIT = 1 << 26
+
+
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """The same numbers in a small integer type, if one holds them all."""
+    if not 0 <= numbers.min() <= (largest := numbers.max()) < 1 << 32:
+        return numbers
+    whole = numbers.astype(np.min_scalar_type(int(largest)))
+    return whole if np.array_equal(whole, numbers) else numbers
 
 
 def paired(lines: Sequence[np.ndarray]) -> list[np.ndarray]:
@@ -38,7 +48,7 @@ class _JointColumns:
                 self.groups.append(group := [])
             group.append(column)
         self.bounds = np.cumsum([0, *(math.prod(self._shape(group)) for group in self.groups)]).tolist()
-        sources = {}
+        self.widest, sources = int(np.diff(self.bounds).max()), {}
         for group, start, end in zip(self.groups, self.bounds, self.bounds[1:]):
             numbers = np.arange(start, end)
             for column, bins in zip(group, self._bins(group, numbers - start)):
@@ -56,7 +66,7 @@ class _JointColumns:
 
     def codes(self, bins: np.ndarray) -> list[np.ndarray]:
         """Per group, each row's combination of bins."""
-        kind, codes = np.min_scalar_type(np.diff(self.bounds).max()), []
+        kind, codes = np.min_scalar_type(self.widest), []
         for first, *others in self.groups:
             codes.append(code := bins[first].astype(kind) if others else bins[first])
             for column in others:
@@ -68,7 +78,7 @@ class _JointColumns:
         """Sums per cell from sums per combination, both along the last axis."""
         if len(self.groups) == len(self.widths):
             return sums
-        return np.add.reduceat(sums.take(self._sources, axis=-1), self._firsts, axis=-1)
+        return np.add.reduceat(sums.take(self._sources, axis=-1, mode="wrap"), self._firsts, axis=-1)
 
 
 _joint_columns = functools.lru_cache(maxsize=64)(_JointColumns)
@@ -81,19 +91,32 @@ class BinnedRows:
         self._widths, self._bins, self._codes = tuple(widths.tolist()), bins, {}
 
     def sums(self, node: np.ndarray, nodes: int, amounts: Sequence[np.ndarray]) -> np.ndarray:
-        """One line per amount, with its sums node by node and cell by cell."""
+        """One line per amount, with its sums node by node and cell by cell. Unsigned amounts are counts."""
+        counts = [n for n, line in enumerate(amounts) if line.dtype.kind == "u" and line.sum() < _COUNT_LIMIT]
+        lines, shared = dict(enumerate(amounts)), list(zip(counts[::2], counts[1::2]))
+        for low, high in shared:
+            lines[low] = lines.pop(high) * float(_COUNT_LIMIT) + lines[low]
+        sums = dict(zip(lines, self._line_sums(node, nodes, [np.asarray(line, float) for line in lines.values()])))
+        for low, high in shared:
+            sums[high] = np.floor(sums[low] / _COUNT_LIMIT)
+            sums[low] -= sums[high] * _COUNT_LIMIT
+        return np.array([sums[number] for number in range(len(amounts))])
+
+    def _line_sums(self, node: np.ndarray, nodes: int, lines: Sequence[np.ndarray]) -> np.ndarray:
         cells = max(cells for rows, cells in _JOINT_CELLS.items() if len(node) >= rows * nodes)
         joint = _joint_columns(self._widths, cells)
         if cells not in self._codes:
             self._codes[cells] = joint.codes(self._bins)
-        pairs = paired(amounts)
-        sums = [np.zeros(nodes * joint.bounds[-1], pair.dtype) for pair in pairs]
-        offsets, places = node * np.intp(joint.bounds[-1]), np.empty(len(node), np.intp)
-        for start, code in zip(joint.bounds, self._codes[cells]):
-            np.add(offsets, code, out=places)
-            for line, pair in zip(sums, pairs):
-                np.add.at(line[start:], places, pair)
-        return unpaired([joint.apart(line.reshape(nodes, -1)).ravel() for line in sums])
+        # The sums are told apart two lines at a time. Of an odd number of lines, the first stays alone.
+        alone = [np.empty((nodes, joint.bounds[-1]))] * (len(lines) % 2)
+        pairs = np.empty((len(lines) // 2, nodes, joint.bounds[-1]), complex)
+        sums = [*alone, *(part for pair in pairs for part in (pair.real, pair.imag))]
+        node, places = node.astype(np.min_scalar_type(nodes * joint.widest)), np.empty(len(node), np.intp)
+        for (start, end), code in zip(pairwise(joint.bounds), self._codes[cells]):
+            places[:] = code if nodes == 1 else node * (end - start) + code
+            for own, line in zip(sums, lines):
+                own[:, start:end] = np.bincount(places, line, nodes * (end - start)).reshape(nodes, -1)
+        return unpaired([joint.apart(own).ravel() for own in (*alone, *pairs)])
 
 
 def cell_sums(

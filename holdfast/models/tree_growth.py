@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from holdfast.models.grid import Grid
-from holdfast.models.histograms import paired, unpaired
+from holdfast.models.histograms import narrowed, paired, unpaired
 from holdfast.models.specs import Forest
 from holdfast.models.tree_table import NodeRows
 
@@ -31,14 +31,6 @@ class Sample(NamedTuple):
         return np.vstack([np.ones(len(self.weights)), self.targets]) * self.weights
 
 
-def _narrowed(numbers: np.ndarray) -> np.ndarray:
-    """The same numbers in a small integer type, if one holds them all."""
-    if not 0 <= numbers.min() <= (largest := numbers.max()) < 1 << 32:
-        return numbers
-    whole = numbers.astype(np.min_scalar_type(int(largest)))
-    return whole if np.array_equal(whole, numbers) else numbers
-
-
 class Tally(NamedTuple):
     """Sums per occupied (node, candidate, bin), numbered by the ascending ``keys``."""
 
@@ -47,7 +39,7 @@ class Tally(NamedTuple):
 
     def compact(self) -> list[np.ndarray]:
         """The steps between the keys and the lines of sums, each in as few bytes as lose nothing."""
-        return list(map(_narrowed, (np.diff(self.keys, prepend=0), *self.sums)))
+        return list(map(narrowed, (np.diff(self.keys, prepend=0), *self.sums)))
 
     @classmethod
     def of_compact(cls, lines: Sequence[np.ndarray]) -> "Tally":
